@@ -45,22 +45,22 @@ def with_trailing_moments(points: DataFrame, keys: Sequence[str], at: str, reach
     twice = points.selectExpr("*", "explode(array(0, 1)) AS _ahead").selectExpr(
         "*", f"floor(`{at}` / {reach}) + _ahead AS _period", f"pmod(`{at}`, {reach}) AS _offset"
     )
-    period = Window.partitionBy(*keys, "_period")
-    head = period.orderBy("_offset").rangeBetween(Window.unboundedPreceding, -1)
-    tail = period.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, 0)
-
-    for ahead, frame in enumerate((head, tail)):
+    # Part 0 is the point's own period up to the second before it, part 1 the rest of the last one.
+    for part, order, last in ((0, F.asc("_offset"), -1), (1, F.desc("_offset"), 0)):
+        in_order = Window.partitionBy(*keys, "_period").orderBy(order)
+        frame = in_order.rangeBetween(Window.unboundedPreceding, last)
         # Sums are taken around a value of the history itself, which keeps them small and precise.
-        own, origin = f"_ahead = {ahead}", f"_origin{ahead}"
-        twice = twice.withColumn(origin, F.expr(f"first(if({own}, mean, null), true)").over(frame))
+        origin = F.expr(f"first(if(_ahead = {part}, mean, null), true)").over(in_order)
         terms = {
-            f"_count{ahead}": "count",
-            f"_sum{ahead}": f"count * (mean - {origin})",
-            f"_squares{ahead}": f"squares + count * pow(mean - {origin}, 2)",
+            "count": "count",
+            "sum": f"count * (mean - _origin{part})",
+            "squares": f"squares + count * pow(mean - _origin{part}, 2)",
+        }
+        sums = {
+            f"_{name}{part}": F.expr(f"sum(if(_ahead = {part}, {term}, null))").over(frame)
+            for name, term in terms.items()
         }
-        twice = twice.withColumns(
-            {name: F.expr(f"sum(if({own}, {term}, null))").over(frame) for name, term in terms.items()}
-        )
+        twice = twice.withColumn(f"_origin{part}", origin).withColumns(sums)
 
     parts = twice.where("_ahead = 0").selectExpr(
         *points.columns,

@@ -1,0 +1,22 @@
+"""Finding steps in a physical plan that work on small data and fail on large."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Physical operators, and why a job should do without them.
+HAZARDS = {
+    "CartesianProduct": "pairs every row with every other",
+    "BroadcastNestedLoopJoin": "compares every row with a whole table",
+    "BatchEvalPython": "calls Python once per row",
+}
+
+
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def hazards(result: DataFrame) -> list[str]:
+    """A line for each kind of hazardous operator in the plan that yields ``result``."""
+    plan = physical_plan(result)
+    return [f"{operator} {why}" for operator, why in HAZARDS.items() if operator in plan]
