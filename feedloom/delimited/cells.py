@@ -9,13 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.numbers import read_decimal, read_integer
+from feedloom.functions.numbers import read_bigint, read_decimal, read_int
 from feedloom.functions.staging import with_computed
 
 SEPARATOR = ";"
 
 # From narrow to wide; each type takes every value of those before it.
-TYPES = ("int", "bigint", "double", "string")
+_READERS = {"int": read_int, "bigint": read_bigint, "double": read_decimal, "string": lambda c: c}
+TYPES = tuple(_READERS)
 
 
 def column_names(lines: DataFrame, separator: str = SEPARATOR) -> list[str | None]:
@@ -53,9 +54,7 @@ def read_cell(cell: Column, data_type: str) -> Column:
     """A cell as one of ``TYPES``, or null if it doesn't fit."""
     if data_type not in TYPES:
         raise ValueError(f"a column's type must be one of {TYPES}, not {data_type!r}")
-    if data_type == "string":
-        return cell
-    return read_decimal(cell) if data_type == "double" else read_integer(cell, data_type)
+    return _READERS[data_type](cell)
 
 
 def _options(separator: str) -> dict[str, str]:

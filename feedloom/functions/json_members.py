@@ -1,14 +1,11 @@
-"""The top-level members of JSON messages, each with the JSON kind it was sent as.
+"""Reading JSON messages, permissively by a schema or member by member with their JSON kinds.
 
 ``from_json`` can't tell ``"7"`` from ``7`` and overlooks text after the object, which is fine for
-a permissive decode. A strict decode needs to know both, and builds on the functions here.
+a permissive decode. A strict decode needs to know both, and goes through variants instead.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +17,6 @@ _JSON_KINDS = """map(
     'BOO', 'boolean', 'VOI', 'null', 'ARR', 'array', 'OBJ', 'object'
 )"""
 
-# JSON white space, and values that need no parser, each capturing its text.
-_SPACE = r"[ \t\r\n]*+"
-_PLAIN_VALUE = {
-    "string": r'"([^"\\\x00-\x1f]++)"',
-    "number": r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)",
-}
-
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -41,9 +31,9 @@ def read_by_schema(text: Column, schema: str, allow_unquoted_names: bool = False
     return F.from_json(text, schema, _STANDARD_JSON | unquoted)
 
 
-def json_kind(column: str) -> Column:
-    """'string', 'number', 'boolean', 'null', 'array' or 'object' for a variant column."""
-    return F.expr(_kind_sql(f"`{column}`"))
+def json_kind_sql(variant: str) -> str:
+    """SQL for a variant's kind: 'string', 'number', 'boolean', 'null', 'array' or 'object'."""
+    return f"{_JSON_KINDS}[left(schema_of_variant({variant}), 3)]"
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
@@ -53,45 +43,9 @@ def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
     an array and in front of its own hash, which must then turn up as the second element.
     """
     framed = F.expr("try_parse_json(concat('[', _body, ',', xxhash64(_body), ']'))")
-    members = F.when(
-        F.try_variant_get("_frame", "$[1]", "bigint") == F.xxhash64("_body"),
-        F.try_variant_get("_frame", "$[0]", "map<string,variant>"),
+    members = F.expr(
+        """CASE WHEN try_variant_get(_frame, '$[1]', 'bigint') = xxhash64(_body)
+                THEN try_variant_get(_frame, '$[0]', 'map<string,variant>') END"""
     )
-    parsed = with_computed(rows.withColumn("_body", text), _frame=framed)
+    parsed = rows.withColumn("_body", text).withColumn("_frame", framed)
     return with_computed(parsed, **{name: members}).drop("_body", "_frame")
-
-
-def with_json_members(rows: DataFrame, text: Column, expected: Mapping[str, str]) -> DataFrame:
-    """Add ``is_object``, and the structs ``kinds`` and ``texts`` with a field per expected member.
-
-    An absent member has the kind 'null'. The text is the content of a string or the spelling of
-    a number. ``expected`` maps each name to its usual kind: a compact message of just these
-    members, as nearly all are, is cut apart by one pattern in half the time that parsing takes.
-    """
-    pairs = "|".join(f'"{re.escape(name)}":{_PLAIN_VALUE[kind]}' for name, kind in expected.items())
-    member = rf'(?:(?:{pairs})(?:,(?=")|(?=\}})))'
-    usual_message = rf"\A{_SPACE}\{{{member}{{{len(expected)}}}\}}{_SPACE}\z"
-    captures = '"'.join(f"${number + 1}" for number in range(len(expected)))
-    # Any other text matches the second alternative and so leaves every part empty.
-    parts = F.split(F.regexp_replace("_message", rf"{usual_message}|\A(?s:.*)", captures), '"')
-
-    cut = with_computed(with_computed(rows, _message=text), _parts=parts)
-    cut = cut.selectExpr("*", "array_contains(_parts, '') <=> false AS _usual")
-    parsed = with_json_object(cut, "_object", F.expr("if(_usual, null, _message)"))
-
-    kinds, texts = [], []
-    for number, (name, kind) in enumerate(expected.items()):
-        value = f"_object['{name}']"
-        kinds.append(f"if(_usual, '{kind}', nvl({_kind_sql(value)}, 'null')) AS `{name}`")
-        texts.append(f"if(_usual, _parts[{number}], try_cast({value} AS string)) AS `{name}`")
-    found = with_computed(
-        parsed,
-        is_object=F.expr("_usual OR _object IS NOT NULL"),
-        kinds=F.expr(f"struct({', '.join(kinds)})"),
-        texts=F.expr(f"struct({', '.join(texts)})"),
-    )
-    return found.drop("_message", "_parts", "_usual", "_object")
-
-
-def _kind_sql(variant: str) -> str:
-    return f"{_JSON_KINDS}[left(schema_of_variant({variant}), 3)]"

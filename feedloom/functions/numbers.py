@@ -29,9 +29,15 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def read_integer(text: Column, data_type: str = "bigint") -> Column:
-    """Digits with an optional sign, if they fit ``data_type``."""
-    return F.when(text.rlike(r"\A[+-]?[0-9]++\z"), text.try_cast(data_type))
+def read_bigint(text: Column) -> Column:
+    """Digits with an optional sign, if they fit 64 bits."""
+    return F.when(text.rlike(r"\A[+-]?[0-9]++\z"), text.try_cast("bigint"))
+
+
+def read_int(text: Column) -> Column:
+    """Digits with an optional sign, if they fit 32 bits; a failing cast would cost far more."""
+    value = read_bigint(text)
+    return F.when(value.between(-(2**31), 2**31 - 1), value).cast("int")
 
 
 def read_decimal(text: Column) -> Column:

@@ -7,10 +7,15 @@ A record is invalid for the first of these reasons that applies:
 * ``missing_field``: a declared member is absent or null (names are case-sensitive);
 * ``wrong_kind``: a member is of another JSON kind than agreed;
 * ``bad_number`` or ``bad_timestamp``: a member has the right kind but no usable value.
+
+Nearly all messages are *plain*: compact, with just the declared members in any order, each spelled
+in the simplest way. One pattern both proves such a message valid and cuts it apart, in half the
+time that parsing takes. Only the others go through the JSON parser and the checks above.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -18,47 +23,66 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.json_members import utf8_text, with_json_members
+from feedloom.functions.json_members import json_kind_sql, utf8_text, with_json_object
 from feedloom.functions.numbers import read_measurement, read_whole_value
 from feedloom.functions.staging import with_computed
 
 INVALID_RECORD = "invalid record"
 
+OnError = Literal["skip", "fail"]
+
 # The columns that can tell an operator where to find a record.
 _PLACE = ("topic", "partition_no", "record_offset", "message_id")
 
 
 @dataclass(frozen=True)
 class Form:
-    """How a value is sent: its JSON kind, how to read its text, and the reason if that fails.
+    """How a value is sent.
 
+    ``plain`` is a pattern for its simplest spelling, capturing text that casts to ``data_type``.
+    Any other text goes through ``read``, and if that gives null the reason is ``unreadable``.
     ``misquoted`` is a SQL condition on ``{kind}`` and ``{text}``: quotes are the only fault.
     """
 
     kind: str
-    read: Callable[[Column], Column]
+    data_type: str
+    plain: str
+    read: Callable[[Column], Column] | None = None
     unreadable: str | None = None
     misquoted: str = "false"
 
 
-TEXT = Form("string", lambda text: text)
-NUMBER = Form("number", lambda text: text.try_cast("double"))
-QUOTED_NUMBER = Form("string", read_measurement, "bad_number", misquoted="{kind} = 'number'")
+TEXT = Form("string", "string", plain=r'"([^"\\\x00-\x1f]*+)"')
+NUMBER = Form("number", "double", plain=r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+)")
+QUOTED_NUMBER = Form(
+    "string",
+    "double",
+    plain=r'"(-?[0-9]++\.?+[0-9]*+)"',
+    read=read_measurement,
+    unreadable="bad_number",
+    misquoted="{kind} = 'number'",
+)
 EPOCH_SECONDS = Form(
     "number",
-    read_whole_value,
-    "bad_timestamp",
+    "bigint",
+    plain=r"([1-9][0-9]{0,17}+)",
+    read=read_whole_value,
+    unreadable="bad_timestamp",
     misquoted="{kind} = 'string' AND {text} NOT RLIKE '[^0-9]' AND try_cast({text} AS bigint) >= 0",
 )
 
 
 @dataclass(frozen=True)
 class Member:
-    """A required member of a message; its value goes to ``column``, by default its own name."""
+    """A required member of a message. Its value goes to the column ``alias``, or else ``name``."""
 
     name: str
     form: Form
-    column: str | None = None
+    alias: str | None = None
+
+    @property
+    def column(self) -> str:
+        return self.alias or self.name
 
 
 def check_messages(
@@ -69,37 +93,22 @@ def check_messages(
     The typed columns of an invalid record hold whatever could be read of it.
     With ``fix_quoting``, numbers with wrong quotes pass and are counted in ``repaired_fields``.
     """
-    values, missing, wrong_kind, unreadable, repairs = {}, [], [], [], []
-    for member in members:
-        name, form, column = member.name, member.form, member.column or member.name
-        kind, text = f"kinds.`{name}`", f"texts.`{name}`"
-        accepted = f"{kind} = '{form.kind}'"
-        if fix_quoting:
-            misquoted = f"({form.misquoted.format(kind=kind, text=text)}) IS TRUE"
-            accepted += f" OR {misquoted}"
-            repairs.append(f"int({misquoted})")
-        values[column] = form.read(F.col(text))
-        missing.append(f"WHEN {kind} = 'null' THEN array('missing_field', '{name}')")
-        wrong_kind.append(f"WHEN NOT ({accepted}) THEN array('wrong_kind', '{name}')")
-        if form.unreadable:
-            unreadable.append(f"WHEN `{column}` IS NULL THEN array('{form.unreadable}', '{name}')")
+    values = {}
+    for at, member in enumerate(members):
+        form, text = member.form, F.expr(f"_texts[{at}]")
+        parsed = form.read(text) if form.read else text.try_cast(form.data_type)
+        values[member.column] = F.coalesce(F.expr(f"{form.data_type}(_plain[{at}])"), parsed)
 
-    fault = f"""CASE
-        WHEN nvl(octet_length(payload), 0) = 0 THEN array('no_payload', null)
-        WHEN NOT is_object THEN array('not_object', null)
-        {" ".join(missing + wrong_kind + unreadable)}
-    END"""
     verdict = {"reason": F.expr("_fault[0]"), "field_name": F.expr("_fault[1]")}
     if fix_quoting:
+        repairs = (f"int({_is_misquoted(member, at)})" for at, member in enumerate(members))
         verdict["repaired_fields"] = F.expr(" + ".join(repairs))
-
-    expected = {member.name: member.form.kind for member in members}
-    found = with_json_members(records, utf8_text(F.col("payload")), expected)
-    judged = with_computed(with_computed(found, **values), _fault=F.expr(fault))
-    return judged.withColumns(verdict).drop("is_object", "kinds", "texts", "_fault")
+    typed = with_computed(_with_member_texts(records, members), **values)
+    judged = with_computed(typed, _fault=_first_fault(members, fix_quoting)).withColumns(verdict)
+    return judged.drop("_message", "_plain", "_object", "_kinds", "_texts", "_fault")
 
 
-def valid_records(checked: DataFrame, on_error: Literal["skip", "fail"] = "skip") -> DataFrame:
+def valid_records(checked: DataFrame, on_error: OnError = "skip") -> DataFrame:
     """Keep the valid records. Under ``"fail"`` an invalid one raises an error that names it."""
     if on_error not in ("skip", "fail"):
         raise ValueError(f"on_error must be 'skip' or 'fail', not {on_error!r}")
@@ -112,6 +121,66 @@ def valid_records(checked: DataFrame, on_error: Literal["skip", "fail"] = "skip"
     return checked.where(keep).drop("reason", "field_name")
 
 
-def invalid_records(checked: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The given columns of the invalid records, with ``reason`` and ``field_name``."""
-    return checked.where(F.isnotnull("reason")).select(*columns, "reason", "field_name")
+def invalid_records(records: DataFrame, members: Sequence[Member]) -> DataFrame:
+    """The invalid records, unchanged, with ``reason`` and the ``field_name`` at fault."""
+    is_plain = utf8_text(F.col("payload")).rlike(_plain_message(members)).eqNullSafe(True)
+    checked = check_messages(records.where(~is_plain), members)
+    return checked.where("reason IS NOT NULL").drop(*(member.column for member in members))
+
+
+def _plain_message(members: Sequence[Member]) -> str:
+    """Each member has two groups: its text, and an empty one that shows it has been seen."""
+    pairs = "|".join(f'{re.escape(member.name)}":{member.form.plain}()' for member in members)
+    pair = rf'(?:"(?:{pairs})(?:,(?=")|(?=\}})))'
+    all_seen = "".join(rf"\{2 * number + 2}" for number in range(len(members)))
+    return rf"\A *+\{{{pair}{{{len(members)}}}\}}{all_seen}\z"
+
+
+def _with_member_texts(records: DataFrame, members: Sequence[Member]) -> DataFrame:
+    """Add arrays by member: ``_plain`` for plain messages, ``_texts`` and ``_kinds`` for others."""
+    # What isn't plain matches the second alternative, and only its separators are left.
+    plain_or_anything = rf"{_plain_message(members)}|\A(?s:.*)"
+    captures = "".join(f'${2 * number + 1}"' for number in range(len(members)))
+    joined = F.regexp_replace("_message", plain_or_anything, captures)
+    cut = records.withColumn("_message", utf8_text(F.col("payload"))).withColumn("_plain", joined)
+    cut = cut.withColumn(
+        "_plain", F.expr(f"""if(octet_length(_plain) > {len(members)}, split(_plain, '"'), null)""")
+    )
+
+    values = [f"_object['{member.name}']" for member in members]
+    kinds = ", ".join(f"nvl({json_kind_sql(value)}, 'null')" for value in values)
+    texts = ", ".join(f"try_cast({value} AS string)" for value in values)
+    return with_computed(
+        with_json_object(cut, "_object", F.expr("nvl2(_plain, null, _message)")),
+        _kinds=F.expr(f"nvl2(_object, array({kinds}), null)"),
+        _texts=F.expr(f"nvl2(_object, array({texts}), null)"),
+    )
+
+
+def _first_fault(members: Sequence[Member], fix_quoting: bool) -> Column:
+    """An array of the reason and the member's name; null for a valid record."""
+    missing, wrong_kind, unreadable = [], [], []
+    for at, member in enumerate(members):
+        name, form = member.name, member.form
+        forgiven = _is_misquoted(member, at) if fix_quoting else "false"
+        missing.append(f"WHEN _kinds[{at}] = 'null' THEN array('missing_field', '{name}')")
+        wrong_kind.append(
+            f"WHEN NOT (_kinds[{at}] = '{form.kind}' OR {forgiven}) THEN array('wrong_kind', '{name}')"
+        )
+        if form.unreadable:
+            unreadable.append(
+                f"WHEN `{member.column}` IS NULL THEN array('{form.unreadable}', '{name}')"
+            )
+    return F.expr(
+        f"""CASE
+            WHEN _plain IS NOT NULL THEN null
+            WHEN nvl(octet_length(payload), 0) = 0 THEN array('no_payload', null)
+            WHEN _kinds IS NULL THEN array('not_object', null)
+            {" ".join(missing + wrong_kind + unreadable)}
+        END"""
+    )
+
+
+def _is_misquoted(member: Member, at: int) -> str:
+    condition = member.form.misquoted.format(kind=f"_kinds[{at}]", text=f"_texts[{at}]")
+    return f"({condition}) IS true"

@@ -5,17 +5,15 @@ The date is text and is never parsed. A record is keyed by its symbol.
 
 from __future__ import annotations
 
-from typing import Literal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators import validation
-from feedloom.operators.validation import Member
+from feedloom.operators.validation import Member, OnError
 from feedloom.topics.routing import Routing
 
 MESSAGE = (
-    Member("date", validation.TEXT, column="price_date"),
+    Member("date", validation.TEXT, alias="price_date"),
     Member("symbol", validation.TEXT),
     Member("price", validation.NUMBER),
 )
@@ -31,14 +29,14 @@ def check_prices(records: DataFrame) -> DataFrame:
     return validation.check_messages(records, MESSAGE)
 
 
-def decode_prices(records: DataFrame, on_error: Literal["skip", "fail"] = "skip") -> DataFrame:
+def decode_prices(records: DataFrame, on_error: OnError = "skip") -> DataFrame:
     """The valid records with their typed fields. An invalid one is left out or stops the query."""
     return validation.valid_records(check_prices(records), on_error)
 
 
 def rejected_prices(records: DataFrame) -> DataFrame:
     """The invalid records, unchanged, with ``reason`` and the ``field_name`` at fault."""
-    return validation.invalid_records(check_prices(records), records.columns)
+    return validation.invalid_records(records, MESSAGE)
 
 
 def price_payload() -> Column:

@@ -117,10 +117,8 @@ def archive_account(stored: DataFrame) -> DataFrame:
 def republish_readings(readings: DataFrame, topics: Topics, topic: str = SENSOR_TOPIC) -> Receipt:
     """Publish typed readings unkeyed in the wire format, which has no way to say null."""
     complete = readings.dropna(subset=list(wire.FIELDS))
-    records = complete.select(
-        "reading_id", F.lit(topic).alias("topic"), wire.reading_payload().alias("payload")
-    )
-    written = topics.write(records)
+    records = wire.encode_readings(complete).withColumn("topic", F.lit(topic))
+    written = topics.write(records.select("reading_id", "topic", "payload"))
     return Receipt(topic, written, refused=readings.count() - written).logged()
 
 

@@ -9,15 +9,14 @@ batch and streaming DataFrames.
 
 from __future__ import annotations
 
-from typing import Literal
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.numbers import shortest_text
+from feedloom.functions.staging import with_computed
 from feedloom.functions.times import event_time
 from feedloom.operators import validation
-from feedloom.operators.validation import Member
+from feedloom.operators.validation import Member, OnError
 
 MEASURES = ("photosensor", "radiation_level", "humidity", "ambient_temperature")
 FIELDS = ("sensor_uuid", *MEASURES, "epoch_seconds")
@@ -25,7 +24,7 @@ FIELDS = ("sensor_uuid", *MEASURES, "epoch_seconds")
 MESSAGE = (
     Member("sensor_uuid", validation.TEXT),
     *(Member(measure, validation.QUOTED_NUMBER) for measure in MEASURES),
-    Member("timestamp", validation.EPOCH_SECONDS, column="epoch_seconds"),
+    Member("timestamp", validation.EPOCH_SECONDS, alias="epoch_seconds"),
 )
 
 
@@ -35,22 +34,22 @@ def check_readings(records: DataFrame, fix_quoting: bool = False) -> DataFrame:
     return checked.withColumn("event_time", event_time(F.col("epoch_seconds")))
 
 
-def decode_readings(records: DataFrame, on_error: Literal["skip", "fail"] = "skip") -> DataFrame:
+def decode_readings(records: DataFrame, on_error: OnError = "skip") -> DataFrame:
     """The valid records with their typed fields. An invalid one is left out or stops the query."""
     return validation.valid_records(check_readings(records), on_error)
 
 
 def rejected_readings(records: DataFrame) -> DataFrame:
     """The invalid records, unchanged, with ``reason`` and the ``field_name`` at fault."""
-    return validation.invalid_records(check_readings(records), records.columns)
+    return validation.invalid_records(records, MESSAGE)
 
 
-def reading_payload() -> Column:
-    """A typed reading as a message that decodes to the very same values."""
-    return F.to_json(
-        F.struct(
-            "sensor_uuid",
-            *(shortest_text(F.col(measure)).alias(measure) for measure in MEASURES),
-            F.col("epoch_seconds").alias("timestamp"),
-        )
+def encode_readings(readings: DataFrame) -> DataFrame:
+    """Add to complete typed readings a ``payload`` that decodes to the very same values."""
+    message = F.struct(
+        "sensor_uuid",
+        *(shortest_text(F.col(measure)).alias(measure) for measure in MEASURES),
+        F.col("epoch_seconds").alias("timestamp"),
     )
+    spelled = with_computed(readings, _message=message)
+    return spelled.withColumn("payload", F.to_json("_message")).drop("_message")

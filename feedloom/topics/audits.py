@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions.json_members import json_kind, utf8_text, with_json_object
+from feedloom.functions.json_members import json_kind_sql, utf8_text, with_json_object
 from feedloom.functions.times import duration_seconds, period_start
 from feedloom.sources.tables import read_table
 from feedloom.streaming.jobs import DEFAULT_TRIGGER
@@ -114,7 +114,7 @@ def field_census(records: DataFrame) -> DataFrame:
     members = objects.where("members IS NULL OR size(members) > 0").selectExpr(
         "source_table", "arrived_at", "explode_outer(members) AS (field_name, value)"
     )
-    kind = F.coalesce(json_kind("value"), F.lit("unreadable")).alias("json_kind")
+    kind = F.expr(f"nvl({json_kind_sql('value')}, 'unreadable') AS json_kind")
     return members.groupBy("source_table", "field_name", kind).agg(
         F.expr("count(*) AS record_count"),
         F.expr("min(arrived_at) AS first_seen"),
