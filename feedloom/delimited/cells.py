@@ -32,6 +32,7 @@ def column_names(lines: DataFrame, separator: str = SEPARATOR) -> list[str | Non
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither a header nor blank."""
     return lines.where((F.col("line_no") != 1) & F.col("line_text").rlike(r"[^\x00-\x20]"))
 
 

@@ -23,8 +23,12 @@ from feedloom.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
+PREVIEW_ROWS = 10
+
 
 class InferredColumn(NamedTuple):
+    """A column as the files show it; an empty header cell gives no name."""
+
     name: str | None
     data_type: str
 
@@ -38,11 +42,17 @@ def infer_columns(lines: DataFrame, separator: str = SEPARATOR) -> list[Inferred
     return [InferredColumn(name, TYPES[widest.get(at, -1)]) for at, name in enumerate(names)]
 
 
-def read_inferred(spark: SparkSession, location: str, separator: str = SEPARATOR) -> DataFrame:
-    """The files as one table whose names and types come from the data; costs an extra pass."""
+def read_inferred(
+    spark: SparkSession, location: str, separator: str = SEPARATOR, rows: int | None = None
+) -> DataFrame:
+    """The files as one table whose names and types come from all the data; costs an extra pass.
+
+    With ``rows``, only so many are returned: the first by file and line.
+    """
     lines = read_lines(spark, location)
     columns = infer_columns(lines, separator)
-    return data_cells(lines, len(columns), separator).select(
+    wanted = lines if rows is None else _first_data_lines(lines, rows)
+    return data_cells(wanted, len(columns), separator).select(
         *(
             F.get("cells", at).cast(column.data_type).alias(column.name or f"_c{at}")
             for at, column in enumerate(columns)
@@ -51,17 +61,16 @@ def read_inferred(spark: SparkSession, location: str, separator: str = SEPARATOR
 
 
 def preview(
-    spark: SparkSession, location: str, separator: str = SEPARATOR, rows: int = 10
+    spark: SparkSession, location: str, separator: str = SEPARATOR, rows: int = PREVIEW_ROWS
 ) -> DataFrame:
     """The first ``rows`` data rows, cell by cell, each with its column's name and inferred type."""
     lines = read_lines(spark, location)
     columns = infer_columns(lines, separator)
     log.info("schema of %s: %s", location, ", ".join(f"{n} {kind}" for n, kind in columns))
 
-    first = data_lines(lines).orderBy("file_id", "line_no").limit(rows)
     in_order = F.expr("sort_array(collect_list(struct(file_id, line_no, cells))) AS rows")
     return (
-        data_cells(first, len(columns), separator)
+        data_cells(_first_data_lines(lines, rows), len(columns), separator)
         .agg(in_order)
         .selectExpr("posexplode(rows.cells) AS (row_at, cells)")
         .selectExpr("row_at + 1 AS row_no", "posexplode(cells) AS (at, cell)")
@@ -107,6 +116,10 @@ def profile(spark: SparkSession, location: str, separator: str = SEPARATOR) -> D
     )
 
 
+def _first_data_lines(lines: DataFrame, count: int) -> DataFrame:
+    return data_lines(lines).orderBy("file_id", "line_no").limit(count)
+
+
 def _of_column(texts: Sequence[str | None]) -> Column:
     return F.get(F.lit(list(texts)).cast("array<string>"), "at")
 
@@ -116,6 +129,11 @@ def bank_csv_preview_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview(spark, table_path(data_dir, "bank_lines"))
 
 
+def bank_csv_inferred_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of the semicolon-separated files, with names and types taken from the data."""
+    return read_inferred(spark, table_path(data_dir, "bank_lines"))
+
+
 def bank_csv_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column of the semicolon-separated files, to choose a schema by."""
     return profile(spark, table_path(data_dir, "bank_lines"))

@@ -47,7 +47,7 @@ def load(
     stored = judged.select(
         "file_id",
         "line_no",
-        *(F.expr(f"nvl2(reason, null, {value})").alias(name) for value, name in zip(values, columns)),
+        *(F.expr(f"nvl2(reason, null, value_{at})").alias(name) for at, name in enumerate(columns)),
         F.expr("nvl2(reason, line_text, null) AS line_text"),
         "reason",
         F.expr("nvl2(reason, 'quarantined', 'loaded') AS outcome"),

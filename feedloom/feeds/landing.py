@@ -25,6 +25,17 @@ CHANNELS = SENSOR_CHANNELS | MARKET_CHANNELS
 NOTICE_KINDS = ("status", "presence")
 
 
+def lines_as_messages(lines: DataFrame, channel: str) -> DataFrame:
+    """Each ``line_text`` as a message of ``channel``, for a feed that is captured as plain text."""
+    return lines.select(
+        F.lit(None).cast("bigint").alias("message_id"),
+        F.lit(channel).alias("channel"),
+        F.lit("message").alias("kind"),
+        F.col("line_text").alias("body"),
+        F.current_timestamp().alias("published_at"),
+    )
+
+
 def landed_records(messages: DataFrame, channels: Mapping[str, str]) -> DataFrame:
     """A record for each message with a body on one of the ``channels``, in that channel's topic."""
     channel = F.col("channel")

@@ -11,7 +11,7 @@ class Folder:
     """A path on a Hadoop-compatible file system, resolved with the session's configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path
+        self._spark, self.path = spark, path
         self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -25,7 +25,9 @@ class Folder:
         return self._system.getUri().getScheme() == "file"
 
     def size_in_bytes(self) -> int:
-        return self._system.getContentSummary(self._location).getLength()
+        """The size of all files at or below the path, which may also be a pattern."""
+        matches = self._system.globStatus(self._location) or []
+        return sum(self._system.getContentSummary(match.getPath()).getLength() for match in matches)
 
     def names(self) -> list[str]:
         """Names of the direct children; none if the folder doesn't exist yet."""
@@ -46,8 +48,11 @@ class OwnFolder(Folder):
 
     def publish_as(self, target: Folder) -> None:
         """Give the folder its final name in one atomic step."""
-        if target.exists() or not self._system.rename(self._location, target._location):
-            raise FileExistsError(f"cannot publish {target.path}: another writer got there first")
+        self._rename(self, target)
+
+    def publish_child(self, name: str, target: Folder) -> None:
+        """Move a folder that was written inside this one to its final place."""
+        self._rename(Folder(self._spark, f"{self.path}/{name}"), target)
 
     def discard(self) -> None:
         """Remove the folder, unless it has been published."""
@@ -55,3 +60,7 @@ class OwnFolder(Folder):
 
     def discard_on_exit(self) -> None:
         self._system.deleteOnExit(self._location)
+
+    def _rename(self, source: Folder, target: Folder) -> None:
+        if target.exists() or not self._system.rename(source._location, target._location):
+            raise FileExistsError(f"cannot publish {target.path}: another writer got there first")

@@ -11,8 +11,8 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_PADDING = r"[\x00-\x20]*+"
+_DECIMAL = r"(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+_PADDING = r"[\x00-\x20]*"
 
 # Every decimal of up to 15 digits has a double of its own, and no double needs more than 17.
 _ALWAYS_DISTINCT_DIGITS = 15
@@ -31,7 +31,7 @@ def finite(value: Column) -> Column:
 
 def read_bigint(text: Column) -> Column:
     """Digits with an optional sign, if they fit 64 bits."""
-    return F.when(text.rlike(r"\A[+-]?[0-9]++\z"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast("bigint"))
 
 
 def read_int(text: Column) -> Column:

@@ -14,4 +14,6 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     Columns that come out of a generator stay where they are; filters on the others still move.
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    # A projection evaluates repeated subexpressions once; a generator's own argument would not.
+    projected = rows.select("*", values.alias("_computed"))
+    return projected.selectExpr("* EXCEPT (_computed)", "inline(array(_computed))")

@@ -1,8 +1,8 @@
 """The sensor and order window jobs side by side, as they run in production.
 
-``run_service`` connects them to a broker and a wide-column store and runs until it is stopped. The
-two queries start the very same jobs on recorded topics and Parquet tables, and end when those
-have been worked off.
+There, ``run_service`` gets a ``Broker`` and two ``WideColumnTable`` and runs until it is stopped.
+The two named queries start the very same jobs on recorded topics and Parquet tables, and end when
+those have been worked off.
 """
 
 from __future__ import annotations
@@ -18,15 +18,14 @@ from feedloom.schemas import MARKET_TOPIC, SENSOR_TOPIC
 from feedloom.sensors import averages
 from feedloom.sensors.averages import SENSOR_AVERAGES, start_sensor_averages
 from feedloom.sinks.keyed import KeyedSink, KeyedTable
-from feedloom.sinks.wide_column import WideColumnTable
-from feedloom.sources.tables import table_path
-from feedloom.sources.topics import Broker, Capture, TopicSource
+from feedloom.sources.tables import read_table, table_path
+from feedloom.sources.topics import Capture, TopicSource
 from feedloom.streaming.backlog import state_sized_for
-from feedloom.streaming.jobs import DEFAULT_TRIGGER, UNTIL_DRAINED, Job
+from feedloom.streaming.jobs import DEFAULT_TRIGGER, UNTIL_DRAINED, WITHOUT_PAUSE, Job
 from feedloom.streaming.progress import STREAM_PROGRESS, ProgressRecorder
 from feedloom.workspace import work_folder
 
-REHEARSAL_TRIGGER = "100 milliseconds"
+_RECORDED_TABLES = {SENSOR_TOPIC: "sensor_topic", MARKET_TOPIC: "market_topic"}
 
 _TOPIC_OF_STREAM = {
     averages.STREAM_NAME: SENSOR_TOPIC,
@@ -46,57 +45,53 @@ def start_window_jobs(
     checkpoint, quarantine = f"{folder}/checkpoint", f"{folder}/quarantine"
     readings, orders = topics.stream(SENSOR_TOPIC), topics.stream(MARKET_TOPIC)
     return start_order_aggregates(orders, market_table, checkpoint, trigger_interval).then(
-        lambda: start_sensor_averages(readings, sensor_table, quarantine, checkpoint, trigger_interval)
+        lambda: start_sensor_averages(
+            readings, sensor_table, quarantine, checkpoint, trigger_interval
+        )
     )
 
 
 def run_service(
     spark: SparkSession,
-    servers: str,
-    keyspace: str,
+    topics: TopicSource,
+    sensor_table: KeyedSink,
+    market_table: KeyedSink,
     folder: str,
     trigger_interval: str | None = DEFAULT_TRIGGER,
-    broker_options: Mapping[str, str] | None = None,
+    waiting: Mapping[str, int] | None = None,
 ) -> None:
-    """Run from broker to store until stopped, recording every batch in ``folder``.
+    """Run both jobs until they end, recording every batch in the table ``stream_progress``.
 
     If one stream fails, the others are stopped and its error is raised, so that whatever restarts
-    the application brings all of them back from their checkpoints.
+    the application brings all of them back from their checkpoints. For topics that don't report
+    their backlog, ``waiting`` gives by stream name the number of records there are at the start.
     """
-    job = start_window_jobs(
-        Broker(spark, servers, broker_options or {}),
-        WideColumnTable(keyspace, SENSOR_AVERAGES),
-        WideColumnTable(keyspace, MARKET_ORDER_AGG),
-        folder,
-        trigger_interval,
-    )
-    ProgressRecorder(spark, job, KeyedTable.under(spark, folder, STREAM_PROGRESS)).supervise()
+    job = start_window_jobs(topics, sensor_table, market_table, folder, trigger_interval)
+    progress = KeyedTable.under(spark, folder, STREAM_PROGRESS)
+    ProgressRecorder(spark, job, progress, waiting).supervise()
 
 
 def _recorded_topics(spark: SparkSession, data_dir: str) -> Capture:
-    tables = {SENSOR_TOPIC: "sensor_topic", MARKET_TOPIC: "market_topic"}
-    return Capture(spark, {topic: table_path(data_dir, name) for topic, name in tables.items()})
+    paths = {topic: table_path(data_dir, name) for topic, name in _RECORDED_TABLES.items()}
+    return Capture(spark, paths)
 
 
-def _start_on_capture(capture: Capture, folder: str, trigger_interval: str | None) -> Job:
-    tables = (KeyedTable.under(capture.spark, folder, t) for t in (SENSOR_AVERAGES, MARKET_ORDER_AGG))
-    with state_sized_for(capture.spark, *capture.paths.values()):
-        return start_window_jobs(capture, *tables, folder, trigger_interval)
+def _window_tables(spark: SparkSession, folder: str) -> list[KeyedTable]:
+    return [KeyedTable.under(spark, folder, each) for each in (SENSOR_AVERAGES, MARKET_ORDER_AGG)]
 
 
 def live_broker_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse the service on a clock trigger and recorded topics; count its rows per window."""
-    folder = work_folder(spark, "service")
-    job = _start_on_capture(_recorded_topics(spark, data_dir), folder, REHEARSAL_TRIGGER)
-    try:
+    folder, topics = work_folder(spark, "service"), _recorded_topics(spark, data_dir)
+    tables = _window_tables(spark, folder)
+    with (
+        state_sized_for(spark, *topics.paths.values()),
+        start_window_jobs(topics, *tables, folder, WITHOUT_PAUSE) as job,
+    ):
         job.catch_up()
-    finally:
-        job.stop()
     sensor_rows, market_rows = (
-        KeyedTable.under(spark, folder, layout)
-        .read()
-        .select(F.lit(layout.name).alias("table_name"), "start_time", "end_time")
-        for layout in (SENSOR_AVERAGES, MARKET_ORDER_AGG)
+        table.read().select(F.lit(table.layout.name).alias("table_name"), "start_time", "end_time")
+        for table in tables
     )
     stored = sensor_rows.unionByName(market_rows)
     return stored.groupBy(*stored.columns).agg(F.expr("count(*) AS stored_rows"))
@@ -104,10 +99,11 @@ def live_broker_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate, duration, backlog, watermark, state size and failures of each batch of the service."""
-    folder, capture = work_folder(spark, "service"), _recorded_topics(spark, data_dir)
-    job = _start_on_capture(capture, folder, UNTIL_DRAINED)
-    records = {topic: capture.read(topic).count() for topic in capture.paths}
+    folder, topics = work_folder(spark, "service"), _recorded_topics(spark, data_dir)
+    records = {
+        topic: read_table(spark, data_dir, name).count() for topic, name in _RECORDED_TABLES.items()
+    }
     waiting = {stream: records[topic] for stream, topic in _TOPIC_OF_STREAM.items()}
-    progress = KeyedTable.under(spark, folder, STREAM_PROGRESS)
-    ProgressRecorder(spark, job, progress, waiting).supervise()
-    return progress.read()
+    with state_sized_for(spark, *topics.paths.values()):
+        run_service(spark, topics, *_window_tables(spark, folder), folder, UNTIL_DRAINED, waiting)
+    return KeyedTable.under(spark, folder, STREAM_PROGRESS).read()

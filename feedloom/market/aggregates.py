@@ -14,10 +14,16 @@ from pyspark.sql import functions as F
 from feedloom.functions.numbers import finite
 from feedloom.market.wire import decode_orders
 from feedloom.operators.windows import DEFAULT_DELAY, SLIDING, Statistics, aggregate_windows, timed
-from feedloom.sinks.keyed import KeyedSink, KeyedTable, Layout, Stamped
+from feedloom.sinks.keyed import KeyedSink, KeyedTable, Layout
 from feedloom.sources.tables import read_table
-from feedloom.streaming.backlog import DEFAULT_CUTS, drain_into_table, replay_in_deliveries
-from feedloom.streaming.jobs import DEFAULT_TRIGGER, UNTIL_DRAINED, Job, Stream
+from feedloom.streaming.backlog import drain_into_table
+from feedloom.streaming.jobs import DEFAULT_TRIGGER, WITHOUT_PAUSE, Job, Stream
+from feedloom.streaming.replay import (
+    DEFAULT_CUTS,
+    CrashAfterWrite,
+    DeliveryStamp,
+    replay_by_arrival,
+)
 from feedloom.workspace import work_folder
 
 log = logging.getLogger(__name__)
@@ -77,21 +83,6 @@ def start_order_aggregates(
     return Stream(STREAM_NAME, checkpoint, trigger_interval).into_table(windows, table)
 
 
-class CrashAfterWrite:
-    """A sink for recovery drills: it fails once, when rows are stored but not yet acknowledged."""
-
-    def __init__(self, table: KeyedTable) -> None:
-        self._table = table
-        self.has_crashed = False
-
-    def upsert(self, rows: DataFrame) -> None:
-        before = self._table.last_write()
-        self._table.upsert(rows)
-        if self._table.last_write() > before and not self.has_crashed:
-            self.has_crashed = True
-            raise ConnectionError("recovery drill: failing between a write and its record")
-
-
 def market_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order job's sliding-window statistics over the whole archive, in one batch."""
     return sliding_statistics(read_table(spark, data_dir, "market_orders"))
@@ -99,7 +90,9 @@ def market_sliding_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_order_agg_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order topic into the keyed table of sliding-window statistics."""
-    return drain_into_table(spark, data_dir, "market_topic", start_order_aggregates, MARKET_ORDER_AGG)
+    return drain_into_table(
+        spark, data_dir, "market_topic", start_order_aggregates, MARKET_ORDER_AGG
+    )
 
 
 def market_order_agg_retry(
@@ -111,18 +104,15 @@ def market_order_agg_retry(
     """Rehearse a crash of the order job between writing a batch and recording it."""
     folder = work_folder(spark, "order-retry")
     table = KeyedTable.under(spark, folder, MARKET_ORDER_AGG.with_values(delivery_no="int"))
-    crashing = CrashAfterWrite(table)
-
-    def run(records: DataFrame, delivery_no: int) -> None:
-        is_drill = delivery_no == failing_delivery and not crashing.has_crashed
-        sink = Stamped(crashing if is_drill else table, {"delivery_no": delivery_no})
+    checkpoint = f"{folder}/checkpoint"
+    with replay_by_arrival(spark, data_dir, "market_topic", cuts) as replay:
+        crashing = CrashAfterWrite(table, replay, failing_delivery)
+        sink = DeliveryStamp(crashing, replay)
         try:
-            start_order_aggregates(records, sink, f"{folder}/checkpoint", UNTIL_DRAINED).wait()
+            replay.feed(start_order_aggregates(replay.stream(), sink, checkpoint, WITHOUT_PAUSE))
         except StreamingQueryException:
-            if not (is_drill and crashing.has_crashed):
+            if not crashing.has_crashed:
                 raise
             log.info("restarting %s after the drill's crash", STREAM_NAME)
-            run(records, delivery_no)
-
-    replay_in_deliveries(spark, data_dir, "market_topic", cuts, run)
+            replay.feed(start_order_aggregates(replay.stream(), sink, checkpoint, WITHOUT_PAUSE))
     return table.read()

@@ -37,6 +37,7 @@ def price_bars(orders: DataFrame, length: int = 5 * MINUTE) -> DataFrame:
 
     Only positive prices and quantities count. Orders of the same second follow their ids.
     """
+    weighted_price = F.expr("sum(bid_price * order_quantity) / sum(double(order_quantity))")
     return (
         priced_orders(orders)
         .where("bid_price > 0 AND order_quantity > 0")
@@ -47,7 +48,7 @@ def price_bars(orders: DataFrame, length: int = 5 * MINUTE) -> DataFrame:
             F.expr("min(bid_price) AS low_price"),
             F.expr("max_by(bid_price, (epoch_seconds, order_id)) AS close_price"),
             F.expr("try_sum(order_quantity) AS volume"),
-            F.expr("sum(bid_price * order_quantity) / sum(double(order_quantity)) AS weighted_price"),
+            weighted_price.alias("weighted_price"),
             F.expr("count(*) AS order_count"),
         )
     )
@@ -60,7 +61,8 @@ def top_symbols(orders: DataFrame, places: int = 10, windows: Windows = SLIDING)
     """
     sized = named_orders(orders).where("order_quantity > 0")
     per_symbol = Statistics(volume=("sum", "order_quantity"), order_count=("count", "*"))
-    totals = aggregate_panes(sized, [], windows, Statistics(total=("sum", "double(order_quantity)")))
+    overall = Statistics(total=("sum", "double(order_quantity)"))
+    totals = aggregate_panes(sized, [], windows, overall)
     by_volume = Window.partitionBy("start_time").orderBy(F.desc("volume"), "symbol")
     return (
         aggregate_panes(sized, ["symbol"], windows, per_symbol)
@@ -119,7 +121,7 @@ def heavy_symbols(orders: DataFrame, share: float = 0.01) -> DataFrame:
     """Per hour every symbol with at least ``share`` of the orders, and none with under half that.
 
     One frequent-items summary per hour replaces a count per symbol. A summary that tracks n items
-    is off by less than 3/n of the hour's orders in any row order; here that is a fifth of ``share``.
+    is off by less than 3/n of the hour's orders in any row order: here a fifth of ``share``.
     """
     reported, tracked = math.ceil(2 / share), math.ceil(15 / share)
     return (

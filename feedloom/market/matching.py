@@ -68,14 +68,15 @@ def start_limit_matching(
     """
 
     def settle(step: Step) -> DataFrame:
-        final = step.rows.where(f"epoch_seconds < {step.until}")
-        limits = final.where("trade_type = 'limit'")
-        table.upsert(match_limits(final.where("trade_type = 'market'"), limits, max_age))
-        return limits.where(f"epoch_seconds >= {step.until - max_age}")
+        market = step.final.where("trade_type = 'market'")
+        limits = step.final.where("trade_type = 'limit'")
+        table.upsert(match_limits(market, limits, max_age))
+        return limits.where(F.col("epoch_seconds") >= step.watermark - max_age)
 
     fields = ("order_id", "symbol", "trade_type", "bid_price", "epoch_seconds")
+    events = priced_orders(orders).select(*fields)
     stream = Stream("limit-matching", checkpoint, trigger_interval)
-    return start_settling(priced_orders(orders).select(*fields), settle, stream, duration_seconds(delay))
+    return start_settling(events, settle, stream, duration_seconds(delay))
 
 
 def compare_with_closes(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedloom.functions.json_members import read_by_schema, utf8_text
 from feedloom.functions.staging import with_computed
 from feedloom.functions.times import event_time
-from feedloom.sources.tables import read_table
+from feedloom.sources.tables import read_for_decoding
 
 MESSAGE = (
     "symbol string, trade_type string, bid_price double, order_quantity bigint, timestamp bigint"
@@ -37,5 +37,5 @@ def decode_orders(records: DataFrame, allow_unquoted_names: bool = False) -> Dat
 
 def market_decode_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the order topic as flat columns, with nulls for what is unreadable."""
-    orders = decode_orders(read_table(spark, data_dir, "market_topic"))
+    orders = decode_orders(read_for_decoding(spark, data_dir, "market_topic"))
     return orders.select("partition_no", "record_offset", *FIELDS, "event_time")

@@ -37,75 +37,86 @@ def sigma_clip(
     levels = materialize(counted, "levels")
     sizes = levels.groupBy(key).count()
     large_keys = materialize(sizes.where(F.col("count") > max_levels_in_row).select(key), "keys")
-    limit = f"nvl({deviations!r}D * {{deviation}}, 0) + {slack!r}D"
+    reach = f"nvl({deviations!r}D * {{deviation}}, 0) + {slack!r}D"
 
     if large_keys.isEmpty():
-        return _clip_in_rows(levels, key, limit)
-    small = _clip_in_rows(levels.join(large_keys, key, "left_anti"), key, limit)
-    return small.unionByName(_clip_in_passes(levels.join(large_keys, key, "left_semi"), key, limit))
-
-
-def _clip_in_rows(levels: DataFrame, key: str, limit: str) -> DataFrame:
-    def measured(kept: str, passes: str) -> str:
-        """The state after a pass; mean and squares follow the weighted Welford recurrence."""
-        return f"""aggregate(
-            {kept},
-            struct(0L AS n, 0D AS mean, 0D AS squares),
-            (m, x) -> struct(
-                m.n + x.weight AS n,
-                m.mean + (x.level - m.mean) * (x.weight / (m.n + x.weight)) AS mean,
-                m.squares + if(m.n = 0, 0, pow(x.level - m.mean, 2) * m.n * x.weight)
-                    / (m.n + x.weight) AS squares),
-            m -> struct(
-                {kept} AS levels, m.n AS kept, m.mean AS mean,
-                sqrt(try_divide(m.squares, m.n - 1)) AS deviation, {passes} AS passes, false AS done)
-        )"""
-
-    # Every pass but the last discards a value, so there are no more passes than values.
-    clipped = f"""aggregate(
+        return _clip_in_rows(levels, key, reach)
+    small, large = (levels.join(large_keys, key, how) for how in ("left_anti", "left_semi"))
+    return _clip_in_rows(small, key, reach).unionByName(_clip_in_passes(large, key, reach))
+
+
+def _clip_in_rows(levels: DataFrame, key: str, reach: str) -> DataFrame:
+    """Fold over each key's array: all passes but the last discard a value, so it is long enough."""
+    limit = reach.format(deviation="state.deviation")
+    survivors = f"filter(state.levels, x -> abs(x.level - state.mean) <= {limit})"
+    next_pass = f"""transform(array({survivors}), rest -> if(
+        size(rest) < size(state.levels),
+        {_measured("rest", passes="state.passes + 1")},
+        struct(state.levels, state.kept, state.mean, state.deviation, state.passes, true AS done)
+    ))[0]"""
+    last_pass = f"""aggregate(
         levels,
-        {measured("levels", "0")},
-        (s, unused) -> if(s.done, s, transform(
-            array(filter(s.levels, x -> abs(x.level - s.mean) <= {limit.format(deviation="s.deviation")})),
-            rest -> if(size(rest) = size(s.levels),
-                struct(s.levels, s.kept, s.mean, s.deviation, s.passes, true AS done),
-                {measured("rest", "s.passes + 1")}))[0])
+        {_measured("levels", passes="0")},
+        (state, unused) -> if(state.done, state, {next_pass})
     )"""
     gathered = levels.groupBy(key).agg(
         F.expr("sort_array(collect_list(struct(level, weight))) AS levels"),
         F.expr("sum(weight) AS total"),
     )
-    finished = gathered.selectExpr(f"`{key}`", "total", f"inline(array({clipped}))")
+    finished = gathered.selectExpr(f"`{key}`", "total", f"inline(array({last_pass}))")
     return finished.selectExpr(f"`{key}`", *_RESULT)
 
 
-def _clip_in_passes(levels: DataFrame, key: str, limit: str) -> DataFrame:
+def _measured(levels: str, passes: str) -> str:
+    """SQL for the state with these ``levels`` left, by the weighted form of Welford's method."""
+    return f"""aggregate(
+        {levels},
+        struct(0L AS n, 0D AS mean, 0D AS squares),
+        (m, x) -> struct(
+            m.n + x.weight AS n,
+            m.mean + (x.level - m.mean) * (x.weight / (m.n + x.weight)) AS mean,
+            m.squares + if(m.n = 0, 0, pow(x.level - m.mean, 2) * m.n * x.weight)
+                / (m.n + x.weight) AS squares),
+        m -> struct(
+            {levels} AS levels,
+            m.n AS kept,
+            m.mean AS mean,
+            sqrt(try_divide(m.squares, m.n - 1)) AS deviation,
+            {passes} AS passes,
+            false AS done)
+    )"""
+
+
+def _clip_in_passes(levels: DataFrame, key: str, reach: str) -> DataFrame:
     """What survives is always an interval of values, so a key's state is just its two ends."""
+    ends = [F.expr("min(level) AS low"), F.expr("max(level) AS high")]
+    deviation = F.expr("sqrt(try_divide(if(low = high, 0, squares), kept - 1))")
+    is_done = F.expr("low = high OR (low >= mean - reach AND high <= mean + reach)")
+
     levels = materialize(levels, "levels")
-    active = levels.groupBy(key).agg(
-        F.expr("min(level) AS low"), F.expr("max(level) AS high"), F.expr("sum(weight) AS total")
-    )
-    active, finished = materialize(active, "bounds"), []
+    whole = levels.groupBy(key).agg(*ends, F.expr("sum(weight) AS total"))
+    active, finished = materialize(whole, "bounds"), []
     while not active.isEmpty():
         inside = levels.join(active, key).where("level BETWEEN low AND high")
         means = inside.groupBy(key).agg(F.expr("sum(level * weight) / sum(weight) AS mean"))
-        measured = (
+        measured = materialize(
             inside.join(materialize(means, "means"), key)
             .groupBy(key, "total", "mean")
             .agg(
+                *ends,
                 F.expr("sum(weight) AS kept"),
                 F.expr("sum(weight * pow(level - mean, 2)) AS squares"),
-                F.expr("min(level) AS low"),
-                F.expr("max(level) AS high"),
             )
-            .withColumn("deviation", F.expr("sqrt(try_divide(if(low = high, 0, squares), kept - 1))"))
-            .withColumn("reach", F.expr(limit.format(deviation="deviation")))
-            .withColumn("done", F.expr("low = high OR (low >= mean - reach AND high <= mean + reach)"))
-            .withColumn("passes", F.lit(len(finished)))
+            .withColumn("deviation", deviation)
+            .withColumn("reach", F.expr(reach.format(deviation="deviation")))
+            .withColumn("passes", F.lit(len(finished))),
+            "bounds",
         )
-        measured = materialize(measured, "bounds")
-        finished.append(measured.where("done").selectExpr(f"`{key}`", *_RESULT))
-        active = measured.where("NOT done").selectExpr(
-            f"`{key}`", "total", "greatest(low, mean - reach) AS low", "least(high, mean + reach) AS high"
+        finished.append(measured.where(is_done).selectExpr(f"`{key}`", *_RESULT))
+        active = measured.where(~is_done).selectExpr(
+            f"`{key}`",
+            "total",
+            "greatest(low, mean - reach) AS low",
+            "least(high, mean + reach) AS high",
         )
     return reduce(DataFrame.unionByName, finished)

@@ -32,7 +32,7 @@ def refine_clusters(
         sizes = counts.sum(axis=0)
         centres = {int(no): sums[no] / sizes[no] for no in np.flatnonzero(sizes)}
         reseeded = len(centres) < clusters and _reseed(points, features, centres, clusters)
-        nearest = _nearest(features, centres)
+        nearest = _nearest(features, centres)["no"]
         counts, sums = _tally(points, features, assignment, nearest, clusters)
         moved = counts.sum() - np.trace(counts)
         if not reseeded and moved <= unsettled_share * counts.sum():
@@ -41,15 +41,13 @@ def refine_clusters(
     return assignment
 
 
-def _distances(features: Sequence[str], centres: dict[int, np.ndarray]) -> str:
-    def to(centre: np.ndarray) -> str:
-        return " + ".join(f"pow(`{name}` - {at!r}D, 2)" for name, at in zip(features, centre.tolist()))
-
-    return f"array({', '.join(f'struct({to(c)} AS distance, {no} AS no)' for no, c in centres.items())})"
-
-
 def _nearest(features: Sequence[str], centres: dict[int, np.ndarray]) -> Column:
-    return F.expr(f"array_min({_distances(features, centres)}).no")
+    """A struct of the squared ``distance`` to the nearest centre and that centre's ``no``."""
+    candidates = []
+    for no, centre in centres.items():
+        squares = (f"pow(`{name}` - {at!r}D, 2)" for name, at in zip(features, centre.tolist()))
+        candidates.append(f"struct({' + '.join(squares)} AS distance, {no} AS no)")
+    return F.expr(f"array_min(array({', '.join(candidates)}))")
 
 
 def _tally(
@@ -58,7 +56,8 @@ def _tally(
     """How many points go from each old to each new cluster, and the new clusters' feature sums."""
     grouped = points.select(old.alias("_old"), new.alias("_new"), *features).groupBy("_old", "_new")
     counts, sums = np.zeros((clusters, clusters), np.int64), np.zeros((clusters, len(features)))
-    for old_no, new_no, count, *values in grouped.agg(F.count("*"), *map(F.sum, features)).collect():
+    moves = grouped.agg(F.count("*"), *map(F.sum, features))
+    for old_no, new_no, count, *values in moves.collect():
         counts[old_no, new_no] = count
         sums[new_no] += values
     return counts, sums
@@ -68,10 +67,8 @@ def _reseed(
     points: DataFrame, features: Sequence[str], centres: dict[int, np.ndarray], clusters: int
 ) -> bool:
     """Centre an empty cluster on the worst-placed point of any cluster that can be split."""
-    placed = points.select(
-        F.expr(f"array_min({_distances(features, centres)})").alias("nearest"),
-        F.array(*features).alias("point"),
-    )
+    nearest = _nearest(features, centres).alias("nearest")
+    placed = points.select(nearest, F.array(*features).alias("point"))
     worst = (
         placed.groupBy("nearest.no")
         .agg(

@@ -42,8 +42,8 @@ def _large_star(graph: DataFrame) -> DataFrame:
 
 def _small_star(graph: DataFrame) -> DataFrame:
     """Attach every node and its lesser neighbours to the least of them."""
-    attached = _with_least_neighbour(graph, "a").selectExpr("if(b = least, a, b) AS a", "least AS b")
-    return attached.distinct()
+    edges = _with_least_neighbour(graph, "a")
+    return edges.selectExpr("if(b = least, a, b) AS a", "least AS b").distinct()
 
 
 def _is_stars(graph: DataFrame) -> bool:

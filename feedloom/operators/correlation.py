@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import sys
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,48 +25,55 @@ from feedloom.workspace import materialize
 SERIES_PER_BLOCK = 4096
 
 # Series screened at a time, and matrix cells verified at a time; both bound a task's memory.
-_SCREEN_ROWS = 128
-_VERIFY_CELLS = 1_000_000
+_SCREEN_ROWS = 256
+_VERIFY_CELLS = 100_000
+
+# Verifying a pair costs as much as screening some fifty of them closely.
+_MAX_SHARE_TO_VERIFY = 0.02
+
+# Screening runs in single precision; this allows for its worst error, per day of the calendar.
+_ERROR_PER_DAY = 8 * float(np.finfo(np.float32).eps)
 
 # Tasks get this module's code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+@dataclass(frozen=True)
+class LinkRule:
+    """Series are linked if they share ``min_common`` days and are this correlated over those."""
+
+    min_correlation: float
+    min_common: int
+
+    def __post_init__(self) -> None:
+        if not (0 < self.min_correlation <= 1 and self.min_common >= 2):
+            raise ValueError("links need a correlation in (0, 1] and at least two common days")
+
+
 def correlated_groups(
     points: DataFrame,
     key: str,
     day: str,
     value: str,
-    min_correlation: float,
-    min_common: int,
+    rule: LinkRule,
     series_per_block: int = SERIES_PER_BLOCK,
 ) -> DataFrame:
     """Each linked series with its ``link_count`` and ``root``, the least key of its group.
 
-    ``points`` has one ``value`` per string ``key`` and integer ``day``. Two series are linked if
-    they share ``min_common`` days and their Pearson correlation over those is ``min_correlation``
-    or more. Groups are connected by chains of links.
+    ``points`` has one ``value`` per string ``key`` and integer ``day``, so a series is no longer
+    than the calendar. Groups are connected by chains of links.
     """
-    if not (0 < min_correlation <= 1 and min_common >= 2):
-        raise ValueError("links need a correlation in (0, 1] and at least two common days")
     point = F.struct(F.col(day).alias("day"), F.col(value).alias("value"))
     gathered = points.groupBy(F.col(key).alias("node")).agg(F.collect_list(point).alias("points"))
-    long_enough = gathered.where(F.size("points") >= min_common)
-    series = materialize(long_enough.select("node", "points.day", "points.value"), "series")
+    can_link = f"size(day) >= {rule.min_common} AND array_min(value) < array_max(value)"
+    series = gathered.select("node", "points.day", "points.value").where(can_link)
+    series = materialize(series, "series")
 
-    blocks = max(1, math.ceil(series.count() / series_per_block))
-    tiles = (
-        series.withColumn("block", F.expr(f"int(pmod(xxhash64(node), {blocks}))"))
-        .withColumn("other", F.expr(f"explode(sequence(0, {blocks - 1}))"))
-        .withColumn("tile", F.expr(f"least(block, other) * {blocks}L + greatest(block, other)"))
-        # Tiles are small in bytes but heavy in arithmetic, so their tasks must not be merged.
-        .repartition(blocks * (blocks + 1) // 2, "tile")
+    tiles = _in_tiles(series, blocks=max(1, math.ceil(series.count() / series_per_block)))
+    searched = tiles.groupBy("tile").applyInArrow(
+        lambda tile: _search_tile(tile, rule), "node string, links bigint, anchor string"
     )
-    search = partial(_search_tile, min_correlation=min_correlation, min_common=min_common)
-    found = tiles.groupBy("tile").applyInArrow(
-        lambda tile: search(tile), "node string, links bigint, anchor string"
-    )
-    found = materialize(found, "links")
+    found = materialize(searched, "links")
 
     roots = connected_components(found.selectExpr("node AS a", "anchor AS b"))
     return (
@@ -77,34 +84,50 @@ def correlated_groups(
     )
 
 
-def _search_tile(tile: pa.Table, min_correlation: float, min_common: int) -> pa.Table:
+def _in_tiles(series: DataFrame, blocks: int) -> DataFrame:
+    """Send each series to the tiles in which its ``block`` meets an ``other``, a task per tile."""
+    tile = "greatest(block, other) * (greatest(block, other) + 1L) DIV 2 + least(block, other)"
+    return (
+        series.withColumn("block", F.expr(f"int(pmod(xxhash64(node), {blocks}))"))
+        .withColumn("other", F.expr(f"explode(sequence(0, {blocks - 1}))"))
+        .withColumn("tile", F.expr(f"int({tile})"))
+        .repartitionById(blocks * (blocks + 1) // 2, "tile")
+    )
+
+
+def _search_tile(tile: pa.Table, rule: LinkRule) -> pa.Table:
     """Per linked series its number of links in this tile and one ``anchor`` of its local group."""
     tile = tile.sort_by("node")
     block, other = tile["block"].to_numpy(), tile["other"].to_numpy()
     left, right = np.flatnonzero(block <= other), np.flatnonzero(block >= other)
     values, present = _as_matrix(tile)
-    terms = _screening_terms(values, present)
-    right_terms = [np.ascontiguousarray(term[right].T) for term in terms]
+    unit = _unit_rows(values, present)
+    powers = np.stack([present, unit, unit * unit]).astype(np.float32)
+    left_factors, right_factors = _bounding_factors(powers, rule)
+    right_factors, right_powers = right_factors[right].T, powers[:, right]
+    lowest_bound = rule.min_correlation - _ERROR_PER_DAY * values.shape[1]
 
     links, anchors = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for start in range(0, len(left), _SCREEN_ROWS):
         rows = left[start : start + _SCREEN_ROWS]
-        at_row, at_column = _screen([t[rows] for t in terms], right_terms, min_correlation, min_common)
-        a, b = rows[at_row], right[at_column]
+        possible = left_factors[rows] @ right_factors >= lowest_bound
+        if np.count_nonzero(possible) > _MAX_SHARE_TO_VERIFY * possible.size:
+            possible = _screen_closely(powers[:, rows], right_powers, rule)
         if block[0] == other[0]:
-            a, b = a[a < b], b[a < b]
-        linked = _correlations(values, present, a, b) >= min_correlation
-        a, b = a[linked], b[linked]
+            possible &= rows[:, None] < right
+        at_row, at_column = np.nonzero(possible)
+        a, b = _verified(values, present, rows[at_row], right[at_column], rule)
         links += np.bincount(np.concatenate([a, b]), minlength=len(tile))
         anchors = _unite(anchors, a, b)
 
-    kept = np.flatnonzero(links)
-    nodes = tile["node"]
-    return pa.table({"node": nodes.take(kept), "links": links[kept], "anchor": nodes.take(anchors[kept])})
+    linked, nodes = np.flatnonzero(links), tile["node"]
+    return pa.table(
+        {"node": nodes.take(linked), "links": links[linked], "anchor": nodes.take(anchors[linked])}
+    )
 
 
 def _as_matrix(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """A row per series and a column per day: the values, 0 in gaps, and where values are present."""
+    """A row per series and a column per day: the values, 0 in gaps, and where there are values."""
     days, points = tile["day"].combine_chunks(), tile["value"].combine_chunks()
     calendar, columns = np.unique(days.flatten().to_numpy(), return_inverse=True)
     rows = np.repeat(np.arange(len(tile)), days.value_lengths().to_numpy())
@@ -119,41 +142,51 @@ def _unit_rows(values: np.ndarray, present: np.ndarray) -> np.ndarray:
     low = np.where(present, values, np.inf).min(axis=1, keepdims=True)
     high = np.where(present, values, -np.inf).max(axis=1, keepdims=True)
     scaled = np.where(present, values - low, 0) / np.where(high > low, high - low, 1)
-    centred = (scaled - scaled.sum(axis=1, keepdims=True) / present.sum(axis=1, keepdims=True)) * present
+    means = scaled.sum(axis=1, keepdims=True) / np.maximum(present.sum(axis=1, keepdims=True), 1)
+    centred = (scaled - means) * present
     return centred / np.where(high > low, np.linalg.norm(centred, axis=1, keepdims=True), 1)
 
 
-def _screening_terms(values: np.ndarray, present: np.ndarray) -> list[np.ndarray]:
-    """The powers 0, 1 and 2 of the unit rows; a constant series counts as absent throughout."""
-    unit = _unit_rows(values, present).astype(np.float32)
-    return [(present & unit.any(axis=1, keepdims=True)).astype(np.float32), unit, unit * unit]
-
+def _bounding_factors(powers: np.ndarray, rule: LinkRule) -> tuple[np.ndarray, np.ndarray]:
+    """Two vectors per series. If a pair is linked, left times right is ``min_correlation`` or more.
 
-def _screen(
-    left: list[np.ndarray], right: list[np.ndarray], min_correlation: float, min_common: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that may be linked, judged in single precision with room for its worst error."""
-    error = 8 * np.finfo(np.float32).eps * left[0].shape[1]
-    common = left[0] @ right[0]
-    left_sums, right_sums = left[1] @ right[0], left[0] @ right[1]
+    Without gaps, the product is the correlation itself. Leaving out the days that a partner lacks
+    lowers the variance of a unit row and moves its mean, but by no more than a multiple of its
+    squares on those days. Each side is granted that much.
+    """
+    present, unit, squares = powers
+    gaps = 1 - present
+    mean_shift = gaps.sum(axis=1, keepdims=True) / rule.min_common
+    allowance = gaps * (rule.min_correlation * (1 + mean_shift) + mean_shift / 2)
+    return np.hstack([unit, squares, allowance]), np.hstack([unit, allowance, squares])
+
+
+def _screen_closely(left: np.ndarray, right: np.ndarray, rule: LinkRule) -> np.ndarray:
+    """Which pairs may be linked, by their sums over the common days; for series with long gaps."""
+    error = _ERROR_PER_DAY * left.shape[2]
+    common = left[0] @ right[0].T
+    left_sums, right_sums = left[1] @ right[0].T, left[0] @ right[1].T
     share = 1 / np.maximum(common, 1)
-    together = left[1] @ right[1] - left_sums * right_sums * share + error
-    left_spread = np.maximum(left[2] @ right[0] - left_sums * left_sums * share - error, 0)
-    right_spread = np.maximum(left[0] @ right[2] - right_sums * right_sums * share - error, 0)
-    possible = together >= min_correlation * np.sqrt(left_spread * right_spread)
-    return np.nonzero(possible & (common >= min_common))
+    together = left[1] @ right[1].T - left_sums * right_sums * share + error
+    left_spread = np.maximum(left[2] @ right[0].T - left_sums * left_sums * share - error, 0)
+    right_spread = np.maximum(left[0] @ right[2].T - right_sums * right_sums * share - error, 0)
+    close = together >= rule.min_correlation * np.sqrt(left_spread * right_spread)
+    return close & (common >= rule.min_common)
 
 
-def _correlations(values: np.ndarray, present: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Pearson correlations of the given pairs over their common days; 0 if a side is constant."""
-    result = np.zeros(len(a))
+def _verified(
+    values: np.ndarray, present: np.ndarray, a: np.ndarray, b: np.ndarray, rule: LinkRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the pairs that are linked, judged in double precision over their common days."""
+    linked = np.zeros(len(a), bool)
     step = max(1, _VERIFY_CELLS // values.shape[1])
     for start in range(0, len(a), step):
         part = slice(start, start + step)
         common = present[a[part]] & present[b[part]]
         products = _unit_rows(values[a[part]], common) * _unit_rows(values[b[part]], common)
-        result[part] = products.sum(axis=1)
-    return result
+        is_close = products.sum(axis=1) >= rule.min_correlation
+        linked[part] = is_close & (common.sum(axis=1) >= rule.min_common)
+    return a[linked], b[linked]
 
 
 def _unite(anchors: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""The newest row of every key, as an aggregate, so that tasks reduce their rows before shuffling."""
+"""The newest row of every key, as an aggregate: tasks reduce their rows before shuffling."""
 
 from __future__ import annotations
 
@@ -20,5 +20,9 @@ def newest(
     That row wins whole, nulls included; rows that tie must be copies. Null is a key like any
     other. ``also`` are further aggregates over all the key's rows. Works on streams too.
     """
-    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    return rows.groupBy(*keys).agg(*(F.max_by(name, rank).alias(name) for name in values), *also)
+    groups = rows.groupBy(*keys)
+    if len(order) == 1:
+        # Without structs in its buffer, the aggregation can hash its rows instead of sorting them.
+        return groups.agg(*(F.max_by(name, *order).alias(name) for name in values), *also)
+    winners = groups.agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_newest"), *also)
+    return winners.select(*("_newest.*" if name == "_newest" else name for name in winners.columns))

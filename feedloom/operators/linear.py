@@ -1,4 +1,4 @@
-"""Linear models from one pass over the data: Spark aggregates the moments, which are all it takes."""
+"""Linear models from one pass over the data: all they need is the moments, which Spark sums."""
 
 from __future__ import annotations
 
@@ -99,5 +99,6 @@ def squared_mahalanobis(found: Moments | None) -> Column:
 
 
 def _weighted_sum(columns: Sequence[str], origins: np.ndarray, weights: np.ndarray) -> Column:
-    terms = zip(columns, origins.tolist(), weights.tolist())
-    return F.expr(" + ".join(f"(`{name}` - {origin!r}D) * {weight!r}D" for name, origin, weight in terms))
+    parts = zip(columns, origins.tolist(), weights.tolist())
+    terms = (f"(`{name}` - {origin!r}D) * {weight!r}D" for name, origin, weight in parts)
+    return F.expr(" + ".join(terms))

@@ -37,7 +37,7 @@ def number_rows(
 
 
 def number_sliced_rows(sliced: DataFrame, numberings: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Number rows that already lie in order: those of a key and ``SLICE`` side by side in a task."""
+    """Number rows that are in order already, those of a key and ``SLICE`` together in a task."""
     placed = materialize(sliced.withColumn("_place", F.monotonically_increasing_id()), "sorted")
     numbered = placed
     for name, keys in numberings.items():

@@ -115,7 +115,9 @@ def _join_stretches(
     which is what it adds to an episode that was open already.
     """
     earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    leaves_open = "CASE WHEN cleared_at IS NOT NULL THEN false WHEN opened_at IS NOT NULL THEN true END"
+    leaves_open = (
+        "CASE WHEN cleared_at IS NOT NULL THEN false WHEN opened_at IS NOT NULL THEN true END"
+    )
     placed = stretches.withColumns(
         {
             number: F.count("cleared_at").over(earlier),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedloom.functions.times import DAY
@@ -42,38 +42,59 @@ def with_trailing_moments(points: DataFrame, keys: Sequence[str], at: str, reach
     let one wild value spoil all later ones. So time is cut into periods of ``reach`` seconds: a
     history is then the end of one period and the start of the next, each a plain running sum.
     """
-    twice = points.selectExpr("*", "explode(array(0, 1)) AS _ahead").selectExpr(
-        "*", f"floor(`{at}` / {reach}) + _ahead AS _period", f"pmod(`{at}`, {reach}) AS _offset"
+    # Every point appears in its own period, and as a guest at the same offset in the next one.
+    rows = points.selectExpr("*", "explode(array(false, true)) AS _guest").selectExpr(
+        "*",
+        f"floor(`{at}` / {reach}) + int(_guest) AS _period",
+        f"pmod(`{at}`, {reach}) * 2 + int(_guest) AS _place",
     )
-    # Part 0 is the point's own period up to the second before it, part 1 the rest of the last one.
-    for part, order, last in ((0, F.asc("_offset"), -1), (1, F.desc("_offset"), 0)):
-        in_order = Window.partitionBy(*keys, "_period").orderBy(order)
-        frame = in_order.rangeBetween(Window.unboundedPreceding, last)
-        # Sums are taken around a value of the history itself, which keeps them small and precise.
-        origin = F.expr(f"first(if(_ahead = {part}, mean, null), true)").over(in_order)
-        terms = {
-            "count": "count",
-            "sum": f"count * (mean - _origin{part})",
-            "squares": f"squares + count * pow(mean - _origin{part}, 2)",
+    period = Window.partitionBy(*keys, "_period")
+    forwards, backwards = period.orderBy("_place"), period.orderBy(F.desc("_place"))
+    # Each part is summed around a value of its own, which keeps the sums small and precise.
+    whole = forwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = rows.withColumns(
+        {
+            "_newer_origin": F.expr("first(if(_guest, null, mean), true)").over(whole),
+            "_older_origin": F.expr("last(if(_guest, mean, null), true)").over(whole),
         }
-        sums = {
-            f"_{name}{part}": F.expr(f"sum(if(_ahead = {part}, {term}, null))").over(frame)
-            for name, term in terms.items()
-        }
-        twice = twice.withColumn(f"_origin{part}", origin).withColumns(sums)
+    )
+    rows = _with_moments_so_far(rows, "_newer", "NOT _guest", forwards)
+    rows = _with_moments_so_far(rows, "_older", "_guest", backwards)
 
-    parts = twice.where("_ahead = 0").selectExpr(
-        *points.columns,
-        "nvl(_count0, 0) + nvl(_count1, 0) AS history_count",
-        *(f"double(_count{part}) AS _n{part}" for part in (0, 1)),
-        *(f"_origin{part} + _sum{part} / _count{part} AS _mean{part}" for part in (0, 1)),
-        *(f"_squares{part} - pow(_sum{part}, 2) / _count{part} AS _own{part}" for part in (0, 1)),
+    parts = rows.where("NOT _guest").withColumns(
+        {
+            "history_count": F.expr("nvl(_newer_count, 0) + nvl(_older_count, 0)"),
+            "_step": F.expr("_older_mean - _newer_mean"),
+            "_older_share": F.expr("_older_count / (_newer_count + _older_count)"),
+        }
     )
-    between = "pow(_mean0 - _mean1, 2) * _n0 * _n1 / (_n0 + _n1)"
-    squares = f"greatest(nvl(_own0, 0) + nvl(_own1, 0) + nvl({between}, 0), 0)"
+    between = "_step * _step * _newer_count * _older_share"
+    squares = f"greatest(nvl(_newer_squares, 0) + nvl(_older_squares, 0) + nvl({between}, 0), 0)"
     return parts.selectExpr(
         *points.columns,
         "history_count",
-        "coalesce(_mean0 + (_mean1 - _mean0) * _n1 / (_n0 + _n1), _mean0, _mean1) AS history_mean",
+        "coalesce(_newer_mean + _step * _older_share, _newer_mean, _older_mean) AS history_mean",
         f"if(history_count > 1, sqrt({squares} / (history_count - 1)), null) AS history_deviation",
     )
+
+
+def _with_moments_so_far(
+    points: DataFrame, part: str, belongs: str, in_order: WindowSpec
+) -> DataFrame:
+    """Add the count, mean and squares, named after ``part``, of earlier points that belong."""
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    offset = f"(mean - {part}_origin)"
+    terms = {
+        f"{part}_count": "count",
+        "_sum": f"count * {offset}",
+        "_sum_of_squares": f"squares + count * {offset} * {offset}",
+    }
+    sums = {
+        name: F.expr(f"sum(if({belongs}, {term}, null))").over(earlier)
+        for name, term in terms.items()
+    }
+    return points.withColumns(sums).selectExpr(
+        f"* EXCEPT ({part}_origin, _sum, _sum_of_squares)",
+        f"{part}_origin + _sum / {part}_count AS {part}_mean",
+        f"_sum_of_squares - _sum * _sum / {part}_count AS {part}_squares",
+    )

@@ -52,12 +52,13 @@ class Form:
     misquoted: str = "false"
 
 
-TEXT = Form("string", "string", plain=r'"([^"\\\x00-\x1f]*+)"')
-NUMBER = Form("number", "double", plain=r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+)")
+# A pattern sees bytes that aren't UTF-8 as U+FFFD, so that character is left to the parser.
+TEXT = Form("string", "string", plain=r'"([^"\\\x00-\x1f\x{fffd}]*)"')
+NUMBER = Form("number", "double", plain=r"(-?(?:0|[1-9]\d*)(?:\.\d+)?)")
 QUOTED_NUMBER = Form(
     "string",
     "double",
-    plain=r'"(-?[0-9]++\.?+[0-9]*+)"',
+    plain=r'"(-?\d+(?:\.\d+)?)"',
     read=read_measurement,
     unreadable="bad_number",
     misquoted="{kind} = 'number'",
@@ -65,7 +66,7 @@ QUOTED_NUMBER = Form(
 EPOCH_SECONDS = Form(
     "number",
     "bigint",
-    plain=r"([1-9][0-9]{0,17}+)",
+    plain=r"([1-9]\d{0,17})",
     read=read_whole_value,
     unreadable="bad_timestamp",
     misquoted="{kind} = 'string' AND {text} NOT RLIKE '[^0-9]' AND try_cast({text} AS bigint) >= 0",
@@ -105,7 +106,7 @@ def check_messages(
         verdict["repaired_fields"] = F.expr(" + ".join(repairs))
     typed = with_computed(_with_member_texts(records, members), **values)
     judged = with_computed(typed, _fault=_first_fault(members, fix_quoting)).withColumns(verdict)
-    return judged.drop("_message", "_plain", "_object", "_kinds", "_texts", "_fault")
+    return judged.drop("_plain", "_object", "_kinds", "_texts", "_fault")
 
 
 def valid_records(checked: DataFrame, on_error: OnError = "skip") -> DataFrame:
@@ -123,7 +124,7 @@ def valid_records(checked: DataFrame, on_error: OnError = "skip") -> DataFrame:
 
 def invalid_records(records: DataFrame, members: Sequence[Member]) -> DataFrame:
     """The invalid records, unchanged, with ``reason`` and the ``field_name`` at fault."""
-    is_plain = utf8_text(F.col("payload")).rlike(_plain_message(members)).eqNullSafe(True)
+    is_plain = F.col("payload").cast("string").rlike(_plain_message(members)).eqNullSafe(True)
     checked = check_messages(records.where(~is_plain), members)
     return checked.where("reason IS NOT NULL").drop(*(member.column for member in members))
 
@@ -141,17 +142,16 @@ def _with_member_texts(records: DataFrame, members: Sequence[Member]) -> DataFra
     # What isn't plain matches the second alternative, and only its separators are left.
     plain_or_anything = rf"{_plain_message(members)}|\A(?s:.*)"
     captures = "".join(f'${2 * number + 1}"' for number in range(len(members)))
-    joined = F.regexp_replace("_message", plain_or_anything, captures)
-    cut = records.withColumn("_message", utf8_text(F.col("payload"))).withColumn("_plain", joined)
-    cut = cut.withColumn(
-        "_plain", F.expr(f"""if(octet_length(_plain) > {len(members)}, split(_plain, '"'), null)""")
-    )
+    joined = F.regexp_replace(F.col("payload").cast("string"), plain_or_anything, captures)
+    pieces = F.expr(f"""if(octet_length(_plain) > {len(members)}, split(_plain, '"'), null)""")
+    cut = records.withColumn("_plain", joined).withColumn("_plain", pieces)
+    other_message = F.when(F.isnull("_plain"), utf8_text(F.col("payload")))
 
     values = [f"_object['{member.name}']" for member in members]
     kinds = ", ".join(f"nvl({json_kind_sql(value)}, 'null')" for value in values)
     texts = ", ".join(f"try_cast({value} AS string)" for value in values)
     return with_computed(
-        with_json_object(cut, "_object", F.expr("nvl2(_plain, null, _message)")),
+        with_json_object(cut, "_object", other_message),
         _kinds=F.expr(f"nvl2(_object, array({kinds}), null)"),
         _texts=F.expr(f"nvl2(_object, array({texts}), null)"),
     )
@@ -164,9 +164,8 @@ def _first_fault(members: Sequence[Member], fix_quoting: bool) -> Column:
         name, form = member.name, member.form
         forgiven = _is_misquoted(member, at) if fix_quoting else "false"
         missing.append(f"WHEN _kinds[{at}] = 'null' THEN array('missing_field', '{name}')")
-        wrong_kind.append(
-            f"WHEN NOT (_kinds[{at}] = '{form.kind}' OR {forgiven}) THEN array('wrong_kind', '{name}')"
-        )
+        accepted = f"_kinds[{at}] = '{form.kind}' OR {forgiven}"
+        wrong_kind.append(f"WHEN NOT ({accepted}) THEN array('wrong_kind', '{name}')")
         if form.unreadable:
             unreadable.append(
                 f"WHEN `{member.column}` IS NULL THEN array('{form.unreadable}', '{name}')"

@@ -80,7 +80,9 @@ class Statistics:
 
     def merged(self) -> list[Column]:
         """Aggregates from parts to parts."""
-        return [F.expr(f"{_MERGED_BY[f]}({name}) AS {name}") for name, (f, _) in self._parts.items()]
+        return [
+            F.expr(f"{_MERGED_BY[f]}({name}) AS {name}") for name, (f, _) in self._parts.items()
+        ]
 
     def final(self) -> list[Column]:
         """The results from their parts."""

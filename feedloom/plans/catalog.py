@@ -103,6 +103,7 @@ QUERIES: dict[str, Query] = {
         maintenance.price_topic_compaction,
         maintenance.price_topic_rebalance,
         inspection.bank_csv_preview_job,
+        inspection.bank_csv_inferred_table,
         inspection.bank_csv_profile,
         loading.bank_csv_load,
         service.live_broker_to_store,

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import redirect_stdout
+from io import StringIO
+
 from pyspark.sql import DataFrame
 
 # Physical operators, and why a job should do without them.
@@ -13,7 +16,10 @@ HAZARDS = {
 
 
 def physical_plan(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
+    """What ``result.explain()`` prints."""
+    with redirect_stdout(StringIO()) as plan:
+        result.explain()
+    return plan.getvalue()
 
 
 def hazards(result: DataFrame) -> list[str]:

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.numbers import is_finite
 from feedloom.functions.staging import with_computed
-from feedloom.operators.correlation import correlated_groups
+from feedloom.operators.correlation import LinkRule, correlated_groups
 from feedloom.operators.joins import salted_left_join
 from feedloom.operators.latest import newest
 from feedloom.sources.tables import read_table
 from feedloom.workspace import materialize
 
+COMOVING = LinkRule(min_correlation=0.8, min_common=40)
+
 
 def daily_closes(prices: DataFrame) -> DataFrame:
     """``symbol``, ``close_date`` and ``close_price``: the last usable price loaded for each day.
@@ -65,9 +67,7 @@ def max_drawdowns(closes: DataFrame) -> DataFrame:
     )
 
 
-def comoving_groups(
-    closes: DataFrame, min_correlation: float = 0.8, min_common_days: int = 40
-) -> DataFrame:
+def comoving_groups(closes: DataFrame, rule: LinkRule = COMOVING) -> DataFrame:
     """Every symbol with its number of links and its group, named after the group's least symbol.
 
     Two symbols are linked if their returns from one calendar day to the next are correlated.
@@ -76,11 +76,10 @@ def comoving_groups(
     by_date = Window.partitionBy("symbol").orderBy("close_date")
     follows = F.datediff("close_date", F.lag("close_date").over(by_date)) == 1
     change = F.when(follows, F.col("close_price") / F.lag("close_price").over(by_date) - 1)
-    returns = closes.select("symbol", F.unix_date("close_date").alias("day"), change.alias("change"))
-    returns = returns.where(is_finite(F.col("change")))
+    dated = closes.withColumns({"day": F.unix_date("close_date"), "change": change})
+    returns = dated.where(is_finite(F.col("change")))
 
-    linked = correlated_groups(returns, "symbol", "day", "change", min_correlation, min_common_days)
-    linked = materialize(linked, "linked")
+    linked = materialize(correlated_groups(returns, "symbol", "day", "change", rule), "linked")
     sizes = linked.groupBy("root").count()
     sized = salted_left_join(linked, sizes, ["root"], key_counts=sizes, row_id="symbol")
     return (

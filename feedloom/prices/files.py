@@ -15,7 +15,7 @@ from feedloom.functions.numbers import finite, read_measurement
 from feedloom.functions.staging import with_computed
 from feedloom.prices.wire import FILE_SYMBOLS
 from feedloom.sinks.files import write_table
-from feedloom.sources.tables import read_table
+from feedloom.sources.tables import read_for_decoding
 from feedloom.workspace import work_folder
 
 _BLANKS = "".join(map(chr, range(ord(" ") + 1)))
@@ -34,8 +34,8 @@ def check_lines(lines: DataFrame, symbols: Sequence[str] = FILE_SYMBOLS) -> Data
         name = f"bad_{_ORDINALS[n]}_price" if n in _ORDINALS else f"bad_price_{n}"
         reason = reason.when(F.get("prices", n - 1).isNull(), name)
     date = F.btrim(F.get("fields", 0), F.lit(_BLANKS))
-    checked = with_computed(fields, prices=prices).withColumns({"price_date": date, "reason": reason})
-    return checked.drop("fields")
+    priced = with_computed(fields, prices=prices)
+    return priced.withColumns({"price_date": date, "reason": reason}).drop("fields")
 
 
 def long_prices(checked: DataFrame, symbols: Sequence[str] = FILE_SYMBOLS) -> DataFrame:
@@ -49,15 +49,16 @@ def long_prices(checked: DataFrame, symbols: Sequence[str] = FILE_SYMBOLS) -> Da
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
+    """The lines that can't be read, unchanged and with their reason."""
     return checked.where("reason IS NOT NULL").select("file_id", "line_no", "reason", "line_text")
 
 
 def price_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the price files that can't be read, with the reason."""
-    rejects = bad_lines(check_lines(read_table(spark, data_dir, "price_lines")))
+    rejects = bad_lines(check_lines(read_for_decoding(spark, data_dir, "price_lines")))
     return write_table(rejects, f"{work_folder(spark, 'price-validation')}/rejects")
 
 
 def price_wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide price files as one typed row per line and symbol."""
-    return long_prices(check_lines(read_table(spark, data_dir, "price_lines")))
+    return long_prices(check_lines(read_for_decoding(spark, data_dir, "price_lines")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.operators.ordering import number_rows
@@ -15,14 +15,19 @@ from feedloom.schemas import PRICE_TOPIC
 from feedloom.sinks.files import read_batches, write_batch
 from feedloom.sinks.receipts import Receipt
 from feedloom.sources.lines import numbered_lines, read_lines, stream_lines
-from feedloom.sources.tables import read_table, table_path
-from feedloom.sources.topics import Topics, TopicTable
+from feedloom.sources.tables import read_for_decoding, read_table, table_path
+from feedloom.sources.topics import Topics, TopicTable, Written
 from feedloom.streaming.jobs import UNTIL_DRAINED, Stream, batch_name
+from feedloom.streaming.replay import Replay
 from feedloom.topics.routing import Routing
 from feedloom.workspace import materialize, work_folder
 
-_ORIGIN = "file_id bigint, line_no bigint"
-_RECEIPT = "file_id bigint, run_no int, data_lines bigint, bad_lines bigint, records_written bigint"
+# What a topic table stores beside each published record, so that it can be traced to its line.
+SOURCE_COLUMNS = "file_id bigint, line_no bigint, price_date string, price double"
+
+FILE_RECEIPT = (
+    "file_id bigint, run_no int, data_lines bigint, bad_lines bigint, records_written bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -39,21 +44,21 @@ class Publisher:
     routing: Routing = wire.PRICE_ROUTING
     symbols: Sequence[str] = wire.FILE_SYMBOLS
 
-    def publish(self, location: str) -> Receipt:
-        """Publish all files, in no particular order and therefore without a shuffle."""
-        return self._send(self._checked(read_lines(self.spark, location)))
+    def publish(self, location: str, in_order: bool = False) -> Receipt:
+        """Publish all files, by default in no particular order, which needs no sort.
 
-    def publish_in_order(self, location: str) -> Receipt:
-        """Publish to a topic table, with offsets that follow file and line without gaps."""
-        return self._send(self._checked(read_lines(self.spark, location)), with_offsets=True)
+        ``in_order`` is for topic tables: offsets then follow file and line without gaps.
+        """
+        written, refused = self._send(read_lines(self.spark, location), in_order=in_order)
+        return Receipt(self.topic, written.count, refused.count()).logged()
 
     def publish_and_replay(self, location: str) -> DataFrame:
         """Publish in order, read the topic back, and check that every record decodes again."""
-        before = self.topics.read(self.topic).count()
-        receipt = self.publish_in_order(location)
-        stored = self.topics.read(self.topic, range(self.routing.partitions))
+        before = self._stored_records().count()
+        receipt = self.publish(location, in_order=True)
+        prices = wire.decode_prices(self._stored_records())
         fields = ("partition_no", "record_offset", "symbol", "price_date", "price")
-        replayed = materialize(wire.decode_prices(stored).select(*fields), "replayed")
+        replayed = materialize(prices.select(*fields), "replayed")
         if (found := replayed.count() - before) != receipt.written:
             raise RuntimeError(f"wrote {receipt.written} records, but {found} came back")
         return replayed
@@ -65,64 +70,77 @@ class Publisher:
         and doesn't count in ``run_no``.
         """
 
-        def publish_run(lines: DataFrame, batch_id: int) -> None:
-            lines, batch = numbered_lines(lines), batch_name(lines, batch_id)
-            self._send(self._checked(lines), batch)
-            write_batch(self._file_receipts(lines, run_no=batch_id + 1), receipts, batch)
+        def publish_run(new_files: DataFrame, batch_id: int) -> None:
+            lines, batch = numbered_lines(new_files), batch_name(new_files, batch_id)
+            written, refused = self._send(lines, batch)
+            counts = _counts_by_file(lines, refused, written.records)
+            write_batch(counts.withColumn("run_no", F.lit(batch_id + 1)), receipts, batch)
 
         stream = Stream("price-publisher", checkpoint, UNTIL_DRAINED)
         stream.for_each_batch(stream_lines(self.spark, location), publish_run).wait()
 
-    def _checked(self, lines: DataFrame) -> DataFrame:
-        return check_lines(lines, self.symbols)
-
     def _send(
-        self, checked: DataFrame, batch: str | None = None, with_offsets: bool = False
-    ) -> Receipt:
-        prices = long_prices(checked, self.symbols)
-        prices = prices.withColumn("partition_no", self.routing.partition_of(F.col("symbol")))
-        if with_offsets:
+        self, lines: DataFrame, batch: str | None = None, in_order: bool = False
+    ) -> tuple[Written, DataFrame]:
+        """Write the records of the good lines and quarantine the bad ones; return both."""
+        checked = check_lines(lines, self.symbols)
+        partition = self.routing.partition_of(F.col("symbol"))
+        prices = long_prices(checked, self.symbols).withColumn("partition_no", partition)
+        if in_order:
             prices = self._with_offsets(prices)
-        records = prices.withColumns(
-            {"topic": F.lit(self.topic), "record_key": F.col("symbol"), "payload": wire.price_payload()}
-        )
-        written = self.topics.write(records.drop("price_date", "symbol", "price"), batch)
-        refused = write_batch(bad_lines(checked), self.quarantine, batch).count()
-        return Receipt(self.topic, written, refused).logged()
+        records = prices.withColumns({"topic": F.lit(self.topic), "payload": wire.price_payload()})
+        written = self.topics.write(records.withColumnRenamed("symbol", "record_key"), batch)
+        return written, write_batch(bad_lines(checked), self.quarantine, batch)
+
+    def _stored_records(self) -> DataFrame:
+        return self.topics.read(self.topic, range(self.routing.partitions))
 
     def _with_offsets(self, prices: DataFrame) -> DataFrame:
         """Number each partition's records, going on from the last offset that it has."""
-        stored = self.topics.read(self.topic, range(self.routing.partitions))
-        ends = stored.groupBy("partition_no").agg(F.expr("max(record_offset) + 1 AS next_offset"))
+        next_offset = F.expr("max(record_offset) + 1 AS next_offset")
+        # No more rows than the routing has partitions.
+        ends = F.broadcast(self._stored_records().groupBy("partition_no").agg(next_offset))
         order = ["partition_no", "file_id", "line_no", "symbol"]
         return (
             number_rows(prices, order, {"position": ["partition_no"]})
-            .join(F.broadcast(ends), "partition_no", "left")
+            .join(ends, "partition_no", "left")
             .withColumn("record_offset", F.expr("nvl(next_offset, 0) + position"))
             .drop("next_offset", "position")
         )
 
-    def _file_receipts(self, lines: DataFrame, run_no: int) -> DataFrame:
-        headers = lines.where("line_no = 1")
-        judged = self._checked(lines).unionByName(headers, allowMissingColumns=True)
-        counts = judged.groupBy("file_id").agg(
-            F.lit(run_no).alias("run_no"),
-            F.expr("count_if(line_no != 1) AS data_lines"),
-            F.expr("count(reason) AS bad_lines"),
+
+def _counts_by_file(lines: DataFrame, refused: DataFrame, records: DataFrame) -> DataFrame:
+    """Per file its data lines, and the bad lines and records that have been stored for it."""
+    return (
+        lines.selectExpr("file_id", "if(line_no = 1, 'header', 'line') AS kind")
+        .union(refused.selectExpr("file_id", "'bad line'"))
+        .union(records.selectExpr("file_id", "'record'"))
+        .groupBy("file_id")
+        .agg(
+            F.expr("count_if(kind = 'line') AS data_lines"),
+            F.expr("count_if(kind = 'bad line') AS bad_lines"),
+            F.expr("count_if(kind = 'record') AS records_written"),
         )
-        written = F.expr(f"(data_lines - bad_lines) * {len(self.symbols)}")
-        return counts.withColumn("records_written", written)
+    )
 
 
 def _publisher_in(spark: SparkSession, folder: str) -> Publisher:
-    return Publisher(spark, TopicTable(spark, f"{folder}/topics", _ORIGIN), f"{folder}/quarantine")
+    topics = TopicTable(spark, f"{folder}/topics", SOURCE_COLUMNS)
+    return Publisher(spark, topics, f"{folder}/quarantine")
+
+
+def _half_of_files(lines: DataFrame) -> Column:
+    """1 for the lines of the earlier half of the files, an odd one out included, and else 2."""
+    files = number_rows(lines.select("file_id").distinct(), ["file_id"], {"rank": []})
+    middle = files.where(F.col("rank") == (files.count() - 1) // 2).first()
+    return F.when(F.col("file_id") <= middle.file_id, 1).otherwise(2) if middle else F.lit(1)
 
 
 def price_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the price files, each symbol to its partition, and return the written topic."""
     publisher = _publisher_in(spark, work_folder(spark, "price-publish"))
     publisher.publish(table_path(data_dir, "price_lines"))
-    return wire.decode_prices(publisher.topics.read(PRICE_TOPIC)).selectExpr(
+    return publisher.topics.read(PRICE_TOPIC).selectExpr(
         "file_id",
         "line_no",
         "topic",
@@ -136,24 +154,18 @@ def price_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_publish_and_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the price files to an ordered topic and read every price back in file order."""
-    publisher = _publisher_in(spark, work_folder(spark, "price-publish"))
+    folder = work_folder(spark, "price-publish")
+    publisher = Publisher(spark, TopicTable(spark, f"{folder}/topics"), f"{folder}/quarantine")
     return publisher.publish_and_replay(table_path(data_dir, "price_lines"))
 
 
 def price_publish_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the publisher on half of the price files, on all, and once more; return the receipts."""
     folder = work_folder(spark, "price-publish")
-    publisher, inbox = _publisher_in(spark, folder), f"{folder}/inbox.parquet"
-    for arriving in (*_halves_by_file(read_table(spark, data_dir, "price_lines")), None):
-        if arriving is not None:
-            arriving.write.mode("append").parquet(inbox)
-        publisher.publish_new_files(inbox, f"{folder}/receipts", f"{folder}/checkpoint")
-    return read_batches(spark, f"{folder}/receipts", _RECEIPT)
-
-
-def _halves_by_file(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lines of the earlier and of the later files; an odd file out counts as earlier."""
-    files = number_rows(lines.select("file_id").distinct(), ["file_id"], {"rank": []})
-    middle = files.where(F.col("rank") == (files.count() - 1) // 2).first()
-    is_early = F.col("file_id") <= middle.file_id if middle else F.lit(True)
-    return lines.where(is_early), lines.where(~is_early)
+    publisher = _publisher_in(spark, folder)
+    receipts, checkpoint = f"{folder}/receipts", f"{folder}/checkpoint"
+    half = _half_of_files(read_table(spark, data_dir, "price_lines"))
+    replay = Replay(read_for_decoding(spark, data_dir, "price_lines"), half, deliveries=3)
+    for _ in replay.deliveries():
+        publisher.publish_new_files(replay.location, receipts, checkpoint)
+    return read_batches(spark, receipts, FILE_RECEIPT)

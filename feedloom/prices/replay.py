@@ -12,7 +12,7 @@ from feedloom.prices import wire
 from feedloom.schemas import PRICE_TOPIC
 from feedloom.sinks.files import write_batch, write_delimited
 from feedloom.sinks.keyed import KeyedSink, KeyedTable, Layout
-from feedloom.sources.tables import read_table, table_path
+from feedloom.sources.tables import read_for_decoding, read_table, table_path
 from feedloom.sources.topics import Capture, TopicSource, in_partitions
 from feedloom.streaming.backlog import backlog
 from feedloom.streaming.jobs import DEFAULT_TRIGGER, UNTIL_DRAINED, Job, Stream
@@ -30,17 +30,20 @@ _KEY_TEXT = "string(record_key) AS record_key"
 
 def replay_prices(
     topics: TopicSource,
-    quarantine: str,
+    quarantine: str | None,
     topic: str = PRICE_TOPIC,
     partitions: Sequence[int] = wire.PRICE_PARTITIONS,
 ) -> DataFrame:
     """The prices in the given partitions, from the start; invalid records go to ``quarantine``.
 
-    No read position is saved, so a second replay gives the same rows.
+    No read position is saved, so a second replay gives the same rows. Without a quarantine, an
+    invalid record is an error.
     """
     records = topics.read(topic, partitions)
-    write_batch(wire.rejected_prices(records), quarantine)
-    return wire.decode_prices(records).selectExpr(
+    if quarantine is not None:
+        write_batch(wire.rejected_prices(records), quarantine)
+    prices = wire.decode_prices(records, on_error="fail" if quarantine is None else "skip")
+    return prices.selectExpr(
         "partition_no", "record_offset", _KEY_TEXT, "price_date", "symbol", "price"
     )
 
@@ -107,7 +110,7 @@ def export_wide_file(
 
 
 def routing_faults(records: DataFrame, routing: Routing = wire.PRICE_ROUTING) -> DataFrame:
-    """The records that lie in the wrong partition for their key, or whose key isn't their symbol."""
+    """The records in the wrong partition for their key, or whose key isn't their symbol."""
     return (
         wire.check_prices(records)
         .withColumn("expected_partition", routing.partition_of(F.col("record_key")))
@@ -124,10 +127,13 @@ def routing_faults(records: DataFrame, routing: Routing = wire.PRICE_ROUTING) ->
     )
 
 
+def _recorded_topic(spark: SparkSession, data_dir: str) -> Capture:
+    return Capture(spark, {PRICE_TOPIC: table_path(data_dir, "price_topic")})
+
+
 def price_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay partitions 0 and 1 of the price topic and report each price with its partition."""
-    capture = Capture(spark, {PRICE_TOPIC: table_path(data_dir, "price_topic")})
-    return replay_prices(capture, work_folder(spark, "price-quarantine"))
+    return replay_prices(_recorded_topic(spark, data_dir), work_folder(spark, "price-quarantine"))
 
 
 def price_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,10 +151,10 @@ def price_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_long_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild a wide price file from the topic, with the current prices of each date."""
-    records = in_partitions(read_table(spark, data_dir, "price_topic"), wire.PRICE_PARTITIONS)
+    records = _recorded_topic(spark, data_dir).read(PRICE_TOPIC, wire.PRICE_PARTITIONS)
     return export_wide_file(records, f"{work_folder(spark, 'price-export')}/prices")
 
 
 def price_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price records in the wrong partition, or whose key disagrees with their symbol."""
-    return routing_faults(read_table(spark, data_dir, "price_topic"))
+    return routing_faults(read_for_decoding(spark, data_dir, "price_topic"))

@@ -40,4 +40,5 @@ def rejected_prices(records: DataFrame) -> DataFrame:
 
 
 def price_payload() -> Column:
+    """The message for a row's ``price_date``, ``symbol`` and ``price``."""
     return F.expr("to_json(struct(price_date AS date, symbol, price))")

@@ -33,7 +33,8 @@ SENSOR_WRITE = (
     "humidity_avg decimal(18,6), max_radiation_level int, batch_id bigint"
 )
 
-TABLES = {
+# Tables of undecoded messages and lines.
+RAW_TABLES = {
     "feed_messages": FEED_MESSAGE,
     "sensor_topic": BROKER_RECORD,
     "market_topic": BROKER_RECORD,
@@ -41,6 +42,9 @@ TABLES = {
     "sensor_lines": SENSOR_LINE,
     "price_lines": FILE_LINE,
     "bank_lines": FILE_LINE,
+}
+
+TABLES = RAW_TABLES | {
     "sensor_readings": SENSOR_READING,
     "market_orders": MARKET_ORDER,
     "stock_prices": STOCK_PRICE,

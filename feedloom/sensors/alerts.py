@@ -64,7 +64,7 @@ def start_radiation_alerts(
         return episodes(rows, *series, thresholds.open_at, thresholds.clear_below, weight="weight")
 
     def settle(step: Step) -> DataFrame:
-        final = step.reuse(find(step.rows.where(f"epoch_seconds < {step.until}")))
+        final = step.reuse(find(step.final))
         # An open alert lives on as a single reading that has its peak and the weight of them all.
         still_open = final.where("cleared_at IS NULL").selectExpr(
             "sensor_uuid",
@@ -73,7 +73,7 @@ def start_radiation_alerts(
             "peak AS radiation_level",
             "rows AS weight",
         )
-        recent = find(step.rows.where(f"epoch_seconds >= {step.until}").unionByName(still_open))
+        recent = find(step.pending.unionByName(still_open))
         alerts = _as_alerts(final.where("cleared_at IS NOT NULL").unionByName(recent))
         if step.carried is not None:
             high = step.carried.where(F.col("radiation_level") >= thresholds.open_at)
@@ -92,6 +92,7 @@ def start_radiation_alerts(
 
 
 def standing_alerts(stored: DataFrame) -> DataFrame:
+    """The rows of an alert table that no late reading has overturned."""
     return stored.where("NOT withdrawn").drop("withdrawn")
 
 
@@ -108,6 +109,7 @@ def _as_alerts(found: DataFrame) -> DataFrame:
 
 def radiation_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per radiation episode of a sensor, raised and cleared on the stream."""
-    return standing_alerts(
-        drain_into_table(spark, data_dir, "sensor_readings", start_radiation_alerts, RADIATION_ALERTS)
+    stored = drain_into_table(
+        spark, data_dir, "sensor_readings", start_radiation_alerts, RADIATION_ALERTS
     )
+    return standing_alerts(stored)

@@ -15,10 +15,11 @@ from feedloom.operators.latest import newest
 from feedloom.operators.windows import DEFAULT_DELAY
 from feedloom.sensors import wire
 from feedloom.sensors.windows import sliding_averages
-from feedloom.sinks.keyed import KeyedSink, KeyedTable, Layout, Stamped
+from feedloom.sinks.keyed import KeyedSink, KeyedTable, Layout
 from feedloom.sources.tables import read_table
-from feedloom.streaming.backlog import DEFAULT_CUTS, backlog, replay_in_deliveries
+from feedloom.streaming.backlog import backlog
 from feedloom.streaming.jobs import DEFAULT_TRIGGER, UNTIL_DRAINED, Job, Stream
+from feedloom.streaming.replay import DEFAULT_CUTS, DeliveryStamp, replay_by_arrival
 from feedloom.workspace import work_folder
 
 STREAM_NAME = "iot-sensor-agg"
@@ -38,7 +39,7 @@ SENSOR_AVERAGES = Layout(
 def start_sensor_averages(
     records: DataFrame,
     table: KeyedSink,
-    quarantine: str,
+    quarantine: str | None,
     checkpoint: str,
     trigger_interval: str | None = DEFAULT_TRIGGER,
     delay: str = DEFAULT_DELAY,
@@ -46,14 +47,16 @@ def start_sensor_averages(
     """Stream sensor records into ``table``, and the invalid ones into ``quarantine``.
 
     A window is written once, when a reading ``delay`` past its end has been seen. Starting again
-    with the same checkpoint resumes with the open windows and reads no record twice.
+    with the same checkpoint resumes with the open windows and reads no record twice. Without a
+    quarantine, the first invalid record stops the stream with an error that names it.
     """
-    windows = sliding_averages(wire.decode_readings(records), delay)
+    readings = wire.decode_readings(records, on_error="fail" if quarantine is None else "skip")
     aggregation = Stream(STREAM_NAME, checkpoint, trigger_interval)
+    job = aggregation.into_table(sliding_averages(readings, delay), table)
+    if quarantine is None:
+        return job
     setting_aside = Stream(QUARANTINE_STREAM_NAME, checkpoint, trigger_interval)
-    return aggregation.into_table(windows, table).then(
-        lambda: setting_aside.into_files(wire.rejected_readings(records), quarantine)
-    )
+    return job.then(lambda: setting_aside.into_files(wire.rejected_readings(records), quarantine))
 
 
 def backfill_averages(readings: DataFrame, table: KeyedSink) -> None:
@@ -81,8 +84,8 @@ def latest_windows(current: DataFrame, count: int = 3) -> DataFrame:
     """Each sensor's ``count`` newest windows; tasks keep only their own best before shuffling."""
     newest_first = Window.partitionBy("sensor_uuid").orderBy(F.desc("start_time"), "end_time")
     recency = F.row_number().over(newest_first).alias("recency")
-    ranked = current.select("sensor_uuid", recency, "start_time", "end_time", *SENSOR_AVERAGES.values)
-    return ranked.where(F.col("recency") <= count)
+    columns = ("sensor_uuid", recency, "start_time", "end_time", *SENSOR_AVERAGES.values)
+    return current.select(*columns).where(F.col("recency") <= count)
 
 
 def with_double_means(stored: DataFrame) -> DataFrame:
@@ -108,14 +111,11 @@ def sensor_averages_restart(
     folder = work_folder(spark, "sensor-restart")
     layout = SENSOR_AVERAGES.with_values(reading_count="bigint", run_no="int")
     table = KeyedTable.under(spark, folder, layout)
-
-    def run(records: DataFrame, run_no: int) -> None:
-        sink = Stamped(table, {"run_no": run_no})
-        start_sensor_averages(
-            records, sink, f"{folder}/quarantine", f"{folder}/checkpoint", UNTIL_DRAINED
-        ).wait()
-
-    replay_in_deliveries(spark, data_dir, "sensor_topic", [stop_at], run)
+    quarantine, checkpoint = f"{folder}/quarantine", f"{folder}/checkpoint"
+    with replay_by_arrival(spark, data_dir, "sensor_topic", [stop_at]) as replay:
+        records, sink = replay.stream(), DeliveryStamp(table, replay, "run_no")
+        for _ in replay.deliveries():
+            start_sensor_averages(records, sink, quarantine, checkpoint, UNTIL_DRAINED).wait()
     return with_double_means(table.read())
 
 

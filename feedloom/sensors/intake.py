@@ -15,7 +15,7 @@ from feedloom.schemas import SENSOR_TOPIC
 from feedloom.sensors import wire
 from feedloom.sinks.files import write_table
 from feedloom.sinks.receipts import Receipt
-from feedloom.sources.tables import read_table
+from feedloom.sources.tables import read_for_decoding, read_table
 from feedloom.sources.topics import Topics, TopicTable
 from feedloom.streaming.backlog import backlog
 from feedloom.streaming.jobs import DEFAULT_TRIGGER, UNTIL_DRAINED, Job, Stream
@@ -101,6 +101,7 @@ def start_archive_load(
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """All committed records of an archive, quarantined ones included."""
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive)
 
 
@@ -136,7 +137,7 @@ def _by_outcome(checked: DataFrame, success: str, *also: str) -> DataFrame:
 
 def sensor_decode_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor records of exactly the agreed form, as typed readings."""
-    readings = wire.decode_readings(read_table(spark, data_dir, "sensor_topic"))
+    readings = wire.decode_readings(read_for_decoding(spark, data_dir, "sensor_topic"))
     return readings.select(*PLACE, *wire.FIELDS, "event_time")
 
 
@@ -163,15 +164,17 @@ def sensor_rejects_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the quarantined sensor records whose only fault is wrong quoting of numbers."""
     path = f"{work_folder(spark, 'sensor-recovery')}/reprocessed"
     reprocessed = recover_rejects(sensor_decode_rejects(spark, data_dir), path)
-    return reprocessed.where("outcome = 'recovered'").select(*PLACE, *wire.FIELDS, "repaired_fields")
+    recovered = reprocessed.where("outcome = 'recovered'")
+    return recovered.select(*PLACE, *wire.FIELDS, "repaired_fields")
 
 
 def sensor_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sensor topic into a typed archive by day, and account for every record."""
     folder = work_folder(spark, "sensor-archive")
+    archive, checkpoint = f"{folder}/archive", f"{folder}/checkpoint"
     with backlog(spark, data_dir, "sensor_topic") as records:
-        start_archive_load(records, f"{folder}/archive", f"{folder}/checkpoint", UNTIL_DRAINED).wait()
-    return archive_account(read_archive(spark, f"{folder}/archive"))
+        start_archive_load(records, archive, checkpoint, UNTIL_DRAINED).wait()
+    return archive_account(read_archive(spark, archive))
 
 
 def sensor_encode(spark: SparkSession, data_dir: str) -> DataFrame:

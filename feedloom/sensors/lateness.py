@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.times import MINUTE, duration_seconds, period_start
 from feedloom.operators.joins import broadcast_if_small
-from feedloom.operators.windows import DEFAULT_DELAY, SLIDING
+from feedloom.operators.windows import DEFAULT_DELAY, SLIDING, flatten_window
 from feedloom.sensors.windows import AVERAGES, usable_readings
 from feedloom.sources.tables import read_table
 from feedloom.streaming.jobs import DEFAULT_TRIGGER
@@ -62,7 +62,9 @@ def delay_tradeoff(
     trigger_interval: str = DEFAULT_TRIGGER,
 ) -> DataFrame:
     """Per candidate delay, how many readings keep all, some or none of their windows."""
-    losses = {f"lost_{minutes}": F.expr(_windows_lost(minutes * MINUTE)) for minutes in delay_minutes}
+    losses = {
+        f"lost_{minutes}": F.expr(_windows_lost(minutes * MINUTE)) for minutes in delay_minutes
+    }
     outcomes = ", ".join(
         f"""struct(
             {minutes} AS delay_minutes,
@@ -81,11 +83,11 @@ def late_window_repair(
 ) -> DataFrame:
     """The windows that lost readings: the mean the stream wrote, and their complete values."""
     watermark = F.expr(f"timestamp_seconds(seen - {duration_seconds(delay)})")
-    return (
+    return flatten_window(
         with_stream_position(readings, trigger_interval)
         .withColumn("window", SLIDING.over("event_time"))
         .withColumn("is_late", (F.col("window.end") <= watermark).eqNullSafe(True))
-        .groupBy("sensor_uuid", F.expr("window.start AS start_time"), F.expr("window.end AS end_time"))
+        .groupBy("sensor_uuid", "window")
         .agg(
             F.expr("count_if(is_late) AS late_count"),
             F.expr("count_if(NOT is_late) AS on_time_count"),
@@ -99,7 +101,8 @@ def late_window_repair(
 
 def _windows_lost(delay_seconds: int) -> str:
     """A reading's first window ends one slide after the start of the slide that holds it."""
-    slides_behind = f"floor((seen - {delay_seconds}) / {SLIDING.slide}) - epoch_seconds DIV {SLIDING.slide}"
+    watermark_slide = f"floor((seen - {delay_seconds}) / {SLIDING.slide})"
+    slides_behind = f"{watermark_slide} - epoch_seconds DIV {SLIDING.slide}"
     return f"int(least(greatest({slides_behind}, 0), {_WINDOWS_PER_READING}))"
 
 

@@ -1,6 +1,6 @@
 """Quarter-hour means from a plain stream of text lines, kept up to date as lines arrive.
 
-A line looks like ``{"sensor_id":"probe-1","timestamp":1730548800,"temperature":21.5,"humidity":64}``.
+    {"sensor_id":"probe-1","timestamp":1730548800,"temperature":21.5,"humidity":64}
 """
 
 from __future__ import annotations
@@ -22,9 +22,10 @@ from feedloom.operators.windows import (
     aggregate_windows,
     timed,
 )
-from feedloom.sinks.keyed import KeyedSink, KeyedTable, Layout, Queryable, Stamped
-from feedloom.streaming.backlog import DEFAULT_CUTS, backlog, replay_in_deliveries
-from feedloom.streaming.jobs import DEFAULT_TRIGGER, UNTIL_DRAINED, Job, Stream
+from feedloom.sinks.keyed import KeyedSink, KeyedTable, Layout, Queryable
+from feedloom.streaming.backlog import backlog
+from feedloom.streaming.jobs import DEFAULT_TRIGGER, UNTIL_DRAINED, WITHOUT_PAUSE, Job, Stream
+from feedloom.streaming.replay import DEFAULT_CUTS, DeliveryStamp, replay_by_arrival
 from feedloom.workspace import work_folder
 
 LINE_MEANS = Layout(
@@ -103,10 +104,7 @@ def sensor_update_changelog_stream(
     """Every revision of the quarter-hour means as the lines arrive delivery by delivery."""
     folder = work_folder(spark, "line-changelog")
     table = KeyedTable.under(spark, folder, LINE_MEANS_CHANGELOG)
-
-    def run(lines: DataFrame, delivery_no: int) -> None:
-        sink = Stamped(table, {"delivery_no": delivery_no})
-        start_line_means(lines, sink, f"{folder}/checkpoint", UNTIL_DRAINED).wait()
-
-    replay_in_deliveries(spark, data_dir, "sensor_lines", cuts, run)
+    with replay_by_arrival(spark, data_dir, "sensor_lines", cuts) as replay:
+        sink = DeliveryStamp(table, replay)
+        replay.feed(start_line_means(replay.stream(), sink, f"{folder}/checkpoint", WITHOUT_PAUSE))
     return table.read()

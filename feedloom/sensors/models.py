@@ -36,8 +36,8 @@ _PROFILE = {
 
 def radiation_baselines(readings: DataFrame) -> DataFrame:
     """Each sensor's normal radiation: what is left when no value lies three deviations out."""
-    clipped = sigma_clip(_with_finite(readings, "radiation_level"), "sensor_uuid", "radiation_level")
-    return clipped.selectExpr(
+    usable = _with_finite(readings, "radiation_level")
+    return sigma_clip(usable, "sensor_uuid", "radiation_level").selectExpr(
         "sensor_uuid",
         "mean AS baseline",
         "deviation",

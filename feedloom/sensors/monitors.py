@@ -18,9 +18,10 @@ from feedloom.operators.windows import DEFAULT_DELAY, QUARTER_HOURS, Windows, fl
 from feedloom.sensors.windows import usable_readings
 from feedloom.sensors.wire import MEASURES
 from feedloom.sinks.files import read_batches, write_batch
-from feedloom.sinks.keyed import KeyedSink, KeyedTable, Layout
-from feedloom.streaming.backlog import DEFAULT_CUTS, drain_into_table, replay_in_deliveries
-from feedloom.streaming.jobs import DEFAULT_TRIGGER, UNTIL_DRAINED, Job, Stream, batch_name
+from feedloom.sinks.keyed import KeyedSink, Layout
+from feedloom.streaming.backlog import drain_into_table
+from feedloom.streaming.jobs import DEFAULT_TRIGGER, WITHOUT_PAUSE, Job, Stream, batch_name
+from feedloom.streaming.replay import DEFAULT_CUTS, replay_by_arrival
 from feedloom.workspace import work_folder
 
 SENSOR_HOURS = Layout(
@@ -109,7 +110,8 @@ def mark_silent(state: DataFrame, after: str = "15 minutes") -> DataFrame:
     It is worked out on reading, since a silent sensor sends nothing that could update its row.
     """
     fleet_time = state.select(F.max(F.unix_seconds("last_time"))).scalar()
-    return state.withColumn("silent", fleet_time - F.unix_seconds("last_time") > duration_seconds(after))
+    silence = fleet_time - F.unix_seconds("last_time")
+    return state.withColumn("silent", silence > duration_seconds(after))
 
 
 def first_sightings(readings: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
@@ -123,10 +125,10 @@ def first_sightings(readings: DataFrame, delay: str = DEFAULT_DELAY) -> DataFram
     stamped = timed(readings).withColumns({"clock": clock, "batch_time": F.current_timestamp()})
     return (
         stamped.withWatermark("clock", delay)
-        .groupBy("clock", "sensor_uuid", "event_time", *MEASURES)
+        .groupBy("clock", "sensor_uuid", *MEASURES)
         .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
         .where("is_new")
-        .drop("clock", "is_new")
+        .selectExpr("sensor_uuid", "clock - INTERVAL '1' SECOND AS event_time", *MEASURES)
     )
 
 
@@ -200,9 +202,6 @@ def sensor_dedup_stream(
     """Remove resent readings from a stream, remembering only what may still arrive."""
     folder = work_folder(spark, "sensor-deduplication")
     path, checkpoint = f"{folder}/readings", f"{folder}/checkpoint"
-
-    def run(readings: DataFrame, _: int) -> None:
-        start_deduplication(readings, path, checkpoint, UNTIL_DRAINED).wait()
-
-    replay_in_deliveries(spark, data_dir, "sensor_readings", cuts, run)
+    with replay_by_arrival(spark, data_dir, "sensor_readings", cuts) as replay:
+        replay.feed(start_deduplication(replay.stream(), path, checkpoint, WITHOUT_PAUSE))
     return read_batches(spark, path, DISTINCT_READING)

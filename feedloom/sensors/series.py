@@ -24,6 +24,7 @@ _WINDOWS_PER_BLOCK = 96
 
 
 def temperatures(readings: DataFrame) -> DataFrame:
+    """The readings that have an event time and a finite temperature."""
     return timed(readings).where(is_finite(F.col("ambient_temperature")))
 
 

@@ -61,6 +61,8 @@ class Layout:
 
 
 class KeyedSink(Protocol):
+    """Anything that stores rows by key."""
+
     def upsert(self, rows: DataFrame) -> None:
         """Store rows, of which no two share a key."""
 
@@ -107,7 +109,7 @@ class KeyedTable:
         live = self._live_writes()
         if len(live) <= 1:
             return self._read(live).drop("write_no")
-        return newest(self._read(live), [*self.layout.key], ["write_no"], [*self.layout.values])
+        return self._resolve(self._read(live))
 
     def history(self) -> DataFrame:
         """Every row written since the last compaction, with its ``write_no``."""
@@ -123,7 +125,10 @@ class KeyedTable:
                      WHEN max(write_no) > {since_write} THEN 'replaced'
                      ELSE 'kept' END AS action"""
         )
-        return newest(self.history(), [*self.layout.key], ["write_no"], [*self.layout.values], [action])
+        return self._resolve(self.history(), action)
+
+    def _resolve(self, written: DataFrame, *also: Column) -> DataFrame:
+        return newest(written, [*self.layout.key], ["write_no"], [*self.layout.values], also)
 
     def _folder(self, write_no: int) -> str:
         return f"{self.path}/{_WRITE_PREFIX}{write_no}"
@@ -161,17 +166,6 @@ class KeyedTable:
         return not self.spark.read.schema(self.layout.schema).parquet(*parts).isEmpty()
 
 
-@dataclass(frozen=True)
-class Stamped:
-    """A sink that adds constant columns, such as the number of the run, to all it writes."""
-
-    sink: KeyedSink
-    stamps: Mapping[str, object]
-
-    def upsert(self, rows: DataFrame) -> None:
-        self.sink.upsert(rows.withColumns({name: F.lit(v) for name, v in self.stamps.items()}))
-
-
 class Queryable:
     """A sink that keeps a table's current rows available in its session as a named view."""
 

@@ -48,4 +48,5 @@ class WideColumnTable:
         order = ", ".join(f"{name} {way}" for name, way in zip(bounds, ("DESC", "ASC")))
         body = ",\n    ".join([*columns, primary_key])
         ending = f" WITH CLUSTERING ORDER BY ({order});" if bounds else ";"
-        return f"CREATE TABLE IF NOT EXISTS {self.keyspace}.{self.layout.name} (\n    {body}\n){ending}"
+        table = f"{self.keyspace}.{self.layout.name}"
+        return f"CREATE TABLE IF NOT EXISTS {table} (\n    {body}\n){ending}"

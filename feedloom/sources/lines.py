@@ -6,16 +6,19 @@ folder or pattern), whose ``file_id`` is then their path. Large files are read i
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.operators.ordering import SLICE, number_sliced_rows
 from feedloom.schemas import FILE_LINE
-from feedloom.sources.tables import stream_parquet
+from feedloom.sources.tables import spread_if_small, stream_parquet
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
+    """All lines of all files at ``location``."""
     if _is_line_table(location):
-        return spark.read.schema(FILE_LINE).parquet(location)
+        return spread_if_small(spark.read.schema(FILE_LINE).parquet(location), location)
     return numbered_lines(_with_origin(spark.read.text(location)))
 
 
@@ -26,6 +29,19 @@ def stream_lines(spark: SparkSession, location: str) -> DataFrame:
     return _with_origin(spark.readStream.text(location))
 
 
+def stream_text(spark: SparkSession, location: str) -> DataFrame:
+    """Stream just the ``line_text`` of a folder of text files, or of ``socket://host:port``.
+
+    A socket is for trying things out: what it has delivered can't be read again after a restart.
+    """
+    address = urlsplit(location)
+    if address.scheme == "socket":
+        lines = spark.readStream.load(format="socket", host=address.hostname, port=address.port)
+    else:
+        lines = spark.readStream.text(location)
+    return lines.withColumnRenamed("value", "line_text")
+
+
 def numbered_lines(lines: DataFrame) -> DataFrame:
     """Number the lines of text files without a shuffle; those of a line table pass as they are."""
     if "line_no" in lines.columns:

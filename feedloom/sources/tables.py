@@ -8,8 +8,15 @@ from pyspark.sql.types import StructType
 from feedloom.folders import Folder
 from feedloom.schemas import TABLES
 
+# Spark cuts no file finer than this, yet that much compressed text takes seconds to decode.
+SMALLEST_SPLIT_BYTES = 4 * 1024**2
+
+# Less than this is decoded sooner than another task is set up.
+SMALLEST_SHARE_BYTES = 192 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a standard table lies."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
@@ -18,6 +25,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_for_decoding(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a standard table of messages or lines that are all going to be decoded."""
+    return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows read from ``path`` out to the cores, if it has too few splits for them.
+
+    Decoding a row costs several times as much as shuffling it. A large input isn't shuffled.
+    """
+    spark = rows.sparkSession
+    size, cores = Folder(spark, path).size_in_bytes(), spark.sparkContext.defaultParallelism
+    shares = min(cores, size // SMALLEST_SHARE_BYTES)
+    splits = size // SMALLEST_SPLIT_BYTES + 1
+    if shares < 2 * splits:
+        return rows
+    # Hashing the ids and offsets spares the sort that a round-robin shuffle starts with.
+    return rows.repartition(shares, *(name for name, kind in rows.dtypes if kind == "bigint"))
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

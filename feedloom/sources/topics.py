@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from feedloom.folders import Folder
 from feedloom.schemas import BROKER_RECORD
 from feedloom.sinks.files import read_batches, write_batch
-from feedloom.sources.tables import stream_parquet
+from feedloom.sources.tables import spread_if_small, stream_parquet
 
 # The record columns, and what Spark's Kafka connector calls them.
 _CONNECTOR_NAMES = {
@@ -33,7 +33,17 @@ _CONNECTOR_NAMES = {
 _SENT_COLUMNS = ("topic", "partition_no", "record_key", "payload")
 
 
+@dataclass(frozen=True)
+class Written:
+    """The records of an acknowledged write, and their number."""
+
+    records: DataFrame
+    count: int
+
+
 class TopicSource(Protocol):
+    """Topics that can be read."""
+
     def read(self, topic: str, partitions: Sequence[int] | None = None) -> DataFrame:
         """All records now in the given partitions, by default in all of them."""
 
@@ -42,8 +52,10 @@ class TopicSource(Protocol):
 
 
 class Topics(TopicSource, Protocol):
-    def write(self, records: DataFrame, batch: str | None = None) -> int:
-        """Append records and return their number. ``batch`` names a write that may be repeated.
+    """Topics that can be read and appended to."""
+
+    def write(self, records: DataFrame, batch: str | None = None) -> Written:
+        """Append records, or raise if that fails. ``batch`` names a write that may be repeated.
 
         Records need ``topic`` and ``payload``; ``record_key`` and ``partition_no`` are optional.
         """
@@ -58,10 +70,11 @@ class Capture:
 
     def read(self, topic: str, partitions: Sequence[int] | None = None) -> DataFrame:
         records = self.spark.read.schema(BROKER_RECORD).parquet(self.paths[topic])
-        return in_partitions(records, partitions)
+        return spread_if_small(in_partitions(records, partitions), self.paths[topic])
 
     def stream(self, topic: str) -> DataFrame:
-        return stream_parquet(self.spark, self.paths[topic], BROKER_RECORD)
+        records = stream_parquet(self.spark, self.paths[topic], BROKER_RECORD)
+        return spread_if_small(records, self.paths[topic])
 
 
 @dataclass(frozen=True)
@@ -87,10 +100,11 @@ class TopicTable:
         records = stream_parquet(self.spark, self.path, self._schema())
         return records.where(F.col("topic") == topic).drop("batch")
 
-    def write(self, records: DataFrame, batch: str | None = None) -> int:
+    def write(self, records: DataFrame, batch: str | None = None) -> Written:
         if "partition_no" not in records.columns:
             records = records.withColumn("partition_no", F.lit(0))
-        return write_batch(_as_bytes(records), self.path, batch, ["topic", "partition_no"]).count()
+        stored = write_batch(_as_bytes(records), self.path, batch, ["topic", "partition_no"])
+        return Written(stored, stored.count())
 
     def _schema(self) -> str:
         stored = (
@@ -117,26 +131,33 @@ class Broker:
         reader = self.spark.readStream.format(self.connector)
         return _from_connector(reader.options(**self._read_options(topic, None)).load())
 
-    def write(self, records: DataFrame, batch: str | None = None) -> int:
+    def write(self, records: DataFrame, batch: str | None = None) -> Written:
         sent, records = Observation(), _as_bytes(records)
         named = [F.col(c).alias(_CONNECTOR_NAMES[c]) for c in _SENT_COLUMNS if c in records.columns]
         writer = records.select(*named).observe(sent, F.count("*").alias("records")).write
         options = {"kafka.bootstrap.servers": self.servers, **self.options}
         writer.format(self.connector).options(**options).mode("append").save()
-        return sent.get["records"]
+        return Written(records, sent.get["records"])
 
     def _read_options(self, topic: str, partitions: Sequence[int] | None) -> dict[str, str]:
         if partitions is None:
             choice = {"subscribe": topic}
         else:
             choice = {"assign": json.dumps({topic: list(partitions)})}
-        start = {"kafka.bootstrap.servers": self.servers, "startingOffsets": "earliest"}
-        return {**start, **choice, **self.options}
+        usual = {
+            "kafka.bootstrap.servers": self.servers,
+            "startingOffsets": "earliest",
+            # Splits partitions by offset range, so that a busy one isn't left to a single task.
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+        }
+        return {**usual, **choice, **self.options}
 
 
 def in_partitions(records: DataFrame, partitions: Sequence[int] | None) -> DataFrame:
     """The records of the given partitions; of all partitions for None."""
-    return records if partitions is None else records.where(F.col("partition_no").isin(*partitions))
+    if partitions is None:
+        return records
+    return records.where(F.col("partition_no").isin(*partitions))
 
 
 def _as_bytes(records: DataFrame) -> DataFrame:

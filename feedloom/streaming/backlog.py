@@ -1,20 +1,17 @@
-"""Feeding stored traffic to a streaming job: all at once, or in deliveries as it first arrived."""
+"""Running a streaming job over a stored table whose rows are all waiting at the start."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedloom.folders import Folder
-from feedloom.schemas import TABLES
+from feedloom.schemas import RAW_TABLES, TABLES
 from feedloom.session import session_defaults
-from feedloom.sinks.keyed import KeyedTable, Layout
-from feedloom.sources.tables import read_table, stream_parquet, table_path
+from feedloom.sinks.keyed import KeyedSink, KeyedTable, Layout
+from feedloom.sources.tables import spread_if_small, stream_parquet, table_path
 from feedloom.streaming.jobs import HEAP_STATE, STATE_STORE, UNTIL_DRAINED, Job
 from feedloom.workspace import work_folder
 
@@ -22,12 +19,8 @@ from feedloom.workspace import work_folder
 HEAP_STATE_BYTES_PER_CORE = 16 * 1024**2
 BYTES_PER_STATE_PARTITION = 128 * 1024**2
 
-# Where a replay cuts a day of traffic unless told otherwise: every six hours, inside a window.
-DEFAULT_CUTS = (
-    datetime(2024, 11, 2, 18, 7, tzinfo=UTC),
-    datetime(2024, 11, 3, 0, 7, tzinfo=UTC),
-    datetime(2024, 11, 3, 6, 7, tzinfo=UTC),
-)
+# Starts a job from its input rows, result table, checkpoint folder and trigger interval.
+StartJob = Callable[[DataFrame, KeyedSink, str, str | None], Job]
 
 
 @contextmanager
@@ -49,42 +42,17 @@ def state_sized_for(spark: SparkSession, *paths: str) -> Iterator[None]:
 def backlog(spark: SparkSession, data_dir: str, table: str) -> Iterator[DataFrame]:
     """A standard table as a stream whose rows are all waiting at the start, so none is late."""
     path = table_path(data_dir, table)
+    rows = stream_parquet(spark, path, TABLES[table])
     with state_sized_for(spark, path):
-        yield stream_parquet(spark, path, TABLES[table])
+        yield spread_if_small(rows, path) if table in RAW_TABLES else rows
 
 
 def drain_into_table(
-    spark: SparkSession, data_dir: str, table: str, start: Callable[..., Job], layout: Layout
+    spark: SparkSession, data_dir: str, table: str, start: StartJob, layout: Layout
 ) -> DataFrame:
-    """Run ``start(rows, result, checkpoint, trigger_interval)`` over a backlog; return the result."""
+    """Run a job over a standard table until it is worked off, and return what the job stored."""
     folder = work_folder(spark, layout.name)
     result = KeyedTable.under(spark, folder, layout)
     with backlog(spark, data_dir, table) as rows:
         start(rows, result, f"{folder}/checkpoint", UNTIL_DRAINED).wait()
     return result.read()
-
-
-def cut_by_arrival(rows: DataFrame, cuts: Sequence[datetime]) -> Iterator[DataFrame]:
-    """The rows before, between and after the cuts; a row right on a cut goes to the later part."""
-    for start, end in pairwise([None, *sorted(cuts), None]):
-        part = rows if start is None else rows.where(F.col("arrived_at") >= start)
-        yield part if end is None else part.where(F.col("arrived_at") < end)
-
-
-def replay_in_deliveries(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    cuts: Sequence[datetime],
-    run: Callable[[DataFrame, int], object],
-) -> None:
-    """Deliver a standard table part by part to an inbox, and call ``run`` after each delivery.
-
-    ``run`` gets the inbox as a stream and the delivery's number, from 1. It should resume its job
-    from a checkpoint and return once the inbox is drained, which also moves the watermark on.
-    """
-    inbox = work_folder(spark, "inbox")
-    with state_sized_for(spark, table_path(data_dir, table)):
-        for number, rows in enumerate(cut_by_arrival(read_table(spark, data_dir, table), cuts), 1):
-            rows.write.mode("append").parquet(inbox)
-            run(stream_parquet(spark, inbox, TABLES[table]), number)

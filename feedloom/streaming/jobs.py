@@ -18,6 +18,9 @@ DEFAULT_TRIGGER = "3 minutes"
 # The trigger interval of a run that works off what is waiting and then ends.
 UNTIL_DRAINED = None
 
+# The trigger interval of a run that takes up new input as soon as it arrives.
+WITHOUT_PAUSE = "0 seconds"
+
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
 ROCKSDB_STATE = f"{_STATE_PACKAGE}.RocksDBStateStoreProvider"
@@ -31,22 +34,32 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# On a local disk a plain rename is atomic, and far cheaper than the default's way of renaming.
+# On a local disk a plain rename is atomic and cheap, and Hadoop writes checksum files of its own.
 _LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing."
         "FileSystemBasedCheckpointFileManager"
-    )
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 
 @dataclass(frozen=True)
 class Job:
-    """The streaming queries of one job, and the row counts that it has reported so far."""
+    """The streaming queries of one job, and the row counts that it has reported so far.
+
+    As a context manager, it stops the queries when the block ends.
+    """
 
     queries: Sequence[StreamingQuery]
     counts: Counter[str] = field(default_factory=Counter)
 
+    def __enter__(self) -> Job:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.stop()
+
     def then(self, start: Callable[[], Job]) -> Job:
         """This job together with another; should that one fail to start, this one is stopped."""
         try:
@@ -57,18 +70,19 @@ class Job:
 
     def wait(self, meanwhile: Callable[[], None] | None = None, every_seconds: float = 1) -> Job:
         """Block until all queries have ended. If one fails, stop the rest and raise its error."""
-        try:
+        with self:
             running = list(self.queries)
-            while running := [query for query in running if not query.awaitTermination(every_seconds)]:
-                if meanwhile:
+            while running:
+                running = [query for query in running if not query.awaitTermination(every_seconds)]
+                if running and meanwhile:
                     meanwhile()
-        finally:
-            self.stop()
         return self
 
     def catch_up(self) -> None:
         """Block until everything that has arrived is processed, and leave the queries running."""
         for query in self.queries:
+            # The first wait may end on a look at the source that began before the last arrival.
+            query.processAllAvailable()
             query.processAllAvailable()
 
     def stop(self) -> None:

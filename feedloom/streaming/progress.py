@@ -104,5 +104,6 @@ class ProgressRecorder:
         if report["name"] in self._waiting:
             self._waiting[report["name"]] -= report["numInputRows"]
             return max(self._waiting[report["name"]], 0)
-        lags = [source.get("metrics", {}).get("maxOffsetsBehindLatest") for source in report["sources"]]
+        metrics = (source.get("metrics", {}) for source in report["sources"])
+        lags = (reported.get("maxOffsetsBehindLatest") for reported in metrics)
         return max((int(lag) for lag in lags if lag is not None), default=None)

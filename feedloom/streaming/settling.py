@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,33 +18,46 @@ from feedloom.sinks.files import write_batch
 from feedloom.streaming.jobs import Job, Stream, batch_name
 
 
-@dataclass(frozen=True)
+@dataclass
 class Step:
-    """One micro-batch. Times from ``since`` up to but not including ``until`` become final in it.
+    """One micro-batch, in which the times before the second ``watermark`` become final.
 
     ``rows`` are its new rows together with the ``carried`` ones, which are None in the first.
     """
 
     rows: DataFrame
     carried: DataFrame | None
-    since: int
-    until: int
-    cached: list[DataFrame] = field(default_factory=list)
+    watermark: int
+    _cached: list[DataFrame] = field(default_factory=list, init=False)
+
+    @property
+    def final(self) -> DataFrame:
+        """The rows between which no other can arrive any more."""
+        return self.rows.where(F.col("epoch_seconds") < self.watermark)
+
+    @cached_property
+    def pending(self) -> DataFrame:
+        """The newest rows, whose order is not yet certain; all of them are carried on."""
+        return self.reuse(self.rows.where(F.col("epoch_seconds") >= self.watermark))
 
     def reuse(self, rows: DataFrame) -> DataFrame:
         """Cache rows until the step is over."""
-        self.cached.append(rows.persist())
+        self._cached.append(rows.persist())
         return rows
 
+    def release(self) -> None:
+        for rows in self._cached:
+            rows.unpersist()
+
 
 def start_settling(
     events: DataFrame, settle: Callable[[Step], DataFrame], stream: Stream, delay_seconds: int
 ) -> Job:
     """Call ``settle`` for each micro-batch of events, whose time is their ``epoch_seconds``.
 
-    ``settle`` writes its results, harmlessly so if it is repeated, and returns the rows before
-    ``until`` that it needs again. Events that come behind the watermark are not lost: they are
-    set aside in the table ``late`` in the stream's checkpoint folder.
+    ``settle`` writes its results, harmlessly so if it is repeated, and returns the final rows that
+    it needs again. The stream's checkpoint folder gets two tables: ``carried``, of which only the
+    last two batches are ever read, and ``late``, with the events that came behind the watermark.
     """
     state, late_table = f"{stream.folder}/carried", f"{stream.folder}/late"
     seconds = F.col("epoch_seconds")
@@ -51,21 +65,19 @@ def start_settling(
     def watermark(rows: DataFrame) -> int:
         return (rows.agg(F.max(seconds)).first()[0] or 0) - delay_seconds
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            step = Step(batch, None, since=0, until=watermark(batch))
-        else:
-            reader = batch.sparkSession.read.schema(batch.schema)
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        carried = None
+        if batch_id > 0:
+            reader = rows.sparkSession.read.schema(rows.schema)
             carried = reader.parquet(f"{state}/batch={batch_id - 1}")
-            since = watermark(carried)
-            write_batch(batch.where(seconds < since), late_table, batch_name(batch, batch_id))
-            rows = batch.where(seconds >= since).unionByName(carried)
-            step = Step(rows, carried, since, until=watermark(rows))
+            # The newest row is always carried, so the last watermark follows from these.
+            is_late = seconds < watermark(carried)
+            write_batch(rows.where(is_late), late_table, batch_name(rows, batch_id))
+            rows = rows.where(~is_late).unionByName(carried)
+        step = Step(rows, carried, watermark(rows))
         try:
-            pending = step.rows.where(seconds >= step.until)
-            write_batch(pending.unionByName(settle(step)), state, str(batch_id))
+            write_batch(step.pending.unionByName(settle(step)), state, str(batch_id))
         finally:
-            for rows in step.cached:
-                rows.unpersist()
+            step.release()
 
     return stream.for_each_batch(events, handle)

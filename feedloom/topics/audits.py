@@ -21,6 +21,7 @@ _PARTITION = ("source_table", "partition_no")
 
 
 def read_topic_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all recorded topics, each with the name of its table."""
     tables = (
         read_table(spark, data_dir, name).withColumn("source_table", F.lit(name))
         for name in TOPIC_TABLES
@@ -28,7 +29,9 @@ def read_topic_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def partition_audit(records: DataFrame, offsets_per_stretch: int = OFFSETS_PER_STRETCH) -> DataFrame:
+def partition_audit(
+    records: DataFrame, offsets_per_stretch: int = OFFSETS_PER_STRETCH
+) -> DataFrame:
     """Per partition its offset range and gaps, its size, clock reversals and share of the load.
 
     Neighbouring records are compared within stretches of offsets, and then only the ends of

@@ -69,7 +69,8 @@ def topic_replay_from_time(
 def price_topic_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the price topic to the last record of each key, honouring deletions."""
     path = f"{work_folder(spark, 'topic-compaction')}/records"
-    stored = write_table(compact(read_table(spark, data_dir, "price_topic")), path, ["partition_no"])
+    compacted = compact(read_table(spark, data_dir, "price_topic"))
+    stored = write_table(compacted, path, ["partition_no"])
     return stored.select("partition_no", "record_offset", "record_key", "payload", "superseded")
 
 
@@ -78,6 +79,7 @@ def price_topic_rebalance(
 ) -> DataFrame:
     """Republish the price topic over more partitions, keeping each key together and in order."""
     moved = rebalance(read_table(spark, data_dir, "price_topic"), routing)
-    stored = write_table(moved, f"{work_folder(spark, 'topic-rebalance')}/records", ["new_partition"])
+    path = f"{work_folder(spark, 'topic-rebalance')}/records"
+    stored = write_table(moved, path, ["new_partition"])
     old = ("partition_no", "record_offset", "record_key", "payload")
     return stored.select(*old, "key_position", "new_partition", "new_offset")

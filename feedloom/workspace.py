@@ -24,11 +24,16 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
+def own_work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """Make a fresh shared folder that lasts as long as the application."""
     folder = OwnFolder(spark, shared_root(spark), purpose)
     folder.discard_on_exit()
-    return folder.path
+    return folder
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a fresh shared folder that lasts as long as the application."""
+    return own_work_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -65,7 +65,8 @@ def _readings(chance: random.Random) -> list[tuple]:
             radiation = chance.choice([3e9, -7.9, 400.0])
         measures = (chance.uniform(700, 900), radiation, chance.uniform(60, 100), temperature)
         rows.append((sensor, *(_measure(chance, m) for m in measures), seconds, at(arrival)))
-    rows += [("rare", 1.0, 1.0, 1.0, float(n), NOON + n, at(NOON)) for n in (0, 600, 1201, 4801, 8402)]
+    for offset in (0, 600, 1201, 4801, 8402):
+        rows.append(("rare", 1.0, 1.0, 1.0, float(offset), NOON + offset, at(NOON)))
     rows += [("blank", None, None, None, None, NOON, at(NOON))]
     rows += chance.sample(rows, 100) + [("hot", 1.0, 216.0, 1.0, 99.0, CUT, at(CUT))] * 300
     chance.shuffle(rows)
@@ -96,7 +97,8 @@ def _spoiled(chance: random.Random, message: str) -> bytes | None:
 
 
 def _sensor_payload(chance: random.Random, seconds: int) -> bytes | None:
-    values = ["1.5d", " 2e1 ", "NaN", "-Infinity", "20,5", "", "inf", "0x1p3", 7, 7.5, None, [], True]
+    values = ["1.5d", " 2e1 ", "NaN", "-Infinity", "20,5", "", "inf", "0x1p3"]
+    values += [7, 7.5, None, [], True]
     stamps = [seconds] * 25 + [float(seconds % 2**40), 0.5, str(seconds), "-5", 10**20, None, {}]
     odd = chance.sample(["humidity", "photosensor", "extra"], chance.choice([0] * 6 + [1, 2]))
     members = {name: chance.choice(values) for name in odd}
@@ -153,14 +155,16 @@ def _sensor_lines(chance: random.Random) -> list[tuple]:
         seconds, arrival = _times(chance)
         sensor = chance.choice([f'"{name}"' for name in SENSORS] + ["null"])
         temperature = chance.choice([f"{chance.gauss(20, 3):.2f}"] * 5 + ["7", '"7"', "null"])
-        line = f'{{"sensor_id":{sensor},"timestamp":{seconds},"temperature":{temperature},"humidity":5}}'
+        measures = f'"temperature":{temperature},"humidity":5'
+        line = f'{{"sensor_id":{sensor},"timestamp":{seconds},{measures}}}'
         rows.append((number, (_spoiled(chance, line) or b"").decode(errors="replace"), at(arrival)))
     return rows
 
 
 def _price_line(chance: random.Random) -> str:
     prices = ["1.5", "20", "310.25"] * 4 + ["\t2.5f ", "-.5e1", "", "NaN", "1e999", '"1', "n/a"]
-    fields = [chance.choice(["2024-11-01", " 1/2/2024\t", "", 'a"b\\']), *chance.choices(prices, k=3)]
+    day = chance.choice(["2024-11-01", " 1/2/2024\t", "", 'a"b\\'])
+    fields = [day, *chance.choices(prices, k=3)]
     return ",".join(fields[: chance.choice([3] * 8 + [0, 2, 4])])
 
 
