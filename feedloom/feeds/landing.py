@@ -67,7 +67,7 @@ def start_landing(
 
     def land(batch: DataFrame, batch_id: int) -> None:
         name = batch_name(batch, batch_id)
-        landed = topics.write(landed_records(batch, channels), name)
+        landed = topics.write(landed_records(batch, channels), name).count
         noticed = write_batch(batch.where(F.col("kind").isin(*NOTICE_KINDS)), notices, name).count()
         counts.update(records=landed, notices=noticed)
         log.info("feed batch %d: %d records landed, %d notices", batch_id, landed, noticed)

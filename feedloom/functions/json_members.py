@@ -25,10 +25,24 @@ def utf8_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def read_by_schema(text: Column, schema: str, allow_unquoted_names: bool = False) -> Column:
-    """Decode an object into a struct; a member that doesn't fit its declared type becomes null."""
-    unquoted = {"allowUnquotedFieldNames": str(allow_unquoted_names).lower()}
-    return F.from_json(text, schema, _STANDARD_JSON | unquoted)
+def with_members(
+    rows: DataFrame, name: str, text: Column, schema: str, allow_unquoted_names: bool = False
+) -> DataFrame:
+    """Add a struct of the members in ``schema``; one that doesn't fit its declared type is null.
+
+    If ``text`` is no JSON object, all of them are.
+    """
+    options = _STANDARD_JSON | {
+        "allowUnquotedFieldNames": str(allow_unquoted_names).lower(),
+        "columnNameOfCorruptRecord": "_unfit",
+    }
+    parsed = with_computed(rows, **{name: F.from_json(text, f"{schema}, _unfit string", options)})
+    if allow_unquoted_names:
+        return parsed
+    # The parser also takes a broken string for a mere misfit, so texts with one get a second look.
+    is_json = f"{name}._unfit IS NULL OR try_parse_json({name}._unfit) IS NOT NULL"
+    checked = with_computed(parsed, _is_json=F.expr(is_json))
+    return checked.withColumn(name, F.expr(f"if(_is_json, {name}, null)")).drop("_is_json")
 
 
 def json_kind_sql(variant: str) -> str:

@@ -15,7 +15,7 @@ _DECIMAL = r"(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 _PADDING = r"[\x00-\x20]*"
 
 # Every decimal of up to 15 digits has a double of its own, and no double needs more than 17.
-_ALWAYS_DISTINCT_DIGITS = 15
+_DOUBLE_DIGITS = (15, 16, 17)
 _LONG_DIGITS = 19
 
 
@@ -75,9 +75,8 @@ def shortest_text(value: Column) -> Column:
         tidy = F.regexp_replace(padded, r"(\.[0-9]+?)0*E\+?(-?)0*", "$1E$2")
         return F.when(padded.try_cast("double") == value, tidy)
 
-    is_long = text.contains("E") & (F.length(_significant_digits(text)) > _ALWAYS_DISTINCT_DIGITS)
-    shorter = [with_digits(_ALWAYS_DISTINCT_DIGITS), with_digits(_ALWAYS_DISTINCT_DIGITS + 1)]
-    return F.when(is_long, F.coalesce(*shorter, text)).otherwise(text)
+    is_long = text.contains("E") & (F.length(_significant_digits(text)) > min(_DOUBLE_DIGITS))
+    return F.when(is_long, F.coalesce(*map(with_digits, _DOUBLE_DIGITS), text)).otherwise(text)
 
 
 def _significant_digits(text: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add new columns like ``withColumns``, but so that later steps reuse their values.
+    """Add or replace columns like ``withColumns``, but so that later steps reuse their values.
 
     A filter on an ordinary derived column is pushed towards the scan with a copy of the column's
     expression for every mention, which for a decoded payload means parsing it over and over.
@@ -15,5 +15,5 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     # A projection evaluates repeated subexpressions once; a generator's own argument would not.
-    projected = rows.select("*", values.alias("_computed"))
+    projected = rows.select("*", values.alias("_computed")).drop(*columns)
     return projected.selectExpr("* EXCEPT (_computed)", "inline(array(_computed))")

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.functions.json_members import read_by_schema, utf8_text
-from feedloom.functions.staging import with_computed
-from feedloom.functions.times import event_time
+from feedloom.functions.json_members import utf8_text, with_members
+from feedloom.operators.windows import with_event_time
 from feedloom.sources.tables import read_for_decoding
 
 MESSAGE = (
@@ -26,12 +25,10 @@ def decode_orders(records: DataFrame, allow_unquoted_names: bool = False) -> Dat
     A member that is missing or doesn't fit, such as a quoted number, makes only its own column
     null; a payload that is no JSON object makes all of them null.
     """
-    order = read_by_schema(utf8_text(F.col("payload")), MESSAGE, allow_unquoted_names)
-    return (
-        with_computed(records, _order=order)
+    return with_event_time(
+        with_members(records, "_order", utf8_text(F.col("payload")), MESSAGE, allow_unquoted_names)
         .select(*records.columns, "_order.*")
         .withColumnRenamed("timestamp", "epoch_seconds")
-        .withColumn("event_time", event_time(F.col("epoch_seconds")))
     )
 
 

@@ -109,17 +109,25 @@ def check_messages(
     return judged.drop("_plain", "_object", "_kinds", "_texts", "_fault")
 
 
-def valid_records(checked: DataFrame, on_error: OnError = "skip") -> DataFrame:
-    """Keep the valid records. Under ``"fail"`` an invalid one raises an error that names it."""
+def valid_records(
+    records: DataFrame, members: Sequence[Member], on_error: OnError = "skip"
+) -> DataFrame:
+    """The valid records with a typed column per member.
+
+    Under ``"fail"``, an invalid one raises an error that names it.
+    """
     if on_error not in ("skip", "fail"):
         raise ValueError(f"on_error must be 'skip' or 'fail', not {on_error!r}")
-    keep = F.isnull("reason")
-    if on_error == "fail":
-        place = [column for column in _PLACE if column in checked.columns]
-        details = F.to_json(F.struct(*place, "reason", "field_name"))
-        failure = F.raise_error(F.concat(F.lit(f"{INVALID_RECORD} "), details))
-        keep = F.when(keep, True).otherwise(failure)
-    return checked.where(keep).drop("reason", "field_name")
+    checked, is_valid = check_messages(records, members), F.isnull("reason")
+    if on_error == "skip":
+        return checked.where(is_valid).drop("reason", "field_name")
+
+    place = [column for column in _PLACE if column in records.columns]
+    details = F.to_json(F.struct(*place, "reason", "field_name"))
+    check = F.assert_true(is_valid, F.concat(F.lit(f"{INVALID_RECORD} "), details))
+    # The values come out of the same step as the check, so no filter on them can get ahead of it.
+    values = {member.column: F.col(member.column) for member in members}
+    return with_computed(checked, **values, _check=check).drop("_check", "reason", "field_name")
 
 
 def invalid_records(records: DataFrame, members: Sequence[Member]) -> DataFrame:

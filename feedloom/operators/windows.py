@@ -9,7 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.times import MINUTE, duration_seconds, has_event_time, period_start
+from feedloom.functions.times import (
+    MINUTE,
+    duration_seconds,
+    event_time,
+    has_event_time,
+    period_start,
+)
 
 
 @dataclass(frozen=True)
@@ -92,6 +98,11 @@ class Statistics:
         ]
 
 
+def with_event_time(rows: DataFrame) -> DataFrame:
+    """Add the ``event_time`` of ``epoch_seconds``, null if that is not plausible."""
+    return rows.withColumn("event_time", event_time(F.col("epoch_seconds")))
+
+
 def timed(rows: DataFrame) -> DataFrame:
     """The rows whose ``epoch_seconds`` are a plausible event time, with it as ``event_time``."""
     seconds = F.col("epoch_seconds")

@@ -31,7 +31,7 @@ def check_prices(records: DataFrame) -> DataFrame:
 
 def decode_prices(records: DataFrame, on_error: OnError = "skip") -> DataFrame:
     """The valid records with their typed fields. An invalid one is left out or stops the query."""
-    return validation.valid_records(check_prices(records), on_error)
+    return validation.valid_records(records, MESSAGE, on_error)
 
 
 def rejected_prices(records: DataFrame) -> DataFrame:

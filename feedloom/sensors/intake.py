@@ -117,9 +117,9 @@ def archive_account(stored: DataFrame) -> DataFrame:
 
 def republish_readings(readings: DataFrame, topics: Topics, topic: str = SENSOR_TOPIC) -> Receipt:
     """Publish typed readings unkeyed in the wire format, which has no way to say null."""
-    complete = readings.dropna(subset=list(wire.FIELDS))
+    complete = readings.where(" AND ".join(f"{name} IS NOT NULL" for name in wire.FIELDS))
     records = wire.encode_readings(complete).withColumn("topic", F.lit(topic))
-    written = topics.write(records.select("reading_id", "topic", "payload"))
+    written = topics.write(records.select("reading_id", "topic", "payload")).count
     return Receipt(topic, written, refused=readings.count() - written).logged()
 
 

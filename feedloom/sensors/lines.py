@@ -12,9 +12,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.functions.json_members import read_by_schema
+from feedloom.functions.json_members import with_members
 from feedloom.functions.numbers import finite
-from feedloom.functions.staging import with_computed
 from feedloom.operators.windows import (
     DEFAULT_DELAY,
     QUARTER_HOURS,
@@ -47,7 +46,7 @@ _MEANS = Statistics(
 
 def decode_lines(lines: DataFrame) -> DataFrame:
     """The fields of each ``line_text``; what is missing, unreadable or not finite is null."""
-    return with_computed(lines, line=read_by_schema(F.col("line_text"), _LINE)).select(
+    return with_members(lines, "line", F.col("line_text"), _LINE).select(
         "line.sensor_id",
         F.col("line.timestamp").alias("epoch_seconds"),
         finite(F.col("line.temperature")).alias("temperature"),

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.numbers import shortest_text
 from feedloom.functions.staging import with_computed
-from feedloom.functions.times import event_time
 from feedloom.operators import validation
 from feedloom.operators.validation import Member, OnError
+from feedloom.operators.windows import with_event_time
 
 MEASURES = ("photosensor", "radiation_level", "humidity", "ambient_temperature")
 FIELDS = ("sensor_uuid", *MEASURES, "epoch_seconds")
@@ -30,13 +30,12 @@ MESSAGE = (
 
 def check_readings(records: DataFrame, fix_quoting: bool = False) -> DataFrame:
     """Add the typed fields and ``event_time``, or for an invalid record the reason and field."""
-    checked = validation.check_messages(records, MESSAGE, fix_quoting)
-    return checked.withColumn("event_time", event_time(F.col("epoch_seconds")))
+    return with_event_time(validation.check_messages(records, MESSAGE, fix_quoting))
 
 
 def decode_readings(records: DataFrame, on_error: OnError = "skip") -> DataFrame:
     """The valid records with their typed fields. An invalid one is left out or stops the query."""
-    return validation.valid_records(check_readings(records), on_error)
+    return with_event_time(validation.valid_records(records, MESSAGE, on_error))
 
 
 def rejected_readings(records: DataFrame) -> DataFrame:

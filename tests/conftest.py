@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from feedloom.session import build_session
+from tests.awkward_tables import write_awkward_tables
 from tests.support import overridden
 
 
@@ -19,10 +20,11 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
-    return build_session("feedloom-tests", "local[*]", settings)
+    return build_session("feedloom-tests", "local[*,2]", settings)
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +33,18 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small standard tables that are dense with rare cases."""
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["recorded", "awkward"])
+def data_dir(request: pytest.FixtureRequest, data_root: Path, awkward_dir: str) -> str:
+    """Runs a test on recorded traffic and again on the awkward tables."""
+    return str(data_root / "sf0.01") if request.param == "recorded" else awkward_dir
+
+
 @pytest.fixture
 def many_slices(spark: SparkSession) -> Iterator[None]:
     """Keep tiny partitions apart, so that a few rows cross as many boundaries as a large table."""

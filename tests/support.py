@@ -46,6 +46,19 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
     return str(folder)
 
 
+def stored_rows(data_dir: str, table: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+def is_finite(value: float | None) -> bool:
+    return value is not None and math.isfinite(value)
+
+
+def has_event_time(row: Mapping) -> bool:
+    end = datetime(2200, 1, 1, tzinfo=UTC).timestamp()
+    return row["epoch_seconds"] is not None and 0 <= row["epoch_seconds"] < end
+
+
 def sensor_message(sensor: str = "probe-1", seconds: object = NOON, **members: object) -> str:
     usual = {"photosensor": "800.5", "radiation_level": "200", "humidity": "60.0"}
     whole = {"sensor_uuid": sensor, **usual, "ambient_temperature": "20.0", "timestamp": seconds}
