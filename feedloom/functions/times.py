@@ -40,6 +40,11 @@ def period_start(seconds: Column, length: int) -> Column:
     return seconds - F.pmod(seconds, F.lit(length))
 
 
+def utc_hour(instant: Column) -> Column:
+    """The start of the UTC hour that holds an instant."""
+    return F.timestamp_seconds(period_start(F.unix_seconds(instant), HOUR))
+
+
 def utc_day(seconds: Column) -> Column:
     """Days since 1970-01-01 UTC."""
     return F.floor(seconds / DAY).cast("int")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.functions.json_members import utf8_text, with_members
+from feedloom.functions.times import utc_hour
 from feedloom.operators.windows import with_event_time
 from feedloom.sources.tables import read_for_decoding
 
@@ -32,7 +33,23 @@ def decode_orders(records: DataFrame, allow_unquoted_names: bool = False) -> Dat
     )
 
 
+def decode_losses(records: DataFrame) -> DataFrame:
+    """Per UTC hour of arrival, how many records decode without each field.
+
+    Nothing else shows it when a producer changes its format: the window job just counts less.
+    """
+    fields = ("symbol", "trade_type", "bid_price", "order_quantity", "event_time")
+    losses = (F.expr(f"count_if({name} IS NULL) AS without_{name}") for name in fields)
+    hour = utc_hour(F.col("arrived_at")).alias("hour_start")
+    return decode_orders(records).groupBy(hour).agg(F.expr("count(*) AS record_count"), *losses)
+
+
 def market_decode_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the order topic as flat columns, with nulls for what is unreadable."""
     orders = decode_orders(read_for_decoding(spark, data_dir, "market_topic"))
     return orders.select("partition_no", "record_offset", *FIELDS, "event_time")
+
+
+def market_decode_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders lose each field to the permissive decode, hour by hour."""
+    return decode_losses(read_for_decoding(spark, data_dir, "market_topic"))

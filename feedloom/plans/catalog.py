@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.delimited import inspection, loading
-from feedloom.feeds import landing, paths
+from feedloom.feeds import account, landing, paths
 from feedloom.live import service
 from feedloom.market import aggregates, flow, matching, wire
 from feedloom.prices import closes, files, publishing, replay
@@ -31,6 +31,7 @@ QUERIES: dict[str, Query] = {
     query.__name__: query
     for query in (
         landing.feed_landing_job,
+        account.feed_delivery_account,
         paths.sensor_feed_to_averages,
         paths.market_feed_to_aggregates,
         alerts.radiation_alerts_stream,
@@ -47,6 +48,7 @@ QUERIES: dict[str, Query] = {
         intake.sensor_archive_load,
         intake.sensor_encode,
         lateness.sensor_late_readings,
+        lateness.sensor_clock_offsets,
         lateness.watermark_delay_tradeoff,
         lateness.sensor_late_window_repair,
         lines.sensor_lines_update_job,
@@ -84,10 +86,12 @@ QUERIES: dict[str, Query] = {
         matching.market_limit_match_stream,
         matching.orders_vs_previous_close,
         wire.market_decode_permissive,
+        wire.market_decode_losses,
         closes.price_moving_statistics,
         closes.price_max_drawdown,
         closes.comoving_symbol_groups,
         files.price_file_validation,
+        files.price_file_conflicts,
         files.price_wide_to_long,
         publishing.price_publish_job,
         publishing.price_publish_and_replay,
@@ -98,6 +102,7 @@ QUERIES: dict[str, Query] = {
         replay.price_routing_audit,
         audits.topic_partition_audit,
         audits.topic_throughput,
+        audits.topic_resend_audit,
         audits.payload_field_census,
         maintenance.topic_replay_from_time,
         maintenance.price_topic_compaction,

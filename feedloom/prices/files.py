@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.numbers import finite, read_measurement
 from feedloom.functions.staging import with_computed
+from feedloom.operators.latest import newest
 from feedloom.prices.wire import FILE_SYMBOLS
 from feedloom.sinks.files import write_table
 from feedloom.sources.tables import read_for_decoding
@@ -53,12 +54,29 @@ def bad_lines(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL").select("file_id", "line_no", "reason", "line_text")
 
 
+def conflicting_prices(prices: DataFrame) -> DataFrame:
+    """The date texts and symbols on whose price the lines disagree, with the last line's price."""
+    spread = [
+        F.expr("min(price) AS low_price"),
+        F.expr("max(price) AS high_price"),
+        F.expr("count(*) AS line_count"),
+        F.expr("count(DISTINCT file_id) AS file_count"),
+    ]
+    last = newest(prices, ["price_date", "symbol"], ["file_id", "line_no"], ["price"], spread)
+    return last.where("low_price < high_price").withColumnRenamed("price", "last_price")
+
+
 def price_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the price files that can't be read, with the reason."""
     rejects = bad_lines(check_lines(read_for_decoding(spark, data_dir, "price_lines")))
     return write_table(rejects, f"{work_folder(spark, 'price-validation')}/rejects")
 
 
+def price_file_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates on which overlapping price files disagree, to be settled before publishing."""
+    return conflicting_prices(price_wide_to_long(spark, data_dir))
+
+
 def price_wide_to_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide price files as one typed row per line and symbol."""
     return long_prices(check_lines(read_for_decoding(spark, data_dir, "price_lines")))

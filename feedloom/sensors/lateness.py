@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions.times import MINUTE, duration_seconds, period_start
+from feedloom.functions.times import DAY, MINUTE, duration_seconds, period_start
 from feedloom.operators.joins import broadcast_if_small
 from feedloom.operators.windows import DEFAULT_DELAY, SLIDING, flatten_window
 from feedloom.sensors.windows import AVERAGES, usable_readings
@@ -99,6 +99,32 @@ def late_window_repair(
     )
 
 
+def clock_offsets(readings: DataFrame, max_offset: int = DAY) -> DataFrame:
+    """Per sensor the median and greatest number of seconds by which its clock is ahead on arrival.
+
+    A fast clock pushes the watermark on and makes the readings of all other sensors late; a slow
+    one loses its own. Offsets beyond ``max_offset`` only count as resets. The median is exact and
+    is read off a count per offset, of which a sensor has no more than twice ``max_offset``.
+    """
+    offset = F.col("epoch_seconds") - F.unix_seconds("arrived_at")
+    ahead = F.when(F.abs(offset) <= max_offset, offset).alias("ahead")
+    by_sensor, plausible = Window.partitionBy("sensor_uuid"), F.expr("sum(nvl2(ahead, count, 0))")
+    reaches_half = 2 * plausible.over(by_sensor.orderBy("ahead")) >= plausible.over(by_sensor)
+    return (
+        usable_readings(readings)
+        .groupBy("sensor_uuid", ahead)
+        .count()
+        .withColumn("reaches_half", reaches_half)
+        .groupBy("sensor_uuid")
+        .agg(
+            F.expr("sum(count) AS reading_count"),
+            F.expr("sum(nvl2(ahead, 0, count)) AS reset_count"),
+            F.expr("min(ahead) FILTER (WHERE reaches_half) AS median_ahead_seconds"),
+            F.expr("max(ahead) AS max_ahead_seconds"),
+        )
+    )
+
+
 def _windows_lost(delay_seconds: int) -> str:
     """A reading's first window ends one slide after the start of the slide that holds it."""
     watermark_slide = f"floor((seen - {delay_seconds}) / {SLIDING.slide})"
@@ -111,6 +137,11 @@ def sensor_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_readings(read_table(spark, data_dir, "sensor_readings"))
 
 
+def sensor_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each sensor's clock is off, to find those that cause late readings."""
+    return clock_offsets(read_table(spark, data_dir, "sensor_readings"))
+
+
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much sensor data each candidate watermark delay would lose."""
     return delay_tradeoff(read_table(spark, data_dir, "sensor_readings"))

@@ -7,6 +7,7 @@ WITH delivered AS (
 )
 SELECT DISTINCT sensor_uuid, to_timestamp(epoch_seconds) AS event_time, photosensor, radiation_level,
     humidity, ambient_temperature
-FROM delivered
-QUALIFY epoch_seconds > coalesce(max(epoch_seconds) OVER (
-    ORDER BY delivery_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) - 300
+FROM delivered AS this
+WHERE epoch_seconds > (
+    SELECT coalesce(max(epoch_seconds), 0) - 300 FROM delivered WHERE delivery_no < this.delivery_no
+)

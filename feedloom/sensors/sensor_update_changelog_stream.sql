@@ -1,8 +1,11 @@
 -- uses: sensors.timed_lines
 WITH kept AS (
-    FROM timed_lines
-    QUALIFY start + 900 > coalesce(max(epoch_seconds) OVER (
-        ORDER BY delivery_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) - 300
+    FROM timed_lines AS this
+    WHERE start + 900 > (
+        SELECT coalesce(max(epoch_seconds), 0) - 300
+        FROM timed_lines
+        WHERE delivery_no < this.delivery_no
+    )
 )
 SELECT DISTINCT ON (delivery_no, sensor_id, start)
     delivery_no, sensor_id, to_timestamp(start) AS start_time, to_timestamp(start + 900) AS end_time,

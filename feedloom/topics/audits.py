@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.json_members import json_kind_sql, utf8_text, with_json_object
-from feedloom.functions.times import duration_seconds, period_start
-from feedloom.sources.tables import read_table
+from feedloom.functions.times import duration_seconds, period_start, utc_hour
+from feedloom.sources.tables import read_for_decoding, read_table
 from feedloom.streaming.jobs import DEFAULT_TRIGGER
 
 TOPIC_TABLES = ("sensor_topic", "market_topic", "price_topic")
@@ -20,11 +21,12 @@ OFFSETS_PER_STRETCH = 2**16
 _PARTITION = ("source_table", "partition_no")
 
 
-def read_topic_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_topic_tables(
+    spark: SparkSession, data_dir: str, read: Callable[..., DataFrame] = read_table
+) -> DataFrame:
     """The records of all recorded topics, each with the name of its table."""
     tables = (
-        read_table(spark, data_dir, name).withColumn("source_table", F.lit(name))
-        for name in TOPIC_TABLES
+        read(spark, data_dir, name).withColumn("source_table", F.lit(name)) for name in TOPIC_TABLES
     )
     return reduce(DataFrame.unionByName, tables)
 
@@ -108,6 +110,29 @@ def throughput(records: DataFrame, trigger_interval: str = DEFAULT_TRIGGER) -> D
     )
 
 
+def resends(records: DataFrame) -> DataFrame:
+    """Per topic and UTC hour its non-empty records, and how many repeat an earlier key and payload.
+
+    Producers send again after a reconnect, and the window jobs count every copy. Only a digest of
+    each payload is shuffled, and only once per task however many copies there are.
+    """
+    sent = records.where("octet_length(payload) > 0").select(
+        "source_table",
+        "record_key",
+        F.expr("unhex(sha2(payload, 256)) AS digest"),
+        utc_hour(F.col("arrived_at")).alias("hour_start"),
+    )
+    copies = sent.groupBy("source_table", "record_key", "digest")
+    originals = copies.agg(F.expr("min(hour_start) AS hour_start"))
+    hour = ["source_table", "hour_start"]
+    return (
+        sent.groupBy(*hour)
+        .agg(F.expr("count(*) AS record_count"))
+        .join(originals.groupBy(*hour).count(), hour, "left")
+        .selectExpr(*hour, "record_count", "record_count - nvl(count, 0) AS resent_count")
+    )
+
+
 def field_census(records: DataFrame) -> DataFrame:
     """Which top-level members and JSON kinds occur in each topic, how often, and since when.
 
@@ -135,6 +160,11 @@ def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return throughput(read_topic_tables(spark, data_dir))
 
 
+def topic_resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of each topic and hour are repeats, which inflate the window counts."""
+    return resends(read_topic_tables(spark, data_dir))
+
+
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members and JSON kinds that occur in each topic, to detect schema drift."""
-    return field_census(read_topic_tables(spark, data_dir))
+    return field_census(read_topic_tables(spark, data_dir, read_for_decoding))

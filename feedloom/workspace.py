@@ -10,6 +10,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.folders import OwnFolder
+from feedloom.session import is_single_machine
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -18,7 +19,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="feedloom-"))
     return context.getCheckpointDir()

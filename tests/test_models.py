@@ -143,3 +143,15 @@ def test_a_forecast_does_not_look_at_its_own_window(spark):
         return models.temperature_forecast(frame(spark, SENSOR_READING, rows)).first().predicted
 
     assert forecast(20.0) == pytest.approx(forecast(5000.0))
+
+
+def test_a_steady_drift_leaves_no_residual(spark):
+    offsets = np.random.default_rng(3).integers(0, 3000, (5, 40)).tolist()
+    rows = [
+        reading(0, f"s{number}", NOON + offset, radiation_level=200 + offset / 100)
+        for number, series in enumerate(offsets)
+        for offset in series
+    ]
+    for trend in models.drift_trends(frame(spark, SENSOR_READING, rows)).collect():
+        assert trend.drift_per_day == pytest.approx(864)
+        assert trend.rmse < 1e-6

@@ -13,7 +13,6 @@ from feedloom.sinks.keyed import KeyedTable
 from feedloom.sinks.wide_column import EMPTY_KEY, NULL_KEY, WideColumnTable
 from feedloom.sources.tables import table_path
 from feedloom.sources.topics import Broker, Capture
-from feedloom.streaming.jobs import UNTIL_DRAINED
 from feedloom.streaming.progress import STREAM_PROGRESS
 from tests.connectors import StandIn
 from tests.support import (
