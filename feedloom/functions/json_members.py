@@ -56,7 +56,11 @@ def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
     The parser stops after the first value. To see that nothing follows, the text is parsed inside
     an array and in front of its own hash, which must then turn up as the second element.
     """
-    framed = F.expr("try_parse_json(concat('[', _body, ',', xxhash64(_body), ']'))")
+    # A failing parse costs an exception, which most cut-off texts can be spared.
+    framed = F.expr(
+        """CASE WHEN contains(_body, '}')
+                THEN try_parse_json(concat('[', _body, ',', xxhash64(_body), ']')) END"""
+    )
     members = F.expr(
         """CASE WHEN try_variant_get(_frame, '$[1]', 'bigint') = xxhash64(_body)
                 THEN try_variant_get(_frame, '$[0]', 'map<string,variant>') END"""

@@ -1,4 +1,4 @@
-"""Strict decoding of JSON payloads against a declared list of members.
+"""Strict decoding of the JSON in a ``payload`` column, for batches and streams alike.
 
 A record is invalid for the first of these reasons that applies:
 
@@ -8,24 +8,22 @@ A record is invalid for the first of these reasons that applies:
 * ``wrong_kind``: a member is of another JSON kind than agreed;
 * ``bad_number`` or ``bad_timestamp``: a member has the right kind but no usable value.
 
-Nearly all messages are *plain*: compact, with just the declared members in any order, each spelled
-in the simplest way. One pattern both proves such a message valid and cuts it apart, in half the
-time that parsing takes. Only the others go through the JSON parser and the checks above.
+Nearly all messages are plain (see ``MessageFormat``). One pattern both proves such a message valid
+and cuts it apart, in less than half the time that parsing takes. Only the others go through the
+JSON parser and the checks above.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.functions.json_members import json_kind_sql, utf8_text, with_json_object
-from feedloom.functions.numbers import read_measurement, read_whole_value
 from feedloom.functions.staging import with_computed
+from feedloom.operators.formats import Member, MessageFormat
 
 INVALID_RECORD = "invalid record"
 
@@ -35,82 +33,28 @@ OnError = Literal["skip", "fail"]
 _PLACE = ("topic", "partition_no", "record_offset", "message_id")
 
 
-@dataclass(frozen=True)
-class Form:
-    """How a value is sent.
-
-    ``plain`` is a pattern for its simplest spelling, capturing text that casts to ``data_type``.
-    Any other text goes through ``read``, and if that gives null the reason is ``unreadable``.
-    ``misquoted`` is a SQL condition on ``{kind}`` and ``{text}``: quotes are the only fault.
-    """
-
-    kind: str
-    data_type: str
-    plain: str
-    read: Callable[[Column], Column] | None = None
-    unreadable: str | None = None
-    misquoted: str = "false"
-
-
-# A pattern sees bytes that aren't UTF-8 as U+FFFD, so that character is left to the parser.
-TEXT = Form("string", "string", plain=r'"([^"\\\x00-\x1f\x{fffd}]*)"')
-NUMBER = Form("number", "double", plain=r"(-?(?:0|[1-9]\d*)(?:\.\d+)?)")
-QUOTED_NUMBER = Form(
-    "string",
-    "double",
-    plain=r'"(-?\d+(?:\.\d+)?)"',
-    read=read_measurement,
-    unreadable="bad_number",
-    misquoted="{kind} = 'number'",
-)
-EPOCH_SECONDS = Form(
-    "number",
-    "bigint",
-    plain=r"([1-9]\d{0,17})",
-    read=read_whole_value,
-    unreadable="bad_timestamp",
-    misquoted="{kind} = 'string' AND {text} NOT RLIKE '[^0-9]' AND try_cast({text} AS bigint) >= 0",
-)
-
-
-@dataclass(frozen=True)
-class Member:
-    """A required member of a message. Its value goes to the column ``alias``, or else ``name``."""
-
-    name: str
-    form: Form
-    alias: str | None = None
-
-    @property
-    def column(self) -> str:
-        return self.alias or self.name
-
-
 def check_messages(
-    records: DataFrame, members: Sequence[Member], fix_quoting: bool = False
+    records: DataFrame, message: MessageFormat, fix_quoting: bool = False
 ) -> DataFrame:
     """Add a typed column per member, plus ``reason`` and ``field_name``, null for valid records.
 
     The typed columns of an invalid record hold whatever could be read of it.
     With ``fix_quoting``, numbers with wrong quotes pass and are counted in ``repaired_fields``.
     """
-    values = {}
-    for at, member in enumerate(members):
-        form, text = member.form, F.expr(f"_texts[{at}]")
-        parsed = form.read(text) if form.read else text.try_cast(form.data_type)
-        values[member.column] = F.coalesce(F.expr(f"{form.data_type}(_plain[{at}])"), parsed)
+    members = message.members
+    texts = _with_parsed_members(_with_plain_members(records, message), members)
+    values = {member.column: _value(member, at) for at, member in enumerate(members)}
+    judged = with_computed(with_computed(texts, **values), _fault=_fault(members, fix_quoting))
 
     verdict = {"reason": F.expr("_fault[0]"), "field_name": F.expr("_fault[1]")}
     if fix_quoting:
         repairs = (f"int({_is_misquoted(member, at)})" for at, member in enumerate(members))
         verdict["repaired_fields"] = F.expr(" + ".join(repairs))
-    typed = with_computed(_with_member_texts(records, members), **values)
-    judged = with_computed(typed, _fault=_first_fault(members, fix_quoting)).withColumns(verdict)
-    return judged.drop("_plain", "_object", "_kinds", "_texts", "_fault")
+    return judged.withColumns(verdict).drop("_plain", "_kinds", "_texts", "_fault")
 
 
 def valid_records(
-    records: DataFrame, members: Sequence[Member], on_error: OnError = "skip"
+    records: DataFrame, message: MessageFormat, on_error: OnError = "skip"
 ) -> DataFrame:
     """The valid records with a typed column per member.
 
@@ -118,7 +62,7 @@ def valid_records(
     """
     if on_error not in ("skip", "fail"):
         raise ValueError(f"on_error must be 'skip' or 'fail', not {on_error!r}")
-    checked, is_valid = check_messages(records, members), F.isnull("reason")
+    checked, is_valid = check_messages(records, message), F.isnull("reason")
     if on_error == "skip":
         return checked.where(is_valid).drop("reason", "field_name")
 
@@ -126,53 +70,55 @@ def valid_records(
     details = F.to_json(F.struct(*place, "reason", "field_name"))
     check = F.assert_true(is_valid, F.concat(F.lit(f"{INVALID_RECORD} "), details))
     # The values come out of the same step as the check, so no filter on them can get ahead of it.
-    values = {member.column: F.col(member.column) for member in members}
+    values = {member.column: F.col(member.column) for member in message.members}
     return with_computed(checked, **values, _check=check).drop("_check", "reason", "field_name")
 
 
-def invalid_records(records: DataFrame, members: Sequence[Member]) -> DataFrame:
+def invalid_records(records: DataFrame, message: MessageFormat) -> DataFrame:
     """The invalid records, unchanged, with ``reason`` and the ``field_name`` at fault."""
-    is_plain = F.col("payload").cast("string").rlike(_plain_message(members)).eqNullSafe(True)
-    checked = check_messages(records.where(~is_plain), members)
-    return checked.where("reason IS NOT NULL").drop(*(member.column for member in members))
-
-
-def _plain_message(members: Sequence[Member]) -> str:
-    """Each member has two groups: its text, and an empty one that shows it has been seen."""
-    pairs = "|".join(f'{re.escape(member.name)}":{member.form.plain}()' for member in members)
-    pair = rf'(?:"(?:{pairs})(?:,(?=")|(?=\}})))'
-    all_seen = "".join(rf"\{2 * number + 2}" for number in range(len(members)))
-    return rf"\A *+\{{{pair}{{{len(members)}}}\}}{all_seen}\z"
-
-
-def _with_member_texts(records: DataFrame, members: Sequence[Member]) -> DataFrame:
-    """Add arrays by member: ``_plain`` for plain messages, ``_texts`` and ``_kinds`` for others."""
-    # What isn't plain matches the second alternative, and only its separators are left.
-    plain_or_anything = rf"{_plain_message(members)}|\A(?s:.*)"
-    captures = "".join(f'${2 * number + 1}"' for number in range(len(members)))
-    joined = F.regexp_replace(F.col("payload").cast("string"), plain_or_anything, captures)
-    pieces = F.expr(f"""if(octet_length(_plain) > {len(members)}, split(_plain, '"'), null)""")
-    cut = records.withColumn("_plain", joined).withColumn("_plain", pieces)
-    other_message = F.when(F.isnull("_plain"), utf8_text(F.col("payload")))
+    is_plain = F.col("payload").cast("string").rlike(message.plain_pattern()).eqNullSafe(True)
+    checked = check_messages(records.where(~is_plain), message)
+    return checked.where("reason IS NOT NULL").drop(*(member.column for member in message.members))
 
+
+def _with_plain_members(records: DataFrame, message: MessageFormat) -> DataFrame:
+    """Add ``_plain``: an array of the members' texts if the message is plain, and else null."""
+    # The texts are joined by quotes, which none of them holds. Of any other message, which matches
+    # the second alternative, just those quotes are left.
+    plain_or_anything = rf"{message.plain_pattern()}|\A(?s:.*)"
+    texts = "".join(f'{message.plain_text(member)}"' for member in message.members)
+    joined = F.regexp_replace(F.col("payload").cast("string"), plain_or_anything, texts)
+    pieces = F.when(F.octet_length("_plain") > len(message.members), F.split("_plain", '"'))
+    return records.withColumn("_plain", joined).withColumn("_plain", pieces)
+
+
+def _with_parsed_members(records: DataFrame, members: Sequence[Member]) -> DataFrame:
+    """Add arrays of the members' ``_kinds`` and ``_texts`` for the objects that aren't plain."""
+    other_message = F.when(F.isnull("_plain"), utf8_text(F.col("payload")))
     values = [f"_object['{member.name}']" for member in members]
     kinds = ", ".join(f"nvl({json_kind_sql(value)}, 'null')" for value in values)
     texts = ", ".join(f"try_cast({value} AS string)" for value in values)
     return with_computed(
-        with_json_object(cut, "_object", other_message),
+        with_json_object(records, "_object", other_message),
         _kinds=F.expr(f"nvl2(_object, array({kinds}), null)"),
         _texts=F.expr(f"nvl2(_object, array({texts}), null)"),
-    )
+    ).drop("_object")
+
+
+def _value(member: Member, at: int) -> Column:
+    form, text = member.form, F.expr(f"_texts[{at}]")
+    parsed = form.read(text) if form.read else text.try_cast(form.data_type)
+    return F.coalesce(F.expr(f"{form.data_type}(_plain[{at}])"), parsed)
 
 
-def _first_fault(members: Sequence[Member], fix_quoting: bool) -> Column:
-    """An array of the reason and the member's name; null for a valid record."""
+def _fault(members: Sequence[Member], fix_quoting: bool) -> Column:
+    """An array of the first reason and the member's name; null for a valid record."""
     missing, wrong_kind, unreadable = [], [], []
     for at, member in enumerate(members):
         name, form = member.name, member.form
         forgiven = _is_misquoted(member, at) if fix_quoting else "false"
+        accepted = f"_kinds[{at}] = '{form.json_kind}' OR {forgiven}"
         missing.append(f"WHEN _kinds[{at}] = 'null' THEN array('missing_field', '{name}')")
-        accepted = f"_kinds[{at}] = '{form.kind}' OR {forgiven}"
         wrong_kind.append(f"WHEN NOT ({accepted}) THEN array('wrong_kind', '{name}')")
         if form.unreadable:
             unreadable.append(

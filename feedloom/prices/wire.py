@@ -9,13 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators import validation
-from feedloom.operators.validation import Member, OnError
+from feedloom.operators.formats import NUMBER, TEXT, Member, MessageFormat
+from feedloom.operators.validation import OnError
 from feedloom.topics.routing import Routing
 
-MESSAGE = (
-    Member("date", validation.TEXT, alias="price_date"),
-    Member("symbol", validation.TEXT),
-    Member("price", validation.NUMBER),
+MESSAGE = MessageFormat(
+    [Member("date", TEXT, alias="price_date"), Member("symbol", TEXT), Member("price", NUMBER)]
 )
 
 # The symbols of a wide price file's columns, and the partitions they are published to.

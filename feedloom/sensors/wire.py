@@ -15,16 +15,21 @@ from pyspark.sql import functions as F
 from feedloom.functions.numbers import shortest_text
 from feedloom.functions.staging import with_computed
 from feedloom.operators import validation
-from feedloom.operators.validation import Member, OnError
+from feedloom.operators.formats import EPOCH_SECONDS, QUOTED_NUMBER, TEXT, Member, MessageFormat
+from feedloom.operators.validation import OnError
 from feedloom.operators.windows import with_event_time
 
 MEASURES = ("photosensor", "radiation_level", "humidity", "ambient_temperature")
 FIELDS = ("sensor_uuid", *MEASURES, "epoch_seconds")
 
-MESSAGE = (
-    Member("sensor_uuid", validation.TEXT),
-    *(Member(measure, validation.QUOTED_NUMBER) for measure in MEASURES),
-    Member("timestamp", validation.EPOCH_SECONDS, alias="epoch_seconds"),
+MESSAGE = MessageFormat(
+    members=[
+        Member("sensor_uuid", TEXT),
+        *(Member(measure, QUOTED_NUMBER) for measure in MEASURES),
+        Member("timestamp", EPOCH_SECONDS, alias="epoch_seconds"),
+    ],
+    # The sensors themselves send their id after the measures.
+    usual_orders=[(*MEASURES, "sensor_uuid", "timestamp")],
 )
 
 

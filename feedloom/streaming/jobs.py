@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -68,14 +69,14 @@ class Job:
             self.stop()
             raise
 
-    def wait(self, meanwhile: Callable[[], None] | None = None, every_seconds: float = 1) -> Job:
+    def wait(self, meanwhile: Callable[[], None] | None = None, every_seconds: float = 60) -> Job:
         """Block until all queries have ended. If one fails, stop the rest and raise its error."""
+        running, last_call = list(self.queries), time.monotonic()
         with self:
-            running = list(self.queries)
-            while running:
-                running = [query for query in running if not query.awaitTermination(every_seconds)]
-                if running and meanwhile:
+            while running := [query for query in running if not query.awaitTermination(1)]:
+                if meanwhile and time.monotonic() - last_call >= every_seconds:
                     meanwhile()
+                    last_call = time.monotonic()
         return self
 
     def catch_up(self) -> None:

@@ -88,8 +88,9 @@ def decode_in_python(text: str) -> tuple | None:
 
 def test_strict_decoding_agrees_with_python_on_mutated_messages(spark):
     chance, texts = random.Random(2), []
-    for _ in range(20_000):
-        text = sensor_message()
+    members = json.loads(sensor_message())
+    reordered = {name: members[name] for name in wire.MESSAGE.usual_orders[0]}
+    for text in [sensor_message(), json.dumps(reordered, separators=(",", ":"))] * 20_000:
         for _ in range(chance.choice([1, 1, 2])):
             position = chance.randrange(len(text) + 1)
             inserted = chance.choice('"\\{}[],: \t.-+07de')
