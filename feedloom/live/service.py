@@ -81,7 +81,7 @@ def _window_tables(spark: SparkSession, folder: str) -> list[KeyedTable]:
 
 
 def live_broker_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse the service on a clock trigger and recorded topics; count its rows per window."""
+    """Run the service on recorded topics until it has caught up; count its rows per window."""
     folder, topics = work_folder(spark, "service"), _recorded_topics(spark, data_dir)
     tables = _window_tables(spark, folder)
     with (

@@ -30,6 +30,7 @@ def sigma_clip(
 
     Rows are first reduced to a count per distinct value. Most keys then fit into one row and finish
     there without further shuffles. The rest go through distributed passes, with the same result.
+    What survives is always an interval of values, so both ways just carry on its two ends.
     """
     if deviations < 1:
         raise ValueError("clipping at less than one deviation can discard every value")
@@ -46,49 +47,43 @@ def sigma_clip(
 
 
 def _clip_in_rows(levels: DataFrame, key: str, reach: str) -> DataFrame:
-    """Fold over each key's array: all passes but the last discard a value, so it is long enough."""
-    limit = reach.format(deviation="state.deviation")
-    survivors = f"filter(state.levels, x -> abs(x.level - state.mean) <= {limit})"
-    next_pass = f"""transform(array({survivors}), rest -> if(
-        size(rest) < size(state.levels),
-        {_measured("rest", passes="state.passes + 1")},
-        struct(state.levels, state.kept, state.mean, state.deviation, state.passes, true AS done)
-    ))[0]"""
-    last_pass = f"""aggregate(
-        levels,
-        {_measured("levels", passes="0")},
-        (state, unused) -> if(state.done, state, {next_pass})
-    )"""
-    gathered = levels.groupBy(key).agg(
-        F.expr("sort_array(collect_list(struct(level, weight))) AS levels"),
-        F.expr("sum(weight) AS total"),
-    )
-    finished = gathered.selectExpr(f"`{key}`", "total", f"inline(array({last_pass}))")
-    return finished.selectExpr(f"`{key}`", *_RESULT)
-
-
-def _measured(levels: str, passes: str) -> str:
-    """SQL for the state with these ``levels`` left, by the weighted form of Welford's method."""
-    return f"""aggregate(
-        {levels},
+    """Loop by folding over each key's array, which has at least as many elements as passes."""
+    deviation = "sqrt(try_divide(m.squares, m.n - 1))"
+    # One pass: the moments inside the interval by Welford's method, and from them the next one.
+    next_state = f"""aggregate(
+        filter(levels, x -> x.level >= state.low AND x.level <= state.high),
         struct(0L AS n, 0D AS mean, 0D AS squares),
         (m, x) -> struct(
             m.n + x.weight AS n,
             m.mean + (x.level - m.mean) * (x.weight / (m.n + x.weight)) AS mean,
-            m.squares + if(m.n = 0, 0, pow(x.level - m.mean, 2) * m.n * x.weight)
-                / (m.n + x.weight) AS squares),
+            m.squares + m.n * (x.weight / (m.n + x.weight))
+                * (x.level - m.mean) * (x.level - m.mean) AS squares),
         m -> struct(
-            {levels} AS levels,
+            greatest(state.low, m.mean - ({reach.format(deviation=deviation)})) AS low,
+            least(state.high, m.mean + ({reach.format(deviation=deviation)})) AS high,
             m.n AS kept,
             m.mean AS mean,
-            sqrt(try_divide(m.squares, m.n - 1)) AS deviation,
-            {passes} AS passes,
-            false AS done)
+            {deviation} AS deviation,
+            state.passes + int(m.n < state.kept) AS passes,
+            m.n = state.kept AS done)
+    )"""
+    last_state = f"""aggregate(
+        levels,
+        struct(
+            double('-Infinity') AS low, double('Infinity') AS high, 0L AS kept,
+            0D AS mean, 0D AS deviation, 0 AS passes, false AS done),
+        (state, unused) -> if(state.done, state, {next_state})
     )"""
+    gathered = levels.groupBy(key).agg(
+        F.expr("sort_array(collect_list(struct(level, weight))) AS levels"),
+        F.expr("sum(weight) AS total"),
+    )
+    finished = gathered.selectExpr(f"`{key}`", "total", f"inline(array({last_state}))")
+    return finished.selectExpr(f"`{key}`", *_RESULT)
 
 
 def _clip_in_passes(levels: DataFrame, key: str, reach: str) -> DataFrame:
-    """What survives is always an interval of values, so a key's state is just its two ends."""
+    """Loop with a pair of aggregations per pass, over the keys that are not yet done."""
     ends = [F.expr("min(level) AS low"), F.expr("max(level) AS high")]
     deviation = F.expr("sqrt(try_divide(if(low = high, 0, squares), kept - 1))")
     is_done = F.expr("low = high OR (low >= mean - reach AND high <= mean + reach)")

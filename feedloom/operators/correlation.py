@@ -89,6 +89,8 @@ def _in_tiles(series: DataFrame, blocks: int) -> DataFrame:
     tile = "greatest(block, other) * (greatest(block, other) + 1L) DIV 2 + least(block, other)"
     return (
         series.withColumn("block", F.expr(f"int(pmod(xxhash64(node), {blocks}))"))
+        # Arrays that have been through a shuffle are far cheaper to copy than those of a scan.
+        .repartitionById(blocks, "block")
         .withColumn("other", F.expr(f"explode(sequence(0, {blocks - 1}))"))
         .withColumn("tile", F.expr(f"int({tile})"))
         .repartitionById(blocks * (blocks + 1) // 2, "tile")

@@ -20,9 +20,12 @@ SLICE = "_slice"
 def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``SLICE``: by ``order``, all rows of a slice come before those of any greater slice.
 
-    The cuts come from a sample, so use the result in one place only, or materialize it.
+    Windows and aggregations by ``SLICE`` get a task per slice; if Spark hashed the slices, several
+    of a hot key could meet again. The cuts come from a sample, so use the result in one place only.
     """
-    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = rows.repartitionByRange(slices, *order).withColumn(SLICE, F.spark_partition_id())
+    return sliced.repartitionById(slices, SLICE)
 
 
 def number_rows(
@@ -33,7 +36,8 @@ def number_rows(
     ``numberings`` maps each new column to the leading columns of ``order`` for each of whose
     values it starts afresh; with none it runs through the whole table. One sort serves them all.
     """
-    return number_sliced_rows(in_slices(rows, order).sortWithinPartitions(*order), numberings)
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return number_sliced_rows(in_order.withColumn(SLICE, F.spark_partition_id()), numberings)
 
 
 def number_sliced_rows(sliced: DataFrame, numberings: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedloom.functions.numbers import is_finite
 from feedloom.functions.times import HOUR, MINUTE, period_start
-from feedloom.operators.joins import salted_left_join
+from feedloom.operators.joins import ROWS_PER_SALT, salted_left_join
 from feedloom.operators.runs import constant_runs
 from feedloom.operators.series import BLOCK, OWNED, in_blocks, with_trailing_moments
 from feedloom.operators.smoothing import smooth
@@ -92,7 +92,7 @@ def temperature_spikes(
     """Readings more than ``min_score`` deviations from their sensor's preceding ``history``.
 
     Histories are worked out per second. Only the few seconds whose lowest or highest temperature
-    stands out are joined back to the readings.
+    stands out are joined back to the readings, and those so busy that the join must salt them.
     """
 
     def score(temperature: str) -> Column:
@@ -107,18 +107,20 @@ def temperature_spikes(
         F.expr("max(ambient_temperature) AS high"),
     )
     moments = ["history_count", "history_mean", "history_deviation"]
+    has_history = F.expr(
+        f"history_count >= {min_history_count} AND history_deviation >= {min_deviation!r}D"
+    )
+    stands_out = (score("low") < -min_score) | (score("high") > min_score)
     suspects = materialize(
         with_trailing_moments(seconds, ["sensor_uuid"], "epoch_seconds", history)
-        .where(F.col("history_count") >= min_history_count)
-        .where(F.col("history_deviation") >= min_deviation)
-        .where((score("low") < -min_score) | (score("high") > min_score))
+        .where((has_history & stands_out) | (F.col("count") > ROWS_PER_SALT))
         .select(*_SECOND, "count", *moments),
         "suspect-seconds",
     )
     return (
         salted_left_join(usable, suspects, _SECOND, key_counts=suspects, row_id="reading_id")
         .withColumn("score", score("ambient_temperature"))
-        .where(~F.isnan("score") & (F.abs("score") > min_score))
+        .where(has_history & ~F.isnan("score") & (F.abs("score") > min_score))
         .select("reading_id", "sensor_uuid", "event_time", "ambient_temperature", *moments, "score")
     )
 

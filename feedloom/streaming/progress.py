@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Mapping
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,7 +64,9 @@ class ProgressRecorder:
         """Store the batches finished since the last call, and the failure of a query, if any."""
         rows = [row for query in self._job.queries for row in self._news(query)]
         if rows:
-            self._table.upsert(self._spark.createDataFrame(rows, STREAM_PROGRESS.schema))
+            columns = {name: [row.get(name) for row in rows] for name in STREAM_PROGRESS.columns}
+            news = self._spark.createDataFrame(pa.table(columns), STREAM_PROGRESS.schema)
+            self._table.upsert(news)
 
     def _news(self, query: StreamingQuery) -> list[dict]:
         rows = []

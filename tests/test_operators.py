@@ -11,6 +11,7 @@ from itertools import combinations, groupby, pairwise
 from statistics import correlation, fmean, stdev
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedloom.operators.clipping import sigma_clip
@@ -62,6 +63,13 @@ def test_slices_split_a_hot_key(spark, many_slices):
     assert largest_share(sliced, SLICE) < 0.1
 
 
+def test_a_window_over_slices_gives_each_its_own_task(spark, many_slices):
+    sliced = in_slices(shuffled(spark, sticky_series(1, [0.0], 1)), ["key", "at", "id"])
+    size = F.count("*").over(Window.partitionBy("key", SLICE))
+    placed = sliced.withColumn("size", size).where("size > 0")
+    assert placed.where(F.spark_partition_id() != F.col(SLICE)).count() == 0
+
+
 def test_rows_are_numbered_without_gaps(spark, many_slices):
     rows = sorted(sticky_series(1, [0.0], 1), key=lambda row: (row[0] is not None, row))
     seen, expected = Counter(), []
