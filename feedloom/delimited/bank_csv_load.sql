@@ -4,7 +4,8 @@ SELECT file_id, line_no, try_cast(whole[1] AS BIGINT) AS acct, try_cast(whole[2]
     cells[6] AS note
 FROM (
     SELECT *, [regexp_extract(cell, '^[+-]?\d+$') FOR cell IN cells] AS whole,
-        [regexp_extract(cell, '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') FOR cell IN cells] AS numbers
+        [regexp_extract(cell, '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$') FOR cell IN cells]
+            AS numbers
     FROM bank_rows
     WHERE line_no != 1 AND len(cells) = 6
 )

@@ -10,7 +10,8 @@ WITH types AS (
     FROM bank_cells
     GROUP BY column_no
 )
-SELECT row_no, column_no, column_name, data_type, if(data_type = 'string', cell, NULL) AS text_value,
+SELECT row_no, column_no, column_name, data_type,
+    if(data_type = 'string', cell, NULL) AS text_value,
     if(data_type = 'string', NULL, number) AS number_value
 FROM bank_cells JOIN types USING (column_no)
 WHERE row_no <= 10

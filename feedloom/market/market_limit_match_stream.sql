@@ -7,6 +7,7 @@ FROM used AS this
 LEFT JOIN (FROM used WHERE trade_type = 'limit') AS other
     ON other.symbol = this.symbol
     AND other.epoch_seconds BETWEEN this.epoch_seconds - 300 AND this.epoch_seconds
-WHERE this.trade_type = 'market' AND this.epoch_seconds < (SELECT max(epoch_seconds) - 300 FROM used)
+WHERE this.trade_type = 'market'
+    AND this.epoch_seconds < (SELECT max(epoch_seconds) - 300 FROM used)
 QUALIFY row_number() OVER (
     PARTITION BY this.order_id ORDER BY other.epoch_seconds DESC, other.order_id DESC) = 1

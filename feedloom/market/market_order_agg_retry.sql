@@ -1,7 +1,8 @@
 -- uses: market.windowed_orders
 WITH delivered AS (
     SELECT *,
-        least(greatest(floor(epoch(arrived_at - TIMESTAMPTZ '2024-11-02 06:07:00+00') / 21600), 1), 4)::INTEGER
+        least(greatest(floor(epoch(arrived_at - TIMESTAMPTZ '2024-11-02 06:07:00+00') / 21600), 1),
+            4)::INTEGER
             AS arrived_in
     FROM windowed_orders
     WHERE source_table = 'market_topic'

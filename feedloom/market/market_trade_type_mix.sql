@@ -10,7 +10,8 @@ SELECT symbol, to_timestamp(epoch_seconds // 3600 * 3600) AS hour_start,
         - good_till_cancel_count AS other_count,
     count(*) AS order_count
 FROM (
-    SELECT *, if(strlen(trade_type) = length(trade_type), lower(trim(trade_type, ' ')), NULL) AS kind
+    SELECT *, if(strlen(trade_type) = length(trade_type), lower(trim(trade_type, ' ')), NULL)
+        AS kind
     FROM timed_orders
 )
 WHERE symbol IS NOT NULL

@@ -7,6 +7,7 @@ SELECT order_id, event_time, strftime(clock, '%Y-%m-%d %H:%M:%S') AS local_text,
     ) AS ambiguous
 FROM market_orders
 LEFT JOIN (
-    SELECT order_id, event_time, epoch_seconds AS second, timezone('America/New_York', event_time) AS clock
+    SELECT order_id, event_time, epoch_seconds AS second,
+        timezone('America/New_York', event_time) AS clock
     FROM timed_orders
 ) USING (order_id)

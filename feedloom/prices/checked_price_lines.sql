@@ -1,6 +1,7 @@
 -- The data lines of the price files, with their fields, their prices and any reason to refuse them.
 SELECT file_id, line_no, line_text,
-    [regexp_replace(f, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') FOR f IN split(line_text, ',')] AS fields,
+    [regexp_replace(f, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') FOR f IN split(line_text, ',')]
+        AS fields,
     [
         if(regexp_full_match(f, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?[dDfF]?'),
             try_cast(rtrim(f, 'dDfF') AS DOUBLE), NULL)

@@ -4,7 +4,8 @@ WITH falls AS (
         1 - close_price / peak AS drawdown
     FROM daily_closes
 ), troughs AS (
-    FROM falls QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY drawdown DESC, close_date) = 1
+    FROM falls QUALIFY row_number()
+        OVER (PARTITION BY symbol ORDER BY drawdown DESC, close_date) = 1
 )
 SELECT symbol, drawdown AS max_drawdown,
     min(days.close_date) FILTER (drawdown > 0 AND days.close_price = peak) AS peak_date,

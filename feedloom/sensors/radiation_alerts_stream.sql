@@ -9,7 +9,8 @@ WITH stretches AS (
     FROM stretches
     QUALIFY max(radiation) OVER (PARTITION BY sensor_uuid, stretch ORDER BY position) >= 215
 )
-SELECT arg_min(reading_id, position) AS opening_reading_id, sensor_uuid, min(event_time) AS opened_at,
+SELECT arg_min(reading_id, position) AS opening_reading_id, sensor_uuid,
+    min(event_time) AS opened_at,
     max(event_time) FILTER (radiation < 210) AS cleared_at, max(radiation) AS peak_level,
     count(*) FILTER (radiation >= 210) AS reading_count
 FROM opened

@@ -4,8 +4,10 @@ WITH RECURSIVE passes AS (
     WHERE isfinite(radiation_level)
     GROUP BY sensor_uuid
     UNION ALL
-    SELECT sensor_uuid, [level FOR level IN kept IF abs(level - mean) <= reach] AS rest, total, number + 1
-    FROM (SELECT *, list_avg(kept) AS mean, 3 * list_stddev_samp(kept) + 0.000001 AS reach FROM passes)
+    SELECT sensor_uuid, [level FOR level IN kept IF abs(level - mean) <= reach] AS rest, total,
+        number + 1
+    FROM (SELECT *, list_avg(kept) AS mean,
+        3 * list_stddev_samp(kept) + 0.000001 AS reach FROM passes)
     WHERE len(kept) > 1 AND len(rest) < len(kept)
 )
 SELECT sensor_uuid, list_avg(kept) AS baseline, list_stddev_samp(kept) AS deviation,

@@ -1,5 +1,6 @@
 -- uses: sensors.timed_readings
-SELECT sensor_uuid, to_timestamp(hour * 3600) AS start_time, to_timestamp(hour * 3600 + 3600) AS end_time,
+SELECT sensor_uuid, to_timestamp(hour * 3600) AS start_time,
+    to_timestamp(hour * 3600 + 3600) AS end_time,
     count(*) AS window_count, avg(temperature) AS temp_avg, avg(humidity) AS humidity_avg,
     max(temperature) AS peak_temp_avg
 FROM (

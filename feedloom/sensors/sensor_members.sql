@@ -21,7 +21,8 @@ SELECT *, [
         END
     }
     FOR name, position IN [
-        'sensor_uuid', 'photosensor', 'radiation_level', 'humidity', 'ambient_temperature', 'timestamp'
+        'sensor_uuid', 'photosensor', 'radiation_level', 'humidity', 'ambient_temperature',
+        'timestamp'
     ]
 ] AS members,
     [try_cast(regexp_replace(m.text, '[dDfF]\s*$', '') AS DOUBLE) FOR m IN members] AS numbers,

@@ -1,5 +1,6 @@
 -- uses: sensors.temperature_points
-SELECT sensor_uuid, to_timestamp(second) AS grid_time, value AS temperature, 0::BIGINT AS gap_seconds
+SELECT sensor_uuid, to_timestamp(second) AS grid_time, value AS temperature,
+    0::BIGINT AS gap_seconds
 FROM temperature_points
 WHERE second % 300 = 0
 UNION ALL

@@ -1,9 +1,11 @@
 -- uses: sensors.timed_readings
 WITH gaps AS (
-    SELECT *, epoch_seconds - lag(epoch_seconds) OVER (PARTITION BY sensor_uuid ORDER BY epoch_seconds) AS gap
+    SELECT *, epoch_seconds - lag(epoch_seconds)
+        OVER (PARTITION BY sensor_uuid ORDER BY epoch_seconds) AS gap
     FROM timed_readings
 ), numbered AS (
-    SELECT *, count(*) FILTER (gap > 600) OVER (PARTITION BY sensor_uuid ORDER BY epoch_seconds) AS session
+    SELECT *, count(*) FILTER (gap > 600) OVER (PARTITION BY sensor_uuid ORDER BY epoch_seconds)
+        AS session
     FROM gaps
 )
 SELECT sensor_uuid, min(event_time) AS first_time, max(event_time) AS last_time,

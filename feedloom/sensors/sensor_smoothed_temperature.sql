@@ -11,6 +11,7 @@ WITH RECURSIVE periods AS MATERIALIZED (
     SELECT this.*, if(this.start - last.start > 3600, this.temp_avg,
         smoothed + 0.3 * least(greatest(this.temp_avg - smoothed, -2), 2))
     FROM followed AS last
-    JOIN periods AS this ON this.sensor_uuid = last.sensor_uuid AND this.position = last.position + 1
+    JOIN periods AS this ON this.sensor_uuid = last.sensor_uuid
+        AND this.position = last.position + 1
 )
 SELECT sensor_uuid, to_timestamp(start) AS start_time, temp_avg, smoothed FROM followed

@@ -5,7 +5,8 @@ SELECT first(reading_id ORDER BY epoch_seconds, reading_id) AS first_reading_id,
 FROM (
     SELECT *,
         row_number() OVER (PARTITION BY sensor_uuid ORDER BY epoch_seconds, reading_id)
-        - row_number() OVER (PARTITION BY sensor_uuid, temperature ORDER BY epoch_seconds, reading_id)
+        - row_number() OVER (PARTITION BY sensor_uuid, temperature ORDER BY epoch_seconds,
+            reading_id)
             AS run
     FROM timed_readings
     WHERE temperature IS NOT NULL

@@ -8,7 +8,8 @@ WITH kept AS (
     )
 )
 SELECT DISTINCT ON (delivery_no, sensor_id, start)
-    delivery_no, sensor_id, to_timestamp(start) AS start_time, to_timestamp(start + 900) AS end_time,
+    delivery_no, sensor_id, to_timestamp(start) AS start_time,
+    to_timestamp(start + 900) AS end_time,
     count(*) OVER so_far AS line_count,
     avg(temperature) FILTER (isfinite(temperature)) OVER so_far AS temp_avg,
     avg(humidity) FILTER (isfinite(humidity)) OVER so_far AS humidity_avg

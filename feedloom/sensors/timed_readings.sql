@@ -1,5 +1,6 @@
 -- The readings with an event time; measures that aren't finite are null.
-SELECT reading_id, sensor_uuid, epoch_seconds, to_timestamp(epoch_seconds) AS event_time, arrived_at,
+SELECT reading_id, sensor_uuid, epoch_seconds, to_timestamp(epoch_seconds) AS event_time,
+    arrived_at,
     if(isfinite(photosensor), photosensor, NULL) AS light,
     if(isfinite(radiation_level), radiation_level, NULL) AS radiation,
     if(isfinite(humidity), humidity, NULL) AS humidity,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedloom.folders import Folder
-from feedloom.session import session_defaults
+from feedloom.session import is_single_machine, session_defaults
 from feedloom.sinks.keyed import KeyedSink
 
 DEFAULT_TRIGGER = "3 minutes"
@@ -87,6 +87,7 @@ class Job:
             query.processAllAvailable()
 
     def stop(self) -> None:
+        """Stop all queries; a batch that is cut short is repeated by the next run."""
         for query in self.queries:
             query.stop()
 
@@ -120,6 +121,7 @@ class Stream:
     def for_each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> Job:
+        """Call ``handle`` with every micro-batch and its id, after a failure possibly again."""
         return self._start(rows, rows.writeStream.outputMode(mode).foreachBatch(handle))
 
     def _start(self, rows: DataFrame, writer: DataStreamWriter) -> Job:
@@ -128,8 +130,8 @@ class Stream:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=self.trigger_interval)
-        local = _LOCAL_DISK_SETTINGS if Folder(spark, self.folder).is_local() else {}
-        with session_defaults(spark, STREAM_SETTINGS | local):
+        is_local = is_single_machine(spark) and Folder(spark, self.folder).is_local()
+        with session_defaults(spark, STREAM_SETTINGS | (_LOCAL_DISK_SETTINGS if is_local else {})):
             return Job([writer.queryName(self.name).start(checkpointLocation=self.folder)])
 
 

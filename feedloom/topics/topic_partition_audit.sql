@@ -1,7 +1,8 @@
 -- uses: topics.json_records
 SELECT source_table, partition_no, count(*) AS record_count,
     min(record_offset) AS first_offset, max(record_offset) AS last_offset,
-    coalesce(sum(skipped), 0)::BIGINT AS missing_offsets, count(*) FILTER (skipped > 0) AS gap_count,
+    coalesce(sum(skipped), 0)::BIGINT AS missing_offsets,
+    count(*) FILTER (skipped > 0) AS gap_count,
     count(*) - count(payload) AS null_payloads,
     coalesce(sum(octet_length(payload)), 0)::BIGINT AS payload_bytes,
     count(*) FILTER (is_reversal) AS time_reversals,

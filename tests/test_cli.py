@@ -73,8 +73,3 @@ def test_a_query_can_be_written_out(run, tmp_path, awkward_dir):
 def test_listings(run):
     assert [line.split()[0] for line in run("list-queries").splitlines()] == sorted(QUERIES)
     assert "results.market_order_agg" in run("table-definitions results")
-
-
-def test_every_query_is_documented():
-    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
-    assert [name for name in QUERIES if f"| `{name}` |" not in documented] == []

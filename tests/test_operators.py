@@ -92,6 +92,15 @@ def test_constant_runs(spark, many_slices, stay, min_times):
     assert_rows(found, expected)
 
 
+def test_slices_come_out_the_same_when_shuffle_output_is_lost(spark, many_slices):
+    points = shuffled(spark, sticky_series(2, [0.0, 1.0], 0.9))
+    runs = constant_runs(points, "key", "at", "id", "value")
+    before = rows_of(runs)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(runs) == before
+
+
 @pytest.mark.parametrize("stay", [0.0, 0.8, 0.97])
 def test_episodes(spark, many_slices, stay):
     rows, expected, current = sticky_series(3, [1.0, 5.0, 6.0, 8.0, 9.0], stay), [], {}

@@ -11,12 +11,13 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 
-from feedloom.sensors.averages import SENSOR_AVERAGES
+from feedloom.schemas import SENSOR_READING
+from feedloom.sensors.averages import SENSOR_AVERAGES, backfill_averages
 from feedloom.sinks.files import read_batches, write_batch, write_table
 from feedloom.sinks.keyed import KeyedTable, Layout
 from feedloom.sinks.wide_column import WideColumnTable
 from feedloom.workspace import materialize, shared_root
-from tests.support import NOON, at, frame, overridden, rows_of
+from tests.support import NOON, at, frame, overridden, reading, rows_of
 
 SCORES = Layout("scores", key={"name": "string"}, values={"score": "int"})
 
@@ -83,6 +84,15 @@ def test_repeating_and_compacting_change_nothing(scores):
     assert rows_of(scores.read()) == [("a", 2), ("b", 3)]
 
 
+def test_repeating_a_backfill_changes_nothing(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SENSOR_AVERAGES)
+    readings = frame(spark, SENSOR_READING, [reading(1, "a", NOON, humidity=None)])
+    backfill_averages(readings, table)
+    once = rows_of(table.read())
+    backfill_averages(readings, table)
+    assert len(once) == 3 and rows_of(table.read()) == once
+
+
 @pytest.mark.parametrize("layout", [SCORES, SENSOR_AVERAGES], ids=lambda layout: layout.name)
 def test_an_empty_batch_writes_nothing(spark, tmp_path, layout):
     table = KeyedTable(spark, str(tmp_path), layout)

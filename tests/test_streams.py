@@ -10,11 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from feedloom.feeds import landing, paths
 from feedloom.market import aggregates, matching
+from feedloom.prices.publishing import Publisher
 from feedloom.prices.replay import PRICES, start_price_upserts
 from feedloom.schemas import (
     BROKER_RECORD,
     FEED_MESSAGE,
     MARKET_ORDER,
+    PRICE_TOPIC,
     SENSOR_LINE,
     SENSOR_READING,
     SENSOR_TOPIC,
@@ -24,6 +26,7 @@ from feedloom.sensors.averages import SENSOR_AVERAGES, start_sensor_averages
 from feedloom.sensors.lines import serve_line_means
 from feedloom.sinks.files import read_batches
 from feedloom.sinks.keyed import KeyedTable
+from feedloom.sources.topics import TopicTable
 from feedloom.streaming.jobs import STATE_STORE, UNTIL_DRAINED, Stream
 from tests.support import (
     NOON,
@@ -157,6 +160,23 @@ def test_the_archive_takes_late_records_and_none_twice(spark, tmp_path, drained)
     ]
 
 
+def test_a_publisher_that_fails_halfway_is_finished_by_the_next_run(spark, tmp_path):
+    class FailingTopics(TopicTable):
+        def write(self, records, batch=None):
+            super().write(records, batch)
+            raise ConnectionError("no acknowledgement")
+
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "1.csv").write_text("header\nd1,1,2\n")
+    places = [f"{tmp_path}/{name}" for name in ("files", "receipts", "checkpoint")]
+    topics, quarantine = TopicTable(spark, f"{tmp_path}/topics"), f"{tmp_path}/bad"
+    with pytest.raises(StreamingQueryException, match="no acknowledgement"):
+        Publisher(spark, FailingTopics(spark, topics.path), quarantine).publish_new_files(*places)
+    Publisher(spark, topics, quarantine).publish_new_files(*places)
+    assert topics.read(PRICE_TOPIC).count() == 2
+    assert rows_of(spark.read.parquet(places[1]).select("run_no", "records_written")) == [(1, 2)]
+
+
 def test_an_older_price_that_arrives_later_counts_but_does_not_win(spark, tmp_path, drained):
     inbox, table = Inbox(spark, tmp_path, BROKER_RECORD), KeyedTable(spark, f"{tmp_path}/t", PRICES)
     for price, sent_at in ((2, NOON), (1, NOON - 1)):
