@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.workspace import materialize
+from feedloom.workspace import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,32 +17,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Roots themselves are not listed.
     """
-    graph = materialize(_downward(edges), "edges")
-    while not _is_stars(graph):
-        graph = materialize(_small_star(materialize(_large_star(graph), "edges")), "edges")
-    return graph.selectExpr("a AS node", "b AS root")
+    with Scratch() as scratch:
+        graph = scratch.store(_downward(edges), "edges")
+        while not _is_stars(graph):
+            for step in (_large_star, _small_star):
+                graph = scratch.store(step(graph, scratch), "edges")
+                scratch.keep_only(graph)
+        return materialize(graph.selectExpr("a AS node", "b AS root"), "components")
 
 
 def _downward(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
 
 
-def _with_least_neighbour(graph: DataFrame, end: str) -> DataFrame:
+def _with_least_neighbour(graph: DataFrame, end: str, scratch: Scratch) -> DataFrame:
     """Add ``least``: the least of the edge's ``end`` and that node's neighbours."""
     least = graph.groupBy("a").agg(F.min("b").alias("least")).withColumnRenamed("a", end)
     # Joined straight from its aggregation, this side would keep Spark from splitting a hub's edges.
-    joined = graph.join(materialize(least, "neighbours"), end, "left")
+    joined = graph.join(scratch.store(least, "neighbours"), end, "left")
     return joined.withColumn("least", F.coalesce("least", end))
 
 
-def _large_star(graph: DataFrame) -> DataFrame:
+def _large_star(graph: DataFrame, scratch: Scratch) -> DataFrame:
     """Attach the greater neighbours of every node to its least neighbour."""
-    return _with_least_neighbour(graph, "b").selectExpr("a", "least AS b").distinct()
+    return _with_least_neighbour(graph, "b", scratch).selectExpr("a", "least AS b").distinct()
 
 
-def _small_star(graph: DataFrame) -> DataFrame:
+def _small_star(graph: DataFrame, scratch: Scratch) -> DataFrame:
     """Attach every node and its lesser neighbours to the least of them."""
-    edges = _with_least_neighbour(graph, "a")
+    edges = _with_least_neighbour(graph, "a", scratch)
     return edges.selectExpr("if(b = least, a, b) AS a", "least AS b").distinct()
 
 

@@ -1,28 +1,27 @@
 """Working storage in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
-Whatever is kept here survives the loss of any executor and is removed when the application ends.
+Whatever is kept here survives the loss of any executor. It is removed when the step that made it
+lets go of it, and at the latest when the application ends.
 """
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.folders import OwnFolder
-from feedloom.session import is_single_machine
+from feedloom.session import session_defaults
+
+# Nothing reads the shuffles behind a stored table again, so they needn't wait for a collection.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the shared folder. Only a single-machine session may fall back to a temporary one."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not is_single_machine(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="feedloom-"))
-    return context.getCheckpointDir()
+    """The session's checkpoint folder or, if it has none, its warehouse, which is shared too."""
+    return (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
 
 
 def own_work_folder(spark: SparkSession, purpose: str) -> OwnFolder:
@@ -42,7 +41,39 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     Later steps read only the columns they need and are planned with the table's real size.
     """
+    return _stored(rows, work_folder(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """The intermediate tables of one computation, which are removed when its block ends."""
+
+    def __init__(self) -> None:
+        self._tables: list[tuple[DataFrame, OwnFolder]] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.keep_only()
+
+    def store(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Like ``materialize``, for a table that nothing reads after the block."""
+        folder = own_work_folder(rows.sparkSession, purpose)
+        table = _stored(rows, folder.path)
+        self._tables.append((table, folder))
+        return table
+
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Remove every table stored so far but these, as a loop does after each pass."""
+        wanted = {id(table) for table in needed}
+        for table, folder in self._tables:
+            if id(table) not in wanted:
+                folder.discard()
+        self._tables = [entry for entry in self._tables if id(entry[0]) in wanted]
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    folder = work_folder(spark, purpose)
-    rows.write.mode("append").parquet(folder)
+    with session_defaults(spark, FREE_SHUFFLES):
+        rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
