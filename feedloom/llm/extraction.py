@@ -175,7 +175,7 @@ def _labelled_region(tokens: Sequence[Token], landmark: int | None, known: str |
         lines = set(known.split("\n"))
         blocks = list(_blocks(tokens))
         start, stop = best_region(len(text) * (1 if text in lines else -1) for *_, text in blocks)
-        return range(blocks[start][0], blocks[stop - 1][1]) if stop else range(0)
+        return _with_own_tags(tokens, blocks[start][0], blocks[stop - 1][1]) if stop else range(0)
     if landmark not in (ARTICLE, MAIN):
         return range(0)
     marked = [
@@ -186,6 +186,16 @@ def _labelled_region(tokens: Sequence[Token], landmark: int | None, known: str |
     return range(marked[0], marked[-1] + 1)
 
 
+def _with_own_tags(tokens: Sequence[Token], start: int, stop: int) -> range:
+    """A region with the tags around it of the kinds that it also holds, such as its first ``<p>``."""
+    own = {token.tag for token in tokens[start:stop]}
+    while start > 0 and tokens[start - 1].tag in own and not tokens[start - 1].words:
+        start -= 1
+    while stop < len(tokens) and tokens[stop].tag in own and not tokens[stop].words:
+        stop += 1
+    return range(start, stop)
+
+
 def _count_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     in_content: Counter[TokenClass] = Counter()
     seen: Counter[TokenClass] = Counter()
