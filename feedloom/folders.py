@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,9 +22,6 @@ class Folder:
     def is_file(self) -> bool:
         return self._system.isFile(self._location)
 
-    def is_local(self) -> bool:
-        return self._system.getUri().getScheme() == "file"
-
     def size_in_bytes(self) -> int:
         """The size of all files at or below the path, which may also be a pattern."""
         matches = self._system.globStatus(self._location) or []
@@ -35,6 +33,11 @@ class Folder:
             return []
         return [child.getPath().getName() for child in self._system.listStatus(self._location)]
 
+    def numbers(self, prefix: str = "") -> list[int]:
+        """In rising order, the integers that follow ``prefix`` in the names of direct children."""
+        matches = (re.fullmatch(rf"{re.escape(prefix)}(-?\d+)", name) for name in self.names())
+        return sorted(int(match[1]) for match in matches if match)
+
     def create(self) -> None:
         self._system.mkdirs(self._location)
 
@@ -44,11 +47,13 @@ class OwnFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._published: Folder | None = None
         self.create()
 
     def publish_as(self, target: Folder) -> None:
         """Give the folder its final name in one atomic step."""
         self._rename(self, target)
+        self._published = target
 
     def publish_child(self, name: str, target: Folder) -> None:
         """Move a folder that was written inside this one to its final place."""
@@ -58,6 +63,11 @@ class OwnFolder(Folder):
         """Remove the folder, unless it has been published."""
         self._system.delete(self._location, True)
 
+    def withdraw(self) -> None:
+        """Remove the folder from where this process has published it."""
+        if self._published:
+            self._system.delete(self._published._location, True)
+
     def discard_on_exit(self) -> None:
         self._system.deleteOnExit(self._location)
 

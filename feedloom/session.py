@@ -31,16 +31,6 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def is_single_machine(spark: SparkSession) -> bool:
-    """Whether all tasks run inside the session's own JVM."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
-def heap_bytes(spark: SparkSession) -> int:
-    """How large the heap of the session's own JVM may grow."""
-    return getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
-
-
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, inside the block, those settings on which the session has made no choice itself.

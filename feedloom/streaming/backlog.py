@@ -9,15 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedloom.folders import Folder
 from feedloom.schemas import RAW_TABLES, TABLES
-from feedloom.session import heap_bytes, is_single_machine, session_defaults
+from feedloom.session import session_defaults
 from feedloom.sinks.keyed import KeyedSink, KeyedTable, Layout
 from feedloom.sources.tables import spread_if_small, stream_parquet, table_path
-from feedloom.streaming.jobs import HEAP_STATE, STATE_STORE, UNTIL_DRAINED, Job
+from feedloom.streaming.jobs import UNTIL_DRAINED, Job
 from feedloom.workspace import work_folder
 
-# State on the heap is twice as fast as in RocksDB, but takes some thirty times the Parquet size of
-# its input. With this much heap for each byte of input, it leaves most of the heap to the tasks.
-HEAP_PER_INPUT_BYTE = 100
 BYTES_PER_STATE_PARTITION = 128 * 1024**2
 
 # Starts a job from its input rows, result table, checkpoint folder and trigger interval.
@@ -26,15 +23,13 @@ StartJob = Callable[[DataFrame, KeyedSink, str, str | None], Job]
 
 @contextmanager
 def state_sized_for(spark: SparkSession, *paths: str) -> Iterator[None]:
-    """Fit the state store and its partition count to a backlog, unless the session has chosen.
+    """Fit the number of state partitions to a backlog, unless the session has chosen.
 
-    Both are fixed by a query's first batch, and adaptive execution can't correct them later.
+    It is fixed by a query's first batch, and adaptive execution can't correct it later.
     """
     size = sum(Folder(spark, path).size_in_bytes() for path in paths)
     cores = spark.sparkContext.defaultParallelism
     settings = {"spark.sql.shuffle.partitions": str(max(cores, size // BYTES_PER_STATE_PARTITION))}
-    if is_single_machine(spark) and size * HEAP_PER_INPUT_BYTE <= heap_bytes(spark):
-        settings[STATE_STORE] = HEAP_STATE
     with session_defaults(spark, settings):
         yield
 

@@ -10,8 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedloom.folders import Folder
-from feedloom.session import is_single_machine, session_defaults
+from feedloom.session import session_defaults
 from feedloom.sinks.keyed import KeyedSink
 
 DEFAULT_TRIGGER = "3 minutes"
@@ -23,9 +22,7 @@ UNTIL_DRAINED = None
 WITHOUT_PAUSE = "0 seconds"
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
-ROCKSDB_STATE = f"{_STATE_PACKAGE}.RocksDBStateStoreProvider"
-HEAP_STATE = f"{_STATE_PACKAGE}.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Applied to a starting query where the session says nothing else.
 STREAM_SETTINGS = {
@@ -35,15 +32,6 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# On a local disk a plain rename is atomic and cheap, and Hadoop writes checksum files of its own.
-_LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-
 
 @dataclass(frozen=True)
 class Job:
@@ -69,11 +57,21 @@ class Job:
             self.stop()
             raise
 
-    def wait(self, meanwhile: Callable[[], None] | None = None, every_seconds: float = 60) -> Job:
-        """Block until all queries have ended. If one fails, stop the rest and raise its error."""
+    def wait(
+        self,
+        meanwhile: Callable[[], None] | None = None,
+        every_seconds: float = 60,
+        stop_when: Callable[[Job], bool] | None = None,
+    ) -> Job:
+        """Block until all queries have ended, or stop them as soon as ``stop_when`` holds.
+
+        If one fails, the rest are stopped and its error is raised.
+        """
         running, last_call = list(self.queries), time.monotonic()
         with self:
-            while running := [query for query in running if not query.awaitTermination(1)]:
+            while running := [query for query in running if not query.awaitTermination(0.1)]:
+                if stop_when and stop_when(self):
+                    break
                 if meanwhile and time.monotonic() - last_call >= every_seconds:
                     meanwhile()
                     last_call = time.monotonic()
@@ -130,8 +128,7 @@ class Stream:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=self.trigger_interval)
-        is_local = is_single_machine(spark) and Folder(spark, self.folder).is_local()
-        with session_defaults(spark, STREAM_SETTINGS | (_LOCAL_DISK_SETTINGS if is_local else {})):
+        with session_defaults(spark, STREAM_SETTINGS):
             return Job([writer.queryName(self.name).start(checkpointLocation=self.folder)])
 
 
