@@ -2,116 +2,80 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.workspace import materialize
+from feedloom.workspace import Scratch, materialize
 
-# Up to this many distinct values of a key are held in one array; more stay spread over tasks.
-MAX_LEVELS_IN_ROW = 20_000
+# The unit in which values between two bounds can be squared and summed. Powers of 2 divide exactly.
+_UNIT = "if(greatest(abs(low), abs(high)) > 1e140, pow(2, 600), 1)"
 
-_RESULT = ("mean", "deviation", "kept", "total - kept AS discarded", "passes")
+# Sums are taken about a centre. If it is so far from the mean that less than this share of the
+# squares is spread, rounding matters, and the same values are measured again about their mean.
+_LEAST_SPREAD_SHARE = 1e-6
 
 
 def sigma_clip(
-    rows: DataFrame,
-    key: str,
-    value: str,
-    deviations: float = 3.0,
-    slack: float = 1e-6,
-    max_levels_in_row: int = MAX_LEVELS_IN_ROW,
+    rows: DataFrame, key: str, value: str, deviations: float = 3.0, slack: float = 1e-6
 ) -> DataFrame:
     """Per key the ``mean`` and sample ``deviation`` of the finite values that survive clipping.
 
     Each pass discards the values farther from the mean than ``deviations`` deviations plus
     ``slack``. ``kept`` and ``discarded`` count values, ``passes`` the passes that discarded some.
 
-    Rows are first reduced to a count per distinct value. Most keys then fit into one row and finish
-    there without further shuffles. The rest go through distributed passes, with the same result.
-    What survives is always an interval of values, so both ways just carry on its two ends.
+    Rows are first reduced to a count per distinct value. What survives is always an interval, so a
+    pass is one aggregation over the keys that aren't done, and stores only a row per key.
     """
     if deviations < 1:
         raise ValueError("clipping at less than one deviation can discard every value")
-    counted = rows.groupBy(key, F.col(value).alias("level")).agg(F.expr("count(*) AS weight"))
-    levels = materialize(counted, "levels")
-    sizes = levels.groupBy(key).count()
-    large_keys = materialize(sizes.where(F.col("count") > max_levels_in_row).select(key), "keys")
-    reach = f"nvl({deviations!r}D * {{deviation}}, 0) + {slack!r}D"
-
-    if large_keys.isEmpty():
-        return _clip_in_rows(levels, key, reach)
-    small, large = (levels.join(large_keys, key, how) for how in ("left_anti", "left_semi"))
-    return _clip_in_rows(small, key, reach).unionByName(_clip_in_passes(large, key, reach))
-
-
-def _clip_in_rows(levels: DataFrame, key: str, reach: str) -> DataFrame:
-    """Loop by folding over each key's array, which has at least as many elements as passes."""
-    deviation = "sqrt(try_divide(m.squares, m.n - 1))"
-    # One pass: the moments inside the interval by Welford's method, and from them the next one.
-    next_state = f"""aggregate(
-        filter(levels, x -> x.level >= state.low AND x.level <= state.high),
-        struct(0L AS n, 0D AS mean, 0D AS squares),
-        (m, x) -> struct(
-            m.n + x.weight AS n,
-            m.mean + (x.level - m.mean) * (x.weight / (m.n + x.weight)) AS mean,
-            m.squares + m.n * (x.weight / (m.n + x.weight))
-                * (x.level - m.mean) * (x.level - m.mean) AS squares),
-        m -> struct(
-            greatest(state.low, m.mean - ({reach.format(deviation=deviation)})) AS low,
-            least(state.high, m.mean + ({reach.format(deviation=deviation)})) AS high,
-            m.n AS kept,
-            m.mean AS mean,
-            {deviation} AS deviation,
-            state.passes + int(m.n < state.kept) AS passes,
-            m.n = state.kept AS done)
-    )"""
-    last_state = f"""aggregate(
-        levels,
-        struct(
-            double('-Infinity') AS low, double('Infinity') AS high, 0L AS kept,
-            0D AS mean, 0D AS deviation, 0 AS passes, false AS done),
-        (state, unused) -> if(state.done, state, {next_state})
-    )"""
-    gathered = levels.groupBy(key).agg(
-        F.expr("sort_array(collect_list(struct(level, weight))) AS levels"),
-        F.expr("sum(weight) AS total"),
-    )
-    finished = gathered.selectExpr(f"`{key}`", "total", f"inline(array({last_state}))")
-    return finished.selectExpr(f"`{key}`", *_RESULT)
-
-
-def _clip_in_passes(levels: DataFrame, key: str, reach: str) -> DataFrame:
-    """Loop with a pair of aggregations per pass, over the keys that are not yet done."""
-    ends = [F.expr("min(level) AS low"), F.expr("max(level) AS high")]
-    deviation = F.expr("sqrt(try_divide(if(low = high, 0, squares), kept - 1))")
-    is_done = F.expr("low = high OR (low >= mean - reach AND high <= mean + reach)")
-
-    levels = materialize(levels, "levels")
-    whole = levels.groupBy(key).agg(*ends, F.expr("sum(weight) AS total"))
-    active, finished = materialize(whole, "bounds"), []
-    while not active.isEmpty():
-        inside = levels.join(active, key).where("level BETWEEN low AND high")
-        means = inside.groupBy(key).agg(F.expr("sum(level * weight) / sum(weight) AS mean"))
-        measured = materialize(
-            inside.join(materialize(means, "means"), key)
-            .groupBy(key, "total", "mean")
-            .agg(
-                *ends,
-                F.expr("sum(weight) AS kept"),
-                F.expr("sum(weight * pow(level - mean, 2)) AS squares"),
-            )
-            .withColumn("deviation", deviation)
-            .withColumn("reach", F.expr(reach.format(deviation="deviation")))
-            .withColumn("passes", F.lit(len(finished))),
-            "bounds",
-        )
-        finished.append(measured.where(is_done).selectExpr(f"`{key}`", *_RESULT))
-        active = measured.where(~is_done).selectExpr(
-            f"`{key}`",
-            "total",
-            "greatest(low, mean - reach) AS low",
-            "least(high, mean + reach) AS high",
+    # In a struct, a null key joins like any other.
+    counted = rows.groupBy(F.struct(key).alias("key"), F.col(value).alias("level")).count()
+    with Scratch() as scratch:
+        levels = scratch.store(counted, "levels")
+        start = ("0D AS mean", "1D AS unit", "0 AS passes", "bigint(null) AS total")
+        state = scratch.store(_pass(levels.selectExpr("*", *start), deviations, slack), "bounds")
+        while not (active := state.where("NOT done")).isEmpty():
+            inside = levels.join(active, "key").where("level BETWEEN low AND high")
+            measured = _pass(inside, deviations, slack).union(state.where("done"))
+            state = scratch.store(measured.hint("rebalance"), "bounds")
+            scratch.keep_only(levels, state)
+        result = ("key.*", "mean", "deviation", "kept", "total - kept AS discarded", "passes")
+        return materialize(state.selectExpr(*result), "baselines")
+
+
+def _pass(inside: DataFrame, deviations: float, slack: float) -> DataFrame:
+    """Measure each key's remaining values about its last mean, and narrow its bounds."""
+    sums = (
+        inside.withColumn("offset", F.expr("level / unit - mean / unit"))
+        .groupBy("key", F.col("mean").alias("centre"), "unit", "passes", "total")
+        .agg(
+            F.expr("min(level) AS low"),
+            F.expr("max(level) AS high"),
+            F.expr("sum(count) AS kept"),
+            F.expr("sum(count * offset) / sum(count) AS shift"),
+            F.expr("sum(count * offset * offset) AS squares"),
         )
-    return reduce(DataFrame.unionByName, finished)
+    )
+    judged = sums.selectExpr(
+        "*",
+        "least(greatest((centre / unit + shift) * unit, low), high) AS mean",
+        "if(low = high, 0, greatest(squares - kept * shift * shift, 0)) AS spread",
+        f"low = high OR unit = {_UNIT} AND spread >= {_LEAST_SPREAD_SHARE} * squares AS is_exact",
+        "sqrt(try_divide(spread, kept - 1)) AS in_units",
+        f"nvl({deviations!r}D * in_units, 0) + {slack!r}D / unit AS reach",
+        "if(is_exact, greatest(low, (mean / unit - reach) * unit), low) AS new_low",
+        "if(is_exact, least(high, (mean / unit + reach) * unit), high) AS new_high",
+        "low < high AND (new_low > low OR new_high < high) AS discards",
+    )
+    narrowed = judged.selectExpr(
+        "key",
+        "new_low AS low",
+        "new_high AS high",
+        "mean",
+        "in_units * unit AS deviation",
+        "kept",
+        "nvl(total, kept) AS total",
+        "passes + int(discards) AS passes",
+        "is_exact AND NOT discards AS done",
+    )
+    return narrowed.withColumn("unit", F.expr(_UNIT))

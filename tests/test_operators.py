@@ -9,6 +9,7 @@ import random
 from collections import Counter
 from itertools import combinations, groupby, pairwise
 from statistics import correlation, fmean, stdev
+from statistics import mean as exact_mean
 
 import pytest
 from pyspark.sql import Window
@@ -180,20 +181,22 @@ def test_smoothing_carries_on_across_batches(spark):
         assert_rows(smoothed.select("key", "at", "smoothed"), expected)
 
 
-@pytest.mark.parametrize("max_levels_in_row", [0, 30, 1000])
-def test_clipping_is_the_same_within_a_row_and_in_passes(spark, max_levels_in_row):
+def test_clipping_equals_exact_arithmetic_even_for_extreme_values(spark):
     chance = random.Random(8)
     series = {
         "hot": [chance.gauss(200, 1) for _ in range(200)] + [1e3, 1e6, -1e12],
         "steps": [0.1] * 40 + [5.0, 500.0],
         "equal": [0.1] * 7,
         "lone": [3.0],
+        "huge": [1e308, 1e308, 1.0, 2.0],
+        "one huge": [chance.gauss(1e6, 0.1) for _ in range(30)] + [-1.7e308],
+        None: [1.0, 2.0],
     }
     expected = []
     for key, values in series.items():
         kept, passes = values, -1
         while True:
-            mean, deviation = fmean(kept), stdev(kept) if len(kept) > 1 else None
+            mean, deviation = exact_mean(kept), stdev(kept) if len(kept) > 1 else None
             before, passes = len(kept), passes + 1
             kept = [value for value in kept if abs(value - mean) <= 3 * (deviation or 0) + 1e-6]
             if len(kept) == before:
@@ -201,7 +204,7 @@ def test_clipping_is_the_same_within_a_row_and_in_passes(spark, max_levels_in_ro
         expected.append((key, mean, deviation, len(kept), len(values) - len(kept), passes))
 
     rows = [(key, 0, 0, value) for key, values in series.items() for value in values]
-    found = sigma_clip(shuffled(spark, rows), "key", "value", max_levels_in_row=max_levels_in_row)
+    found = sigma_clip(shuffled(spark, rows), "key", "value")
     assert_rows(found, expected)
 
 
