@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,17 +34,24 @@ LIMIT_MATCHES = Layout(
 )
 
 
-def match_limits(market: DataFrame, limits: DataFrame, max_age: int = MAX_LIMIT_AGE) -> DataFrame:
+def match_limits(
+    market: DataFrame,
+    limits: DataFrame,
+    max_age: int = MAX_LIMIT_AGE,
+    reuse: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Each market order with its symbol's latest limit order up to ``max_age`` seconds older.
 
-    Among the limit orders of one second, the greatest id is the latest.
+    Among the limit orders of one second, the greatest id is the latest. For ``reuse``, see
+    ``as_of_join``.
     """
     latest = limits.groupBy("symbol", "epoch_seconds").agg(
         F.expr("max(order_id) AS limit_order_id"),
         F.expr("max_by(bid_price, order_id) AS limit_price"),
         F.col("epoch_seconds").alias("limit_seconds"),
     )
-    return as_of_join(market, latest, "symbol", "epoch_seconds", "order_id", max_age).selectExpr(
+    found = as_of_join(market, latest, "symbol", "epoch_seconds", "order_id", max_age, reuse=reuse)
+    return found.selectExpr(
         "order_id",
         "symbol",
         "timestamp_seconds(epoch_seconds) AS event_time",
@@ -70,7 +79,7 @@ def start_limit_matching(
     def settle(step: Step) -> DataFrame:
         market = step.final.where("trade_type = 'market'")
         limits = step.final.where("trade_type = 'limit'")
-        table.upsert(match_limits(market, limits, max_age))
+        table.upsert(match_limits(market, limits, max_age, step.reuse))
         return limits.where(F.col("epoch_seconds") >= step.watermark - max_age)
 
     fields = ("order_id", "symbol", "trade_type", "bid_price", "epoch_seconds")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,10 +12,9 @@ from feedloom.workspace import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
 ROWS_PER_SALT = 200_000
-MAX_SALTS = 10_000
 
-# A key outside the thousand busiest holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
+# Bounds a broadcast. Any further key holds less of the rows than one task in so many does anyway.
+MAX_HOT_KEYS = 100_000
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -27,6 +26,13 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(stored) if stored.count() <= max_rows else stored
 
 
+def hot_keys(key_counts: DataFrame, keys: Sequence[str], rows_per_part: int) -> DataFrame:
+    """For broadcast, the keys whose ``count`` calls for several parts, with that many ``_parts``."""
+    busiest = key_counts.where(F.col("count") > rows_per_part).orderBy(F.desc("count"), *keys)
+    parts = F.ceil(F.col("count") / rows_per_part)
+    return F.broadcast(busiest.limit(MAX_HOT_KEYS).withColumn("_parts", parts).drop("count"))
+
+
 def salted_left_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -40,15 +46,13 @@ def salted_left_join(
     ``key_counts`` has the ``count`` of rows per key. Only lookup rows of busy keys are copied. The
     salt comes from ``row_id``, not from chance, so a recomputed task places its rows as before.
     """
-    busiest = key_counts.where(F.col("count") > rows_per_salt).orderBy(F.desc("count"), *keys)
-    salts = F.expr(f"int(least(ceil(count / {rows_per_salt}), {MAX_SALTS})) AS _salts")
-    hot = F.broadcast(busiest.limit(MAX_HOT_KEYS).select(*keys, salts))
+    hot = hot_keys(key_counts.select(*keys, "count"), keys, rows_per_salt)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
-        return side.join(hot, list(keys), "left").withColumn("_salt", F.expr(salt)).drop("_salts")
+        return side.join(hot, list(keys), "left").withColumn("_salt", F.expr(salt)).drop("_parts")
 
-    spread = salted(rows, f"pmod(hash(`{row_id}`), nvl(_salts, 1))")
-    copied = salted(lookup, "explode(sequence(0, nvl(_salts, 1) - 1))")
+    spread = salted(rows, f"pmod(hash(`{row_id}`), nvl(_parts, 1))")
+    copied = salted(lookup, "explode(sequence(0, nvl(_parts, 1) - 1))")
     return spread.join(copied, [*keys, "_salt"], "left").drop("_salt")
 
 
@@ -60,15 +64,18 @@ def as_of_join(
     row_id: str,
     reach: int | None = None,
     rows_per_salt: int = ROWS_PER_SALT,
+    reuse: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Give each row the columns of its key's latest ``history`` row at or before it, else nulls.
 
     ``at`` counts seconds or days in both tables, and ``history`` has at most one row per key and
     ``at``. With ``reach``, older history doesn't count. The search runs over the distinct times of
     a key instead of over its rows, so its cost is bounded by the calendar however busy the key is.
+    Those times are needed twice; they are stored, unless ``reuse`` keeps them in another way.
     """
     values = [name for name in history.columns if name not in (key, at)]
     asked = rows.groupBy(key, at).count()
+    asked = reuse(asked) if reuse else materialize(asked, "times")
     known = history.select(key, at, F.struct(at, *values).alias("_known"))
     timeline = known.unionByName(asked, allowMissingColumns=True)
 

@@ -7,16 +7,21 @@ not yet passed, and what the logic wants to remember of the others, are carried
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.sinks.files import write_batch
+from feedloom.folders import Folder, OwnFolder
+from feedloom.sinks.files import draft_in, write_batch
 from feedloom.streaming.jobs import Job, Stream, batch_name
 
+_WATERMARK = "_watermark_"
+
 
 @dataclass
 class Step:
@@ -56,28 +61,44 @@ def start_settling(
     """Call ``settle`` for each micro-batch of events, whose time is their ``epoch_seconds``.
 
     ``settle`` writes its results, harmlessly so if it is repeated, and returns the final rows that
-    it needs again. The stream's checkpoint folder gets two tables: ``carried``, of which only the
-    last two batches are ever read, and ``late``, with the events that came behind the watermark.
+    it needs again. Each batch is read from its source once. The stream's checkpoint folder gets two
+    tables: ``late``, with the events that came behind the watermark, and ``carried``, in which a run
+    keeps only the last two of the batches that it has stored.
     """
     state, late_table = f"{stream.folder}/carried", f"{stream.folder}/late"
     seconds = F.col("epoch_seconds")
-
-    def watermark(rows: DataFrame) -> int:
-        return (rows.agg(F.max(seconds)).first()[0] or 0) - delay_seconds
-
-    def handle(rows: DataFrame, batch_id: int) -> None:
-        carried = None
-        if batch_id > 0:
-            reader = rows.sparkSession.read.schema(rows.schema)
-            carried = reader.parquet(f"{state}/batch={batch_id - 1}")
-            # The newest row is always carried, so the last watermark follows from these.
-            is_late = seconds < watermark(carried)
-            write_batch(rows.where(is_late), late_table, batch_name(rows, batch_id))
-            rows = rows.where(~is_late).unionByName(carried)
-        step = Step(rows, carried, watermark(rows))
-        try:
-            write_batch(step.pending.unionByName(settle(step)), state, str(batch_id))
-        finally:
-            step.release()
+    stored: deque[OwnFolder] = deque()
+
+    def begin(batch: DataFrame, batch_id: int) -> Step:
+        watermark = (batch.agg(F.max(seconds)).first()[0] or 0) - delay_seconds
+        if batch_id == 0:
+            return Step(batch, None, watermark)
+        last = Folder(batch.sparkSession, f"{state}/batch={batch_id - 1}")
+        carried = batch.sparkSession.read.schema(batch.schema).parquet(last.path)
+        (last_watermark,) = last.numbers(_WATERMARK)
+        write_batch(batch.where(seconds < last_watermark), late_table, batch_name(batch, batch_id))
+        timely = batch.where(seconds >= last_watermark)
+        return Step(timely.unionByName(carried), carried, max(watermark, last_watermark))
+
+    def carry(rows: DataFrame, watermark: int, batch_id: int) -> None:
+        spark = rows.sparkSession
+        target = Folder(spark, f"{state}/batch={batch_id}")
+        if target.exists():
+            return
+        with draft_in(spark, state) as draft:
+            rows.write.mode("append").parquet(draft.path)
+            Folder(spark, f"{draft.path}/{_WATERMARK}{watermark}").create()
+            draft.publish_as(target)
+        stored.append(draft)
+        # This batch may yet be repeated from the state before it, but no earlier batch will be.
+        if len(stored) > 2:
+            stored.popleft().withdraw()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with ExitStack() as cleanup:
+            cleanup.callback(batch.persist().unpersist)
+            step = begin(batch, batch_id)
+            cleanup.callback(step.release)
+            carry(step.pending.unionByName(settle(step)), step.watermark, batch_id)
 
     return stream.for_each_batch(events, handle)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -27,7 +28,7 @@ from feedloom.sensors.lines import serve_line_means
 from feedloom.sinks.files import read_batches
 from feedloom.sinks.keyed import KeyedTable
 from feedloom.sources.topics import TopicTable
-from feedloom.streaming.jobs import STATE_STORE, UNTIL_DRAINED, Stream
+from feedloom.streaming.jobs import ROCKSDB_STATE, STATE_STORE, UNTIL_DRAINED, WITHOUT_PAUSE, Stream
 from tests.support import (
     NOON,
     Inbox,
@@ -260,3 +261,30 @@ def test_matches_reach_across_batches_and_a_failed_write(spark, tmp_path, draine
         matching.start_limit_matching(inbox.deliver(arriving[60:120]), failing, *drained).wait()
     matching.start_limit_matching(inbox.deliver(arriving[120:]), table, *drained).wait()
     assert_rows(table.read().select("order_id", "limit_order_id"), expected)
+
+
+@pytest.mark.parametrize("name", ["radiation-alerts", "limit-matching"])
+def test_ordered_streams_read_each_batch_once_and_expire_their_state(spark, tmp_path, name):
+    start, layout, schema = {
+        "radiation-alerts": (alerts.start_radiation_alerts, alerts.RADIATION_ALERTS, SENSOR_READING),
+        "limit-matching": (matching.start_limit_matching, matching.LIMIT_MATCHES, MARKET_ORDER),
+    }[name]
+
+    def event(n: int) -> dict:
+        order = {"order_id": n, "symbol": "a", "trade_type": ("limit", "market")[n % 2]}
+        return reading(n, "a", NOON + 100 * n, radiation_level=220.0, bid_price=1.0, **order)
+
+    inbox, table = Inbox(spark, tmp_path, schema), KeyedTable.under(spark, str(tmp_path), layout)
+    with start(inbox.stream(), table, f"{tmp_path}/checkpoint", WITHOUT_PAUSE) as job:
+        for batch in range(10):
+            inbox.deliver(map(event, range(3 * batch, 3 * batch + 3)))
+            job.catch_up()
+        assert input_rows(job) == [30]
+    carried = tmp_path / "checkpoint" / name / "carried"
+    assert sorted(folder.name for folder in carried.iterdir()) == ["batch=8", "batch=9"]
+
+
+def test_a_named_query_keeps_even_little_state_in_rocksdb(spark, awkward_dir):
+    stored = aggregates.market_order_agg_job(spark, awkward_dir).inputFiles()[0]
+    folder = Path(stored.removeprefix("file://")).parents[3]
+    assert ROCKSDB_STATE in (folder / "checkpoint/market-orders-agg/offsets/0").read_text()
