@@ -1,7 +1,7 @@
 """Work that depends on the order of all rows of a key, even if that key holds most of a table.
 
-A window partitioned by the key alone would sort a hot key in one task. Here the sorted table is
-cut into slices of about equal size instead; each slice is handled on its own, and only a summary
+A window partitioned by the key alone would sort a hot key in one task. Here the rows are
+cut into consecutive slices of bounded size; each slice is handled on its own, and only a summary
 per slice passes from one to the next.
 """
 
@@ -12,20 +12,34 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedloom.functions.times import HOUR
+from feedloom.operators.joins import hot_keys
 from feedloom.workspace import materialize
 
 SLICE = "_slice"
+ROWS_PER_SLICE = 500_000
 
 
-def in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``SLICE``: by ``order``, all rows of a slice come before those of any greater slice.
+def in_slices(
+    rows: DataFrame, key: str, at: str, row_id: str, rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """Add ``SLICE``, which within a key never falls as the second ``at`` and then ``row_id`` rise.
 
-    Windows and aggregations by ``SLICE`` get a task per slice; if Spark hashed the slices, several
-    of a hot key could meet again. The cuts come from a sample, so use the result in one place only.
+    Every hour of a key is a slice, and an hour with more than ``rows_per_slice`` rows is cut into as
+    many as it needs, even inside one second. The rows aren't moved: only their counts are shuffled.
     """
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = rows.repartitionByRange(slices, *order).withColumn(SLICE, F.spark_partition_id())
-    return sliced.repartitionById(slices, SLICE)
+    # In a struct, a null key joins like any other.
+    hourly = rows.withColumn("_hour", F.struct(key, F.floor(F.col(at) / HOUR).alias("number")))
+    extents = hourly.groupBy("_hour").agg(
+        F.expr("count(*) AS count"),
+        F.struct(F.min(at).alias("at"), F.min(row_id).cast("double").alias("id")).alias("_low"),
+        F.struct(F.max(at).alias("at"), F.max(row_id).cast("double").alias("id")).alias("_high"),
+    )
+    in_second = f"(`{row_id}` - _low.id) / (_high.id - _low.id + 1)"
+    part = f"floor(_parts * (`{at}` - _low.at + {in_second}) / (_high.at - _low.at + 1))"
+    number = F.expr(f"shiftleft(_hour.number, 32) + nvl({part}, 0)")
+    busy = hot_keys(extents, ["_hour"], rows_per_slice)
+    return hourly.join(busy, "_hour", "left").select(*rows.columns, number.alias(SLICE))
 
 
 def number_rows(

@@ -1,7 +1,7 @@
 """Runs of consecutive rows in a series: stretches of one value, and episodes above a threshold.
 
-Rows are ordered by ``at`` and then ``row_id``. Runs are first found inside slices of the sorted
-table; only the two runs at the edges of a slice can continue elsewhere, and only they meet again.
+Rows are ordered by ``at`` and then ``row_id``. Runs are first found inside slices of a
+series; only the two runs at the edges of a slice can continue elsewhere, and only they meet again.
 """
 
 from __future__ import annotations
@@ -9,17 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedloom.operators.ordering import SLICE, in_slices
+from feedloom.operators.ordering import ROWS_PER_SLICE, SLICE, in_slices
 
 
 def constant_runs(
-    rows: DataFrame, key: str, at: str, row_id: str, value: str, min_times: int = 1
+    rows: DataFrame,
+    key: str,
+    at: str,
+    row_id: str,
+    value: str,
+    min_times: int = 1,
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """The maximal runs of one non-null ``value`` that span at least ``min_times`` distinct times.
 
     Result: the key, the value, ``first_id``, ``first_at``, ``last_at``, ``times`` and ``rows``.
     """
-    sliced = in_slices(rows.select(key, at, row_id, value), [key, at, row_id])
+    sliced = in_slices(rows.select(key, at, row_id, value), key, at, row_id, rows_per_slice)
     in_slice = Window.partitionBy(key, SLICE).orderBy(at, row_id)
     marked = sliced.withColumns(
         {
@@ -41,7 +47,7 @@ def constant_runs(
             F.expr("bool_or(_previous_at IS NULL OR _is_last) AS _at_edge"),
         )
         .where(f"_at_edge OR times >= {min_times}")
-        .withColumn("_meeting", F.expr(f"if(_at_edge, -1, {SLICE})"))
+        .withColumn("_meeting", F.expr(f"if(_at_edge, null, {SLICE})"))
     )
 
     across = Window.partitionBy(key, "_meeting").orderBy(SLICE, "_piece")
@@ -77,6 +83,7 @@ def episodes(
     open_at: float,
     clear_below: float,
     weight: str | None = None,
+    rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
     """Episodes that open when ``value`` reaches ``open_at`` and last until it is ``clear_below``.
 
@@ -88,7 +95,7 @@ def episodes(
     opens, clears = F.col(value) >= open_at, F.col(value) < clear_below
     counted = F.when(~clears, F.col(weight) if weight else F.lit(1))
     columns = [key, at, row_id, value, *([weight] if weight else [])]
-    stretches = in_slices(rows.select(*columns), [key, at, row_id]).withColumns(
+    stretches = in_slices(rows.select(*columns), key, at, row_id, rows_per_slice).withColumns(
         {
             "opening_id": F.when(opens, F.col(row_id)),
             "opened_at": F.when(opens, F.col(at)),
@@ -99,7 +106,7 @@ def episodes(
         }
     )
     pieces = _join_stretches(stretches, [key, SLICE], [at, row_id], "_piece")
-    meeting = F.expr(f"if(_piece = 0 OR cleared_at IS NULL, -1, {SLICE})")
+    meeting = F.expr(f"if(_piece = 0 OR cleared_at IS NULL, null, {SLICE})")
     whole = _join_stretches(
         pieces.withColumn("_meeting", meeting), [key, "_meeting"], [SLICE, "_piece"], "_run"
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,21 +19,26 @@ def smooth(
 
     It starts afresh at a key's first period and after gaps of more than ``max_gap``. ``periods``
     must be aggregated to one row per key and period, so a busy key has no more rows than a quiet
-    one. A task sees them batch by batch and carries a single number from one batch to the next.
+    one. Series are cut at their fresh starts and the segments spread over tasks. A task advances all
+    segments of a batch together, and carries a single number from one batch to the next.
     """
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        level = 0.0
+        carried = 0.0
         for batch in batches:
-            levels = []
-            for target, goes_on in zip(batch[value].to_pylist(), batch["_goes_on"].to_pylist()):
-                pull = min(max(target - level, -max_pull), max_pull)
-                level = level + gain * pull if goes_on else target
-                levels.append(level)
-            smoothed = pa.array(levels, pa.float64())
-            yield batch.drop_columns("_goes_on").append_column("smoothed", smoothed)
-
-    gap = F.col(at) - F.lag(at).over(Window.partitionBy(key).orderBy(at))
-    in_order = periods.repartition(key).withColumn("_goes_on", gap <= max_gap)
+            levels = np.append(carried, batch[value].to_numpy())
+            goes_on = np.append(batch[at].to_numpy() != batch["_since"].to_numpy(), False)
+            done = np.append(0, np.flatnonzero(~goes_on[:-1]) + 1)
+            while len(done := done[goes_on[done]]):
+                pull = np.clip(levels[done + 1] - levels[done], -max_pull, max_pull)
+                levels[done + 1] = levels[done] + gain * pull
+                done += 1
+            carried = levels[-1]
+            yield batch.drop_columns("_since").append_column("smoothed", pa.array(levels[1:]))
+
+    in_time = Window.partitionBy(key).orderBy(at)
+    goes_on = F.col(at) - F.lag(at).over(in_time) <= max_gap
+    segments = periods.withColumn("_since", F.when(goes_on, None).otherwise(F.col(at)))
+    segments = segments.withColumn("_since", F.max("_since").over(in_time))
     schema = StructType(list(periods.schema)).add("smoothed", "double")
-    return in_order.sortWithinPartitions(key, at).mapInArrow(follow, schema)
+    return segments.repartition(key, "_since").sortWithinPartitions(key, at).mapInArrow(follow, schema)

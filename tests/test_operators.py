@@ -6,6 +6,7 @@ Slices, salts, blocks and batches are set so small that a few hundred rows cross
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from itertools import combinations, groupby, pairwise
 from statistics import correlation, fmean, stdev
@@ -59,16 +60,18 @@ def test_the_newest_row_wins_whole(spark, order):
     assert rows_of(found) == [(None, 2, None, 2), ("a", 4, 2.0, 3)]
 
 
-def test_slices_split_a_hot_key(spark, many_slices):
-    sliced = in_slices(shuffled(spark, sticky_series(1, [0.0], 1)), ["key", "at", "id"])
-    assert largest_share(sliced, SLICE) < 0.1
+@pytest.mark.parametrize("stretch", [0, 1, 50])
+def test_slices_split_a_hot_key_in_order_even_within_a_second(spark, stretch):
+    rows = [(key, second * stretch, n, 0.0) for key, second, n, _ in sticky_series(1, [0.0], 1)]
+    sliced = in_slices(shuffled(spark, rows), "key", "at", "id", rows_per_slice=20)
+    assert largest_share(sliced, F.struct("key", SLICE)) < 0.06
+    assert all(a[0] != b[0] or a[-1] <= b[-1] for a, b in pairwise(rows_of(sliced)))
 
 
-def test_a_window_over_slices_gives_each_its_own_task(spark, many_slices):
-    sliced = in_slices(shuffled(spark, sticky_series(1, [0.0], 1)), ["key", "at", "id"])
-    size = F.count("*").over(Window.partitionBy("key", SLICE))
-    placed = sliced.withColumn("size", size).where("size > 0")
-    assert placed.where(F.spark_partition_id() != F.col(SLICE)).count() == 0
+def test_finding_runs_shuffles_the_rows_once(spark):
+    plan = physical_plan(constant_runs(shuffled(spark, [("a", 0, 0, 0.0)]), "key", "at", "id", "value"))
+    shuffled_by = re.findall(r"Exchange \w+\((?:key#\d+, )?(\w+)", plan)
+    assert shuffled_by == ["_meeting", SLICE, "_hour"]
 
 
 def test_rows_are_numbered_without_gaps(spark, many_slices):
@@ -89,13 +92,13 @@ def test_constant_runs(spark, many_slices, stay, min_times):
         _, times, ids, _ = zip(*run)
         if len(set(times)) >= min_times:
             expected.append((key, value, ids[0], times[0], times[-1], len(set(times)), len(ids)))
-    found = constant_runs(shuffled(spark, rows), "key", "at", "id", "value", min_times)
+    found = constant_runs(shuffled(spark, rows), "key", "at", "id", "value", min_times, 25)
     assert_rows(found, expected)
 
 
 def test_slices_come_out_the_same_when_shuffle_output_is_lost(spark, many_slices):
     points = shuffled(spark, sticky_series(2, [0.0, 1.0], 0.9))
-    runs = constant_runs(points, "key", "at", "id", "value")
+    runs = constant_runs(points, "key", "at", "id", "value", rows_per_slice=25)
     before = rows_of(runs)
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
@@ -113,7 +116,8 @@ def test_episodes(spark, many_slices, stay):
             current.pop(key)[3] = second
         elif key in current:
             current[key][4:] = max(current[key][4], value), current[key][5] + 1
-    assert_rows(episodes(shuffled(spark, rows), "key", "at", "id", "value", 8, 5), expected)
+    found = episodes(shuffled(spark, rows), "key", "at", "id", "value", 8, 5, rows_per_slice=25)
+    assert_rows(found, expected)
 
 
 @pytest.mark.parametrize("reach", [None, 0, 20_000])
