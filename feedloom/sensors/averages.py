@@ -18,6 +18,7 @@ from feedloom.sensors.windows import sliding_averages
 from feedloom.sinks.keyed import KeyedSink, KeyedTable, Layout
 from feedloom.sources.tables import read_table
 from feedloom.streaming.backlog import backlog
+from feedloom.streaming.checkpoints import read_state
 from feedloom.streaming.jobs import DEFAULT_TRIGGER, UNTIL_DRAINED, Job, Stream
 from feedloom.streaming.replay import DEFAULT_CUTS, DeliveryStamp, replay_by_arrival
 from feedloom.workspace import work_folder
@@ -25,6 +26,10 @@ from feedloom.workspace import work_folder
 STREAM_NAME = "iot-sensor-agg"
 QUARANTINE_STREAM_NAME = "iot-sensor-quarantine"
 
+MEANS = ("temp_avg", "humidity_avg")
+STATISTICS = (*MEANS, "max_radiation_level")
+
+# A mean that is too large for its decimal column is kept in the overflow column beside it.
 SENSOR_AVERAGES = Layout(
     "sensor_averages",
     key={"sensor_uuid": "string", "start_time": "timestamp", "end_time": "timestamp"},
@@ -32,6 +37,8 @@ SENSOR_AVERAGES = Layout(
         "temp_avg": "decimal(38,12)",
         "humidity_avg": "decimal(38,12)",
         "max_radiation_level": "int",
+        "temp_avg_overflow": "double",
+        "humidity_avg_overflow": "double",
     },
 )
 
@@ -52,7 +59,7 @@ def start_sensor_averages(
     """
     readings = wire.decode_readings(records, on_error="fail" if quarantine is None else "skip")
     aggregation = Stream(STREAM_NAME, checkpoint, trigger_interval)
-    job = aggregation.into_table(sliding_averages(readings, delay), table)
+    job = aggregation.into_table(storable(sliding_averages(readings, delay)), table)
     if quarantine is None:
         return job
     setting_aside = Stream(QUARANTINE_STREAM_NAME, checkpoint, trigger_interval)
@@ -61,13 +68,13 @@ def start_sensor_averages(
 
 def backfill_averages(readings: DataFrame, table: KeyedSink) -> None:
     """Recompute all windows of the readings and upsert them; doing it again changes nothing."""
-    table.upsert(sliding_averages(readings))
+    table.upsert(storable(sliding_averages(readings)))
 
 
 def current_rows(write_log: DataFrame) -> DataFrame:
     """Per key of an exported write log its latest write, with the number of ``versions``."""
     versions = F.expr("count(DISTINCT batch_id) AS versions")
-    values = [*SENSOR_AVERAGES.values, "batch_id"]
+    values = [*STATISTICS, "batch_id"]
     return newest(write_log, [*SENSOR_AVERAGES.key], ["batch_id"], values, [versions])
 
 
@@ -84,26 +91,67 @@ def latest_windows(current: DataFrame, count: int = 3) -> DataFrame:
     """Each sensor's ``count`` newest windows; tasks keep only their own best before shuffling."""
     newest_first = Window.partitionBy("sensor_uuid").orderBy(F.desc("start_time"), "end_time")
     recency = F.row_number().over(newest_first).alias("recency")
-    columns = ("sensor_uuid", recency, "start_time", "end_time", *SENSOR_AVERAGES.values)
+    columns = ("sensor_uuid", recency, "start_time", "end_time", *STATISTICS)
     return current.select(*columns).where(F.col("recency") <= count)
 
 
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """What a stopped job holds back: its unwritten windows so far, and its ``watermark_time``.
+
+    Only the checkpoint is read, and the job can resume from it afterwards.
+    """
+    # The state has the running parts of the job's aggregates, in their order.
+    parts = (
+        "temp_sum double, temp_count bigint, humidity_sum double, humidity_count bigint, "
+        "peak double, reading_count bigint"
+    )
+    keys = "sensor_uuid string, window struct<start: timestamp, end: timestamp>"
+    return read_state(spark, Stream(STREAM_NAME, checkpoint), keys, parts).selectExpr(
+        "sensor_uuid",
+        "window.start AS start_time",
+        "window.end AS end_time",
+        "try_divide(temp_sum, temp_count) AS temp_avg",
+        "try_divide(humidity_sum, humidity_count) AS humidity_avg",
+        "try_cast(peak AS int) AS max_radiation_level",
+        "watermark_time",
+    )
+
+
+def storable(averages: DataFrame) -> DataFrame:
+    """Computed windows in the table's types. No mean is lost; a peak beyond 32 bits is null."""
+    fitted = {name: F.col(name).try_cast(SENSOR_AVERAGES.values[name]) for name in STATISTICS}
+    overflows = {f"{name}_overflow": F.when(fitted[name].isNull(), F.col(name)) for name in MEANS}
+    return averages.withColumns(fitted | overflows)
+
+
 def with_double_means(stored: DataFrame) -> DataFrame:
-    """Stored rows with their decimal means as doubles."""
-    return stored.withColumns({n: F.col(n).cast("double") for n in ("temp_avg", "humidity_avg")})
+    """Stored rows with each mean as one double."""
+    means = {name: F.coalesce(F.col(name).cast("double"), f"{name}_overflow") for name in MEANS}
+    return stored.withColumns(means).drop(*(f"{name}_overflow" for name in MEANS))
 
 
-def sensor_averages_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the sensor topic into the keyed table of sliding-window averages."""
+def _drain_sensor_topic(spark: SparkSession, data_dir: str) -> tuple[KeyedTable, str]:
+    """Run the job over the recorded topic until it is worked off; return its table and checkpoint."""
     folder = work_folder(spark, "sensor-averages")
     table = KeyedTable.under(spark, folder, SENSOR_AVERAGES)
+    quarantine, checkpoint = f"{folder}/quarantine", f"{folder}/checkpoint"
     with backlog(spark, data_dir, "sensor_topic") as records:
-        start_sensor_averages(
-            records, table, f"{folder}/quarantine", f"{folder}/checkpoint", UNTIL_DRAINED
-        ).wait()
+        start_sensor_averages(records, table, quarantine, checkpoint, UNTIL_DRAINED).wait()
+    return table, checkpoint
+
+
+def sensor_averages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the sensor topic into the keyed table of sliding-window averages."""
+    table, _ = _drain_sensor_topic(spark, data_dir)
     return with_double_means(table.read())
 
 
+def sensor_checkpoint_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run and stop the sensor job, and show from its checkpoint the windows that are still open."""
+    _, checkpoint = _drain_sensor_topic(spark, data_dir)
+    return open_windows(spark, checkpoint)
+
+
 def sensor_averages_restart(
     spark: SparkSession, data_dir: str, stop_at: datetime = DEFAULT_CUTS[1]
 ) -> DataFrame:
@@ -128,7 +176,7 @@ def sensor_averages_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_averages_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the sensor windows from the archive and upsert them into the existing table."""
     table = KeyedTable.under(spark, work_folder(spark, "sensor-backfill"), SENSOR_AVERAGES)
-    table.upsert(current_rows(read_table(spark, data_dir, "prior_writes")))
+    table.upsert(storable(current_rows(read_table(spark, data_dir, "prior_writes"))))
     before_merge = table.last_write()
     backfill_averages(read_table(spark, data_dir, "sensor_readings"), table)
     return with_double_means(table.read_changes(before_merge))

@@ -28,7 +28,7 @@ class Layout:
     """A table's name, its key columns and its value columns, each with its SQL type.
 
     A table with ``start_time`` in its key holds windows. It is split into folders by the UTC date
-    of that time, and its files list the newest window of each series first.
+    of that time. There, a write puts each series into one file, with its newest window first.
     """
 
     name: str
@@ -47,13 +47,18 @@ class Layout:
     def holds_windows(self) -> bool:
         return "start_time" in self.key
 
+    @property
+    def series(self) -> list[str]:
+        """The key columns other than the bounds of a window."""
+        return [name for name in self.key if name not in ("start_time", "end_time")]
+
     def with_values(self, **values: str) -> Layout:
         """The layout with further value columns, or with other types for existing ones."""
         return replace(self, values={**self.values, **values})
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Just the table's columns, in its types; a value that doesn't fit its type is null."""
-        casts = (f"try_cast(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items())
+        """Just the table's columns, in its types."""
+        casts = (f"cast(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items())
         return rows.selectExpr(*casts)
 
     def sort_order(self) -> list[Column]:
@@ -84,24 +89,29 @@ class KeyedTable:
 
     def writes(self) -> list[int]:
         """The numbers of all writes so far, from 1."""
-        names = Folder(self.spark, self.path).names()
-        return sorted(int(name.split("=")[1]) for name in names if name.startswith(_WRITE_PREFIX))
+        return Folder(self.spark, self.path).numbers(_WRITE_PREFIX)
 
     def last_write(self) -> int:
         return max(self.writes(), default=0)
 
     def upsert(self, rows: DataFrame) -> None:
         """Store rows, of which no two share a key. Without rows, nothing is written."""
-        self._write(self.layout.conform(rows))
+        conformed = self.layout.conform(rows)
+        if self.layout.holds_windows:
+            conformed = conformed.repartition(utc_date(F.col("start_time")), *self.layout.series)
+        self._write(conformed)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, clustered by key. Earlier writes are no longer read."""
         conformed = self.layout.conform(rows)
         self._write(conformed.repartitionByRange(*self.layout.sort_order()), is_whole=True)
 
-    def compact(self) -> None:
-        """Rewrite the table with one row per key. Earlier write folders may then be expired."""
-        if len(self._live_writes()) > 1:
+    def compact(self, above: int = 1) -> None:
+        """Rewrite the table with one row per key, if reading it takes more than ``above`` writes.
+
+        Earlier write folders may then be expired.
+        """
+        if len(self._live_writes()) > above:
             self.replace_all(self.read())
 
     def read(self) -> DataFrame:
@@ -134,12 +144,11 @@ class KeyedTable:
         return f"{self.path}/{_WRITE_PREFIX}{write_no}"
 
     def _live_writes(self) -> list[int]:
-        live = []
-        for write_no in reversed(self.writes()):
-            live.append(write_no)
-            if Folder(self.spark, f"{self._folder(write_no)}/{_COMPACTED}").exists():
-                break
-        return live
+        table, writes = Folder(self.spark, self.path), self.writes()
+        for whole in reversed(table.numbers(_COMPACTED)):
+            if Folder(self.spark, f"{self._folder(whole)}/{_COMPACTED}").exists():
+                return [write_no for write_no in writes if write_no >= whole]
+        return writes
 
     def _read(self, writes: list[int]) -> DataFrame:
         schema = f"{self.layout.schema}, write_no bigint"
@@ -153,10 +162,13 @@ class KeyedTable:
         in_order = rows.withColumns(split).sortWithinPartitions(*split, *self.layout.sort_order())
         with draft_in(self.spark, self.path) as draft:
             in_order.write.mode("append").partitionBy(*split).parquet(draft.path)
+            write_no = self.last_write() + 1
             if is_whole:
+                # The mark inside the write counts. The one beside it tells readers where to look.
                 Folder(self.spark, f"{draft.path}/{_COMPACTED}").create()
+                Folder(self.spark, f"{self.path}/{_COMPACTED}{write_no}").create()
             if is_whole or self._holds_rows(draft):
-                draft.publish_as(Folder(self.spark, self._folder(self.last_write() + 1)))
+                draft.publish_as(Folder(self.spark, self._folder(write_no)))
 
     def _holds_rows(self, draft: Folder) -> bool:
         """Asking the files spares a stream a second run of its batch. One at most can be empty."""
@@ -166,6 +178,18 @@ class KeyedTable:
         return not self.spark.read.schema(self.layout.schema).parquet(*parts).isEmpty()
 
 
+@dataclass(frozen=True)
+class Compacting:
+    """A sink through which a running job compacts its table whenever it exceeds ``max_writes``."""
+
+    table: KeyedTable
+    max_writes: int
+
+    def upsert(self, rows: DataFrame) -> None:
+        self.table.upsert(rows)
+        self.table.compact(above=self.max_writes)
+
+
 class Queryable:
     """A sink that keeps a table's current rows available in its session as a named view."""
 

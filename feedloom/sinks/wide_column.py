@@ -42,7 +42,7 @@ class WideColumnTable:
             f"{name} {'text' if kind == 'string' else kind.partition('(')[0]}"
             for name, kind in self.layout.columns.items()
         ]
-        series = ", ".join(name for name in self.layout.key if name not in _WINDOW_BOUNDS)
+        series = ", ".join(self.layout.series)
         bounds = [name for name in _WINDOW_BOUNDS if name in self.layout.key]
         primary_key = f"PRIMARY KEY ({', '.join([f'({series})', *bounds])})"
         order = ", ".join(f"{name} {way}" for name, way in zip(bounds, ("DESC", "ASC")))

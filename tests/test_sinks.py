@@ -12,11 +12,11 @@ from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 
 from feedloom.schemas import SENSOR_READING
-from feedloom.sensors.averages import SENSOR_AVERAGES, backfill_averages
+from feedloom.sensors.averages import SENSOR_AVERAGES, backfill_averages, storable
 from feedloom.sinks.files import read_batches, write_batch, write_table
-from feedloom.sinks.keyed import KeyedTable, Layout
+from feedloom.sinks.keyed import Compacting, KeyedTable, Layout
 from feedloom.sinks.wide_column import WideColumnTable
-from feedloom.workspace import materialize, shared_root
+from feedloom.workspace import Scratch, materialize, shared_root
 from tests.support import NOON, at, frame, overridden, reading, rows_of
 
 SCORES = Layout("scores", key={"name": "string"}, values={"score": "int"})
@@ -107,7 +107,7 @@ def test_windows_are_stored_by_utc_date_newest_first_and_in_the_declared_types(s
     rows = [("a", at(start), at(start + 900), 1.25, None, level) for start, level in levels.items()]
     computed = SENSOR_AVERAGES.with_values(**dict.fromkeys(SENSOR_AVERAGES.values, "double"))
     table = KeyedTable(spark, str(tmp_path), SENSOR_AVERAGES)
-    table.upsert(frame(spark, computed.schema, rows).coalesce(1))
+    table.upsert(storable(frame(spark, computed.schema, rows).repartition(3)))
 
     def stored(day: str) -> list[tuple]:
         columns = pq.read_table(tmp_path / "write_no=1" / f"start_date={day}").to_pydict()
@@ -122,7 +122,8 @@ def test_the_store_clusters_each_sensor_by_its_newest_window():
     assert statement == (
         "CREATE TABLE IF NOT EXISTS results.sensor_averages ( sensor_uuid text, "
         "start_time timestamp, end_time timestamp, temp_avg decimal, humidity_avg decimal, "
-        "max_radiation_level int, PRIMARY KEY ((sensor_uuid), start_time, end_time) ) "
+        "max_radiation_level int, temp_avg_overflow double, humidity_avg_overflow double, "
+        "PRIMARY KEY ((sensor_uuid), start_time, end_time) ) "
         "WITH CLUSTERING ORDER BY (start_time DESC, end_time ASC);"
     )
 
@@ -134,7 +135,31 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark, tmp_path):
     assert {Path(name.removeprefix("file://")).parents[1] for name in files} == {tmp_path}
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(sparkContext=context, conf={}))
+def test_without_a_checkpoint_folder_the_warehouse_is_used():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    settings = {"spark.sql.warehouse.dir": "hdfs:///warehouse"}
+    assert shared_root(SimpleNamespace(sparkContext=context, conf=settings)) == "hdfs:///warehouse"
+
+
+def test_intermediate_tables_go_as_soon_as_they_are_not_needed(spark):
+    with Scratch() as scratch:
+        tables = [scratch.store(spark.range(3), "numbers") for _ in range(2)]
+        files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in tables]
+        scratch.keep_only(tables[1])
+        assert [file.exists() for file in files] == [False, True]
+    assert not files[1].exists()
+
+
+def test_a_running_job_can_compact_its_table(spark, scores):
+    sink = Compacting(scores, max_writes=2)
+    for score in range(6):
+        sink.upsert(frame(spark, SCORES.schema, [("always", score), (f"once {score}", score)]))
+        assert scores.history().select("write_no").distinct().count() <= 2
+    assert rows_of(scores.read()) == [("always", 5), *((f"once {n}", n) for n in range(6))]
+
+
+def test_a_write_puts_each_sensors_day_into_one_file(spark, tmp_path, many_slices):
+    table = KeyedTable(spark, str(tmp_path), SENSOR_AVERAGES)
+    readings = [reading(n, f"s{n % 7}", NOON + 60 * n) for n in range(300)]
+    backfill_averages(frame(spark, SENSOR_READING, readings), table)
+    assert table.read().selectExpr("sensor_uuid", "input_file_name()").distinct().count() == 7
