@@ -19,32 +19,55 @@ _JSON_KINDS = """map(
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_IN_DOUBLE_QUOTES = r'(?:[^"\\]++|\\.)*+'
+_IN_SINGLE_QUOTES = r"(?:[^'\\]++|\\.)*+"
+
 
 def utf8_text(payload: Column) -> Column:
     """Bytes as text, or null if they aren't UTF-8."""
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def with_members(
-    rows: DataFrame, name: str, text: Column, schema: str, allow_unquoted_names: bool = False
-) -> DataFrame:
+def with_members(rows: DataFrame, name: str, text: Column, schema: str) -> DataFrame:
     """Add a struct of the members in ``schema``; one that doesn't fit its declared type is null.
 
     If ``text`` is no JSON object, all of them are.
     """
-    options = _STANDARD_JSON | {
-        "allowUnquotedFieldNames": str(allow_unquoted_names).lower(),
-        "columnNameOfCorruptRecord": "_unfit",
-    }
+    options = _STANDARD_JSON | {"columnNameOfCorruptRecord": "_unfit"}
     parsed = with_computed(rows, **{name: F.from_json(text, f"{schema}, _unfit string", options)})
-    if allow_unquoted_names:
-        return parsed
     # The parser also takes a broken string for a mere misfit, so texts with one get a second look.
     is_json = f"{name}._unfit IS NULL OR try_parse_json({name}._unfit) IS NOT NULL"
     checked = with_computed(parsed, _is_json=F.expr(is_json))
     return checked.withColumn(name, F.expr(f"if(_is_json, {name}, null)")).drop("_is_json")
 
 
+def with_standard_quotes(text: Column) -> Column:
+    """The text with its bare names and single-quoted strings in double quotes, and no other change.
+
+    A bare name consists of ASCII letters and underscores. Standard JSON stays as it is.
+    """
+
+    def requoted(token: Column) -> Column:
+        inner = token.substr(F.lit(2), F.length(token) - 2)
+        # An escaped single quote loses its backslash, and a bare double quote gains one.
+        inner = F.regexp_replace(inner, r"""\\(['"])|(\\.)""", "$1$2")
+        escaped = F.replace(inner, F.lit('"'), F.lit('\\"'))
+        is_string = token.startswith("'") & (F.length(token) > 1)
+        as_name = F.regexp_replace(token, r"\A([A-Za-z_]++)(?=\s*+:)", '"$1"')
+        return F.when(is_string, F.concat(F.lit('"'), escaped, F.lit('"'))).otherwise(as_name)
+
+    strings = "|".join([f'"{_IN_DOUBLE_QUOTES}"?', f"'{_IN_SINGLE_QUOTES}'"])
+    token = rf"""{strings}|[A-Za-z_]++(?:\s*+:)?|[^"'A-Za-z_]++|'"""
+    repaired = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(token), 0), requoted), "")
+    return F.when(text.rlike(r"'|:(?<=[A-Za-z_\s]:)"), repaired).otherwise(text)
+
+
+def number_as_spelled(text: Column, member: str) -> Column:
+    """A member of a JSON object with the very digits of the text, which the parser would round."""
+    all_quoted = F.regexp_replace(text, rf'"({_IN_DOUBLE_QUOTES})"|(-?\d[\d.eE+-]*+)', '"$1$2"')
+    return F.try_variant_get(F.try_parse_json(all_quoted), f"$['{member}']", "string")
+
+
 def json_kind_sql(variant: str) -> str:
     """SQL for a variant's kind: 'string', 'number', 'boolean', 'null', 'array' or 'object'."""
     return f"{_JSON_KINDS}[left(schema_of_variant({variant}), 3)]"

@@ -54,11 +54,11 @@ def read_measurement(text: Column) -> Column:
 def read_whole_value(text: Column) -> Column:
     """The value of a JSON number if it is whole and fits 64 bits: ``7``, ``7.0`` or ``1.5e9``."""
     digits = F.length(_significant_digits(text))
-    exact = text.try_cast("decimal(38,18)")
     fits_exactly = (digits <= _LONG_DIGITS) & F.abs(text.try_cast("double")).between(1, 1e19)
+    exact = F.when(fits_exactly, text).try_cast("decimal(38,18)")
     return F.coalesce(
         text.try_cast("bigint"),
-        F.when(digits == 0, 0).when(fits_exactly & (exact % 1 == 0), exact.try_cast("bigint")),
+        F.when(digits == 0, 0).when(exact % 1 == 0, exact.try_cast("bigint")),
     )
 
 

@@ -73,13 +73,15 @@ def start_order_aggregates(
     checkpoint: str,
     trigger_interval: str | None = DEFAULT_TRIGGER,
     delay: str = DEFAULT_DELAY,
+    relaxed: bool = False,
 ) -> Job:
     """Stream order records into ``table``.
 
     A window is written once, when an order ``delay`` past its end has been seen. Starting again
-    with the same checkpoint resumes with the open windows and reads no record twice.
+    with the same checkpoint resumes with the open windows and reads no record twice. ``relaxed``
+    also reads messages with unquoted names or single quotes.
     """
-    windows = sliding_statistics(decode_orders(records), delay)
+    windows = sliding_statistics(decode_orders(records, relaxed), delay)
     return Stream(STREAM_NAME, checkpoint, trigger_interval).into_table(windows, table)
 
 
@@ -105,7 +107,7 @@ def market_order_agg_retry(
     folder = work_folder(spark, "order-retry")
     table = KeyedTable.under(spark, folder, MARKET_ORDER_AGG.with_values(delivery_no="int"))
     checkpoint = f"{folder}/checkpoint"
-    with replay_by_arrival(spark, data_dir, "market_topic", cuts) as replay:
+    with replay_by_arrival(spark, data_dir, "market_topic", cuts, ["payload"]) as replay:
         crashing = CrashAfterWrite(table, replay, failing_delivery)
         sink = DeliveryStamp(crashing, replay)
         try:

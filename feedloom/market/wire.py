@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.functions.json_members import utf8_text, with_members
+from feedloom.functions.json_members import utf8_text, with_members, with_standard_quotes
+from feedloom.functions.staging import with_computed
 from feedloom.functions.times import utc_hour
 from feedloom.operators.windows import with_event_time
 from feedloom.sources.tables import read_for_decoding
@@ -20,15 +21,23 @@ MESSAGE = (
 FIELDS = ("symbol", "trade_type", "bid_price", "order_quantity", "epoch_seconds")
 
 
-def decode_orders(records: DataFrame, allow_unquoted_names: bool = False) -> DataFrame:
+def decode_orders(records: DataFrame, relaxed: bool = False) -> DataFrame:
     """Add the order fields and ``event_time`` to a batch or stream of records with a ``payload``.
 
     A member that is missing or doesn't fit, such as a quoted number, makes only its own column
     null; a payload that is no JSON object makes all of them null.
+
+    ``relaxed`` also reads names without quotes and text in single quotes, as in ``{symbol:'Acme'}``.
+    The column ``relaxed`` then tells whether the payload had any.
     """
+    text, flags = utf8_text(F.col("payload")), []
+    texts = records.withColumn("_text", text)
+    if relaxed:
+        texts = with_computed(records, _text=with_standard_quotes(text))
+        flags = [(F.col("_text") != text).alias("relaxed")]
     return with_event_time(
-        with_members(records, "_order", utf8_text(F.col("payload")), MESSAGE, allow_unquoted_names)
-        .select(*records.columns, "_order.*")
+        with_members(texts, "_order", F.col("_text"), MESSAGE)
+        .select(*records.columns, "_order.*", *flags)
         .withColumnRenamed("timestamp", "epoch_seconds")
     )
 

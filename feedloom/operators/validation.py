@@ -21,7 +21,12 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.json_members import json_kind_sql, utf8_text, with_json_object
+from feedloom.functions.json_members import (
+    json_kind_sql,
+    number_as_spelled,
+    utf8_text,
+    with_json_object,
+)
 from feedloom.functions.staging import with_computed
 from feedloom.operators.formats import Member, MessageFormat
 
@@ -97,14 +102,22 @@ def _with_parsed_members(records: DataFrame, members: Sequence[Member]) -> DataF
     other_message = F.when(F.isnull("_plain"), utf8_text(F.col("payload")))
     values = [f"_object['{member.name}']" for member in members]
     kinds = ", ".join(f"nvl({json_kind_sql(value)}, 'null')" for value in values)
-    texts = ", ".join(f"try_cast({value} AS string)" for value in values)
     return with_computed(
         with_json_object(records, "_object", other_message),
         _kinds=F.expr(f"nvl2(_object, array({kinds}), null)"),
-        _texts=F.expr(f"nvl2(_object, array({texts}), null)"),
+        _texts=F.when(F.isnotnull("_object"), F.array(*map(_parsed_text, members))),
     ).drop("_object")
 
 
+def _parsed_text(member: Member) -> Column:
+    """A member's text. A whole number that the parser took for a double is read again, exactly."""
+    value = F.col("_object")[member.name]
+    if member.form.data_type != "bigint":
+        return value.try_cast("string")
+    spelled = number_as_spelled(F.col("payload").cast("string"), member.name)
+    return F.when(F.schema_of_variant(value) == "DOUBLE", spelled).otherwise(value.try_cast("string"))
+
+
 def _value(member: Member, at: int) -> Column:
     form, text = member.form, F.expr(f"_texts[{at}]")
     parsed = form.read(text) if form.read else text.try_cast(form.data_type)

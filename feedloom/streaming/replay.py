@@ -36,12 +36,15 @@ _ROW_GROUP_BYTES = 4 * 1024**2
 class Replay:
     """Rows sorted into deliveries 1 to ``deliveries``, and an inbox that gets them one by one."""
 
-    def __init__(self, rows: DataFrame, delivery_no: Column, deliveries: int) -> None:
-        self._spark, self._schema, self._deliveries = rows.sparkSession, rows.schema, deliveries
+    def __init__(
+        self, rows: DataFrame, delivery_no: Column, deliveries: int, columns: Sequence[str] = ("*",)
+    ) -> None:
+        self._spark, self._deliveries = rows.sparkSession, deliveries
+        self._schema = rows.select(*columns).schema
         self._waiting = own_work_folder(self._spark, "deliveries")
         self._inbox = work_folder(self._spark, "inbox")
         self.delivery_no = 0
-        writer = rows.withColumn("delivery", delivery_no).write.partitionBy("delivery")
+        writer = rows.select(*columns, delivery_no.alias("delivery")).write.partitionBy("delivery")
         writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self._waiting.path, "append")
 
     @property
@@ -73,12 +76,16 @@ class Replay:
 
 @contextmanager
 def replay_by_arrival(
-    spark: SparkSession, data_dir: str, table: str, cuts: Sequence[datetime]
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    cuts: Sequence[datetime],
+    columns: Sequence[str] = ("*",),
 ) -> Iterator[Replay]:
     """A standard table cut by ``arrived_at``; a row right on a cut goes to the later delivery."""
     read = read_for_decoding if table in RAW_TABLES else read_table
     delivery_no = sum(((F.col("arrived_at") >= cut).cast("int") for cut in cuts), F.lit(1))
-    replay = Replay(read(spark, data_dir, table), delivery_no, len(cuts) + 1)
+    replay = Replay(read(spark, data_dir, table), delivery_no, len(cuts) + 1, columns)
     with state_sized_for(spark, table_path(data_dir, table)):
         yield replay
 
