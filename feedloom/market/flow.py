@@ -58,9 +58,11 @@ def top_symbols(orders: DataFrame, places: int = 10, windows: Windows = SLIDING)
     """Per window the symbols with the most ordered quantity, and their share of all of it.
 
     Each task keeps only its own leaders, so ranking never gathers all of a window's symbols.
+    A volume beyond 64 bits is null, as in ``price_bars``, but has its true place and share.
     """
     sized = named_orders(orders).where("order_quantity > 0")
-    per_symbol = Statistics(volume=("sum", "order_quantity"), order_count=("count", "*"))
+    exact_quantity = "cast(order_quantity AS decimal(19,0))"
+    per_symbol = Statistics(volume=("sum", exact_quantity), order_count=("count", "*"))
     overall = Statistics(total=("sum", "double(order_quantity)"))
     totals = aggregate_panes(sized, [], windows, overall)
     by_volume = Window.partitionBy("start_time").orderBy(F.desc("volume"), "symbol")
@@ -71,6 +73,7 @@ def top_symbols(orders: DataFrame, places: int = 10, windows: Windows = SLIDING)
         .join(totals.drop("end_time"), "start_time")
         .select("start_time", "end_time", "place", "symbol", "volume", "order_count", "total")
         .withColumn("volume_share", F.expr("volume / total"))
+        .withColumn("volume", F.col("volume").try_cast("bigint"))
         .drop("total")
     )
 

@@ -18,7 +18,7 @@ MAX_HOT_KEYS = 100_000
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a lookup table of fixed-width columns once; mark it for broadcast if it is small.
+    """Compute a lookup table of short rows once; mark it for broadcast if it is small.
 
     A larger one is returned unmarked and joined by shuffle, where adaptive execution splits skew.
     """

@@ -12,21 +12,24 @@ from pyspark.sql import functions as F
 # A correlation matrix with an eigenvalue below this is singular but for floating-point error.
 SINGULAR = 1e-12
 
+SAFE_TO_SQUARE = 1e140
+
 
 @dataclass(frozen=True)
 class Moments:
-    """Row count, means and population covariance matrix of some columns."""
+    """Row count and means of some columns, and their population covariance in their ``units``."""
 
     columns: tuple[str, ...]
     count: int
     means: np.ndarray
     covariance: np.ndarray
+    units: np.ndarray
 
     def standardized(self) -> tuple[np.ndarray, np.ndarray]:
         """Each column's scale (1 if it is constant), and the covariance in those scales."""
         scales = np.sqrt(np.diag(self.covariance))
         scales = np.where(scales > 0, scales, 1.0)
-        return scales, self.covariance / np.outer(scales, scales)
+        return scales * self.units, self.covariance / np.outer(scales, scales)
 
     def standard_scores(self) -> list[Column]:
         """Each column as its distance from the mean, in deviations."""
@@ -50,17 +53,30 @@ class LinearModel:
 
 
 def moments(rows: DataFrame, columns: Sequence[str]) -> Moments | None:
-    """The moments of columns that hold only finite numbers; None without rows."""
+    """The moments of columns that hold only finite numbers; None without rows.
+
+    If a column is too large to square, all are measured again in units of their greatest magnitude.
+    The units are powers of 2, which change no digit of any result.
+    """
     size = len(columns)
-    upper = np.triu_indices(size)
-    means = [f"avg(`{column}`)" for column in columns]
-    covariances = [f"covar_pop(`{columns[i]}`, `{columns[j]}`)" for i, j in zip(*upper)]
-    count, *values = rows.selectExpr("count(*)", *means, *covariances).first()
-    if not count:
-        return None
-    covariance = np.zeros((size, size))
-    covariance[upper] = covariance.T[upper] = values[size:]
-    return Moments(tuple(columns), count, np.array(values[:size]), covariance)
+    upper, units = np.triu_indices(size), np.ones(size)
+    while True:
+        scaled = [f"`{column}` / {unit!r}D" for column, unit in zip(columns, units.tolist())]
+        count, greatest, means, products = rows.selectExpr(
+            "count(*)",
+            f"array({', '.join(f'max(abs({value}))' for value in scaled)})",
+            f"array({', '.join(f'avg({value})' for value in scaled)})",
+            f"array({', '.join(f'covar_pop({scaled[i]}, {scaled[j]})' for i, j in zip(*upper))})",
+        ).first()
+        if not count:
+            return None
+        if max(greatest) <= SAFE_TO_SQUARE:
+            covariance = np.zeros((size, size))
+            covariance[upper] = covariance.T[upper] = products
+            return Moments(tuple(columns), count, np.array(means) * units, covariance, units)
+        if not np.isfinite(greatest).all():
+            raise ValueError(f"{tuple(columns)} must hold only finite numbers")
+        units = np.ldexp(0.5, np.frexp(greatest)[1])
 
 
 def fit_least_squares(rows: DataFrame, inputs: Sequence[str], target: str) -> LinearModel | None:
@@ -68,8 +84,6 @@ def fit_least_squares(rows: DataFrame, inputs: Sequence[str], target: str) -> Li
     found = moments(rows, [*inputs, target])
     if found is None:
         return None
-    if not np.isfinite(found.covariance).all():
-        raise OverflowError(f"the values of {found.columns} are too large to square")
     scales, correlation = found.standardized()
     among_inputs, with_target = correlation[:-1, :-1], correlation[:-1, -1]
     weights = np.linalg.lstsq(among_inputs, with_target, rcond=SINGULAR)[0]
@@ -86,7 +100,7 @@ def fit_least_squares(rows: DataFrame, inputs: Sequence[str], target: str) -> Li
 
 def squared_mahalanobis(found: Moments | None) -> Column:
     """Squared distance from the mean under the sample covariance; null if that has no inverse."""
-    if found is None or not np.isfinite(found.covariance).all():
+    if found is None:
         return F.lit(None).cast("double")
     scales, correlation = found.standardized()
     spreads, axes = np.linalg.eigh(correlation)

@@ -11,6 +11,7 @@ from feedloom.functions.numbers import finite, is_finite
 from feedloom.functions.times import DAY, MINUTE
 from feedloom.operators.clipping import sigma_clip
 from feedloom.operators.clustering import refine_clusters
+from feedloom.operators.joins import broadcast_if_small
 from feedloom.operators.linear import fit_least_squares, moments, squared_mahalanobis
 from feedloom.operators.ordering import number_rows
 from feedloom.operators.series import OWNED, in_blocks
@@ -51,32 +52,34 @@ def drift_trends(readings: DataFrame, min_times: int = 20, max_clock_error: int
     """A least-squares line through the radiation of each sensor with ``min_times`` distinct times.
 
     Readings whose event time is further than ``max_clock_error`` from their arrival are left out.
+    The error comes from a second fit to the first one's residuals, as subtracting the explained from
+    the whole variance would leave mostly rounding for a steep, straight drift.
     """
     clock_error = F.expr("abs(unix_micros(event_time) - unix_micros(arrived_at))")
     usable = timed(_with_finite(readings, "radiation_level"))
-    spreads = (
-        usable.where(clock_error <= max_clock_error * 1_000_000)
-        .groupBy("sensor_uuid")
+    usable = usable.where(clock_error <= max_clock_error * 1_000_000)
+    lines = usable.groupBy("sensor_uuid").agg(
+        F.expr("count(DISTINCT epoch_seconds) AS times"),
+        F.expr("max(epoch_seconds) AS now"),
+        F.expr("regr_slope(radiation_level, epoch_seconds) AS slope"),
+    )
+    refined = (
+        usable.join(broadcast_if_small(lines.where(F.col("times") >= min_times)), "sensor_uuid")
+        .selectExpr("*", "now - epoch_seconds AS age", "radiation_level + slope * age AS detrended")
+        .groupBy("sensor_uuid", "slope")
         .agg(
             F.expr("count(*) AS reading_count"),
-            F.expr("count(DISTINCT epoch_seconds) AS times"),
-            F.expr("max(epoch_seconds) - avg(epoch_seconds) AS mean_age"),
-            F.expr("avg(radiation_level) AS mean_level"),
-            F.expr("var_pop(epoch_seconds) AS time_variance"),
-            F.expr("var_pop(radiation_level) AS level_variance"),
-            F.expr("covar_pop(epoch_seconds, radiation_level) AS covariance"),
+            F.expr("avg(detrended) AS level_now"),
+            F.expr("var_pop(detrended) AS variance"),
+            F.expr("regr_slope(detrended, age) * covar_pop(detrended, age) AS explained"),
         )
     )
-    return (
-        spreads.where(F.col("times") >= min_times)
-        .withColumn("slope", F.expr("try_divide(covariance, time_variance)"))
-        .selectExpr(
-            "sensor_uuid",
-            "reading_count",
-            f"slope * {DAY} AS drift_per_day",
-            "mean_level + slope * mean_age AS level_now",
-            "sqrt(greatest(level_variance - slope * covariance, 0)) AS rmse",
-        )
+    return refined.selectExpr(
+        "sensor_uuid",
+        "reading_count",
+        f"slope * {DAY} AS drift_per_day",
+        "level_now",
+        "sqrt(greatest(variance - explained, 0)) AS rmse",
     )
 
 

@@ -145,13 +145,27 @@ def test_a_forecast_does_not_look_at_its_own_window(spark):
     assert forecast(20.0) == pytest.approx(forecast(5000.0))
 
 
-def test_a_steady_drift_leaves_no_residual(spark):
-    offsets = np.random.default_rng(3).integers(0, 3000, (5, 40)).tolist()
+@pytest.mark.parametrize(("slope", "span"), [(0.01, 3_000), (0.25, 3_000), (1, 86_400)])
+def test_a_steady_drift_leaves_no_residual(spark, slope, span):
+    offsets = np.random.default_rng(3).integers(0, span, (24, 40)).tolist()
     rows = [
-        reading(0, f"s{number}", NOON + offset, radiation_level=200 + offset / 100)
+        reading(0, f"s{number}", NOON + offset, radiation_level=200 + offset * slope)
         for number, series in enumerate(offsets)
         for offset in series
     ]
-    for trend in models.drift_trends(frame(spark, SENSOR_READING, rows)).collect():
-        assert trend.drift_per_day == pytest.approx(864)
-        assert trend.rmse < 1e-6
+    trends = models.drift_trends(frame(spark, SENSOR_READING, rows)).collect()
+    assert [trend.drift_per_day for trend in trends] == pytest.approx([slope * 86_400] * 24)
+    assert max(trend.rmse for trend in trends) < 1e-9
+
+
+def test_a_reading_too_large_to_square_stops_no_model(spark):
+    levels = [*np.random.default_rng(4).normal(20, 2, 41)]
+    levels[5] = 1e200
+    rows = [
+        reading(n, "a", int(CUT) + (n - 40) * 900, ambient_temperature=level, humidity=3 * level)
+        for n, level in enumerate(levels)
+    ]
+    gap = reading(99, "b", NOON, ambient_temperature=2e200, humidity=None)
+    readings = frame(spark, SENSOR_READING, [*rows, gap])
+    assert np.isfinite(models.temperature_forecast(readings).first().predicted)
+    assert models.fill_humidity(readings).first().predicted_humidity == pytest.approx(6e200)
