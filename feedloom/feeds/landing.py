@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedloom.schemas import MARKET_TOPIC, SENSOR_TOPIC
 from feedloom.sinks.files import write_batch
-from feedloom.sources.topics import Topics, TopicTable
+from feedloom.sources.topics import DEFAULT_PARTITIONS, Topics, TopicTable
 from feedloom.streaming.backlog import backlog
 from feedloom.streaming.jobs import DEFAULT_TRIGGER, UNTIL_DRAINED, Job, Stream, batch_name
 from feedloom.workspace import work_folder
@@ -76,9 +76,11 @@ def start_landing(
     return Job(stream.for_each_batch(messages, land).queries, counts)
 
 
-def landing_table(spark: SparkSession, path: str) -> TopicTable:
+def landing_table(
+    spark: SparkSession, path: str, partitions: int = DEFAULT_PARTITIONS
+) -> TopicTable:
     """A topic table whose records keep the id of the feed message that they came from."""
-    return TopicTable(spark, path, "message_id bigint")
+    return TopicTable(spark, path, "message_id bigint", partitions)
 
 
 def feed_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:

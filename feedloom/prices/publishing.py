@@ -3,38 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.operators.joins import broadcast_if_small
 from feedloom.operators.ordering import number_rows
 from feedloom.prices import wire
 from feedloom.prices.files import bad_lines, check_lines, long_prices
+from feedloom.prices.replay import replay_prices
 from feedloom.schemas import PRICE_TOPIC
-from feedloom.sinks.files import read_batches, write_batch
+from feedloom.sinks.files import read_batches, write_batch, write_table
 from feedloom.sinks.receipts import Receipt
-from feedloom.sources.lines import numbered_lines, read_lines, stream_lines
+from feedloom.sources.lines import file_id_type, numbered_lines, read_lines, stream_lines
 from feedloom.sources.tables import read_for_decoding, read_table, table_path
 from feedloom.sources.topics import Topics, TopicTable, Written
 from feedloom.streaming.jobs import UNTIL_DRAINED, Stream, batch_name
 from feedloom.streaming.replay import Replay
+from feedloom.topics.maintenance import compact
 from feedloom.topics.routing import Routing
 from feedloom.workspace import materialize, work_folder
 
 # What a topic table stores beside each published record, so that it can be traced to its line.
 SOURCE_COLUMNS = "file_id bigint, line_no bigint, price_date string, price double"
 
-FILE_RECEIPT = (
-    "file_id bigint, run_no int, data_lines bigint, bad_lines bigint, records_written bigint"
-)
+_FILE_COUNTS = "run_no int, data_lines bigint, bad_lines bigint, records_written bigint"
+
+
+class BadLineError(ValueError):
+    """A publisher in stop-on-error mode met a bad line; the message names its file and number."""
 
 
 @dataclass(frozen=True)
 class Publisher:
     """Publishes price files to ``topic`` and sets their bad lines aside in ``quarantine``.
 
-    Its methods take the files' location, as understood by ``sources.lines``.
+    Its methods take the files' location, as understood by ``sources.lines``. With
+    ``stop_on_error``, one bad line in any file fails a run before it has sent anything.
     """
 
     spark: SparkSession
@@ -43,13 +49,18 @@ class Publisher:
     topic: str = PRICE_TOPIC
     routing: Routing = wire.PRICE_ROUTING
     symbols: Sequence[str] = wire.FILE_SYMBOLS
+    stop_on_error: bool = False
 
     def publish(self, location: str, in_order: bool = False) -> Receipt:
         """Publish all files, by default in no particular order, which needs no sort.
 
         ``in_order`` is for topic tables: offsets then follow file and line without gaps.
         """
-        written, refused = self._send(read_lines(self.spark, location), in_order=in_order)
+        return self.publish_lines(read_lines(self.spark, location), in_order)
+
+    def publish_lines(self, lines: DataFrame, in_order: bool = False) -> Receipt:
+        """Like ``publish``, for files that have been read as numbered lines."""
+        written, refused = self._send(lines, in_order=in_order)
         return Receipt(self.topic, written.count, refused.count()).logged()
 
     def publish_and_replay(self, location: str) -> DataFrame:
@@ -84,6 +95,8 @@ class Publisher:
     ) -> tuple[Written, DataFrame]:
         """Write the records of the good lines and quarantine the bad ones; return both."""
         checked = check_lines(lines, self.symbols)
+        if self.stop_on_error and (bad := bad_lines(checked).orderBy("file_id", "line_no").first()):
+            raise BadLineError(f"file {bad.file_id}, line {bad.line_no}: {bad.reason}")
         partition = self.routing.partition_of(F.col("symbol"))
         prices = long_prices(checked, self.symbols).withColumn("partition_no", partition)
         if in_order:
@@ -109,6 +122,11 @@ class Publisher:
         )
 
 
+def read_receipts(spark: SparkSession, location: str, receipts: str) -> DataFrame:
+    """The receipts that ``publish_new_files`` has stored for the files at ``location``."""
+    return read_batches(spark, receipts, f"file_id {file_id_type(location)}, {_FILE_COUNTS}")
+
+
 def _counts_by_file(lines: DataFrame, refused: DataFrame, records: DataFrame) -> DataFrame:
     """Per file its data lines, and the bad lines and records that have been stored for it."""
     return (
@@ -168,4 +186,63 @@ def price_publish_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(read_for_decoding(spark, data_dir, "price_lines"), half, deliveries=3)
     for _ in replay.deliveries():
         publisher.publish_new_files(replay.location, receipts, checkpoint)
-    return read_batches(spark, receipts, FILE_RECEIPT)
+    return read_receipts(spark, replay.location, receipts)
+
+
+def price_publish_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the price files in stop-on-error mode, and after a stop again without the bad lines."""
+    publisher = replace(_publisher_in(spark, work_folder(spark, "price-publish")), stop_on_error=True)
+    lines = read_for_decoding(spark, data_dir, "price_lines")
+    checked = check_lines(lines)
+
+    def stored_per_file(name: str) -> DataFrame:
+        return publisher.topics.read(PRICE_TOPIC).groupBy("file_id").agg(F.count("*").alias(name))
+
+    try:
+        publisher.publish_lines(lines)
+        failed = False
+    except BadLineError:
+        failed = True
+    after_first = materialize(stored_per_file("records_after_first"), "counts")
+    if failed:
+        publisher.publish_lines(checked.where("reason IS NULL").select(*lines.columns))
+
+    first_bad = [F.min("line_no").alias("stop_line_no"), F.min_by("reason", "line_no").alias("reason")]
+    return (
+        read_table(spark, data_dir, "price_lines")
+        .select("file_id")
+        .distinct()
+        .join(bad_lines(checked).groupBy("file_id").agg(*first_bad), "file_id", "left")
+        .withColumn("first_failed", F.lit(failed))
+        .join(after_first, "file_id", "left")
+        .join(stored_per_file("records_at_end"), "file_id", "left")
+        .fillna(0, ["records_after_first", "records_at_end"])
+    )
+
+
+def price_topic_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the price files twice, replay the topic, and mark what a compacted copy of it keeps."""
+    folder, files = work_folder(spark, "price-lifecycle"), table_path(data_dir, "price_lines")
+    topics = TopicTable(spark, f"{folder}/topics")
+    publisher = Publisher(spark, topics, f"{folder}/quarantine")
+    publisher.publish(files, in_order=True)
+    ends = topics.read(PRICE_TOPIC).groupBy("partition_no").agg(F.max("record_offset").alias("end"))
+    first_run = broadcast_if_small(ends)
+    publisher.publish(files, in_order=True)
+
+    place = ["partition_no", "record_offset"]
+    copy = write_table(compact(topics.read(PRICE_TOPIC)), f"{folder}/compacted", ["partition_no"])
+    return (
+        replay_prices(topics, quarantine=None)
+        .join(first_run, "partition_no")
+        .join(copy.select(*place, "superseded"), place, "left")
+        .selectExpr(
+            *place,
+            "record_key",
+            "symbol",
+            "price_date",
+            "price",
+            "if(record_offset <= end, 1, 2) AS run_no",
+            "superseded IS NOT NULL AS kept",
+        )
+    )

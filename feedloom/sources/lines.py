@@ -50,6 +50,11 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     return numbered.selectExpr("file_id", "lines_before + 1 AS line_no", "line_text")
 
 
+def file_id_type(location: str) -> str:
+    """The SQL type of ``file_id`` for the files at ``location``."""
+    return "bigint" if _is_line_table(location) else "string"
+
+
 def _is_line_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 

@@ -8,6 +8,7 @@ streaming query's checkpoint remembers how far it got.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from feedloom.folders import Folder
 from feedloom.schemas import BROKER_RECORD
-from feedloom.sinks.files import read_batches, write_batch
+from feedloom.sinks.files import new_folder, read_batches
 from feedloom.sources.tables import spread_if_small, stream_parquet
 
 # The record columns, and what Spark's Kafka connector calls them.
@@ -32,6 +33,8 @@ _CONNECTOR_NAMES = {
 }
 _SENT_COLUMNS = ("topic", "partition_no", "record_key", "payload")
 
+DEFAULT_PARTITIONS = 4
+
 
 @dataclass(frozen=True)
 class Written:
@@ -81,6 +84,11 @@ class Capture:
 class TopicTable:
     """Topics in Parquet, in folders by batch, topic and partition. A named batch is written once.
 
+    Records that name no partition are spread over ``partitions``: by key, or else in turn. Those
+    that bring no offset get a unique one above all earlier ones. Offsets have gaps, so that tasks
+    can hand them out on their own. They rise with ``arrived_at`` if the records have it, which
+    takes a sort of the batch. A table takes one writer at a time.
+
     Further columns of the written records are stored too; ``extra_columns`` declares those that
     reads should return, as in ``"message_id bigint"``.
     """
@@ -88,6 +96,7 @@ class TopicTable:
     spark: SparkSession
     path: str
     extra_columns: str = ""
+    partitions: int = DEFAULT_PARTITIONS
 
     def read(self, topic: str, partitions: Sequence[int] | None = None) -> DataFrame:
         records = read_batches(self.spark, self.path, self._schema()).where(F.col("topic") == topic)
@@ -101,10 +110,31 @@ class TopicTable:
         return records.where(F.col("topic") == topic).drop("batch")
 
     def write(self, records: DataFrame, batch: str | None = None) -> Written:
-        if "partition_no" not in records.columns:
-            records = records.withColumn("partition_no", F.lit(0))
-        stored = write_batch(_as_bytes(records), self.path, batch, ["topic", "partition_no"])
-        return Written(stored, stored.count())
+        target = Folder(self.spark, f"{self.path}/batch={batch or uuid.uuid4()}")
+        used_offsets = Folder(self.spark, f"{self.path}/_offsets")
+        placed = self._placed(_as_bytes(records), max(used_offsets.numbers(), default=-1) + 1)
+        reader = self.spark.read.schema(placed.schema)
+        if target.exists():
+            return Written(stored := reader.parquet(target.path), stored.count())
+        with new_folder(self.spark, target.path) as draft:
+            placed.write.mode("append").partitionBy("topic", "partition_no").parquet(draft)
+            count, last = reader.parquet(draft).agg(F.count("*"), F.max("record_offset")).first()
+            if last is not None:
+                # Noted before the records appear, so that a failure can leave only a gap.
+                Folder(self.spark, f"{used_offsets.path}/{last}").create()
+        return Written(reader.parquet(target.path), count)
+
+    def _placed(self, records: DataFrame, first_offset: int) -> DataFrame:
+        if "record_offset" not in records.columns:
+            place = F.monotonically_increasing_id()
+            if "arrived_at" in records.columns:
+                records = records.withColumn("record_offset", place)
+                records = records.orderBy("arrived_at", "record_offset")
+            records = records.withColumn("record_offset", place + first_offset)
+        if "partition_no" in records.columns:
+            return records
+        spread = F.nvl2("record_key", F.xxhash64("record_key"), "record_offset")
+        return records.withColumn("partition_no", F.pmod(spread, F.lit(self.partitions)).cast("int"))
 
     def _schema(self) -> str:
         stored = (
@@ -116,7 +146,12 @@ class TopicTable:
 
 @dataclass(frozen=True)
 class Broker:
-    """Topics on Kafka; needs the ``spark-sql-kafka`` package. Delivery is at least once."""
+    """Topics on Kafka; needs the ``spark-sql-kafka`` package. Delivery is at least once.
+
+    A stream's first batch takes all that the topic retains, so that none of it is late. The option
+    ``maxOffsetsPerTrigger`` bounds the batches, but then a partition that is read ahead of the
+    others moves the watermark past their records: widen the job's delay to match.
+    """
 
     spark: SparkSession
     servers: str

@@ -6,16 +6,18 @@ The accounts, prices and broken lines are made up for the tests.
 from __future__ import annotations
 
 import gzip
+from dataclasses import replace
 
 import pytest
 
 from feedloom.delimited import inspection, loading
-from feedloom.prices.publishing import Publisher
+from feedloom.prices.publishing import BadLineError, Publisher, read_receipts
 from feedloom.prices.replay import export_wide_file, replay_prices
 from feedloom.schemas import PRICE_TOPIC
 from feedloom.sinks.receipts import Receipt
 from feedloom.sources.lines import read_lines, stream_text
 from feedloom.sources.topics import TopicTable
+from feedloom.topics.maintenance import compact
 from feedloom.topics.routing import Routing
 from tests.support import assert_rows, overridden, rows_of, stored_rows
 
@@ -111,8 +113,11 @@ def test_each_new_file_is_published_once(spark, folder, publisher, tmp_path):
         if name:
             (folder / name).write_text(text)
         publisher.publish_new_files(str(folder), receipts, f"{tmp_path}/checkpoint")
-    columns = ("run_no", "data_lines", "bad_lines", "records_written")
-    assert rows_of(spark.read.parquet(receipts).select(*columns)) == [(1, 2, 1, 2), (2, 0, 0, 0)]
+    stored = rows_of(read_receipts(spark, str(folder), receipts))
+    assert [(name[-5:], *counts) for name, *counts in stored] == [
+        ("1.csv", 1, 2, 1, 2),
+        ("2.csv", 2, 0, 0, 0),
+    ]
     assert len(list((tmp_path / "receipts").iterdir())) == 2
     assert publisher.topics.read(PRICE_TOPIC).count() == 2
 
@@ -124,3 +129,27 @@ def test_the_topic_can_be_exported_as_a_wide_file_again(folder, publisher, tmp_p
     files = [path.read_text().splitlines() for path in (tmp_path / "export").glob("*.csv")]
     assert {lines[0] for lines in files} == {"date,AAPL price,MSFT price"}
     assert sorted(line for lines in files for line in lines[1:]) == ["d1,1.0,2.5", "d2,3.0,4.0"]
+
+
+def test_unordered_publishing_gives_rising_offsets_by_which_a_topic_compacts(folder, publisher):
+    for name, text in (("1.csv", "header\nd1,1,2\nd2,3,4\n"), ("2.csv", "header\nd1,5,6\n")):
+        (folder / name).write_text(text)
+        publisher.publish(str(folder / name))
+    replayed = rows_of(replay_prices(publisher.topics, None))
+    assert len({row[:2] for row in replayed if row[1] is not None}) == 6
+    assert [row[-1] for row in replayed] == [1, 3, 5, 2, 4, 6]
+    compacted = compact(publisher.topics.read(PRICE_TOPIC))
+    assert rows_of(compacted.select("partition_no", "record_offset", "superseded")) == [
+        (*replayed[2][:2], 2),
+        (*replayed[5][:2], 2),
+    ]
+
+
+def test_stop_on_error_sends_nothing_not_even_from_clean_files(folder, publisher, tmp_path):
+    (folder / "1.csv").write_text("header\nd1,1,2\n")
+    (folder / "2.csv").write_text("header\nd2,3,4\nd3,n/a,4\nd4\n")
+    strict = replace(publisher, stop_on_error=True)
+    with pytest.raises(BadLineError, match="2.csv, line 3: bad_first_price"):
+        strict.publish(str(folder))
+    assert [path.name for path in tmp_path.iterdir()] == ["files"]
+    assert strict.publish(str(folder / "1.csv")) == Receipt(PRICE_TOPIC, written=2, refused=0)
