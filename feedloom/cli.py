@@ -9,6 +9,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,20 +18,21 @@ from feedloom.delimited.cells import SEPARATOR
 from feedloom.feeds import landing
 from feedloom.live.service import run_service
 from feedloom.market.aggregates import MARKET_ORDER_AGG, start_order_aggregates
+from feedloom.market.archive import start_order_archive
 from feedloom.plans.catalog import QUERIES
 from feedloom.prices import replay
 from feedloom.prices.publishing import Publisher
 from feedloom.prices.wire import PRICE_PARTITIONS, PRICE_ROUTING
 from feedloom.schemas import FEED_MESSAGE, MARKET_TOPIC, PRICE_TOPIC, SENSOR_TOPIC
-from feedloom.sensors.averages import SENSOR_AVERAGES, start_sensor_averages
+from feedloom.sensors.averages import SENSOR_AVERAGES, open_windows, start_sensor_averages
 from feedloom.sensors.lines import LINE_MEANS, start_line_means
 from feedloom.session import build_session
 from feedloom.sinks.files import write_table
-from feedloom.sinks.keyed import KeyedSink, KeyedTable, Layout
+from feedloom.sinks.keyed import Compacting, KeyedSink, KeyedTable, Layout
 from feedloom.sinks.wide_column import WideColumnTable
 from feedloom.sources.lines import stream_text
 from feedloom.sources.tables import stream_parquet
-from feedloom.sources.topics import Broker, Topics
+from feedloom.sources.topics import DEFAULT_PARTITIONS, Broker, Topics
 from feedloom.streaming.jobs import DEFAULT_TRIGGER, UNTIL_DRAINED
 from feedloom.streaming.progress import STREAM_PROGRESS
 from feedloom.topics.routing import Routing
@@ -58,7 +60,8 @@ def land_feed(options: Options) -> None:
         messages = landing.lines_as_messages(stream_text(spark, options.source), options.text_of)
     else:
         messages = stream_parquet(spark, options.source, FEED_MESSAGE)
-    channels, topics = dict(options.channel) or landing.CHANNELS, _topics(spark, options)
+    channels = dict(options.channel) or landing.CHANNELS
+    topics = _topics(spark, options, options.partition_count)
     landing.start_landing(
         messages, channels, topics, options.notices, options.checkpoint, options.trigger
     ).wait()
@@ -79,7 +82,22 @@ def order_aggregates(options: Options) -> None:
     spark = _session(options)
     records = _topics(spark, options).stream(MARKET_TOPIC)
     table = _table(spark, options, MARKET_ORDER_AGG)
-    start_order_aggregates(records, table, options.checkpoint, options.trigger).wait()
+    start_order_aggregates(
+        records, table, options.checkpoint, options.trigger, relaxed=options.relaxed
+    ).wait()
+
+
+def archive_orders(options: Options) -> None:
+    """Stream the order topic into an archive of typed orders."""
+    records = _topics(_session(options), options).stream(MARKET_TOPIC)
+    start_order_archive(
+        records, options.archive, options.checkpoint, options.trigger, options.relaxed
+    ).wait()
+
+
+def inspect_checkpoint(options: Options) -> None:
+    """Report the watermark and the open windows of a stopped sensor-averages job."""
+    _report(open_windows(_session(options), options.checkpoint), options)
 
 
 def service(options: Options) -> None:
@@ -108,7 +126,7 @@ def publish_prices(options: Options) -> None:
     pinned = {key: int(number) for key, number in options.pin} or PRICE_ROUTING.pinned
     topics, routing = _topics(spark, options), Routing(pinned, options.partition_count)
     publisher = Publisher(spark, topics, options.quarantine, options.topic, routing)
-    publisher.publish(options.files, options.in_order)
+    replace(publisher, stop_on_error=options.stop_on_error).publish(options.files, options.in_order)
 
 
 def replay_prices(options: Options) -> None:
@@ -159,18 +177,19 @@ def _session(options: Options) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(settings=dict(options.conf))
 
 
-def _topics(spark: SparkSession, options: Options) -> Topics:
+def _topics(spark: SparkSession, options: Options, partitions: int = DEFAULT_PARTITIONS) -> Topics:
     scheme, _, servers = options.topics.partition("://")
     if scheme == "kafka":
         return Broker(spark, servers, dict(options.broker_option))
-    return landing.landing_table(spark, options.topics)
+    return landing.landing_table(spark, options.topics, partitions)
 
 
 def _table(spark: SparkSession, options: Options, layout: Layout) -> KeyedSink:
     scheme, _, keyspace = options.tables.partition("://")
     if scheme == "cassandra":
         return WideColumnTable(keyspace, layout)
-    return KeyedTable.under(spark, options.tables, layout)
+    table = KeyedTable.under(spark, options.tables, layout)
+    return Compacting(table, options.compact_above) if options.compact_above else table
 
 
 def _report(rows: DataFrame, options: Options) -> None:
@@ -198,10 +217,14 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--text-of", metavar="CHANNEL", help="or text, a message per line")
     added.add_argument("--notices", required=True, help="folder for status and presence notices")
     _add_pairs(added, "--channel", "CHANNEL=TOPIC", "where a channel's messages go")
+    added.add_argument("--partition-count", type=int, default=DEFAULT_PARTITIONS)
 
     topic_to_table = (_add_topics, _add_tables, _add_checkpoint, _add_trigger)
     command(sensor_averages, *topic_to_table, _add_quarantine)
-    command(order_aggregates, *topic_to_table)
+    command(inspect_checkpoint, _add_checkpoint, _add_output)
+    command(order_aggregates, *topic_to_table, _add_relaxed)
+    added = command(archive_orders, _add_topics, _add_checkpoint, _add_trigger, _add_relaxed)
+    added.add_argument("archive", help="folder for the orders and the quarantined records")
 
     added = command(service, _add_topics, _add_tables, _add_trigger)
     added.add_argument("--folder", required=True, help="for checkpoints, quarantine and progress")
@@ -215,6 +238,7 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--topic", default=PRICE_TOPIC)
     added.add_argument("--partition-count", type=int, default=PRICE_ROUTING.partitions)
     added.add_argument("--in-order", action="store_true", help="number records by file and line")
+    added.add_argument("--stop-on-error", action="store_true", help="a bad line stops the run")
     _add_pairs(added, "--pin", "SYMBOL=PARTITION", "a symbol with a partition of its own")
 
     added = command(replay_prices, _add_topics, _add_quarantine, _add_output)
@@ -247,6 +271,11 @@ def _add_topics(parser: argparse.ArgumentParser) -> None:
 
 def _add_tables(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--tables", required=True, help="cassandra://KEYSPACE, or a folder")
+    parser.add_argument("--compact-above", type=int, metavar="WRITES", help="for tables in a folder")
+
+
+def _add_relaxed(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--relaxed", action="store_true", help="read bare names and single quotes")
 
 
 def _add_quarantine(parser: argparse.ArgumentParser) -> None:

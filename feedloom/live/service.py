@@ -7,7 +7,7 @@ those have been worked off.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,8 @@ from feedloom.sinks.keyed import KeyedSink, KeyedTable
 from feedloom.sources.tables import read_table, table_path
 from feedloom.sources.topics import Capture, TopicSource
 from feedloom.streaming.backlog import state_sized_for
-from feedloom.streaming.jobs import DEFAULT_TRIGGER, UNTIL_DRAINED, WITHOUT_PAUSE, Job
-from feedloom.streaming.progress import STREAM_PROGRESS, ProgressRecorder
+from feedloom.streaming.jobs import DEFAULT_TRIGGER, UNTIL_DRAINED, Job
+from feedloom.streaming.progress import STREAM_PROGRESS, ProgressRecorder, WatchedSink
 from feedloom.workspace import work_folder
 
 _RECORDED_TABLES = {SENSOR_TOPIC: "sensor_topic", MARKET_TOPIC: "market_topic"}
@@ -59,16 +59,21 @@ def run_service(
     folder: str,
     trigger_interval: str | None = DEFAULT_TRIGGER,
     waiting: Mapping[str, int] | None = None,
+    stop_when: Callable[[Job], bool] | None = None,
 ) -> None:
-    """Run both jobs until they end, recording every batch in the table ``stream_progress``.
+    """Run both jobs until they end or ``stop_when`` holds; record each batch in ``stream_progress``.
 
     If one stream fails, the others are stopped and its error is raised, so that whatever restarts
     the application brings all of them back from their checkpoints. For topics that don't report
     their backlog, ``waiting`` gives by stream name the number of records there are at the start.
     """
-    job = start_window_jobs(topics, sensor_table, market_table, folder, trigger_interval)
+    sinks = {
+        averages.STREAM_NAME: WatchedSink(sensor_table),
+        aggregates.STREAM_NAME: WatchedSink(market_table),
+    }
+    job = start_window_jobs(topics, *sinks.values(), folder, trigger_interval)
     progress = KeyedTable.under(spark, folder, STREAM_PROGRESS)
-    ProgressRecorder(spark, job, progress, waiting).supervise()
+    ProgressRecorder(spark, job, progress, waiting, sinks).supervise(stop_when=stop_when)
 
 
 def _recorded_topics(spark: SparkSession, data_dir: str) -> Capture:
@@ -80,15 +85,21 @@ def _window_tables(spark: SparkSession, folder: str) -> list[KeyedTable]:
     return [KeyedTable.under(spark, folder, each) for each in (SENSOR_AVERAGES, MARKET_ORDER_AGG)]
 
 
+def _all_have_fired(job: Job) -> bool:
+    return all(query.lastProgress is not None for query in job.queries)
+
+
 def live_broker_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the service on recorded topics until it has caught up; count its rows per window."""
+    """Run the service on its 3-minute clock over recorded topics; count its rows per window.
+
+    A recording is used up by the first tick. Instead of waiting for the second, which would write
+    the closed windows, the service is then stopped and drained, as for a planned shutdown.
+    """
     folder, topics = work_folder(spark, "service"), _recorded_topics(spark, data_dir)
     tables = _window_tables(spark, folder)
-    with (
-        state_sized_for(spark, *topics.paths.values()),
-        start_window_jobs(topics, *tables, folder, WITHOUT_PAUSE) as job,
-    ):
-        job.catch_up()
+    with state_sized_for(spark, *topics.paths.values()):
+        run_service(spark, topics, *tables, folder, stop_when=_all_have_fired)
+        run_service(spark, topics, *tables, folder, UNTIL_DRAINED)
     sensor_rows, market_rows = (
         table.read().select(F.lit(table.layout.name).alias("table_name"), "start_time", "end_time")
         for table in tables

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedloom.sinks.keyed import KeyedSink, Layout
@@ -34,12 +35,39 @@ STREAM_PROGRESS = Layout(
 )
 
 
+@dataclass
+class WatchedSink:
+    """A sink that counts its ``failures``.
+
+    It computes the rows before it hands them on, so that a fault in reading or decoding them, which
+    would else surface inside the write, doesn't count.
+    """
+
+    sink: KeyedSink
+    failures: int = 0
+
+    def upsert(self, rows: DataFrame) -> None:
+        try:
+            rows.persist().count()
+            self._write(rows)
+        finally:
+            rows.unpersist()
+
+    def _write(self, rows: DataFrame) -> None:
+        try:
+            self.sink.upsert(rows)
+        except Exception:
+            self.failures += 1
+            raise
+
+
 class ProgressRecorder:
     """Copies the progress reports of a job's queries, of which Spark keeps only the last hundred.
 
     ``backlog_records`` is how far the slowest partition is behind, where the source reports that,
     as a broker does. For other sources, ``waiting`` can give by stream name the records waiting
-    at the start, and the backlog is what is left of them.
+    at the start, and the backlog is what is left of them. ``sinks`` gives by stream name the sinks
+    whose failures are ``failed_writes``; any other failure is only an ``error``.
     """
 
     def __init__(
@@ -48,15 +76,18 @@ class ProgressRecorder:
         job: Job,
         table: KeyedSink,
         waiting: Mapping[str, int] | None = None,
+        sinks: Mapping[str, WatchedSink] | None = None,
     ) -> None:
         self._spark, self._job, self._table = spark, job, table
-        self._waiting = Counter(waiting)
+        self._waiting, self._sinks = Counter(waiting), sinks or {}
         self._last_batch: dict[str, int] = {}
 
-    def supervise(self, every_seconds: float = 60) -> None:
+    def supervise(
+        self, every_seconds: float = 60, stop_when: Callable[[Job], bool] | None = None
+    ) -> None:
         """Record until the job ends; a failure is recorded and then raised."""
         try:
-            self._job.wait(self.record, every_seconds)
+            self._job.wait(self.record, every_seconds, stop_when)
         finally:
             self.record()
 
@@ -76,11 +107,12 @@ class ProgressRecorder:
                 self._last_batch[query.name] = report["batchId"]
                 rows.append(self._finished_batch(report))
         if error := query.exception():
+            sink = self._sinks.get(query.name)
             rows.append(
                 {
                     "batch_id": self._last_batch.get(query.name, -1) + 1,
                     "started_at": datetime.now(UTC),
-                    "failed_writes": 1,
+                    "failed_writes": sink.failures if sink else 0,
                     "error": str(error),
                 }
             )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from feedloom.live.service import live_progress_report, run_service, start_window_jobs
 from feedloom.market.aggregates import MARKET_ORDER_AGG
@@ -30,6 +31,16 @@ from tests.support import (
 SERVERS = "broker.invalid:9092"
 
 
+def recorded_paths(data_dir: str) -> dict[str, str]:
+    tables = {SENSOR_TOPIC: "sensor_topic", MARKET_TOPIC: "market_topic"}
+    return {topic: table_path(data_dir, name) for topic, name in tables.items()}
+
+
+def window_tables(spark, folder) -> list[KeyedTable]:
+    layouts = (SENSOR_AVERAGES, MARKET_ORDER_AGG)
+    return [KeyedTable.under(spark, str(folder), layout) for layout in layouts]
+
+
 def test_a_replay_assigns_partitions_and_starts_at_the_earliest_offset(spark, tmp_path):
     connector = StandIn(spark, tmp_path, [(b"key", b"value", "prices", 1, 7, at(NOON), 0)])
     read = Broker(spark, SERVERS, {"minPartitions": "5"}, connector.name).read("prices", [0, 1])
@@ -72,9 +83,7 @@ def test_a_failed_write_is_recorded_and_stops_the_whole_service(spark, tmp_path,
         def upsert(self, rows):
             raise ConnectionError("the store is down")
 
-    tables = {SENSOR_TOPIC: "sensor_topic", MARKET_TOPIC: "market_topic"}
-    paths = {topic: table_path(awkward_dir, name) for topic, name in tables.items()}
-    sensor_table = KeyedTable.under(spark, str(tmp_path), SENSOR_AVERAGES)
+    paths, (sensor_table, _) = recorded_paths(awkward_dir), window_tables(spark, tmp_path)
     with pytest.raises(StreamingQueryException, match="the store is down"):
         run_service(spark, Capture(spark, paths), sensor_table, Unreachable(), str(tmp_path))
     assert spark.streams.active == []
@@ -92,3 +101,29 @@ def test_the_progress_report_accounts_for_every_record(spark, awkward_dir):
     assert reading["watermark_time"] < closing["watermark_time"]
     assert reading["state_rows"] > closing["state_rows"] > 0
     assert report.select("stream_name").distinct().count() == 3
+
+
+def test_a_fault_in_the_source_is_an_error_but_no_failed_write(spark, tmp_path, awkward_dir):
+    class Garbled(Capture):
+        def stream(self, topic):
+            garbled = F.expr(f"if(topic = '{MARKET_TOPIC}', raise_error('garbled'), payload)")
+            return super().stream(topic).withColumn("topic", F.lit(topic)).withColumn("payload", garbled)
+
+    topics = Garbled(spark, recorded_paths(awkward_dir))
+    with pytest.raises(StreamingQueryException, match="garbled"):
+        run_service(spark, topics, *window_tables(spark, tmp_path), str(tmp_path))
+    progress = KeyedTable.under(spark, str(tmp_path), STREAM_PROGRESS).read()
+    errors = progress.where("error LIKE '%garbled%'").select("stream_name", "failed_writes")
+    assert rows_of(errors) == [("market-orders-agg", 0)]
+
+
+def test_by_default_every_stream_fires_every_three_minutes(spark, tmp_path, awkward_dir):
+    triggers = []
+
+    def note_triggers(job) -> bool:
+        triggers[:] = [query._jsq.streamingQuery().trigger().intervalMs() for query in job.queries]
+        return all(query.lastProgress is not None for query in job.queries)
+
+    topics, tables = Capture(spark, recorded_paths(awkward_dir)), window_tables(spark, tmp_path)
+    run_service(spark, topics, *tables, str(tmp_path), stop_when=note_triggers)
+    assert triggers == [180_000] * 3 and spark.streams.active == []
