@@ -1,117 +1,30 @@
-"""Every named query: a function of a session and the folder that holds the standard tables."""
+"""Every named query: a public function whose first parameters are ``spark`` and ``data_dir``.
+
+``data_dir`` is the folder that holds the standard tables; any further parameters have defaults.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import inspect
+import pkgutil
+from collections.abc import Callable, Iterator
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedloom.delimited import inspection, loading
-from feedloom.feeds import account, landing, paths
-from feedloom.live import service
-from feedloom.market import aggregates, flow, matching, wire
-from feedloom.prices import closes, files, publishing, replay
-from feedloom.sensors import (
-    alerts,
-    averages,
-    fleet,
-    intake,
-    lateness,
-    lines,
-    models,
-    monitors,
-    series,
-    windows,
-)
-from feedloom.topics import audits, maintenance
-
 Query = Callable[[SparkSession, str], DataFrame]
 
-QUERIES: dict[str, Query] = {
-    query.__name__: query
-    for query in (
-        landing.feed_landing_job,
-        account.feed_delivery_account,
-        paths.sensor_feed_to_averages,
-        paths.market_feed_to_aggregates,
-        alerts.radiation_alerts_stream,
-        averages.sensor_averages_job,
-        averages.sensor_averages_restart,
-        averages.sensor_averages_compaction,
-        averages.sensor_averages_backfill_merge,
-        averages.latest_windows_per_sensor,
-        fleet.active_sensors_approx,
-        intake.sensor_decode_strict,
-        intake.sensor_decode_rejects,
-        intake.sensor_decode_fail_fast,
-        intake.sensor_rejects_recovery,
-        intake.sensor_archive_load,
-        intake.sensor_encode,
-        lateness.sensor_late_readings,
-        lateness.sensor_clock_offsets,
-        lateness.watermark_delay_tradeoff,
-        lateness.sensor_late_window_repair,
-        lines.sensor_lines_update_job,
-        lines.sensor_update_changelog_stream,
-        models.sensor_clipped_baseline,
-        models.sensor_drift_trends,
-        models.humidity_regression,
-        models.sensor_multivariate_outliers,
-        models.sensor_profile_clusters,
-        models.sensor_temperature_forecast,
-        monitors.sensor_hourly_of_windows_stream,
-        monitors.sensor_sessions_stream,
-        monitors.sensor_latest_state_stream,
-        monitors.sensor_dedup_stream,
-        series.sensor_time_weighted_means,
-        series.sensor_resample_fill,
-        series.sensor_temperature_spikes,
-        series.sensor_stuck_runs,
-        series.sensor_smoothed_temperature,
-        windows.sensor_sliding_windows,
-        windows.sensor_sliding_windows_panes,
-        windows.sensor_tumbling_windows,
-        windows.sensor_configured_windows,
-        windows.sensor_rollup_levels,
-        aggregates.market_sliding_windows,
-        aggregates.market_order_agg_job,
-        aggregates.market_order_agg_retry,
-        flow.market_price_bars,
-        flow.market_top_symbols,
-        flow.market_trade_type_mix,
-        flow.market_order_surges,
-        flow.bid_price_quantiles_approx,
-        flow.heavy_symbols_approx,
-        flow.order_local_times,
-        matching.market_limit_match_stream,
-        matching.orders_vs_previous_close,
-        wire.market_decode_permissive,
-        wire.market_decode_losses,
-        closes.price_moving_statistics,
-        closes.price_max_drawdown,
-        closes.comoving_symbol_groups,
-        files.price_file_validation,
-        files.price_file_conflicts,
-        files.price_wide_to_long,
-        publishing.price_publish_job,
-        publishing.price_publish_and_replay,
-        publishing.price_publish_incremental,
-        replay.price_replay_job,
-        replay.price_table_upsert,
-        replay.price_long_to_wide,
-        replay.price_routing_audit,
-        audits.topic_partition_audit,
-        audits.topic_throughput,
-        audits.topic_resend_audit,
-        audits.payload_field_census,
-        maintenance.topic_replay_from_time,
-        maintenance.price_topic_compaction,
-        maintenance.price_topic_rebalance,
-        inspection.bank_csv_preview_job,
-        inspection.bank_csv_inferred_table,
-        inspection.bank_csv_profile,
-        loading.bank_csv_load,
-        service.live_broker_to_store,
-        service.live_progress_report,
-    )
-}
+SUBJECTS = ("feeds", "sensors", "market", "prices", "topics", "delimited", "live")
+
+
+def _queries_of(subject: str) -> Iterator[Query]:
+    package = import_module(f"feedloom.{subject}")
+    for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+        for name, member in vars(import_module(found.name)).items():
+            is_own = inspect.isfunction(member) and member.__module__ == found.name
+            if is_own and not name.startswith("_"):
+                if list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]:
+                    yield member
+
+
+QUERIES = {query.__name__: query for subject in SUBJECTS for query in _queries_of(subject)}
