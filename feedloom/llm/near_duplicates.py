@@ -27,6 +27,9 @@ from feedloom.workspace import Scratch, materialize
 # A cut between two tasks or batches costs the pairs across it their chance in that one tree.
 LEAVES_AT_ONCE = 250_000
 
+# The size of a Bloom filter in 64-bit words, which bounds its broadcast.
+FILTER_WORDS = 2**20
+
 SIGNED = (
     "doc_id long, key long, n_shingles long, digest binary, "
     "roots array<long>, paths array<long>, sketch_low long, sketch_high long"
@@ -110,7 +113,7 @@ def _groups(texts: DataFrame, signed: DataFrame, search: _Search, scratch: Scrat
     tried = partners.select("a", F.explode(F.array("best.nearest", "least")).alias("b"))
     tried = scratch.store(_unordered(tried), "pairs")
     involved = tried.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = scratch.store(texts.join(involved, "key", "left_semi").distinct(), "texts")
+    texts = scratch.store(_among(texts, involved).distinct(), "texts")
     groups = linked_groups(copies.where("a != b").union(_confirmed(tried, texts, search)))
 
     placed = (
@@ -125,6 +128,15 @@ def _groups(texts: DataFrame, signed: DataFrame, search: _Search, scratch: Scrat
     return linked_groups(known.union(_confirmed(open_pairs, texts, search)))
 
 
+def _among(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The texts with these keys. A Bloom filter keeps most others out of the exact join's shuffle."""
+    word = F.pmod(F.shiftright("key", 18), F.lit(FILTER_WORDS)).alias("word")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {skip}) & 63))" for skip in (0, 6, 12))
+    bloom = keys.groupBy(word).agg(F.expr(f"bit_or({bits}) AS seen"))
+    likely = texts.select("*", word).join(F.broadcast(bloom), "word").where(f"seen | {bits} = seen")
+    return likely.drop("word", "seen").join(keys, "key", "left_semi")
+
+
 def _sorted_leaves(signed: DataFrame) -> DataFrame:
     """All trees in one range sort, which spreads even a single crowded root over many tasks."""
     label = F.arrays_zip(F.col("roots").alias("root"), F.col("paths").alias("path"))
