@@ -1,10 +1,10 @@
 """Exact search for strongly correlated series that have gaps.
 
-Two series are correlated over the days they share, and each pair shares other days. No hash or
-index of single series can then rule a pair out, so the search multiplies matrices instead: series
-are dealt into blocks of bounded size, and a task screens one block against another. Arithmetic
-grows with the square of the number of series, but pairs never become rows. A task returns only
-link counts and a spanning forest, even if every series is linked to every other.
+Two series are correlated over the days they share, and each pair shares other days, so no hash of
+single series can rule a pair out. Instead, series of like span and shape are sorted into blocks,
+and two blocks meet only if a proven bound leaves room for a link between them. A task screens one
+block against another by a matrix product, and returns only link counts and a spanning forest.
+Among series without any structure the bound excludes nothing, and the arithmetic stays quadratic.
 """
 
 from __future__ import annotations
@@ -20,9 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.components import connected_components
+from feedloom.operators.ordering import number_rows
 from feedloom.workspace import materialize
 
-SERIES_PER_BLOCK = 4096
+SERIES_PER_BLOCK = 16_384
+
+# A series' shape is summed up as the signs of this many random projections.
+_SHAPE_BITS = 12
 
 # Series screened at a time, and matrix cells verified at a time; both bound a task's memory.
 _SCREEN_ROWS = 256
@@ -63,13 +67,8 @@ def correlated_groups(
     ``points`` has one ``value`` per string ``key`` and integer ``day``, so a series is no longer
     than the calendar. Groups are connected by chains of links.
     """
-    point = F.struct(F.col(day).alias("day"), F.col(value).alias("value"))
-    gathered = points.groupBy(F.col(key).alias("node")).agg(F.collect_list(point).alias("points"))
-    can_link = f"size(day) >= {rule.min_common} AND array_min(value) < array_max(value)"
-    series = gathered.select("node", "points.day", "points.value").where(can_link)
-    series = materialize(series, "series")
-
-    tiles = _in_tiles(series, blocks=max(1, math.ceil(series.count() / series_per_block)))
+    blocks = similar_blocks(points, key, day, value, rule, series_per_block)
+    tiles = _in_tiles(blocks, possible_block_pairs(blocks, rule))
     searched = tiles.groupBy("tile").applyInArrow(
         lambda tile: _search_tile(tile, rule), "node string, links bigint, anchor string"
     )
@@ -84,19 +83,86 @@ def correlated_groups(
     )
 
 
-def _in_tiles(series: DataFrame, blocks: int) -> DataFrame:
-    """Send each series to the tiles in which its ``block`` meets an ``other``, a task per tile."""
-    tile = "greatest(block, other) * (greatest(block, other) + 1L) DIV 2 + least(block, other)"
-    return (
-        series.withColumn("block", F.expr(f"int(pmod(xxhash64(node), {blocks}))"))
-        # Arrays that have been through a shuffle are far cheaper to copy than those of a scan.
-        .repartitionById(blocks, "block")
-        .withColumn("other", F.expr(f"explode(sequence(0, {blocks - 1}))"))
-        .withColumn("tile", F.expr(f"int({tile})"))
-        .repartitionById(blocks * (blocks + 1) // 2, "tile")
+def similar_blocks(
+    points: DataFrame, key: str, day: str, value: str, rule: LinkRule, series_per_block: int
+) -> DataFrame:
+    """The series that can link at all, as ``node``, arrays of ``day`` and ``value``, and ``block``.
+
+    Blocks are as large as allowed, which saves copies, but many enough to occupy all cores.
+    """
+    signs = (f"getbit(xxhash64(day), {bit})" for bit in range(_SHAPE_BITS))
+    gathered = (
+        points.select(F.col(key).alias("node"), F.col(day).alias("day"), F.col(value).alias("value"))
+        .groupBy("node")
+        .agg(
+            F.expr("collect_list(struct(day, value)) AS points"),
+            F.expr(f"(min(day) + max(day)) DIV {2 * rule.min_common} AS era"),
+            F.array(*(F.expr(f"covar_pop(value, {sign}) > 0") for sign in signs)).alias("shape"),
+        )
+    )
+    can_link = f"size(day) >= {rule.min_common} AND array_min(value) < array_max(value)"
+    series = gathered.select("node", "era", "shape", "points.day", "points.value").where(can_link)
+    ranked = number_rows(series, ["era", "shape", "node"], {"rank": []})
+    count, cores = ranked.count(), points.sparkSession.sparkContext.defaultParallelism
+    blocks = max(math.ceil(count / series_per_block), math.isqrt(2 * cores))
+    block = f"int(rank * {blocks} DIV {max(count, 1)}) AS block"
+    return ranked.selectExpr("node", "day", "value", block)
+
+
+def possible_block_pairs(blocks: DataFrame, rule: LinkRule) -> list[tuple[int, int]]:
+    """The pairs of blocks that share enough days, and whose ranges of values allow a link.
+
+    Only a row per block and day is collected. The bound is that of ``_bounding_factors``, with each
+    term at its greatest over the two blocks.
+    """
+    schema = "block int, day bigint, low double, high double, has_gap boolean, longest bigint"
+    summary = blocks.groupBy("block").applyInArrow(_summarize, schema).toArrow()
+    numbers, row = np.unique(summary["block"].to_numpy(), return_inverse=True)
+    calendar, column = np.unique(summary["day"].to_numpy(), return_inverse=True)
+
+    def by_block_and_day(name: str, absent: float) -> np.ndarray:
+        matrix = np.full((len(numbers), len(calendar)), absent)
+        matrix[row, column] = summary[name].to_numpy()
+        return matrix
+
+    low, high, longest = (by_block_and_day(name, 0.0) for name in ("low", "high", "longest"))
+    gaps, present = by_block_and_day("has_gap", 1.0), longest > 0
+    granted = np.maximum(low**2, high**2) * _allowance(longest - rule.min_common, rule)
+    pairs = []
+    for a, number in enumerate(numbers.tolist()):
+        products = np.max([x[a] * y[a:] for x in (low, high) for y in (low, high)], axis=0)
+        bound = products.sum(axis=1) + gaps[a:] @ granted[a] + granted[a:] @ gaps[a]
+        share_days = (present[a] & present[a:]).sum(axis=1) >= rule.min_common
+        may_link = share_days & (bound >= rule.min_correlation - _ERROR_PER_DAY)
+        pairs += [(number, other) for other in numbers[a:][may_link].tolist()]
+    return pairs
+
+
+def _summarize(block: pa.Table) -> pa.Table:
+    values, present = _as_matrix(block)
+    unit, days = _unit_rows(values, present), present.shape[1]
+    return pa.table(
+        {
+            "block": pa.repeat(block["block"][0], days),
+            "day": np.unique(block["day"].combine_chunks().flatten()).astype(np.int64),
+            "low": unit.min(axis=0),
+            "high": unit.max(axis=0),
+            "has_gap": ~present.all(axis=0),
+            "longest": np.full(days, present.sum(axis=1).max()),
+        }
     )
 
 
+def _in_tiles(blocks: DataFrame, pairs: list[tuple[int, int]]) -> DataFrame:
+    """Send each series to the tiles in which its ``block`` meets an ``other``, a task per tile."""
+    sides = [(*side, tile) for tile, pair in enumerate(pairs) for side in {pair, pair[::-1]}]
+    columns = np.array(sides, dtype=np.int32).reshape(-1, 3).T
+    meetings = blocks.sparkSession.createDataFrame(pa.table([*columns], ["block", "other", "tile"]))
+    # Arrays that have been through a shuffle are far cheaper to copy than those of a scan.
+    copied = blocks.repartition("node").join(meetings, "block")
+    return copied.repartitionById(max(len(pairs), 1), "tile")
+
+
 def _search_tile(tile: pa.Table, rule: LinkRule) -> pa.Table:
     """Per linked series its number of links in this tile and one ``anchor`` of its local group."""
     tile = tile.sort_by("node")
@@ -158,11 +224,16 @@ def _bounding_factors(powers: np.ndarray, rule: LinkRule) -> tuple[np.ndarray, n
     """
     present, unit, squares = powers
     gaps = 1 - present
-    mean_shift = gaps.sum(axis=1, keepdims=True) / rule.min_common
-    allowance = gaps * (rule.min_correlation * (1 + mean_shift) + mean_shift / 2)
+    allowance = gaps * _allowance(gaps.sum(axis=1, keepdims=True), rule)
     return np.hstack([unit, squares, allowance]), np.hstack([unit, allowance, squares])
 
 
+def _allowance(days_left_out: np.ndarray, rule: LinkRule) -> np.ndarray:
+    """By what multiple of its squares on so many days a series can gain from their absence."""
+    mean_shift = days_left_out / rule.min_common
+    return rule.min_correlation * (1 + mean_shift) + mean_shift / 2
+
+
 def _screen_closely(left: np.ndarray, right: np.ndarray, rule: LinkRule) -> np.ndarray:
     """Which pairs may be linked, by their sums over the common days; for series with long gaps."""
     error = _ERROR_PER_DAY * left.shape[2]
