@@ -41,7 +41,8 @@ def feed_message_trace(
     def landed() -> DataFrame:
         return topics.read(SENSOR_TOPIC).unionByName(topics.read(MARKET_TOPIC))
 
-    with replay_by_arrival(spark, data_dir, "feed_messages", [stop_at]) as replay:
+    in_two = replay_by_arrival(spark, data_dir, "feed_messages", [stop_at], arrival="published_at")
+    with in_two as replay:
         deliveries = replay.deliveries()
         next(deliveries)
         start_landing(replay.stream(), *settings).wait()

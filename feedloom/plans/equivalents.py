@@ -15,8 +15,9 @@ from importlib.resources.abc import Traversable
 
 def equivalent_sql(query: Callable) -> str | None:
     """The self-contained statement for a query; None if SQL can't state its result."""
-    name = f"{query.__module__.split('.')[1]}.{query.__name__}"
-    return _statement(name) if _file(name).is_file() else None
+    library, *path = query.__module__.split(".")
+    name = f"{path[0]}.{query.__name__}" if library == "feedloom" else None
+    return _statement(name) if name and _file(name).is_file() else None
 
 
 def _file(name: str) -> Traversable:

@@ -126,11 +126,10 @@ class TopicTable:
 
     def _placed(self, records: DataFrame, first_offset: int) -> DataFrame:
         if "record_offset" not in records.columns:
-            place = F.monotonically_increasing_id()
             if "arrived_at" in records.columns:
-                records = records.withColumn("record_offset", place)
-                records = records.orderBy("arrived_at", "record_offset")
-            records = records.withColumn("record_offset", place + first_offset)
+                records = records.orderBy("arrived_at", F.xxhash64(*records.columns))
+            offset = F.monotonically_increasing_id() + first_offset
+            records = records.withColumn("record_offset", offset)
         if "partition_no" in records.columns:
             return records
         spread = F.nvl2("record_key", F.xxhash64("record_key"), "record_offset")

@@ -81,10 +81,11 @@ def replay_by_arrival(
     table: str,
     cuts: Sequence[datetime],
     columns: Sequence[str] = ("*",),
+    arrival: str = "arrived_at",
 ) -> Iterator[Replay]:
-    """A standard table cut by ``arrived_at``; a row right on a cut goes to the later delivery."""
+    """A standard table cut by its ``arrival``; a row right on a cut goes to the later delivery."""
     read = read_for_decoding if table in RAW_TABLES else read_table
-    delivery_no = sum(((F.col("arrived_at") >= cut).cast("int") for cut in cuts), F.lit(1))
+    delivery_no = sum(((F.col(arrival) >= cut).cast("int") for cut in cuts), F.lit(1))
     replay = Replay(read(spark, data_dir, table), delivery_no, len(cuts) + 1, columns)
     with state_sized_for(spark, table_path(data_dir, table)):
         yield replay

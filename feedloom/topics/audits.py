@@ -20,7 +20,7 @@ OFFSETS_PER_STRETCH = 2**16
 _PARTITION = ("source_table", "partition_no")
 
 
-def read_topic_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def _all_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all recorded topics, each with the name of its table."""
     tables = (
         read_table(spark, data_dir, name).withColumn("source_table", F.lit(name))
@@ -150,19 +150,19 @@ def field_census(records: DataFrame) -> DataFrame:
 
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offset range, gaps, empty records, size and imbalance of each topic partition."""
-    return partition_audit(read_topic_tables(spark, data_dir))
+    return partition_audit(_all_records(spark, data_dir))
 
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records and bytes per topic and 3-minute trigger, to size the streaming jobs."""
-    return throughput(read_topic_tables(spark, data_dir))
+    return throughput(_all_records(spark, data_dir))
 
 
 def topic_resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records of each topic and hour are repeats, which inflate the window counts."""
-    return resends(read_topic_tables(spark, data_dir))
+    return resends(_all_records(spark, data_dir))
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members and JSON kinds that occur in each topic, to detect schema drift."""
-    return field_census(read_topic_tables(spark, data_dir))
+    return field_census(_all_records(spark, data_dir))

@@ -15,7 +15,7 @@ from feedloom.functions import numbers, times
 from feedloom.functions.json_members import with_json_object
 from feedloom.functions.staging import with_computed
 from feedloom.market.flow import local_times
-from feedloom.plans.hazards import physical_plan
+from tests.plans import physical_plan
 from tests.support import assert_rows, at, frame, overridden
 
 SPELLINGS = {

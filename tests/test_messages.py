@@ -212,6 +212,37 @@ def test_an_order_that_is_no_json_gives_only_nulls(spark):
     assert rows_of(decoded.distinct()) == [(None,) * 5]
 
 
-def test_unquoted_names_can_be_allowed(spark):
-    decoded = orders.decode_orders(topic(spark, ['{symbol:"Acme"}']), allow_unquoted_names=True)
-    assert decoded.first().symbol == "Acme"
+def test_a_timestamp_is_judged_by_its_own_digits(spark):
+    cases = {
+        "1.73054880000000001e9": None,
+        "1e-400": None,
+        "1e-999999999": None,
+        "9.223372036854775808e18": None,
+        f"{NOON}.{'0' * 40}1": None,
+        f"{NOON}.{'0' * 40}": NOON,
+        "9007199254740993e0": 9007199254740993,
+        "9.223372036854775807e18": 2**63 - 1,
+        "-0e7": 0,
+    }
+    message = sensor_message('1e5 "2" \\', extra={"timestamp": 1e30})
+    checked = wire.check_readings(topic(spark, [message.replace(str(NOON), n) for n in cases]))
+    assert rows_of(checked.select("record_offset", "epoch_seconds", "reason")) == [
+        (offset, value, "bad_timestamp" if value is None else None)
+        for offset, value in enumerate(cases.values())
+    ]
+
+
+def test_relaxed_decoding_repairs_quotes_and_nothing_else(spark):
+    cases = [
+        ("{symbol:'Vek Mills',timestamp:7,trade_type:\"limit\"}", ("Vek Mills", 7, True)),
+        ("""{'symbol' : 'a,b:{"c"}', timestamp\t: 7, ok:true}""", ('a,b:{"c"}', 7, True)),
+        (r"""{symbol:'it\'s \"\u00e9\\',timestamp:"7"}""", ('it\'s "é\\', None, True)),
+        ("""{"symbol" : "it's a: 'b'","timestamp":7}""", ("it's a: 'b'", 7, False)),
+        ("{symbol:'',timestamp:7}", ("", 7, True)),
+    ]
+    broken = ["{timestamp:7,symbol:'cut", "{timestamp:7", "[{timestamp:7}]", "{timestamp:7,a:b}"]
+    sent = topic(spark, [*(payload for payload, _ in cases), *broken])
+    decoded = orders.decode_orders(sent, relaxed=True).dropna("all", subset=list(orders.FIELDS))
+    assert rows_of(decoded.select("record_offset", "symbol", "epoch_seconds", "relaxed")) == [
+        (offset, *fields) for offset, (_, fields) in enumerate(cases)
+    ]

@@ -18,14 +18,19 @@ from pyspark.sql import functions as F
 
 from feedloom.operators.clipping import sigma_clip
 from feedloom.operators.components import connected_components
-from feedloom.operators.correlation import LinkRule, correlated_groups
+from feedloom.operators.correlation import (
+    LinkRule,
+    correlated_groups,
+    possible_block_pairs,
+    similar_blocks,
+)
 from feedloom.operators.joins import as_of_join, broadcast_if_small, salted_left_join
 from feedloom.operators.latest import newest
 from feedloom.operators.ordering import SLICE, in_slices, number_rows
 from feedloom.operators.runs import constant_runs, episodes
 from feedloom.operators.series import with_trailing_moments
 from feedloom.operators.smoothing import smooth
-from feedloom.plans.hazards import physical_plan
+from tests.plans import physical_plan
 from tests.support import assert_rows, frame, overridden, rows_of
 
 POINT = "key string, at bigint, id bigint, value double"
@@ -70,7 +75,7 @@ def test_slices_split_a_hot_key_in_order_even_within_a_second(spark, stretch):
 
 def test_finding_runs_shuffles_the_rows_once(spark):
     plan = physical_plan(constant_runs(shuffled(spark, [("a", 0, 0, 0.0)]), "key", "at", "id", "value"))
-    shuffled_by = re.findall(r"Exchange \w+\((?:key#\d+, )?(\w+)", plan)
+    shuffled_by = re.findall(r"Exchange \w+partitioning\((?:key#\d+, )?(\w+)", plan)
     assert shuffled_by == ["_meeting", SLICE, "_hour"]
 
 
@@ -258,3 +263,16 @@ def test_series_that_are_all_alike_form_one_group(spark):
     rows = [(f"s{n:03}", day, 0, day % 3 * (n + 1.0)) for n in range(300) for day in range(6)]
     found = correlated_groups(frame(spark, POINT, rows), "key", "at", "value", LinkRule(0.8, 6), 99)
     assert_rows(found, [(f"s{n:03}", 299, "s000") for n in range(300)])
+
+
+def test_blocks_of_other_days_or_another_shape_never_meet(spark):
+    chance, rule, rows = random.Random(11), LinkRule(0.8, 15), []
+    for family in range(20):
+        shape = {family % 2 * 100 + day: chance.gauss(0, 1) for day in range(30)}
+        for member in range(10):
+            rows += [(f"{family}-{member}", day, 0, v * (member + 1)) for day, v in shape.items()]
+    points = shuffled(spark, rows)
+    blocks = similar_blocks(points, "key", "at", "value", rule, series_per_block=10)
+    assert possible_block_pairs(blocks, rule) == [(block, block) for block in range(20)]
+    found = correlated_groups(points, "key", "at", "value", rule, series_per_block=10)
+    assert_rows(found, {(key, 9, f"{key[:-1]}0") for key, *_ in rows})

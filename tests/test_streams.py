@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import math
 import random
+import re
+from collections import Counter
+from itertools import groupby
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from feedloom.feeds import landing, paths
-from feedloom.market import aggregates, matching
+from feedloom.feeds import landing, paths, tracing
+from feedloom.market import aggregates, archive, matching
+from feedloom.market.wire import decode_orders
 from feedloom.prices.publishing import Publisher
 from feedloom.prices.replay import PRICES, start_price_upserts
 from feedloom.schemas import (
@@ -22,9 +26,10 @@ from feedloom.schemas import (
     SENSOR_READING,
     SENSOR_TOPIC,
 )
-from feedloom.sensors import alerts, intake, monitors
+from feedloom.sensors import alerts, averages, intake, monitors
 from feedloom.sensors.averages import SENSOR_AVERAGES, start_sensor_averages
 from feedloom.sensors.lines import serve_line_means
+from feedloom.sensors.wire import check_readings
 from feedloom.sinks.files import read_batches
 from feedloom.sinks.keyed import KeyedTable
 from feedloom.sources.topics import TopicTable
@@ -34,11 +39,15 @@ from tests.support import (
     Inbox,
     assert_rows,
     at,
+    dicts_of,
+    frame,
     order_message,
     reading,
     records,
     rows_of,
     sensor_message,
+    stored_rows,
+    write_tables,
 )
 
 
@@ -288,3 +297,89 @@ def test_a_named_query_keeps_even_little_state_in_rocksdb(spark, awkward_dir):
     stored = aggregates.market_order_agg_job(spark, awkward_dir).inputFiles()[0]
     folder = Path(stored.removeprefix("file://")).parents[3]
     assert ROCKSDB_STATE in (folder / "checkpoint/market-orders-agg/offsets/0").read_text()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        averages.sensor_averages_job,
+        averages.sensor_averages_restart,
+        averages.sensor_averages_backfill_merge,
+        paths.sensor_feed_to_averages,
+    ],
+)
+def test_means_too_large_for_a_decimal_are_kept(spark, tmp_path, query):
+    huge = {"ambient_temperature": 1e30, "humidity": 3.4028235e38}
+    quoted = {name: str(value) for name, value in huge.items()}
+    messages = [sensor_message("a", NOON, **quoted), sensor_message("b", NOON + 1200)]
+    data_dir = write_tables(
+        tmp_path,
+        sensor_topic=records(messages),
+        sensor_readings=[reading(1, "a", NOON, **huge)],
+        feed_messages=[(1, "sensor-network", "message", body, at(NOON)) for body in messages],
+    )
+    stored = query(spark, data_dir).where("sensor_uuid = 'a'")
+    assert rows_of(stored.select("temp_avg", "humidity_avg")) == [(1e30, 3.4028235e38)] * 3
+
+
+def test_a_checkpoint_shows_the_open_windows_and_can_still_be_resumed(spark, tmp_path, drained):
+    inbox = Inbox(spark, tmp_path, BROKER_RECORD)
+    table = KeyedTable.under(spark, str(tmp_path), SENSOR_AVERAGES)
+
+    def open_after(*pairs):
+        start_sensor_averages(inbox.deliver(records(temperatures(*pairs))), table, None, *drained).wait()
+        held = averages.open_windows(spark, drained[0])
+        return rows_of(held.select("end_time", "temp_avg", "watermark_time"))
+
+    assert averages.open_windows(spark, drained[0]).count() == 0
+    means = {600: 10, 900: 15, 1200: 20, 1500: 20}
+    expected = [(at(NOON + end), mean, at(NOON + 300)) for end, mean in means.items()]
+    assert open_after((0, 10), (600, 20)) == expected
+    assert open_after((900, 40))[0] == (at(NOON + 900), 15, at(NOON + 600))
+    assert rows_of(table.read().select("end_time")) == [(at(NOON + 300),), (at(NOON + 600),)]
+
+
+@pytest.mark.parametrize("relaxed", [False, True])
+def test_relaxed_quoting_is_a_setting_of_both_order_jobs(spark, tmp_path, drained, relaxed):
+    loose = f"{{symbol:'Vek Mills',timestamp:{NOON},trade_type:\"limit\"}}"
+    sent = records([loose, order_message("later", NOON + 600)])
+    stream, path = Inbox(spark, tmp_path, BROKER_RECORD).deliver(sent), f"{tmp_path}/archive"
+    table = KeyedTable.under(spark, str(tmp_path), aggregates.MARKET_ORDER_AGG)
+    aggregates.start_order_aggregates(stream, table, *drained, relaxed=relaxed).wait()
+    assert rows_of(table.read().select("symbol")) == [("Vek Mills",)] * relaxed
+    for _ in range(2):
+        archive.start_order_archive(stream, path, *drained, relaxed=relaxed).wait()
+    stored = archive.read_order_archive(spark, path)
+    first = (0, "archived", True, None) if relaxed else (0, "quarantined", False, loose.encode())
+    columns = ("record_offset", "outcome", "relaxed", "payload")
+    assert rows_of(stored.select(*columns)) == [first, (1, "archived", False, None)]
+
+
+def test_the_relaxed_archive_holds_what_quoting_the_names_would_give(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    sent, repaired = stored_rows(data_dir, "market_topic"), []
+    for record in sent:
+        payload = re.sub(rb"([{,])([a-z_]+):", rb'\1"\2":', record["payload"] or b"")
+        repaired.append(record | {"payload": payload, "relaxed": payload != record["payload"]})
+    decoded = decode_orders(frame(spark, f"{BROKER_RECORD}, relaxed boolean", repaired))
+    found = archive.market_archive_relaxed(spark, data_dir)
+    assert_rows(found, rows_of(decoded.dropna(subset="event_time").select(*found.columns)))
+    assert not found.where("relaxed").isEmpty()
+
+
+def test_every_landed_message_has_its_own_place_in_the_order_of_publication(spark, data_dir):
+    published = {m["message_id"]: m["published_at"] for m in stored_rows(data_dir, "feed_messages")}
+    trace, landed = tracing.feed_message_trace(spark, data_dir), landing.feed_landing_job(spark, data_dir)
+    verdicts = check_readings(landed).selectExpr(
+        "message_id", "topic", "payload", f"if(topic = '{SENSOR_TOPIC}', reason, null)"
+    )
+    assert_rows(trace.select("message_id", "topic", "payload", "reject_reason"), rows_of(verdicts))
+
+    rows = dicts_of(trace.select(*tracing.PLACE, "message_id", "run_no"))
+    sizes = Counter(row["topic"] for row in rows)
+    for (topic, number), group in groupby(rows, lambda row: (row["topic"], row["partition_no"])):
+        offsets, times = zip(*((r["record_offset"], published[r["message_id"]]) for r in group))
+        assert number in range(4) and len(set(offsets)) == len(offsets) <= sizes[topic] / 3
+        assert offsets[0] >= 0 and list(times) == sorted(times)
+    restart = tracing.DEFAULT_CUTS[1]
+    assert all(row["run_no"] == 1 + (published[row["message_id"]] >= restart) for row in rows)

@@ -7,12 +7,12 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from feedloom.plans.hazards import physical_plan
 from feedloom.schemas import BROKER_RECORD
 from feedloom.sources.tables import SMALLEST_SPLIT_BYTES, spread_if_small
 from feedloom.sources.topics import TopicTable
 from feedloom.topics.maintenance import WIDE_PRICE_ROUTING, price_topic_rebalance
 from feedloom.topics.routing import Routing
+from tests.plans import physical_plan
 from tests.support import assert_rows, dicts_of, frame, records, stored_rows
 
 

@@ -16,7 +16,6 @@ from feedloom.operators.windows import (
     aggregate_windows,
     timed,
 )
-from feedloom.plans.hazards import physical_plan
 from feedloom.schemas import SENSOR_READING
 from feedloom.sensors.windows import (
     HOURLY_CONDITIONS,
@@ -24,6 +23,7 @@ from feedloom.sensors.windows import (
     sensor_sliding_windows,
     sliding_averages,
 )
+from tests.plans import physical_plan
 from tests.support import NOON, assert_rows, at, frame, reading
 
 
