@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.batches import text_slices
 from feedloom.llm.columns import whole_text, with_evaluated
-from feedloom.llm.html_tokens import ARTICLE, BLOCKS, MAIN, NAMED_CONTENT, Token, tokenize
+from feedloom.llm.html_tokens import ARTICLE, BLOCKS, MAIN, NAMED_CONTENT, Page, Token, tokenize
 from feedloom.llm.sampling import sample_by_key
 
-# Where a token lies: in or outside the page's landmark, on a page without one, or in furniture.
-INSIDE, OUTSIDE, ANYWHERE, FURNITURE = "inside", "outside", "anywhere", "furniture"
+# Where a token lies: in furniture, outside the page's landmark, or inside its article. Without an
+# article, the core is the element with the most running text and all like it, and the rest is rim.
+FURNITURE, OUTSIDE, INSIDE, CORE, RIM = "furniture", "outside", "inside", "core", "rim"
 WORD, LINK_WORD, TAG = "word", "link word", "tag"
 
 # The elements that running text is made of; all inline elements but links count as one.
@@ -103,8 +104,8 @@ def extract_main_text(
 
 def main_text(html: str, weights: TokenWeights) -> str:
     """The main text of one page."""
-    tokens = tokenize(html)
-    classes = _classes(tokens, _landmark(tokens))
+    page = tokenize(html)
+    tokens, classes = page.tokens, _classes(page, _landmark(page.tokens))
     score = {token_class: weights.score(token_class) for token_class in set(classes)}
     start, stop = best_region(score[c] * _amount(token) for token, c in zip(tokens, classes))
     return "\n".join(text for first, end, text in _blocks(tokens) if first < stop and end > start)
@@ -123,7 +124,9 @@ def best_region(scores: Iterable[float]) -> tuple[int, int]:
 
 
 def _prior(zone: str, kind: str, element: str) -> float:
-    if zone != ANYWHERE:
+    if zone == RIM:
+        return {WORD: 0.1, LINK_WORD: 0.01, TAG: 0.3}[kind]
+    if zone != CORE:
         return {INSIDE: 0.999, OUTSIDE: 0.01, FURNITURE: 0.0001}[zone]
     if kind == LINK_WORD:
         return 0.1
@@ -135,23 +138,38 @@ def _amount(token: Token) -> int:
     return token.words if not token.tag else 0 if token.place.furniture else 1
 
 
-def _landmark(tokens: Sequence[Token]) -> int | None:
-    """The surest kind of landmark that holds a fair share of the page's plain words."""
+def _landmark(tokens: Sequence[Token]) -> int:
+    """The surest kind of landmark that holds a fair share of the page's plain words, or else 0."""
     words: Counter[int] = Counter()
     for token in tokens:
         if token.words and not token.place.furniture and not token.place.in_link:
             words[token.place.landmark] += token.words
     believed = (k for k in (ARTICLE, MAIN, NAMED_CONTENT) if words[k] > LANDMARK_SHARE * words.total())
-    return next(believed, None)
+    return next(believed, 0)
 
 
-def _classes(tokens: Sequence[Token], landmark: int | None) -> list[TokenClass]:
-    classes = []
-    for place, tag, *_ in tokens:
+def _core_boxes(page: Page, landmark: int) -> list[bool]:
+    """Whether each box lies in one with the same path as the box with the most running text."""
+    words: Counter[int] = Counter()
+    for place, _, _, _, count in page.tokens:
+        if count and not place.furniture and not place.in_link and place.landmark >= landmark:
+            words[page.boxes[place.box].parent if place.block in PROSE else place.box] += count
+    fullest = page.boxes[max(words, key=words.get, default=0)]
+    is_core = [fullest.path == 0]
+    for box in page.boxes[1:]:
+        is_core.append(box.path == fullest.path or is_core[box.parent])
+    return is_core
+
+
+def _classes(page: Page, landmark: int) -> list[TokenClass]:
+    classes, is_core = [], _core_boxes(page, landmark) if landmark != ARTICLE else None
+    for place, tag, _, _, _ in page.tokens:
         if place.furniture:
             zone = FURNITURE
+        elif place.landmark < landmark:
+            zone = OUTSIDE
         else:
-            zone = ANYWHERE if not landmark else INSIDE if place.landmark >= landmark else OUTSIDE
+            zone = INSIDE if is_core is None else CORE if is_core[place.box] else RIM
         if not tag:
             classes.append((zone, LINK_WORD if place.in_link else WORD, place.block))
         else:
@@ -170,7 +188,7 @@ def _blocks(tokens: Sequence[Token]) -> Iterator[tuple[int, int, str]]:
         position += len(parts)
 
 
-def _labelled_region(tokens: Sequence[Token], landmark: int | None, known: str | None) -> range:
+def _labelled_region(tokens: Sequence[Token], landmark: int, known: str | None) -> range:
     if known is not None:
         lines = set(known.split("\n"))
         blocks = list(_blocks(tokens))
@@ -201,12 +219,12 @@ def _count_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     seen: Counter[TokenClass] = Counter()
     for batch in batches:
         for html, known in zip(batch["html"], batch["known"]):
-            tokens = tokenize(html.as_py())
-            landmark = _landmark(tokens)
+            page = tokenize(html.as_py())
+            tokens, landmark = page.tokens, _landmark(page.tokens)
             region = _labelled_region(tokens, landmark, known.as_py())
             # With its landmark hidden, a page also teaches how to read those that have none.
-            for view in {landmark, None} if region else ():
-                for position, token_class in enumerate(_classes(tokens, view)):
+            for view in {landmark, 0} if region else ():
+                for position, token_class in enumerate(_classes(page, view)):
                     amount = _amount(tokens[position])
                     seen[token_class] += amount
                     in_content[token_class] += amount * (position in region)

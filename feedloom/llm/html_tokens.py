@@ -68,6 +68,7 @@ class Place(NamedTuple):
     """The nearest block around a token, its surest landmark, and the furniture that it lies in."""
 
     block: str = "body"
+    box: int = 0
     landmark: int = UNMARKED
     furniture: str = ""
     in_link: bool = False
@@ -83,7 +84,21 @@ class Token(NamedTuple):
     words: int = 0
 
 
-def tokenize(html: str) -> list[Token]:
+class Box(NamedTuple):
+    """A block element: the number of its parent, and one for its path of names and classes."""
+
+    parent: int
+    path: int
+
+
+class Page(NamedTuple):
+    """A page's tokens, and the boxes that their places number. Parents come before children."""
+
+    tokens: list[Token]
+    boxes: list[Box]
+
+
+def tokenize(html: str) -> Page:
     """The tags and texts of a page, without comments, scripts, styles and the title."""
     tokens: list[Token] = []
     elements, position = _OpenElements(), 0
@@ -108,12 +123,13 @@ def tokenize(html: str) -> list[Token]:
         elif not attributes.endswith("/"):
             end = UNPARSED[name].search(html, position)
             position = end.end() if end else len(html)
-    return tokens
+    return Page(tokens, elements.boxes)
 
 
 class _OpenElements:
     def __init__(self) -> None:
-        self.place = Place()
+        self.place, self.boxes = Place(), [Box(0, 0)]
+        self._paths: dict[tuple[int, str, str], int] = {}
         self._stack: list[tuple[str, Place]] = []
         self._counts: Counter[str] = Counter()
 
@@ -127,7 +143,9 @@ class _OpenElements:
         if name not in VOID and not _closes_itself(attributes):
             self._stack.append((name, outside))
             self._counts[name] += 1
-            self.place = _place_inside(outside, name, attributes)
+            values = {key.lower(): "".join(value) for key, *value in ATTRIBUTE.findall(attributes)}
+            box = self._new_box(name, values.get("class", "")) if name in BLOCKS else outside.box
+            self.place = _place_inside(outside, name, box, values)
         return outside
 
     def close(self, name: str) -> None:
@@ -136,13 +154,18 @@ class _OpenElements:
             closed, self.place = self._stack.pop()
             self._counts[closed] -= 1
 
+    def _new_box(self, name: str, classes: str) -> int:
+        step = self.boxes[self.place.box].path, name, classes
+        self.boxes.append(Box(self.place.box, self._paths.setdefault(step, len(self._paths) + 1)))
+        return len(self.boxes) - 1
+
 
 def _closes_itself(attributes: str) -> bool:
     return attributes == "/" or attributes.endswith((" /", '"/', "'/"))
 
 
-def _place_inside(outside: Place, name: str, attributes: str) -> Place:
-    marks, landmark = _meaning(name, attributes)
+def _place_inside(outside: Place, name: str, box: int, values: dict[str, str]) -> Place:
+    marks, landmark = _meaning(name, values)
     if outside.landmark == ARTICLE:
         # An article's own header holds its headline.
         marks -= {"header"}
@@ -151,19 +174,19 @@ def _place_inside(outside: Place, name: str, attributes: str) -> Place:
     inherited = "" if is_freed else outside.furniture
     return Place(
         name if name in BLOCKS else outside.block,
+        box,
         max(outside.landmark, landmark),
         name if marks and landmark != MAIN else inherited,
         outside.in_link or name == "a",
     )
 
 
-def _meaning(name: str, attributes: str) -> tuple[set[str], int]:
-    """What marks an element as furniture, and as which landmark it counts."""
+def _meaning(name: str, values: dict[str, str]) -> tuple[set[str], int]:
+    """What marks an element with these attributes as furniture, and as which landmark it counts."""
     marks = {name} & FURNITURE_ELEMENTS
     landmark = ARTICLE if name == "article" else MAIN if name == "main" else UNMARKED
-    if not attributes or name in ("html", "body"):
+    if not values or name in ("html", "body"):
         return marks, landmark
-    values = {key.lower(): "".join(value) for key, *value in ATTRIBUTE.findall(attributes)}
     role, words = values.get("role", "").lower(), set()
     for label in f"{values.get('class', '')} {values.get('id', '')}".split():
         parts = [part.lower() for part in NAME_PART.findall(label)]

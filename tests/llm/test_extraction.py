@@ -60,6 +60,10 @@ def test_words_score_positive_and_tags_negative(weights):
         f'<div class="has-sidebar"><div id="postBody">{STORY}</div>'
         f'<div id="comments">{f"<article><p>{CHATTER}</p></article>" * 9}</div></div>',
         f'<form><div class="cookie-notice">{CHATTER}</div><article>{STORY}</article></form>',
+        f'<div class="c1">{CHATTER}</div><div class="c2">{STORY}</div>'
+        f'<div class="c3">{f"<div><b>Pat</b><p>{CHATTER}</p></div>" * 9}</div>',
+        f"<div>{MENU}</div><div><section><h1>Flood</h1><p>{ONE}</p></section>"
+        f"<section><p>{TWO}</p><p>End.</p></section></div><div><p>{CHATTER[:30]}</p></div>",
         f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href=/>Home</a></table>",
         f"<main><article>{STORY}</article><section><p>{CHATTER}</p></section></main>",
         f"<article><header><h1>Flood</h1></header><p>{ONE}<div class='ad'><div>Buy</div>{MENU}</div>"
