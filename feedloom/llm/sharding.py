@@ -58,8 +58,9 @@ def assign_shards(rows: DataFrame, shards: int, key_column: str = "doc_id") -> D
         shard_of(named(key_column), shards).alias("shard"),
         named(key_column).alias("key"),
         row_digest(rows).alias("digest"),
-        F.monotonically_increasing_id().alias("copy"),
     )
+    # After a local sort, a recomputed task numbers the copies of a row as it did before.
+    keyed = keyed.sortWithinPartitions("digest").withColumn("copy", F.monotonically_increasing_id())
     numbered = number_rows(keyed, ["shard", "key", "digest", "copy"], {"slot": ["shard"]})
     return numbered.select("row.*", "shard", "slot")
 

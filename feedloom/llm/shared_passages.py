@@ -27,7 +27,8 @@ PACKED_PLACES = "bucket long, doc_id array<long>, variant array<long>, start arr
 
 def shared_passages(texts: DataFrame, window: int, buckets: int, scratch: Scratch) -> DataFrame:
     """The stretches of text whose windows may all occur twice: doc_id, variant, start, text."""
-    hashed = texts.mapInArrow(
+    # Salts depend on the chunks, which a recomputed task must therefore cut as it did before.
+    hashed = texts.sortWithinPartitions("doc_id", "variant").mapInArrow(
         lambda batches: _hash_windows(batches, window, buckets),
         "bucket long, doc_id array<long>, start array<int>, hash array<int>",
     )
