@@ -73,7 +73,7 @@ def test_the_service_runs_from_broker_to_store(spark, tmp_path):
     with start_window_jobs(broker, sensor_table, market_table, str(tmp_path), "1 second") as job:
         job.catch_up()
     window = (at(NOON - 600), at(NOON + 300))
-    assert rows_of(sensor_store.received()) == [(EMPTY_KEY, *window, 20, 60, 200)]
+    assert rows_of(sensor_store.received()) == [(EMPTY_KEY, *window, 20, 60, 200, None, None)]
     assert (NULL_KEY, "limit", *window, 10, 10, 10, 5, 5, 5, 1) in rows_of(market_store.received())
     assert sensor_store.options() == {"keyspace": "results", "table": "sensor_averages"}
 
