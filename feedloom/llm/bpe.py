@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from collections import deque
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -19,6 +20,9 @@ PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 REMEMBERED_PAIRS = 400_000
 
+# Above every token id, and odd, so that both tokens shape the low bits by which a dict places a pair.
+PAIR_FACTOR = 10_368_889
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -26,7 +30,7 @@ class Vocabulary:
 
     tokens: list[bytes]
     merges: list[tuple[int, int, int]]
-    special: dict[str, int]
+    special: dict[bytes, int]
 
     @classmethod
     def from_file(cls, path: str) -> Vocabulary:
@@ -37,9 +41,9 @@ class Vocabulary:
         others = [byte for byte in range(256) if byte not in PRINTABLE_BYTES]
         to_byte = {256 + place: byte for place, byte in enumerate(others)}
         ids = spec["model"]["vocab"]
-        special = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        special = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
         spelled = {number: text.translate(to_byte).encode("latin-1") for text, number in ids.items()}
-        spelled |= {number: text.encode() for text, number in special.items()}
+        spelled |= {number: text for text, number in special.items()}
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         return cls(
             tokens=[spelled.get(number, b"") for number in range(max(spelled) + 1)],
@@ -52,7 +56,7 @@ class Vocabulary:
 class PieceEncoder:
     """The tables of the dynamic program. They are plain containers, bounded by the vocabulary.
 
-    A pair of tokens is keyed as ``left << 32 | right``, and a move as ``state << 8 | byte``.
+    A pair of tokens is keyed as ``left * PAIR_FACTOR + right``, and a move as ``state << 8 | byte``.
     """
 
     lengths: list[int]
@@ -70,37 +74,48 @@ class PieceEncoder:
         encoder._build_automaton({vocabulary.tokens[token]: token for token in encoder.origins})
         return encoder
 
-    def last_tokens(self, piece: bytes) -> list[int]:
-        """The last token in the encoding of each prefix of ``piece``, from that of one byte on."""
+    def last_tokens(self, pieces: Iterable[bytes]) -> Iterator[list[int]]:
+        """For each piece, the last token in the encoding of each of its prefixes.
+
+        The prefixes that a piece shares with the one before it are known, so sorted pieces are faster.
+        """
         moves, fallbacks, suffix_tokens = self.moves, self.fallbacks, self.suffix_tokens
         lengths, verdicts = self.lengths, self.verdicts
-        last, state = [], 0
-        for end, byte in enumerate(piece):
-            while (reached := moves.get(state << 8 | byte)) is None:
-                state = fallbacks[state]
-            state = reached
-            for token in suffix_tokens[state]:
-                before = end - lengths[token]
-                # One of the tokens must fit, and the single byte is the last to be tried.
-                if before < 0 or before == end - 1:
+        previous, last, states = b"", [], [0]
+        for piece in pieces:
+            known = 0
+            for byte, earlier in zip(piece, previous):
+                if byte != earlier:
                     break
-                fits = verdicts.get(pair := last[before] << 32 | token)
-                if fits is None:
-                    if len(verdicts) >= REMEMBERED_PAIRS:
-                        verdicts.clear()
-                    fits = verdicts[pair] = self.are_compatible(last[before], token)
-                if fits:
-                    break
-            last.append(token)
-        return last
-
-    def encode(self, piece: bytes) -> list[int]:
-        """The ids of a piece: each last token's length points back to the prefix before it."""
-        last, ids, end = self.last_tokens(piece), [], len(piece)
-        while end:
-            ids.append(token := last[end - 1])
-            end -= self.lengths[token]
-        return ids[::-1]
+                known += 1
+            previous, last, states, state = piece, last[:known], states[: known + 1], states[known]
+            for end, byte in enumerate(piece[known:], known):
+                while (reached := moves.get(state << 8 | byte)) is None:
+                    state = fallbacks[state]
+                states.append(state := reached)
+                for token in suffix_tokens[state]:
+                    before = end - lengths[token]
+                    # One of the tokens must fit, and the single byte is the last to be tried.
+                    if before < 0 or before == end - 1:
+                        break
+                    fits = verdicts.get(pair := last[before] * PAIR_FACTOR + token)
+                    if fits is None:
+                        if len(verdicts) >= REMEMBERED_PAIRS:
+                            verdicts.clear()
+                        fits = verdicts[pair] = self.are_compatible(last[before], token)
+                    if fits:
+                        break
+                last.append(token)
+            yield last
+
+    def encode(self, pieces: Iterable[bytes]) -> Iterator[list[int]]:
+        """The ids of each piece: each last token's length points back to the prefix before it."""
+        for last in self.last_tokens(pieces):
+            ids, end = [], len(last)
+            while end:
+                ids.append(token := last[end - 1])
+                end -= self.lengths[token]
+            yield ids[::-1]
 
     def are_compatible(self, left: int, right: int, until_rank: int = 2**62) -> bool:
         """Whether no merge before ``until_rank`` joins bytes across the border of two tokens.
@@ -108,7 +123,7 @@ class PieceEncoder:
         This undoes the merges that made them, latest first, and looks at each pair that met there.
         """
         ranks, origins = self.ranks, self.origins
-        while ranks.get(left << 32 | right, until_rank) >= until_rank:
+        while ranks.get(left * PAIR_FACTOR + right, until_rank) >= until_rank:
             left_rank, _, left_tail = origins[left]
             right_rank, right_head, _ = origins[right]
             if left_rank > right_rank:
@@ -133,7 +148,7 @@ class PieceEncoder:
                 raise ValueError(f"merge {rank} comes before the merges that make its parts")
             listed.add(merged)
             if left in self.origins and right in self.origins and self.are_compatible(left, right):
-                self.ranks[left << 32 | right] = rank
+                self.ranks[left * PAIR_FACTOR + right] = rank
                 self.origins[merged] = (rank, left, right)
 
     def _build_automaton(self, tokens: dict[bytes, int]) -> None:
@@ -172,8 +187,7 @@ def _unsupported_settings(spec: dict) -> list[str]:
         or splitter.get("add_prefix_space")
         or not splitter.get("use_regex", True),
         "added_tokens": any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
-            for token in spec["added_tokens"]
+            token["lstrip"] or token["rstrip"] or token["single_word"] for token in spec["added_tokens"]
         ),
     }
     return [name for name, found in findings.items() if found]

@@ -2,30 +2,23 @@
 
 from __future__ import annotations
 
-import unicodedata
-from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
 from feedloom.llm.arrays import offsets_of
 from feedloom.llm.batches import binary_of, bytes_of, lists_of, text_slices
 from feedloom.llm.bpe import PieceEncoder, Vocabulary
 from feedloom.llm.columns import named, whole_text, with_evaluated
-
-# The pieces of byte-level BPE, across which nothing is merged.
-PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from feedloom.llm.pieces import character_classes, piece_offsets
 
 ID_BYTES = 4
 CHUNK_BYTES = 4 * 1024**2
-REMEMBERED_WORDS = 250_000
-LONGEST_REMEMBERED_WORD = 48
+REMEMBERED_BYTES = 24 * 1024**2
 
 
 def encode(
@@ -37,13 +30,12 @@ def encode(
     encoded whole. Null and empty texts have no ids. Every row is returned, repeated ones too, other
     columns pass through, and an empty table stays empty.
     """
-    # The tables are bounded by the vocabulary. A worker keeps them, and what it has remembered.
-    tables = docs.sparkSession.sparkContext.broadcast((vars(PieceEncoder.of(vocabulary)), {}))
-    special = vocabulary.special
+    # The tables are bounded by the vocabulary.
+    tables = docs.sparkSession.sparkContext.broadcast(vars(PieceEncoder.of(vocabulary)))
+    classes, special = character_classes(), vocabulary.special
 
     def encode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        fields, remembered = tables.value
-        encoder = _TextEncoder(PieceEncoder(**fields), special, remembered)
+        encoder = _TextEncoder(PieceEncoder(**tables.value), classes, special)
         for texts in batches:
             for rows in text_slices(texts, CHUNK_BYTES):
                 ids, offsets = encoder.encode(texts[rows])
@@ -86,50 +78,34 @@ def _packed_ids(sequences: pa.Array) -> pa.Array:
 
 
 class _TextEncoder:
-    """Splits texts into pieces, and encodes each different word of a chunk once."""
+    """Splits texts into pieces and encodes those that it doesn't remember."""
 
-    def __init__(self, pieces: PieceEncoder, special: dict[str, int], remembered: dict[str, bytes]):
-        self._pieces, self._special, self._remembered = pieces, special, remembered
-        self._find_pieces = regex.compile(PIECE).findall
-        longest_first = sorted(special, key=len, reverse=True)
-        self._specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+    def __init__(self, encoder: PieceEncoder, classes: np.ndarray, special: dict[bytes, int]) -> None:
+        self._encoder, self._classes, self._special = encoder, classes, special
+        self._known = _dictionary(list(special), ([number] for number in special.values()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets of each text's ids."""
         data, text_offsets = bytes_of(texts)
-        # A blank after a visible character always begins a piece, so texts can be cut there.
-        is_cut = np.zeros(len(data) + 1, dtype=bool)
-        is_cut[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = binary_of(data, cuts).dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        recall = self._remembered.get
-        encoded = [recall(word) or self._encode_word(word) for word in distinct]
-        ids, offsets = bytes_of(pa.array(encoded, pa.large_binary()).take(words.indices))
-        return ids.view(np.int32), offsets[np.searchsorted(cuts, text_offsets)] // ID_BYTES
-
-    def _encode_word(self, word: str) -> bytes:
-        if word in self._special:
-            return array("i", [self._special[word]]).tobytes()
-        parts = self._split(word)
-        if len(parts) == 1:
-            ids = array("i", self._pieces.encode(word.encode())).tobytes()
-        else:
-            ids = b"".join([self._remembered.get(p) or self._encode_word(p) for p in parts])
-        if len(word) <= LONGEST_REMEMBERED_WORD:
-            if len(self._remembered) >= REMEMBERED_WORDS:
-                self._remembered.clear()
-            self._remembered[word] = ids
-        return ids
-
-    def _split(self, word: str) -> list[str]:
-        if word.removeprefix(" ").isalpha():
-            return [word]
-        if any(special in word for special in self._special):
-            return [part for part in self._specials.split(word) if part]
-        if word.isascii() or word.isprintable() or "Cn" not in map(unicodedata.category, word):
-            return self._find_pieces(word)
-        # Regex engines disagree on characters that are new to Unicode; the library's view counts.
-        spans = ByteLevel(add_prefix_space=False).pre_tokenize_str(word)
-        return [word[start:end] for _, (start, end) in spans]
+        cuts = piece_offsets(data, text_offsets, self._classes, self._special)
+        pieces = binary_of(data, cuts).dictionary_encode()
+        ids = self._ids_of(pieces.dictionary).take(pieces.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        if self._known.nbytes > REMEMBERED_BYTES:
+            # The pieces that turned up first are the frequent ones.
+            self._known = self._known[: max(len(self._known) // 2, len(self._special))]
+        places = pc.index_in(distinct, self._known["piece"]).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        new = new[pc.sort_indices(distinct.take(new))]
+        places[new] = len(self._known) + np.arange(len(new))
+        pieces = distinct.take(new).to_numpy(zero_copy_only=False)
+        learnt = _dictionary(pieces, self._encoder.encode(pieces))
+        self._known = pa.concat_batches([self._known, learnt])
+        return self._known["ids"].take(places)
+
+
+def _dictionary(pieces: Iterable[bytes], ids: Iterable[list[int]]) -> pa.RecordBatch:
+    columns = [pa.array(pieces, pa.large_binary()), pa.array(ids, pa.list_(pa.int32()))]
+    return pa.record_batch(columns, names=["piece", "ids"])

@@ -45,11 +45,11 @@ def test_every_prefix_ends_as_plain_merging_says_under_random_merges(seed):
             merges.append((left, right, len(tokens)))
             tokens.append(tokens[left] + tokens[right])
     encoder = PieceEncoder.of(Vocabulary(tokens, merges, {}))
-    for _ in range(20):
-        piece = b"".join(rng.choices([b"a", b"b", *tokens[256:]], k=5))[:40]
+    pieces = sorted(b"".join(rng.choices([b"a", b"b", *tokens[256:]], k=5))[:40] for _ in range(20))
+    for piece, last, ids in zip(pieces, encoder.last_tokens(pieces), encoder.encode(pieces)):
         prefixes = [merge_plainly(piece[:end], merges) for end in range(1, len(piece) + 1)]
-        assert encoder.last_tokens(piece) == [ids[-1] for ids in prefixes]
-        assert encoder.encode(piece) == prefixes[-1]
+        assert last == [plain[-1] for plain in prefixes]
+        assert ids == prefixes[-1]
 
 
 def test_odd_texts_get_the_librarys_ids_and_come_back(spark, vocabulary, library):
