@@ -85,20 +85,14 @@ def _window_tables(spark: SparkSession, folder: str) -> list[KeyedTable]:
     return [KeyedTable.under(spark, folder, each) for each in (SENSOR_AVERAGES, MARKET_ORDER_AGG)]
 
 
-def _all_have_fired(job: Job) -> bool:
-    return all(query.lastProgress is not None for query in job.queries)
-
-
 def live_broker_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the service on its 3-minute clock over recorded topics; count its rows per window.
+    """Run the service on recorded topics until it has caught up; count its rows per window.
 
-    A recording is used up by the first tick. Instead of waiting for the second, which would write
-    the closed windows, the service is then stopped and drained, as for a planned shutdown.
+    A recording ends, so it is drained at once instead of on the service's 3-minute clock.
     """
     folder, topics = work_folder(spark, "service"), _recorded_topics(spark, data_dir)
     tables = _window_tables(spark, folder)
     with state_sized_for(spark, *topics.paths.values()):
-        run_service(spark, topics, *tables, folder, stop_when=_all_have_fired)
         run_service(spark, topics, *tables, folder, UNTIL_DRAINED)
     sensor_rows, market_rows = (
         table.read().select(F.lit(table.layout.name).alias("table_name"), "start_time", "end_time")

@@ -6,6 +6,7 @@ The table holds mean temperature, mean humidity and peak radiation per sensor fo
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -82,7 +83,7 @@ def compact_write_log(write_log: DataFrame, path: str) -> KeyedTable:
     """Store a write log as a keyed table with one row per key, keeping its column types."""
     rows = current_rows(write_log)
     values = {name: kind for name, kind in rows.dtypes if name not in SENSOR_AVERAGES.key}
-    table = KeyedTable(write_log.sparkSession, path, SENSOR_AVERAGES.with_values(**values))
+    table = KeyedTable(write_log.sparkSession, path, replace(SENSOR_AVERAGES, values=values))
     table.replace_all(rows)
     return table
 
