@@ -73,9 +73,13 @@ class Forest:
         for step in range(2, self.region_size):
             first = np.flatnonzero(region[step:] == region[:-step])
             yield first, first + step
-        root = np.cumsum(common < 0)
-        crowd = np.flatnonzero(np.bincount(root)[root] > self.region_size)
-        yield crowd, crowd[_centres(root[crowd], sketches[crowd])]
+        crowd = np.flatnonzero(self.is_crowded(roots))
+        yield crowd, crowd[_centres(roots[crowd], sketches[crowd])]
+
+    def is_crowded(self, roots: np.ndarray) -> np.ndarray:
+        """For sorted leaves, whether their root has more of them than one region holds."""
+        root = np.cumsum(run_heads(roots))
+        return np.bincount(root)[root] > self.region_size
 
     def regions(self, common: np.ndarray) -> np.ndarray:
         """Number each leaf's region: its shallowest node with at most ``region_size`` leaves.

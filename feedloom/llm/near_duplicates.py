@@ -2,7 +2,8 @@
 
 Documents with equal sets enter the forest as one. The forest is then walked twice. The first walk
 confirms only two partners per document, which connects a group of any size with linear work. The
-second confirms every candidate pair that is still in two different groups, so none is lost.
+second confirms every candidate pair that is still in two different groups. Under crowded roots the
+adaptive depth passes pairs over, so the documents there end with an exact search across groups.
 """
 
 from __future__ import annotations
@@ -17,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.arrays import in_long_run, run_heads
-from feedloom.llm.batches import joined, rows_as_lists, text_chunks
+from feedloom.llm.batches import joined, lists_of, rows_as_lists, text_chunks
 from feedloom.llm.columns import named, whole_row, whole_text
 from feedloom.llm.groups import linked_groups
 from feedloom.llm.lsh_forest import Forest, distance_limit, sketch_distance, sketches_of
 from feedloom.llm.minhash import HashedSets, shingle_set
+from feedloom.llm.prefix_filter import pairs_across_groups
 from feedloom.workspace import Scratch, materialize
 
 # A cut between two tasks or batches costs the pairs across it their chance in that one tree.
@@ -62,11 +64,8 @@ def near_duplicate_groups(
     with Scratch() as scratch:
         signed = scratch.store(texts.mapInArrow(search.sign, SIGNED), "signatures")
         groups = _groups(texts.dropna(), signed.dropna().where("n_shingles > 0"), search, scratch)
-        result = signed.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-            "doc_id",
-            "n_shingles",
-            F.coalesce("root", "doc_id").alias("component_id"),
-            F.isnull("root").alias("kept"),
+        result = _with_component(signed, groups).selectExpr(
+            "doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept"
         )
         return materialize(result, "near-duplicates")
 
@@ -116,16 +115,32 @@ def _groups(texts: DataFrame, signed: DataFrame, search: _Search, scratch: Scrat
     texts = scratch.store(_among(texts, involved).distinct(), "texts")
     groups = linked_groups(copies.where("a != b").union(_confirmed(tried, texts, search)))
 
-    placed = (
-        distinct.join(involved, "key", "left_semi")
-        .join(groups, F.col("doc_id") == F.col("node"), "left")
-        .withColumn("component", F.coalesce("root", "doc_id"))
-    )
+    placed = _with_component(distinct.join(involved, "key", "left_semi"), groups)
     leaves = _sorted_leaves(scratch.store(placed, "signatures"))
     open_pairs = _unordered(leaves.mapInArrow(search.open_pairs, "a long, b long"))
     open_pairs = scratch.store(open_pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+    groups = _merged(groups, open_pairs.where("a != b"), texts, search)
+
+    crowded = open_pairs.where("a = b").selectExpr("a AS key")
+    if crowded.isEmpty():
+        return groups
+    crowd = _with_component(texts.join(crowded, "key", "left_semi"), groups)
+    sets = crowd.mapInArrow(search.hashed_sets, "key long, component long, members array<long>")
+    passed_over = pairs_across_groups(scratch.store(sets, "sets"), search.threshold, scratch)
+    return _merged(groups, scratch.store(passed_over.distinct(), "pairs"), texts, search)
+
+
+def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    placed = rows.join(groups, F.col("doc_id") == F.col("node"), "left")
+    return placed.select(*rows.columns, F.coalesce("root", "doc_id").alias("component"))
+
+
+def _merged(groups: DataFrame, pairs: DataFrame, texts: DataFrame, search: _Search) -> DataFrame:
+    """The groups after adding those of the pairs that are links."""
+    if pairs.isEmpty():
+        return groups
     known = groups.selectExpr("node AS a", "root AS b")
-    return linked_groups(known.union(_confirmed(open_pairs, texts, search)))
+    return linked_groups(known.union(_confirmed(pairs, texts, search)))
 
 
 def _among(texts: DataFrame, keys: DataFrame) -> DataFrame:
@@ -204,11 +219,20 @@ class _Search:
             )
 
     def open_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The candidates from different components, and each crowded leaf paired with itself."""
         for leaves in self._leaves_with_company(batches):
             keys = leaves["key"].to_numpy()
+            crowd = np.unique(keys[self.forest.is_crowded(leaves["root"].to_numpy())])
+            yield pa.record_batch({"a": crowd, "b": crowd})
             for one, other, _ in self._screened(leaves):
                 yield pa.record_batch({"a": keys[one], "b": keys[other]})
 
+    def hashed_sets(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            sets = HashedSets.of(chunk["text"], self.shingle_words)
+            members = lists_of(sets.hashes.view(np.int64), sets.offsets)
+            yield chunk.select(["key", "component"]).append_column("members", members)
+
     def confirm(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         threshold = Fraction(str(self.threshold))
 

@@ -88,6 +88,13 @@ def test_crowds_of_copies_variants_and_lookalikes(spark):
     assert_as_brute_force(spark, texts, 2)
 
 
+def test_a_crowd_without_an_original_loses_none_of_its_rare_links(spark):
+    rng = random.Random(5)
+    original = fresh_words(rng, 100)
+    # Only variants whose edits happen to fall on the same words are linked.
+    assert_as_brute_force(spark, [edited(rng, original, 4) for _ in range(700)], 2)
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_null_blank_short_and_very_long_texts(spark, size):
     rng = random.Random(4)
