@@ -7,7 +7,7 @@ a forward or backward message is one number: the log odds of good against bad.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,22 +15,22 @@ import numpy as np
 
 @dataclass(frozen=True)
 class ChainModel:
-    """A labelling scores ``features @ weights`` per good item, and ``transitions[a, b]`` per step."""
+    """A labelling scores ``features @ weights`` per good item, and a transition per step."""
 
     weights: np.ndarray
     transitions: np.ndarray
 
-    def marginals(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def marginals(self, feature_blocks: Iterable[np.ndarray], offsets: np.ndarray) -> np.ndarray:
         """The probability that each item is good, given its whole chain."""
-        own, before, after = self.messages(features, offsets)
-        return _sigmoid(before + own + after)
+        own = np.concatenate([features @ self.weights for features in feature_blocks])
+        return _sigmoid(own + sum(self.messages(own, offsets)))
 
-    def messages(self, features: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-        """What each item's own features, the items before it and those after it say about it."""
-        own, lengths = features @ self.weights, np.diff(offsets)
+    def messages(self, own: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Given the items' own scores, what those before each and those after it say about it."""
+        lengths = np.diff(offsets)
         before = _pass_along(own, offsets[:-1], lengths, 1, self.transitions)
         after = _pass_along(own, offsets[1:] - 1, lengths, -1, self.transitions.T)
-        return own, before, after
+        return before, after
 
 
 def fit_chains(
@@ -40,7 +40,7 @@ def fit_chains(
     penalty: float = 1.0,
     iterations: int = 100,
 ) -> ChainModel:
-    """Maximise the conditional likelihood of the labels, less an L2 ``penalty`` on all parameters."""
+    """Maximise the conditional likelihood of the labels, less an L2 ``penalty``."""
 
     def model_of(parameters: np.ndarray) -> ChainModel:
         return ChainModel(parameters[:-4], parameters[-4:].reshape(2, 2))
@@ -56,7 +56,8 @@ def negative_log_likelihood(
     model: ChainModel, features: np.ndarray, labels: np.ndarray, offsets: np.ndarray
 ) -> tuple[float, np.ndarray]:
     """The loss of labelled chains, and its gradient by the weights and then the transitions."""
-    own, before, after = model.messages(features, offsets)
+    own = features @ model.weights
+    before, after = model.messages(own, offsets)
     moves, forward = model.transitions, before + own
     is_last = np.zeros(len(own), dtype=bool)
     is_last[offsets[1:][np.diff(offsets) > 0] - 1] = True

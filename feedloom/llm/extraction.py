@@ -144,8 +144,8 @@ def _landmark(tokens: Sequence[Token]) -> int:
     for token in tokens:
         if token.words and not token.place.furniture and not token.place.in_link:
             words[token.place.landmark] += token.words
-    believed = (k for k in (ARTICLE, MAIN, NAMED_CONTENT) if words[k] > LANDMARK_SHARE * words.total())
-    return next(believed, 0)
+    fair_share = LANDMARK_SHARE * words.total()
+    return next((kind for kind in (ARTICLE, MAIN, NAMED_CONTENT) if words[kind] > fair_share), 0)
 
 
 def _core_boxes(page: Page, landmark: int) -> list[bool]:
@@ -205,7 +205,7 @@ def _labelled_region(tokens: Sequence[Token], landmark: int, known: str | None)
 
 
 def _with_own_tags(tokens: Sequence[Token], start: int, stop: int) -> range:
-    """A region with the tags around it of the kinds that it also holds, such as its first ``<p>``."""
+    """A region with adjacent tags of the kinds that it also holds, such as its first ``<p>``."""
     own = {token.tag for token in tokens[start:stop]}
     while start > 0 and tokens[start - 1].tag in own and not tokens[start - 1].words:
         start -= 1

@@ -99,9 +99,20 @@ class Page(NamedTuple):
 
 
 def tokenize(html: str) -> Page:
-    """The tags and texts of a page, without comments, scripts, styles and the title."""
+    """The tags and texts of a page, without comments, scripts, styles and the title.
+
+    Some sites wrap the whole page in an element that looks like furniture. If no word is left
+    outside furniture, any landmark inside it is therefore believed.
+    """
+    page = _scan(html, freed_by={MAIN})
+    if any(token.words and not token.place.furniture for token in page.tokens):
+        return page
+    return _scan(html, freed_by={NAMED_CONTENT, MAIN, ARTICLE})
+
+
+def _scan(html: str, freed_by: set[int]) -> Page:
     tokens: list[Token] = []
-    elements, position = _OpenElements(), 0
+    elements, position = _OpenElements(freed_by), 0
     while position < len(html):
         markup = MARKUP.search(html, position)
         text = html[position : markup.start() if markup else None]
@@ -127,7 +138,10 @@ def tokenize(html: str) -> Page:
 
 
 class _OpenElements:
-    def __init__(self) -> None:
+    """The elements around the current token. A landmark in ``freed_by`` ends their furniture."""
+
+    def __init__(self, freed_by: set[int]) -> None:
+        self._freed_by = freed_by
         self.place, self.boxes = Place(), [Box(0, 0)]
         self._paths: dict[tuple[int, str, str], int] = {}
         self._stack: list[tuple[str, Place]] = []
@@ -144,8 +158,7 @@ class _OpenElements:
             self._stack.append((name, outside))
             self._counts[name] += 1
             values = {key.lower(): "".join(value) for key, *value in ATTRIBUTE.findall(attributes)}
-            box = self._new_box(name, values.get("class", "")) if name in BLOCKS else outside.box
-            self.place = _place_inside(outside, name, box, values)
+            self.place = self._place_inside(name, values)
         return outside
 
     def close(self, name: str) -> None:
@@ -154,6 +167,21 @@ class _OpenElements:
             closed, self.place = self._stack.pop()
             self._counts[closed] -= 1
 
+    def _place_inside(self, name: str, values: dict[str, str]) -> Place:
+        outside, (marks, landmark) = self.place, _meaning(name, values)
+        if outside.landmark == ARTICLE:
+            # An article's own header holds its headline.
+            marks -= {"header"}
+        is_freed = landmark in self._freed_by or (landmark and outside.furniture == "form")
+        inherited = "" if is_freed else outside.furniture
+        return Place(
+            name if name in BLOCKS else outside.block,
+            self._new_box(name, values.get("class", "")) if name in BLOCKS else outside.box,
+            max(outside.landmark, landmark),
+            name if marks and landmark != MAIN else inherited,
+            outside.in_link or name == "a",
+        )
+
     def _new_box(self, name: str, classes: str) -> int:
         step = self.boxes[self.place.box].path, name, classes
         self.boxes.append(Box(self.place.box, self._paths.setdefault(step, len(self._paths) + 1)))
@@ -164,23 +192,6 @@ def _closes_itself(attributes: str) -> bool:
     return attributes == "/" or attributes.endswith((" /", '"/', "'/"))
 
 
-def _place_inside(outside: Place, name: str, box: int, values: dict[str, str]) -> Place:
-    marks, landmark = _meaning(name, values)
-    if outside.landmark == ARTICLE:
-        # An article's own header holds its headline.
-        marks -= {"header"}
-    # Some sites wrap the whole page in a form or an oddly named element.
-    is_freed = landmark == MAIN or (landmark and outside.furniture == "form")
-    inherited = "" if is_freed else outside.furniture
-    return Place(
-        name if name in BLOCKS else outside.block,
-        box,
-        max(outside.landmark, landmark),
-        name if marks and landmark != MAIN else inherited,
-        outside.in_link or name == "a",
-    )
-
-
 def _meaning(name: str, values: dict[str, str]) -> tuple[set[str], int]:
     """What marks an element with these attributes as furniture, and as which landmark it counts."""
     marks = {name} & FURNITURE_ELEMENTS

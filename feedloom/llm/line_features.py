@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,6 +45,8 @@ MEASURES = (
 # Each of a line's own measures enters as a piecewise-linear function with these corners.
 CORNERS = (0.0, 0.1, 0.3, 0.6)
 
+LINES_AT_ONCE = 20_000
+
 
 @dataclass(frozen=True)
 class Lines:
@@ -86,16 +89,18 @@ def measure_lines(texts: pa.Array) -> Lines:
     return Lines(np.column_stack(measures), lengths, np.searchsorted(first_word, words.first))
 
 
-def chain_features(measures: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The features of each line: a constant, its own measures, and those of both neighbours.
+def chain_features(measures: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+    """In blocks of lines, the features of each: a constant, its measures, and its neighbours'.
 
     At the ends of a chain, a line stands in for its missing neighbour.
     """
     line, sizes = np.arange(len(measures)), np.diff(offsets)
     above = np.maximum(line - 1, np.repeat(offsets[:-1], sizes))
     below = np.minimum(line + 1, np.repeat(offsets[1:] - 1, sizes))
-    own = (np.maximum(measures - corner, 0) for corner in CORNERS)
-    return np.column_stack([np.ones(len(measures)), *own, measures[above], measures[below]])
+    for block in np.array_split(line, len(line) // LINES_AT_ONCE + 1):
+        own = (np.maximum(measures[block] - corner, 0) for corner in CORNERS)
+        neighbours = measures[above[block]], measures[below[block]]
+        yield np.column_stack([np.ones(len(block)), *own, *neighbours])
 
 
 def _class_table() -> np.ndarray:

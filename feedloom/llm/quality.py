@@ -65,7 +65,8 @@ def fit_quality_model(
     measures = pc.list_flatten(sample["measures"]).to_numpy().reshape(-1, len(MEASURES))
     is_good = np.repeat(sample["mark"].to_numpy() > 0.5, sample["lines"].to_numpy())
     offsets = np.append(np.arange(0, len(is_good), LINES_PER_TRAINING_CHAIN), len(is_good))
-    return fit_chains(chain_features(measures, offsets), is_good.astype(np.int64), offsets)
+    features = np.concatenate(list(chain_features(measures, offsets)))
+    return fit_chains(features, is_good.astype(np.int64), offsets)
 
 
 def score_quality(docs: DataFrame, model: ChainModel, text_column: str = "text") -> DataFrame:

@@ -64,9 +64,11 @@ def test_words_score_positive_and_tags_negative(weights):
         f'<div class="c3">{f"<div><b>Pat</b><p>{CHATTER}</p></div>" * 9}</div>',
         f"<div>{MENU}</div><div><section><h1>Flood</h1><p>{ONE}</p></section>"
         f"<section><p>{TWO}</p><p>End.</p></section></div><div><p>{CHATTER[:30]}</p></div>",
+        f'<div class="sidebar-left"><nav>{MENU}</nav><article>{STORY}</article></div>',
         f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href=/>Home</a></table>",
         f"<main><article>{STORY}</article><section><p>{CHATTER}</p></section></main>",
-        f"<article><header><h1>Flood</h1></header><p>{ONE}<div class='ad'><div>Buy</div>{MENU}</div>"
+        f"<article><header><h1>Flood</h1></header><p>{ONE}"
+        f"<div class='ad'><div>Buy</div>{MENU}</div>"
         f"<script>if (a<b) x('</p>')</script><p>{TWO}<form><label>Mail</label><input></form>"
         f"<p hidden>{CHATTER}</p><p>End.</p><footer>{CHATTER}</footer></article>",
     ],

@@ -16,7 +16,7 @@ from tests.llm.support import assert_clutter_kept, documents, identified, with_c
 from tests.support import dicts_of, frame, rows_of, stored_rows
 
 # Junk that is made up for the tests.
-JUNK = "buy### now$$$ cheap*** deal&&& click%%% here### win$$$ big*** cash&&& fast%%% free### now$$$"
+JUNK = "buy### now$$$ cheap*** deal&&& click%%% here### win$$$ big*** cash&&& fast%%% free###"
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +50,7 @@ def test_marginals_loss_and_gradient_equal_sums_over_all_labellings():
     chain = ChainModel(parameters[:3], parameters[3:].reshape(2, 2))
     loss, gradient = negative_log_likelihood(chain, features, labels, offsets)
     slopes = [(enumerated(parameters + step)[0] - loss) / 1e-6 for step in np.eye(7) * 1e-6]
-    assert chain.marginals(features, offsets) == pytest.approx(enumerated(parameters)[1])
+    assert chain.marginals([features], offsets) == pytest.approx(enumerated(parameters)[1])
     assert loss == pytest.approx(enumerated(parameters)[0])
     assert gradient == pytest.approx(slopes, abs=1e-4)
 
