@@ -271,7 +271,7 @@ def _add_topics(parser: argparse.ArgumentParser) -> None:
 
 def _add_tables(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--tables", required=True, help="cassandra://KEYSPACE, or a folder")
-    parser.add_argument("--compact-above", type=int, metavar="WRITES", help="for tables in a folder")
+    parser.add_argument("--compact-above", type=int, metavar="WRITES", help="for a Parquet table")
 
 
 def _add_relaxed(parser: argparse.ArgumentParser) -> None:

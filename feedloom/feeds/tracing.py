@@ -22,7 +22,7 @@ PLACE = [*PARTITION, "record_offset"]
 
 
 def with_reject_reasons(landed: DataFrame, quarantined: DataFrame) -> DataFrame:
-    """Add to landed records the ``reject_reason`` quarantined under their place, if there is one."""
+    """Add to landed records the ``reject_reason`` quarantined under their place, if any."""
     reasons = quarantined.select(*PLACE, F.col("reason").alias("reject_reason"))
     return landed.join(reasons, PLACE, "left")
 

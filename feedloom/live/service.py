@@ -61,7 +61,7 @@ def run_service(
     waiting: Mapping[str, int] | None = None,
     stop_when: Callable[[Job], bool] | None = None,
 ) -> None:
-    """Run both jobs until they end or ``stop_when`` holds; record each batch in ``stream_progress``.
+    """Run both jobs until they end or ``stop_when`` holds, and fill ``stream_progress``.
 
     If one stream fails, the others are stopped and its error is raised, so that whatever restarts
     the application brings all of them back from their checkpoints. For topics that don't report

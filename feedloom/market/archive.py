@@ -27,9 +27,9 @@ def start_order_archive(
 ) -> Job:
     """Stream order records into ``archive``, each exactly once and however late it is.
 
-    Orders with an event time go to ``outcome=archived`` in folders by UTC date, and all other records
-    with their payload to ``outcome=quarantined``; one commit covers both. ``relaxed`` also reads
-    messages with unquoted names or single quotes, and marks them.
+    Orders with an event time go to ``outcome=archived`` in folders by UTC date, and all other
+    records with their payload to ``outcome=quarantined``; one commit covers both. ``relaxed`` also
+    reads messages with unquoted names or single quotes, and marks them.
     """
     orders, is_timed = decode_orders(records, relaxed), F.isnotnull("event_time")
     stored = orders.select(

@@ -27,8 +27,8 @@ def decode_orders(records: DataFrame, relaxed: bool = False) -> DataFrame:
     A member that is missing or doesn't fit, such as a quoted number, makes only its own column
     null; a payload that is no JSON object makes all of them null.
 
-    ``relaxed`` also reads names without quotes and text in single quotes, as in ``{symbol:'Acme'}``.
-    The column ``relaxed`` then tells whether the payload had any.
+    ``relaxed`` also reads names without quotes and text in single quotes, as in
+    ``{symbol:'Acme'}``. The column ``relaxed`` then tells whether the payload had any.
     """
     text, flags = utf8_text(F.col("payload")), []
     texts = records.withColumn("_text", text)

@@ -92,7 +92,8 @@ def similar_blocks(
     """
     signs = (f"getbit(xxhash64(day), {bit})" for bit in range(_SHAPE_BITS))
     gathered = (
-        points.select(F.col(key).alias("node"), F.col(day).alias("day"), F.col(value).alias("value"))
+        points.select(key, day, value)
+        .toDF("node", "day", "value")
         .groupBy("node")
         .agg(
             F.expr("collect_list(struct(day, value)) AS points"),

@@ -27,7 +27,7 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
 
 
 def hot_keys(key_counts: DataFrame, keys: Sequence[str], rows_per_part: int) -> DataFrame:
-    """For broadcast, the keys whose ``count`` calls for several parts, with that many ``_parts``."""
+    """For broadcast, the keys whose ``count`` calls for several ``_parts``."""
     busiest = key_counts.where(F.col("count") > rows_per_part).orderBy(F.desc("count"), *keys)
     parts = F.ceil(F.col("count") / rows_per_part)
     return F.broadcast(busiest.limit(MAX_HOT_KEYS).withColumn("_parts", parts).drop("count"))

@@ -25,8 +25,9 @@ def in_slices(
 ) -> DataFrame:
     """Add ``SLICE``, which within a key never falls as the second ``at`` and then ``row_id`` rise.
 
-    Every hour of a key is a slice, and an hour with more than ``rows_per_slice`` rows is cut into as
-    many as it needs, even inside one second. The rows aren't moved: only their counts are shuffled.
+    Every hour of a key is a slice, and an hour with more than ``rows_per_slice`` rows is cut into
+    as many as it needs, even inside one second. The rows aren't moved: only their counts are
+    shuffled.
     """
     # In a struct, a null key joins like any other.
     hourly = rows.withColumn("_hour", F.struct(key, F.floor(F.col(at) / HOUR).alias("number")))

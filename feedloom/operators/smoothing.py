@@ -19,8 +19,8 @@ def smooth(
 
     It starts afresh at a key's first period and after gaps of more than ``max_gap``. ``periods``
     must be aggregated to one row per key and period, so a busy key has no more rows than a quiet
-    one. Series are cut at their fresh starts and the segments spread over tasks. A task advances all
-    segments of a batch together, and carries a single number from one batch to the next.
+    one. Series are cut at their fresh starts and the segments spread over tasks. A task advances
+    all segments of a batch together, and carries a single number from one batch to the next.
     """
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,4 +41,5 @@ def smooth(
     segments = periods.withColumn("_since", F.when(goes_on, None).otherwise(F.col(at)))
     segments = segments.withColumn("_since", F.max("_since").over(in_time))
     schema = StructType(list(periods.schema)).add("smoothed", "double")
-    return segments.repartition(key, "_since").sortWithinPartitions(key, at).mapInArrow(follow, schema)
+    in_order = segments.repartition(key, "_since").sortWithinPartitions(key, at)
+    return in_order.mapInArrow(follow, schema)

@@ -115,7 +115,8 @@ def _parsed_text(member: Member) -> Column:
     if member.form.data_type != "bigint":
         return value.try_cast("string")
     spelled = number_as_spelled(F.col("payload").cast("string"), member.name)
-    return F.when(F.schema_of_variant(value) == "DOUBLE", spelled).otherwise(value.try_cast("string"))
+    is_rounded = F.schema_of_variant(value) == "DOUBLE"
+    return F.when(is_rounded, spelled).otherwise(value.try_cast("string"))
 
 
 def _value(member: Member, at: int) -> Column:

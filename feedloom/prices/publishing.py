@@ -190,8 +190,9 @@ def price_publish_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_publish_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the price files in stop-on-error mode, and after a stop again without the bad lines."""
-    publisher = replace(_publisher_in(spark, work_folder(spark, "price-publish")), stop_on_error=True)
+    """Publish the price files in stop-on-error mode, and after a stop without their bad lines."""
+    folder = work_folder(spark, "price-publish")
+    publisher = replace(_publisher_in(spark, folder), stop_on_error=True)
     lines = read_for_decoding(spark, data_dir, "price_lines")
     checked = check_lines(lines)
 
@@ -207,7 +208,7 @@ def price_publish_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFram
     if failed:
         publisher.publish_lines(checked.where("reason IS NULL").select(*lines.columns))
 
-    first_bad = [F.min("line_no").alias("stop_line_no"), F.min_by("reason", "line_no").alias("reason")]
+    first_bad = map(F.expr, ["min(line_no) AS stop_line_no", "min_by(reason, line_no) AS reason"])
     return (
         read_table(spark, data_dir, "price_lines")
         .select("file_id")
@@ -221,7 +222,7 @@ def price_publish_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def price_topic_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the price files twice, replay the topic, and mark what a compacted copy of it keeps."""
+    """Publish the price files twice, replay the topic, and mark what a compacted copy keeps."""
     folder, files = work_folder(spark, "price-lifecycle"), table_path(data_dir, "price_lines")
     topics = TopicTable(spark, f"{folder}/topics")
     publisher = Publisher(spark, topics, f"{folder}/quarantine")

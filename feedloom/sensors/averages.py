@@ -132,7 +132,7 @@ def with_double_means(stored: DataFrame) -> DataFrame:
 
 
 def _drain_sensor_topic(spark: SparkSession, data_dir: str) -> tuple[KeyedTable, str]:
-    """Run the job over the recorded topic until it is worked off; return its table and checkpoint."""
+    """Run the job until the recorded topic is worked off; return its table and checkpoint."""
     folder = work_folder(spark, "sensor-averages")
     table = KeyedTable.under(spark, folder, SENSOR_AVERAGES)
     quarantine, checkpoint = f"{folder}/quarantine", f"{folder}/checkpoint"

@@ -52,8 +52,8 @@ def drift_trends(readings: DataFrame, min_times: int = 20, max_clock_error: int
     """A least-squares line through the radiation of each sensor with ``min_times`` distinct times.
 
     Readings whose event time is further than ``max_clock_error`` from their arrival are left out.
-    The error comes from a second fit to the first one's residuals, as subtracting the explained from
-    the whole variance would leave mostly rounding for a steep, straight drift.
+    The error comes from a second fit to the first one's residuals, as subtracting the explained
+    from the whole variance would leave mostly rounding for a steep, straight drift.
     """
     clock_error = F.expr("abs(unix_micros(event_time) - unix_micros(arrived_at))")
     usable = timed(_with_finite(readings, "radiation_level"))

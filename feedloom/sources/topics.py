@@ -133,7 +133,8 @@ class TopicTable:
         if "partition_no" in records.columns:
             return records
         spread = F.nvl2("record_key", F.xxhash64("record_key"), "record_offset")
-        return records.withColumn("partition_no", F.pmod(spread, F.lit(self.partitions)).cast("int"))
+        partition = F.pmod(spread, F.lit(self.partitions)).cast("int")
+        return records.withColumn("partition_no", partition)
 
     def _schema(self) -> str:
         stored = (

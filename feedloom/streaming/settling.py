@@ -62,8 +62,8 @@ def start_settling(
 
     ``settle`` writes its results, harmlessly so if it is repeated, and returns the final rows that
     it needs again. Each batch is read from its source once. The stream's checkpoint folder gets two
-    tables: ``late``, with the events that came behind the watermark, and ``carried``, in which a run
-    keeps only the last two of the batches that it has stored.
+    tables: ``late``, with the events that came behind the watermark, and ``carried``, in which a
+    run keeps only the last two of the batches that it has stored.
     """
     state, late_table = f"{stream.folder}/carried", f"{stream.folder}/late"
     seconds = F.col("epoch_seconds")

@@ -25,7 +25,7 @@ def check(spark, tmp_path):
 
 def order(order_id: int, offset: int, symbol: str = "A", **fields: object) -> dict:
     usual = {"trade_type": "limit", "bid_price": 10.0, "order_quantity": 1, "arrived_at": at(NOON)}
-    return {"order_id": order_id, "symbol": symbol, "epoch_seconds": NOON + offset, **usual, **fields}
+    return {"order_id": order_id, "symbol": symbol, "epoch_seconds": NOON + offset} | usual | fields
 
 
 def temperatures(*pairs: tuple[int, float], sensor: str = "a") -> list[dict]:
@@ -76,7 +76,8 @@ def test_a_surge_needs_five_orders_and_more_than_four_times_the_mean(check):
         earlier = [offset, *(-300 * (2 + n % 7) for n in range(before - 1))][:before]
         orders += [order(0, second, symbol) for second in [0] * now + earlier]
     expected = [("old", 5, 14), ("over", 5, 14)]
-    check("market_order_surges", "symbol order_count prior_hour_count", expected, market_orders=orders)
+    columns = "symbol order_count prior_hour_count"
+    check("market_order_surges", columns, expected, market_orders=orders)
 
 
 def test_decode_losses_are_counted_by_field_and_hour_of_arrival(check):
@@ -107,7 +108,8 @@ def test_a_temperature_holds_for_fifteen_minutes_at_most(check):
 def test_a_gap_of_exactly_an_hour_is_bridged_and_a_longer_one_is_not(check):
     rows = temperatures((0, 0), (3600, 12), (7201, 99))
     expected = [(at(NOON + 300 * n), float(n), 3600 if n % 12 else 0) for n in range(13)]
-    check("sensor_resample_fill", "grid_time temperature gap_seconds", expected, sensor_readings=rows)
+    columns = "grid_time temperature gap_seconds"
+    check("sensor_resample_fill", columns, expected, sensor_readings=rows)
 
 
 def test_a_rollup_weighs_readings_and_not_periods(check):
@@ -137,14 +139,16 @@ def test_the_three_latest_windows_show_their_last_writes(check):
 
 
 # The first batch moves the watermark to noon. Reading 2 is just in time for that batch.
+LATE_TIMES = [(300, 0), (-1, 179), (0, 180), (-1, 180), (-601, 180)]
 LATE_READINGS = [
     reading(n, "a", NOON + offset, arrived_at=at(NOON + arrival), ambient_temperature=float(n))
-    for n, (offset, arrival) in enumerate([(300, 0), (-1, 179), (0, 180), (-1, 180), (-601, 180)], 1)
+    for n, (offset, arrival) in enumerate(LATE_TIMES, 1)
 ]
 
 
 def test_a_reading_loses_the_windows_that_end_on_or_before_the_watermark(check):
-    columns, expected = "reading_id watermark_time windows_lost", [(4, at(NOON), 1), (5, at(NOON), 3)]
+    columns = "reading_id watermark_time windows_lost"
+    expected = [(4, at(NOON), 1), (5, at(NOON), 3)]
     check("sensor_late_readings", columns, expected, sensor_readings=LATE_READINGS)
 
 
@@ -170,14 +174,16 @@ def test_gaps_are_runs_of_missing_offsets_and_equal_stamps_are_no_reversal(check
     sent = [record(5, NOON), record(6, NOON, None), record(9, NOON - 1, "é"), record(11, NOON)]
     sent += [record(0, NOON, partition_no=1)]
     expected = [(0, 4, 5, 11, 3, 2, 1, 4, 1, 1.6), (1, 1, 0, 0, 0, 0, 0, 1, 0, 0.4)]
-    check("topic_partition_audit", "*", [("price_topic", *row) for row in expected], price_topic=sent)
+    named = [("price_topic", *row) for row in expected]
+    check("topic_partition_audit", "*", named, price_topic=sent)
 
 
 def test_the_lower_of_two_equally_busy_partitions_is_the_busiest(check):
     places = [(3, 0), (2, 179), (3, 180)]
     sent = [record(n, NOON + s, partition_no=number) for n, (number, s) in enumerate(places)]
     columns = "slot_start active_partitions busiest_partition"
-    check("topic_throughput", columns, [(at(NOON), 2, 2), (at(NOON + 180), 1, 3)], sensor_topic=sent)
+    expected = [(at(NOON), 2, 2), (at(NOON + 180), 1, 3)]
+    check("topic_throughput", columns, expected, sensor_topic=sent)
 
 
 def test_a_resend_has_the_same_key_and_payload_and_counts_in_its_own_hour(check):
@@ -196,7 +202,8 @@ def test_a_rewind_starts_at_the_instant_and_takes_earlier_stamps_after_it(check)
     instant = MIDNIGHT + 420
     sent = [record(0, instant - 1), record(1, instant), record(2, NOON)]
     sent += [record(7, instant - 1, partition_no=1)]
-    check("topic_replay_from_time", "record_offset start_offset", [(1, 1), (2, 1)], market_topic=sent)
+    columns = "record_offset start_offset"
+    check("topic_replay_from_time", columns, [(1, 1), (2, 1)], market_topic=sent)
 
 
 def test_the_earlier_of_two_equal_drawdowns_counts_and_reaching_the_peak_recovers(check):
@@ -227,7 +234,7 @@ def test_an_empty_body_lands_but_a_null_one_does_not(check):
     kinds = [("message", ""), ("message", None), ("status", None), ("Message", "x")]
     sent = [(n, "market-orders", *rest, at(NOON)) for n, rest in enumerate(kinds)]
     sent += [sent[0], (9, "Market-Orders", "message", "x", at(NOON))]
-    others = [(outcome, 1, 0) for outcome in ("no_body", "notice", "unknown_kind", "unmapped_channel")]
+    others = [(name, 1, 0) for name in ("no_body", "notice", "unknown_kind", "unmapped_channel")]
     columns = "outcome delivery_count repeat_count"
     check("feed_delivery_account", columns, [("landed", 2, 1), *others], feed_messages=sent)
 

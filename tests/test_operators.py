@@ -13,7 +13,6 @@ from statistics import correlation, fmean, stdev
 from statistics import mean as exact_mean
 
 import pytest
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedloom.operators.clipping import sigma_clip
@@ -74,7 +73,8 @@ def test_slices_split_a_hot_key_in_order_even_within_a_second(spark, stretch):
 
 
 def test_finding_runs_shuffles_the_rows_once(spark):
-    plan = physical_plan(constant_runs(shuffled(spark, [("a", 0, 0, 0.0)]), "key", "at", "id", "value"))
+    points = shuffled(spark, [("a", 0, 0, 0.0)])
+    plan = physical_plan(constant_runs(points, "key", "at", "id", "value"))
     shuffled_by = re.findall(r"Exchange \w+partitioning\((?:key#\d+, )?(\w+)", plan)
     assert shuffled_by == ["_meeting", SLICE, "_hour"]
 

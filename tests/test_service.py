@@ -107,7 +107,8 @@ def test_a_fault_in_the_source_is_an_error_but_no_failed_write(spark, tmp_path,
     class Garbled(Capture):
         def stream(self, topic):
             garbled = F.expr(f"if(topic = '{MARKET_TOPIC}', raise_error('garbled'), payload)")
-            return super().stream(topic).withColumn("topic", F.lit(topic)).withColumn("payload", garbled)
+            records = super().stream(topic).withColumn("topic", F.lit(topic))
+            return records.withColumn("payload", garbled)
 
     topics = Garbled(spark, recorded_paths(awkward_dir))
     with pytest.raises(StreamingQueryException, match="garbled"):

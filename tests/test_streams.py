@@ -274,10 +274,10 @@ def test_matches_reach_across_batches_and_a_failed_write(spark, tmp_path, draine
 
 @pytest.mark.parametrize("name", ["radiation-alerts", "limit-matching"])
 def test_ordered_streams_read_each_batch_once_and_expire_their_state(spark, tmp_path, name):
-    start, layout, schema = {
-        "radiation-alerts": (alerts.start_radiation_alerts, alerts.RADIATION_ALERTS, SENSOR_READING),
-        "limit-matching": (matching.start_limit_matching, matching.LIMIT_MATCHES, MARKET_ORDER),
-    }[name]
+    start, layout, schema = matching.start_limit_matching, matching.LIMIT_MATCHES, MARKET_ORDER
+    if name == "radiation-alerts":
+        start, layout = alerts.start_radiation_alerts, alerts.RADIATION_ALERTS
+        schema = SENSOR_READING
 
     def event(n: int) -> dict:
         order = {"order_id": n, "symbol": "a", "trade_type": ("limit", "market")[n % 2]}
@@ -327,7 +327,8 @@ def test_a_checkpoint_shows_the_open_windows_and_can_still_be_resumed(spark, tmp
     table = KeyedTable.under(spark, str(tmp_path), SENSOR_AVERAGES)
 
     def open_after(*pairs):
-        start_sensor_averages(inbox.deliver(records(temperatures(*pairs))), table, None, *drained).wait()
+        stream = inbox.deliver(records(temperatures(*pairs)))
+        start_sensor_averages(stream, table, None, *drained).wait()
         held = averages.open_windows(spark, drained[0])
         return rows_of(held.select("end_time", "temp_avg", "watermark_time"))
 
@@ -369,7 +370,8 @@ def test_the_relaxed_archive_holds_what_quoting_the_names_would_give(spark, data
 
 def test_every_landed_message_has_its_own_place_in_the_order_of_publication(spark, data_dir):
     published = {m["message_id"]: m["published_at"] for m in stored_rows(data_dir, "feed_messages")}
-    trace, landed = tracing.feed_message_trace(spark, data_dir), landing.feed_landing_job(spark, data_dir)
+    trace = tracing.feed_message_trace(spark, data_dir)
+    landed = landing.feed_landing_job(spark, data_dir)
     verdicts = check_readings(landed).selectExpr(
         "message_id", "topic", "payload", f"if(topic = '{SENSOR_TOPIC}', reason, null)"
     )
