@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.workspace import Scratch, materialize
+from feedloom.workspace import Scratch
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             for step in (_large_star, _small_star):
                 graph = scratch.store(step(graph, scratch), "edges")
                 scratch.keep_only(graph)
-        return materialize(graph.selectExpr("a AS node", "b AS root"), "components")
+        return scratch.hand_over(graph).selectExpr("a AS node", "b AS root")
 
 
 def _downward(edges: DataFrame) -> DataFrame:

@@ -11,8 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from feedloom.folders import OwnFolder
 from feedloom.session import session_defaults
 
-# Nothing reads the shuffles behind a stored table again, so they needn't wait for a collection.
-FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Applied while a table is computed, where the session says nothing else.
+STEP_SETTINGS = {
+    # Nothing reads the shuffles behind a stored table again, so they needn't wait for a collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches for Python lie outside the heap, on both sides, and long texts fill them.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -63,6 +68,11 @@ class Scratch:
         self._tables.append((table, folder))
         return table
 
+    def hand_over(self, table: DataFrame) -> DataFrame:
+        """Let a stored table outlive the block, as if ``materialize`` had made it."""
+        self._tables = [entry for entry in self._tables if entry[0] is not table]
+        return table
+
     def keep_only(self, *needed: DataFrame) -> None:
         """Remove every table stored so far but these, as a loop does after each pass."""
         wanted = {id(table) for table in needed}
@@ -74,6 +84,6 @@ class Scratch:
 
 def _stored(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    with session_defaults(spark, FREE_SHUFFLES):
+    with session_defaults(spark, STEP_SETTINGS):
         rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
