@@ -13,6 +13,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# Narrower first windows would cost more steps than they save verifications.
+FIRST_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class Hashing:
@@ -50,7 +53,7 @@ class CollisionIndex:
         projected = self._lines @ vectors.T
         order = np.argsort(projected, axis=1)
         self._sorted = np.take_along_axis(projected, order, axis=1)
-        self._rows = list(order.astype(np.int32))
+        self._rows = list(order.astype(np.min_scalar_type(len(vectors))))
 
     def search(self, queries: np.ndarray, wanted: int) -> np.ndarray:
         """The distance from each query to each vector that was verified, and NaN to the others.
@@ -61,7 +64,7 @@ class CollisionIndex:
         collisions = np.zeros((len(queries), len(self._vectors)), dtype=np.int16)
         distances = np.full(collisions.shape, np.nan)
         lows = self._positions(centres, "left")
-        highs, radii = lows.copy(), self._first_radii(centres, lows, wanted)
+        highs, radii = lows.copy(), self._first_radii(centres, lows)
         active = np.arange(len(queries))
         while len(active):
             reach = self._hashing.reach * radii[active, None]
@@ -69,7 +72,8 @@ class CollisionIndex:
             new_highs = self._positions(centres[active] + reach, "right")
             bounds = np.empty(len(active))
             for place, query in enumerate(active):
-                entered = self._between(new_lows[place], lows[query], highs[query], new_highs[place])
+                ends = new_lows[place], lows[query], highs[query], new_highs[place]
+                entered = self._between(*ends)
                 collisions[query] += np.bincount(entered, minlength=len(self._vectors))
                 frequent = np.flatnonzero(collisions[query] >= threshold)
                 self._verify(queries[query], frequent, distances[query])
@@ -81,14 +85,15 @@ class CollisionIndex:
         return distances
 
     def _positions(self, values: np.ndarray, side: str) -> np.ndarray:
-        found = [np.searchsorted(line, column, side) for line, column in zip(self._sorted, values.T)]
-        return np.column_stack(found)
+        by_line = zip(self._sorted, values.T)
+        return np.column_stack([np.searchsorted(line, column, side) for line, column in by_line])
 
-    def _first_radii(self, centres: np.ndarray, positions: np.ndarray, wanted: int) -> np.ndarray:
-        """Radii at which a typical window holds about ``wanted`` vectors, at any scale of data."""
+    def _first_radii(self, centres: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """Radii at which a typical window holds ``FIRST_SHARE`` of the vectors, at any scale."""
         lines, last = np.arange(len(self._lines)), len(self._vectors) - 1
-        below = self._sorted[lines, np.clip(positions - wanted, 0, last)]
-        above = self._sorted[lines, np.clip(positions + wanted, 0, last)]
+        each_side = math.ceil(FIRST_SHARE * len(self._vectors) / 2)
+        below = self._sorted[lines, np.clip(positions - each_side, 0, last)]
+        above = self._sorted[lines, np.clip(positions + each_side, 0, last)]
         gaps = np.median(np.minimum(np.abs(centres - below), np.abs(above - centres)), axis=1)
         # Equal vectors must collide although their projections may be rounded differently.
         rounding = np.abs(centres).max(axis=1) * 1e-9 + np.finfo(np.float64).tiny
@@ -104,7 +109,7 @@ class CollisionIndex:
         parts = []
         for rows, new_low, low, high, new_high in zip(self._rows, *(b.tolist() for b in bounds)):
             parts += rows[new_low:low], rows[high:new_high]
-        return np.concatenate(parts, dtype=np.intp)
+        return np.concatenate(parts)
 
     def _verify(self, query: np.ndarray, rows: np.ndarray, distances: np.ndarray) -> None:
         rows = rows[np.isnan(distances[rows])]

@@ -94,7 +94,10 @@ def _search(
 ) -> DataFrame:
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    counts = {"shard": vectors.count() // shard_rows + 1, "block": queries.count() // block_rows + 1}
+    counts = {
+        "shard": vectors.count() // shard_rows + 1,
+        "block": queries.count() // block_rows + 1,
+    }
 
     def dealt(rows: DataFrame, one_of: str, each_of: str) -> DataFrame:
         return rows.select(

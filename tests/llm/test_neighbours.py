@@ -36,7 +36,8 @@ def test_recall_on_the_stored_embeddings(spark, data_root):
     result = nearest_embeddings(spark, data_dir)
     found, hits = rows_of(result), []
     for query in (key for key in stored if key % 100 == 0):
-        true = sorted((math.dist(stored[query], stored[key]), key) for key in stored if key != query)
+        others = stored.keys() - {query}
+        true = sorted((math.dist(stored[query], stored[key]), key) for key in others)
         listed = {row[2] for row in found if row[0] == query}
         kept = [(key, pytest.approx(score, rel=1e-12)) for score, key in true if key in listed]
         assert [row[1:] for row in found if row[0] == query] == [
@@ -44,12 +45,13 @@ def test_recall_on_the_stored_embeddings(spark, data_root):
         ]
         hits += [key in listed for _, key in true[:10]]
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    assert measure_recall(result, vectors.where("vec_id % 100 = 0"), vectors) == np.mean(hits) >= 0.9
+    assert measure_recall(result, vectors.where("vec_id % 100 = 0"), vectors) == np.mean(hits)
+    assert np.mean(hits) >= 0.9
 
 
 def test_ties_among_many_equal_vectors_go_to_the_smaller_id_across_shards(spark):
     rng = np.random.default_rng(2)
-    rows = [(key, [1.0, 2.0, 3.0] if key % 3 else rng.normal(size=3).tolist()) for key in range(600)]
+    rows = [(n, [1.0, 2.0, 3.0] if n % 3 else rng.normal(size=3).tolist()) for n in range(600)]
     vectors = frame(spark, VECTORS, rows)
     queries = vectors.where("vec_id IN (1, 299, 599)")
     found = nearest_neighbours(queries, vectors, k=3, shard_rows=100, block_rows=2)
@@ -63,9 +65,8 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [*usable, (4, [1.0, 1.0, 1.0]), (None, [3.0, 4.0]), *enumerate(unusable, 10)]
     vectors = with_clutter(frame(spark, VECTORS, rows), "id", "score", "rank", "shard")
     far = math.sqrt(90)
-    assert_rows(
-        nearest_neighbours(vectors, vectors),
-        [(1, 1, 2, 5.0), (1, 2, 3, 5.0), (2, 1, 1, 5.0), (2, 2, 3, far), (3, 1, 1, 5.0), (3, 2, 2, far)],
-    )
+    nearest = {1: [(2, 5.0), (3, 5.0)], 2: [(1, 5.0), (3, far)], 3: [(1, 5.0), (2, far)]}
+    expected = [(q, rank, *hit) for q in nearest for rank, hit in enumerate(nearest[q], 1)]
+    assert_rows(nearest_neighbours(vectors, vectors), expected)
     assert nearest_neighbours(vectors, vectors.limit(0)).collect() == []
     assert nearest_neighbours(vectors.limit(0), vectors).collect() == []
