@@ -67,7 +67,7 @@ def rows_as_lists(matrix: np.ndarray) -> pa.Array:
 
 
 def packed(records: pa.RecordBatch, buckets: np.ndarray) -> pa.RecordBatch:
-    """One row per ``bucket`` with its records as lists, which spares a shuffle most row overhead."""
+    """One row per ``bucket`` with its records as lists, which are cheaper to shuffle."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     buckets, records = buckets[order].astype(np.int64), records.take(order)
     firsts = np.flatnonzero(run_heads(buckets))

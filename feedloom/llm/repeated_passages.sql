@@ -7,7 +7,8 @@ WITH places AS (
     FROM places
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
 ), judged AS (
-    SELECT *, is_whole AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS is_later
+    SELECT *,
+        is_whole AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS is_later
     FROM windows
 ), covered AS (
     SELECT *, bool_or(is_later) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS goes

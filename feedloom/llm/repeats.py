@@ -24,14 +24,14 @@ from feedloom.llm.columns import named, whole_row, whole_text, with_evaluated
 from feedloom.llm.shared_passages import (
     PACKED_PLACES,
     PLACE,
-    TEXT_BYTES_PER_BUCKET,
+    bucket_count,
     packed_by_text,
     runs_by_text,
     shared_passages,
     windows_of,
 )
 from feedloom.llm.suffix_tree import Partitioning, later_leaves
-from feedloom.llm.words import Words, sequence_hashes
+from feedloom.llm.words import Words, sequence_hashes, symbols_of
 from feedloom.workspace import Scratch, materialize
 
 # At most this many prefixes of one length are crowded, which bounds what is sent to every task.
@@ -65,7 +65,8 @@ def remove_repeats(
         F.xxhash64(named(text_column)).alias("variant"),
         whole_text(text_column).alias("text"),
     )
-    runs = _later_windows(texts.dropna(), window, leaves_per_group)
+    # The runs are tiny beside their texts, which a hash join spares a sort.
+    runs = _later_windows(texts.dropna(), window, leaves_per_group).hint("shuffle_hash")
 
     rows = docs.select(
         named(id_column).cast("long").alias("doc_id"),
@@ -74,8 +75,9 @@ def remove_repeats(
     ).join(runs, ["doc_id", "variant"], "left")
     cut = F.arrow_udf(lambda batch, found: _cut_out(batch, found, window), CLEANED)
     cleaned = with_evaluated(rows, "new", cut(F.make_valid_utf8(F.col("row")[text_column]), "runs"))
-    replaced = cleaned.withColumn("row", F.col("row").withField(f"`{text_column}`", F.col("new.text")))
-    return replaced.select("row.*", "new.n_words", "new.n_removed", "new.removed")
+    row = F.col("row").withField(f"`{text_column}`", F.col("new.text"))
+    cleaned = cleaned.withColumn("row", row)
+    return cleaned.select("row.*", "new.n_words", "new.n_removed", "new.removed")
 
 
 def partition_by_prefix(passages: DataFrame, window: int, leaves_per_group: int) -> Partitioning:
@@ -96,13 +98,12 @@ def partition_by_prefix(passages: DataFrame, window: int, leaves_per_group: int)
 
 
 def _later_windows(texts: DataFrame, window: int, leaves_per_group: int) -> DataFrame:
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = size // TEXT_BYTES_PER_BUCKET + 1
+    buckets = bucket_count(texts)
     with Scratch() as scratch:
         # Side by side, most copies of a passage are settled before its suffixes are shuffled.
-        alike = shared_passages(texts, window, buckets, scratch).withColumn("kin", F.xxhash64("text"))
-        alike = alike.hint("rebalance", "kin").sortWithinPartitions("kin").drop("kin")
-        passages = scratch.store(alike, "passages")
+        shared = shared_passages(texts, window, buckets, scratch)
+        alike = shared.withColumn("kin", F.xxhash64("text")).hint("rebalance", "kin")
+        passages = scratch.store(alike.sortWithinPartitions("kin").drop("kin"), "passages")
         partitioning = partition_by_prefix(passages, window, leaves_per_group)
 
         def grow_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +146,7 @@ def _deal_suffixes(
         chunk = _earliest_first(chunk)
         words = Words.of(chunk["text"])
         row, leaves = windows_of(words, window)
-        settled = later_leaves(words.symbols(), leaves, window)
+        settled = later_leaves(symbols_of([words]), leaves, window)
         sent = leaves[~settled]
         groups = np.cumsum(settled) // 1024 + chunk["variant"].to_numpy()[row] % partitioning.groups
         groups[~settled] = partitioning.prefixes(words.hashes(), sent)[0]
@@ -172,8 +173,8 @@ def _grow_subtrees(
     for suffixes in joined(map(unpacked, batches), 2 * leaves_per_group, unsettled):
         yield suffixes.filter(suffixes["text"].is_null())
         leaves = _earliest_first(pa.concat_batches([*held, suffixes.drop_null()]))
-        words = Words.of(leaves["text"])
-        is_later = later_leaves(words.symbols(), words.first[:-1], window)
+        symbols = symbols_of(Words.of(chunk["text"]) for chunk in text_chunks([leaves]))
+        is_later = later_leaves(symbols, np.arange(len(leaves)) * window, window)
         yield leaves.filter(is_later)
         held = [leaves.filter(~is_later)]
 

@@ -14,29 +14,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.arrays import is_repeated, ranges, run_heads, scramble
-from feedloom.llm.batches import packed, text_chunks, unpacked
+from feedloom.llm.batches import joined, packed, text_chunks, unpacked
 from feedloom.llm.words import Words, sequence_hashes
 from feedloom.workspace import Scratch
 
 TEXT_BYTES_PER_BUCKET = 8 * 1024**2
 
+# A task gathers this many windows per bucket before it sends them, which bounds the buckets.
+WINDOWS_PER_ROW = 32
+MOST_BUCKETS = 2**18
+
+# Longer stretches become overlapping passages, so that no task holds all suffixes of a huge text.
+WINDOWS_PER_PASSAGE = 20_000
+
 # A window's place: its document, a hash that tells apart texts under one id, and its first word.
 PLACE = ["doc_id", "variant", "start"]
 PACKED_PLACES = "bucket long, doc_id array<long>, variant array<long>, start array<int>"
 
 
+def bucket_count(texts: DataFrame) -> int:
+    """Into how many buckets the windows of these texts are dealt."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(size // TEXT_BYTES_PER_BUCKET + 1, MOST_BUCKETS)
+
+
 def shared_passages(texts: DataFrame, window: int, buckets: int, scratch: Scratch) -> DataFrame:
     """The stretches of text whose windows may all occur twice: doc_id, variant, start, text."""
+
+    def send_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for records in joined(_hash_windows(batches, window, buckets), WINDOWS_PER_ROW * buckets):
+            yield packed(records.drop_columns("bucket"), records["bucket"].to_numpy())
+
     # Salts depend on the chunks, which a recomputed task must therefore cut as it did before.
     hashed = texts.sortWithinPartitions("doc_id", "variant").mapInArrow(
-        lambda batches: _hash_windows(batches, window, buckets),
-        "bucket long, doc_id array<long>, start array<int>, hash array<int>",
+        send_hashes, "bucket long, doc_id array<long>, start array<int>, hash array<int>"
     )
     places = hashed.groupBy("bucket").applyInArrow(
         lambda rows: _colliding(rows, buckets), PACKED_PLACES
     )
     runs = scratch.store(runs_by_text(places).drop("variant"), "runs")
-    return texts.join(runs, "doc_id").mapInArrow(
+    return texts.join(runs.hint("shuffle_hash"), "doc_id").mapInArrow(
         lambda batches: _cut_passages(batches, window),
         "doc_id long, variant long, start int, text binary",
     )
@@ -82,8 +99,9 @@ def _hash_windows(
             "doc_id": ids[row[sent]],
             "start": (first_word - words.first[row]).astype(np.int32)[sent],
             "hash": (hashes >> np.uint64(32)).astype(np.int32),
+            "bucket": hashes.astype(np.uint32) % np.uint32(buckets),
         }
-        yield packed(pa.record_batch(records), hashes.astype(np.uint32) % np.uint32(buckets))
+        yield pa.record_batch(records)
 
 
 def _colliding(rows: pa.Table, buckets: int) -> pa.Table:
@@ -111,7 +129,10 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
         first = runs.field("first").to_numpy()
         # Runs belong to an id, which several texts of different lengths may share.
         end = np.minimum(runs.field("last").to_numpy() + window, words.counts[row])
-        row, first, end = (column[first + window <= end] for column in (row, first, end))
+        parts = np.maximum((end - window - first) // WINDOWS_PER_PASSAGE + 1, 0)
+        row, first, end = (np.repeat(column, parts) for column in (row, first, end))
+        first += ranges(0, parts) * WINDOWS_PER_PASSAGE
+        end = np.minimum(end, first + WINDOWS_PER_PASSAGE + window - 1)
         text = words.excerpts(words.first[row] + first, words.first[row] + end - 1)
         passages = chunk.select(["doc_id", "variant"]).take(row)
         yield passages.append_column("start", pa.array(first)).append_column("text", text)

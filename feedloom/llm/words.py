@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,7 @@ def is_space(data: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has words ``first[t]`` to ``first[t + 1]``.
+    """Word ``i`` is ``data[starts[i]:ends[i]]``; the words of text ``t`` begin at ``first[t]``.
 
     In ``data``, text ``t`` begins at ``text_starts[t]`` and is followed by an added line feed.
     """
@@ -65,10 +66,10 @@ class Words:
         hashes[long] += np.add.reduceat(parts, offsets_of(further)[:-1])
         return hashes
 
-    def symbols(self) -> np.ndarray:
-        """A number for each word, equal exactly for equal words. It holds in this chunk only."""
+    def spellings(self) -> pa.Array:
+        """The bytes of each word."""
         words = binary_of(self.data[~is_space(self.data)], offsets_of(self.ends - self.starts))
-        return words.dictionary_encode().indices.to_numpy()
+        return words.cast(pa.binary())
 
     def excerpts(self, first_words: np.ndarray, last_words: np.ndarray) -> pa.Array:
         """The bytes from the start of each first word to the end of each last word."""
@@ -77,6 +78,12 @@ class Words:
         return pa.array([data[start:end] for start, end in bounds], pa.binary())
 
 
+def symbols_of(chunks: Iterable[Words]) -> np.ndarray:
+    """A number for each word of these chunks that is equal exactly for equal words."""
+    encoded = pa.chunked_array(map(Words.spellings, chunks), pa.binary()).dictionary_encode()
+    return pa.chunked_array([part.indices for part in encoded.chunks], pa.int32()).to_numpy()
+
+
 def sequence_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """For each position, a hash of the ``length`` word hashes from there on, padded with zeros."""
     padded = np.append(hashes, np.zeros(length, np.uint64))

@@ -9,11 +9,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from feedloom.llm.__main__ import main
 from feedloom.llm.arrays import unite
 from feedloom.llm.batches import packed, text_slices, unpacked
 from feedloom.llm.columns import running
 from feedloom.llm.groups import linked_groups
-from feedloom.llm.words import Words
+from feedloom.llm.words import Words, symbols_of
 from tests.llm.support import least_reachable, words_of
 from tests.support import frame, rows_of
 
@@ -28,7 +29,7 @@ def test_words_hashes_and_symbols_agree_with_a_plain_split(texts):
     every = np.arange(len(expected))
     assert [word.decode() for word in words.excerpts(every, every).to_pylist()] == expected
     assert words.counts.tolist() == [len(words_of(text)) for text in texts]
-    for codes in (words.hashes().tolist(), words.symbols().tolist()):
+    for codes in (words.hashes().tolist(), symbols_of([words]).tolist()):
         assert len(set(zip(codes, expected))) == len(set(codes)) == len(set(expected))
 
 
@@ -70,3 +71,8 @@ def test_running_folds_cross_the_parts_of_long_arrays(spark):
     rows = frame(spark, "v array<int>", [(values,) for values in arrays])
     sums = rows.select(running(F.col("v"), lambda total, value: total + value))
     assert [row[0] for row in sums.collect()] == [list(accumulate(v, initial=0)) for v in arrays]
+
+
+def test_the_command_stores_a_querys_result(spark, data_root, tmp_path):
+    main(["document_shards", str(data_root / "sf0.001"), f"{tmp_path}/shards"])
+    assert spark.read.parquet(f"{tmp_path}/shards").count() == 200

@@ -75,7 +75,7 @@ def test_a_popular_passage_near_misses_and_very_long_texts(spark):
     passage, long = fresh_words(rng, 60), fresh_words(rng, 220_000)
     texts = [fresh_words(rng, 5) + passage[n % 7 :] + fresh_words(rng, n % 30) for n in range(300)]
     texts += [passage[:19], passage[:20], [*passage[:19], "x", *passage[20:39]], []]
-    texts += [long + long[-25:], ["again"] * 100_000, long[150_000:150_021]]
+    texts += [long + long[-25:], ["again"] * 100_000, long[150_000:195_021]]
     assert_as_brute_force(spark, [*map(" ".join, texts), None], 20)
 
 
@@ -95,8 +95,9 @@ def test_spans_white_space_odd_ids_and_other_columns(spark):
     assert_clutter_kept(result)
 
 
-def test_an_empty_table(spark):
-    assert remove_repeats(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("texts", [[], [None, "", " "], ["a b", "a b"], ["a b c d", "d c b a"]])
+def test_tables_without_any_repeat(spark, texts):
+    assert_as_brute_force(spark, texts, 3)
 
 
 def test_the_stored_documents_are_cut_as_by_brute_force(spark, corpus_dir):
