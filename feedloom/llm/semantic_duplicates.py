@@ -28,6 +28,7 @@ from feedloom.llm.vectors import is_usable, matrix_of, unit_rows
 from feedloom.workspace import Scratch, materialize
 
 SAMPLE_ROWS_PER_CELL = 16
+COSINES_AT_ONCE = 2**20
 SPACE = ["label", "dimensions"]
 
 
@@ -38,7 +39,7 @@ def semantic_duplicate_groups(
     cells: int | None = None,
     border_share: float = 1.0,
     max_sample: int = 32_768,
-    block_rows: int = 4_096,
+    block_rows: int = 16_384,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -58,8 +59,9 @@ def semantic_duplicate_groups(
     if not -1 <= threshold <= 1:
         raise ValueError(f"a cosine threshold must lie from -1 to 1, not {threshold}")
     margin = border_share * math.sqrt(2 - 2 * threshold) / 2
+    entries = _one_per_id(vectors, id_column, vector_column, label_column)
     with Scratch() as scratch:
-        rows = scratch.store(_one_per_id(vectors, id_column, vector_column, label_column), "vectors")
+        rows = scratch.store(entries, "vectors")
         points = scratch.store(_weighted_points(rows), "points")
         centroids = _centroids(points, cells, max_sample)
         placed = points.drop("digest").mapInArrow(
@@ -70,13 +72,7 @@ def semantic_duplicate_groups(
         compared = tiles.groupBy(*SPACE, "cell", "row_block", "column_block").applyInArrow(
             lambda tile: _compare(tile, threshold), "point long, links long, root long"
         )
-        compared = scratch.store(compared, "links")
-        groups = linked_groups(compared.where("point != root").selectExpr("point AS a", "root AS b"))
-        verdicts = (
-            points.join(compared.groupBy("point").agg(F.sum("links").alias("links")), "point", "left")
-            .join(groups, F.col("point") == F.col("node"), "left")
-            .selectExpr("digest", "nvl(links, 0) + weight - 1 AS links", "nvl(root, point) AS root")
-        )
+        verdicts = _verdicts(points, scratch.store(compared, "links"))
         linkable = rows.join(scratch.store(verdicts, "verdicts"), "digest")
         result = linkable.selectExpr("vec_id", "links AS n_links", "root AS component_id").union(
             rows.where(F.isnull("digest")).selectExpr("vec_id", "0L", "vec_id")
@@ -84,10 +80,20 @@ def semantic_duplicate_groups(
         return materialize(result.withColumn("kept", F.expr("vec_id = component_id")), "groups")
 
 
+def _verdicts(points: DataFrame, compared: DataFrame) -> DataFrame:
+    """For each point's digest, the links of each of its vectors and the root of its group."""
+    groups = linked_groups(compared.where("point != root").selectExpr("point AS a", "root AS b"))
+    return (
+        points.join(compared.groupBy("point").agg(F.sum("links").alias("links")), "point", "left")
+        .join(groups, F.col("point") == F.col("node"), "left")
+        .selectExpr("digest", "nvl(links, 0) + weight - 1 AS links", "nvl(root, point) AS root")
+    )
+
+
 def _one_per_id(
     vectors: DataFrame, id_column: str, vector_column: str, label_column: str | None
 ) -> DataFrame:
-    """vec_id, and if it can link at all its ``entry`` (label, vector) and their 128-bit ``digest``."""
+    """vec_id, and if it can link its ``entry`` (label, vector) and their 128-bit ``digest``."""
     label, vector = named(label_column) if label_column else F.lit(0), named(vector_column)
     entry = F.struct(label.alias("label"), vector.alias("vector"))
     entries = vectors.select(
@@ -102,9 +108,12 @@ def _one_per_id(
 def _weighted_points(rows: DataFrame) -> DataFrame:
     equals = rows.dropna(subset="digest").groupBy("digest")
     points = equals.agg(
-        F.min("vec_id").alias("point"), F.count("*").alias("weight"), F.first("entry").alias("entry")
+        F.min("vec_id").alias("point"),
+        F.count("*").alias("weight"),
+        F.first("entry.label").alias("label"),
+        F.first("entry.vector").alias("vector"),
     )
-    return points.selectExpr("digest", "point", "weight", "entry.*", "size(entry.vector) AS dimensions")
+    return points.withColumn("dimensions", F.size("vector"))
 
 
 def _centroids(points: DataFrame, cells: int | None, max_sample: int) -> np.ndarray:
@@ -133,7 +142,7 @@ def _place_points(
 
 
 def _tiles(placed: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
-    """Send each point to the tiles of its blocks. Residents' blocks come first and form the rows."""
+    """Send each point to the tiles of its blocks. Residents' blocks come first, as the rows."""
     members = placed.withColumn("cell", F.explode(F.array_append("visits", F.col("home"))))
     members = members.withColumn("at_home", F.expr("cell = home"))
     blocks = members.groupBy(*SPACE, "cell").agg(
@@ -160,8 +169,9 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     columns = np.flatnonzero(pc.equal(tile["block"], tile["column_block"]))
     homes, across = tile["home"].to_numpy()[columns], units[columns].T
     links, roots = np.zeros(len(tile), dtype=np.int64), np.arange(len(tile))
-    for start in range(0, len(rows), ROWS_AT_ONCE):
-        strip = rows[start : start + ROWS_AT_ONCE]
+    height = COSINES_AT_ONCE // (len(columns) + 1) + 1
+    for start in range(0, len(rows), height):
+        strip = rows[start : start + height]
         # The cosine of parallel vectors may be rounded to just under 1.
         linked = units[strip] @ across >= min(threshold, 1 - 1e-15)
         if np.array_equal(rows, columns):
@@ -178,9 +188,10 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
 
 
 def _meets_later(residents: pa.Table, homes: np.ndarray) -> np.ndarray:
-    """Which residents visit these homes in turn. Such pairs count in the later of their two cells."""
+    """Which residents visit these homes in turn. Such pairs count in the later of both cells."""
     visits = residents["visits"].combine_chunks()
     visited = visits.flatten().to_numpy()
-    goes_to = np.zeros((len(residents), max(homes.max(initial=0), visited.max(initial=0)) + 1), bool)
+    cells = max(homes.max(initial=0), visited.max(initial=0)) + 1
+    goes_to = np.zeros((len(residents), cells), dtype=bool)
     goes_to[visits.value_parent_indices().to_numpy(), visited] = True
     return goes_to[:, homes] & (homes > residents["cell"][0].as_py())
