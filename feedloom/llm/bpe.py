@@ -20,13 +20,13 @@ PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 REMEMBERED_PAIRS = 400_000
 
-# Above every token id, and odd, so that both tokens shape the low bits by which a dict places a pair.
+# Above every token id, and odd, so that both tokens shape the low bits of a hash.
 PAIR_FACTOR = 10_368_889
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each token id, the merges as (left, right, merged) by rank, and special tokens."""
+    """The bytes of each token id, merges as (left, right, merged) by rank, and special tokens."""
 
     tokens: list[bytes]
     merges: list[tuple[int, int, int]]
@@ -42,7 +42,7 @@ class Vocabulary:
         to_byte = {256 + place: byte for place, byte in enumerate(others)}
         ids = spec["model"]["vocab"]
         special = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
-        spelled = {number: text.translate(to_byte).encode("latin-1") for text, number in ids.items()}
+        spelled = {ids[text]: text.translate(to_byte).encode("latin-1") for text in ids}
         spelled |= {number: text for text, number in special.items()}
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         return cls(
@@ -56,7 +56,7 @@ class Vocabulary:
 class PieceEncoder:
     """The tables of the dynamic program. They are plain containers, bounded by the vocabulary.
 
-    A pair of tokens is keyed as ``left * PAIR_FACTOR + right``, and a move as ``state << 8 | byte``.
+    A pair is keyed as ``left * PAIR_FACTOR + right``, and a move as ``state << 8 | byte``.
     """
 
     lengths: list[int]
@@ -77,7 +77,8 @@ class PieceEncoder:
     def last_tokens(self, pieces: Iterable[bytes]) -> Iterator[list[int]]:
         """For each piece, the last token in the encoding of each of its prefixes.
 
-        The prefixes that a piece shares with the one before it are known, so sorted pieces are faster.
+        The prefixes that a piece shares with the one before it are known, so sorted pieces are
+        faster.
         """
         moves, fallbacks, suffix_tokens = self.moves, self.fallbacks, self.suffix_tokens
         lengths, verdicts = self.lengths, self.verdicts
@@ -187,7 +188,8 @@ def _unsupported_settings(spec: dict) -> list[str]:
         or splitter.get("add_prefix_space")
         or not splitter.get("use_regex", True),
         "added_tokens": any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] for token in spec["added_tokens"]
+            token["lstrip"] or token["rstrip"] or token["single_word"]
+            for token in spec["added_tokens"]
         ),
     }
     return [name for name, found in findings.items() if found]

@@ -66,7 +66,9 @@ def running(values: Column, combine: Combine) -> Column:
 
     def fold_parts(parts: Column) -> Column:
         def resumed(carried: Column) -> Column:
-            return F.transform(parts, lambda part, i: F.slice(steps(part, carried[i]), 1, FOLD_PART))
+            return F.transform(
+                parts, lambda part, i: F.slice(steps(part, carried[i]), 1, FOLD_PART)
+            )
 
         totals = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), combine))
         return F.flatten(bind(steps(totals, F.lit(0)), resumed))

@@ -22,7 +22,7 @@ SKETCH_BITS = 128
 
 @dataclass(frozen=True)
 class Forest:
-    """``trees`` orders; candidates share ``min_depth`` values; a region holds ``region_size`` leaves.
+    """``trees`` orders; candidates share ``min_depth`` values; ``region_size`` bounds a region.
 
     Sets of similarity s meet under a root with probability ``1 - (1 - s^min_depth)^trees``. By
     default that misses 3 pairs in a million at 0.8, and less than 1 in 10^12 at 0.9.
@@ -94,9 +94,9 @@ class Forest:
 
 
 def common_levels(roots: np.ndarray, paths: np.ndarray) -> np.ndarray:
-    """How many levels of its path each leaf shares with the one before it; -1 under another root."""
+    """How many levels each leaf shares with the one before it; -1 under another root."""
     differing = (paths ^ np.roll(paths, 1)).view(np.uint64)
-    common = sum((differing >> np.uint64(8 * level) == 0).astype(np.int8) for level in range(LEVELS))
+    common = sum(differing >> np.uint64(8 * level) == 0 for level in range(LEVELS))
     return np.where(run_heads(roots), -1, common)
 
 

@@ -1,7 +1,8 @@
 -- uses: llm.document_words
 WITH RECURSIVE lowered AS (
     SELECT doc_id, [
-        translate(word, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') FOR word IN words
+        translate(word, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+        FOR word IN words
     ] AS words
     FROM document_words
 ), places AS (

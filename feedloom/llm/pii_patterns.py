@@ -89,7 +89,7 @@ def find_spans(text: Column, kinds: Sequence[Kind] = PERSONAL_DATA) -> Column:
 
 
 def between_spans(text: Column, spans: Column) -> Column:
-    """For n spans in order of their starts, the n + 1 texts around them, empty where they overlap."""
+    """For n spans sorted by start, the n + 1 texts around them, empty where they overlap."""
 
     def cut(data: Column, covered: Column) -> Column:
         stops = F.array_append(spans.getField("start_byte"), F.length(data))

@@ -1,8 +1,9 @@
 """An exact search for the links that are still missing between known groups of sets.
 
-The members of all sets are ordered from rare to common. Two similar sets must share an early member,
-and its position bounds their overlap (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-Detection", 2008). Parity bitmaps then bound their difference from below. Neither loses a pair.
+The members of all sets are ordered from rare to common. Two similar sets must share an early
+member, and its position bounds their overlap (Xiao et al., "Efficient Similarity Joins for Near
+Duplicate Detection", 2008). Parity bitmaps then bound their difference from below. Neither loses a
+pair.
 """
 
 from __future__ import annotations
@@ -19,10 +20,11 @@ SLACK = 1e-6
 
 
 def pairs_across_groups(sets: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
-    """Pairs of keys ``a`` and ``b`` from different components that may reach a Jaccard ``threshold``.
+    """Pairs of keys ``a`` and ``b`` across components that may reach a Jaccard ``threshold``.
 
-    ``sets`` has ``key``, ``component`` and ``members``, an array of distinct hashes. Under each member,
-    only the sets outside its main component look for partners, so one large group pairs up nothing.
+    ``sets`` has ``key``, ``component`` and ``members``, an array of distinct hashes. Under each
+    member, only the sets outside its main component look for partners, so one large group pairs up
+    nothing.
     """
     prefixes = scratch.store(_prefixes(sets, threshold, scratch), "prefixes")
     postings = prefixes.selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (place, member)")
@@ -43,19 +45,20 @@ def pairs_across_groups(sets: DataFrame, threshold: float, scratch: Scratch) ->
     hopeful = scratch.store(hopeful.where("largest_partner >= smallest"), "postings")
 
     differing = " + ".join(f"bit_count(x.bitmap[{i}] ^ y.bitmap[{i}])" for i in range(BITMAP_WORDS))
+    leeway = (1 - threshold) / (1 + threshold)
     return (
         hopeful.where("component != main")
         .alias("x")
         .join(hopeful.alias("y"), "member")
         .where("y.component = y.main OR x.component < y.component")
         .where("x.size <= y.largest_partner AND y.size <= x.largest_partner")
-        .where(f"{differing} <= (x.size + y.size) * {(1 - threshold) / (1 + threshold)}D + {SLACK}D")
+        .where(f"{differing} <= (x.size + y.size) * {leeway}D + {SLACK}D")
         .selectExpr("x.key AS a", "y.key AS b")
     )
 
 
 def _prefixes(sets: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
-    """Each set's ``size``, ``bitmap`` and ``prefix``: so many of its rarest members that one is shared."""
+    """Each set's ``size``, ``bitmap`` and ``prefix``: the rare members that a partner must hit."""
     members = sets.select("key", "component", F.explode("members").alias("member"))
     counts = scratch.store(members.groupBy("member").count(), "members")
     word, bit = f"pmod(shiftright(member, 6), {BITMAP_WORDS})", "shiftleft(1L, int(member & 63))"

@@ -3,9 +3,9 @@
 Masking an address hides little if the rare name beside it stays. Following Sánchez and Batet,
 "C-sanitized: a privacy model for document redaction and sanitization" (2016), each piece of
 personal data is a protected entity ``c`` with the information content ``IC(c) = -log p(c)``. A term
-``t`` gives away ``PMI(c; t) = log(p(c | t) / p(c))`` of that. The *disclosure* ``PMI / IC`` is 0 for
-a term that says nothing about the entity and 1 for a term that identifies it. All probabilities are
-shares of documents, counted over the whole corpus.
+``t`` gives away ``PMI(c; t) = log(p(c | t) / p(c))`` of that. The *disclosure* ``PMI / IC`` is 0
+for a term that says nothing about the entity and 1 for a term that identifies it. All probabilities
+are shares of documents, counted over the whole corpus.
 """
 
 from __future__ import annotations
@@ -72,7 +72,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), text_column: str = "tex
     )
     judged = exposed.select("*", text_key).join(materialize(found, "terms"), "text_key", "left")
     spanned = with_evaluated(judged, "spans", _all_spans())
-    masked = F.col("row").withField(f"`{text_column}`", replace_spans(F.col("text"), F.col("spans")))
+    new_text = replace_spans(F.col("text"), F.col("spans"))
+    masked = F.col("row").withField(f"`{text_column}`", new_text)
     changed = spanned.select(
         F.when(F.size("spans") > 0, masked).otherwise(F.col("row")).alias("row"),
         F.transform("spans", _without_value).alias("spans"),
@@ -84,7 +85,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), text_column: str = "tex
 def revealing_terms(
     docs: DataFrame, policy: Policy = Policy(), text_column: str = "text"
 ) -> DataFrame:
-    """Each ``term`` over a threshold: its greatest ``disclosure``, that ``entity``, ``replacement``."""
+    """Each risky ``term``: its greatest ``disclosure``, that ``entity``, ``replacement``."""
     with Scratch() as scratch:
         marked = _marked(docs, policy, text_column).where(F.size("spans") > 0)
         exposed = scratch.store(_numbered(marked), "exposed")

@@ -68,10 +68,10 @@ def assign_shards(rows: DataFrame, shards: int, key_column: str = "doc_id") -> D
 def rows_to_move(
     rows: DataFrame, shards: int, new_shards: int, key_column: str = "doc_id"
 ) -> DataFrame:
-    """The rows whose ``shard`` differs from their ``new_shard`` when the number of shards changes."""
+    """The rows whose ``shard`` differs from their ``new_shard`` under another number of shards."""
     key = named(key_column)
-    both = rows.withColumns({"shard": shard_of(key, shards), "new_shard": shard_of(key, new_shards)})
-    return both.where("shard != new_shard")
+    both = {"shard": shard_of(key, shards), "new_shard": shard_of(key, new_shards)}
+    return rows.withColumns(both).where("shard != new_shard")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -50,7 +50,8 @@ def odd_rows() -> list[tuple]:
     sources = ["hot"] * 5 + ["", "Z", "é", "～", "😀", None]
     usual = [(key, "w " * rng.randrange(60), rng.choice(sources)) for key in range(300)]
     blank = [(400, None, "silent"), (401, " \n", "silent"), (402, "", None)]
-    return [*usual, *blank, (None, "no id", "Z"), (403, "x " * 9_000, "hot"), *[(5, "a b", "Z")] * 30]
+    repeated = [(5, "a b", "Z")] * 30
+    return [*usual, *blank, *repeated, (None, "no id", "Z"), (403, "x " * 9_000, "hot")]
 
 
 @pytest.fixture(scope="module")
