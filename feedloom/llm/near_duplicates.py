@@ -111,11 +111,11 @@ def _groups(texts: DataFrame, signed: DataFrame, search: _Search, scratch: Scrat
     )
     tried = partners.select("a", F.explode(F.array("best.nearest", "least")).alias("b"))
     tried = scratch.store(_unordered(tried), "pairs")
-    involved = tried.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = scratch.store(_among(texts, involved).distinct(), "texts")
+    involved = scratch.store(_ends(tried).distinct(), "keys")
+    texts = scratch.store(_likely_among(texts, involved).join(involved, "key").distinct(), "texts")
     groups = linked_groups(copies.where("a != b").union(_confirmed(tried, texts, search)))
 
-    placed = _with_component(distinct.join(involved, "key", "left_semi"), groups)
+    placed = _with_component(_likely_among(distinct, involved).join(involved, "key"), groups)
     leaves = _sorted_leaves(scratch.store(placed, "signatures"))
     open_pairs = _unordered(leaves.mapInArrow(search.open_pairs, "a long, b long"))
     open_pairs = scratch.store(open_pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
@@ -124,7 +124,7 @@ def _groups(texts: DataFrame, signed: DataFrame, search: _Search, scratch: Scrat
     crowded = open_pairs.where("a = b").selectExpr("a AS key")
     if crowded.isEmpty():
         return groups
-    crowd = _with_component(texts.join(crowded, "key", "left_semi"), groups)
+    crowd = _with_component(_likely_among(texts, crowded).join(crowded, "key"), groups)
     sets = crowd.mapInArrow(search.hashed_sets, "key long, component long, members array<long>")
     passed_over = pairs_across_groups(scratch.store(sets, "sets"), search.threshold, scratch)
     return _merged(groups, scratch.store(passed_over.distinct(), "pairs"), texts, search)
@@ -140,16 +140,19 @@ def _merged(groups: DataFrame, pairs: DataFrame, texts: DataFrame, search: _Sear
     if pairs.isEmpty():
         return groups
     known = groups.selectExpr("node AS a", "root AS b")
-    return linked_groups(known.union(_confirmed(pairs, texts, search)))
+    return linked_groups(known.union(_confirmed(pairs, _likely_among(texts, _ends(pairs)), search)))
 
 
-def _among(texts: DataFrame, keys: DataFrame) -> DataFrame:
-    """The texts with these keys. A Bloom filter keeps most others out of the exact join's shuffle."""
-    word = F.pmod(F.shiftright("key", 18), F.lit(FILTER_WORDS)).alias("word")
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("key"))
+
+
+def _likely_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with these keys and few others, by a Bloom filter, to spare a join their shuffle."""
+    word = f"pmod(shiftright(key, 18), {FILTER_WORDS})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {skip}) & 63))" for skip in (0, 6, 12))
-    bloom = keys.groupBy(word).agg(F.expr(f"bit_or({bits}) AS seen"))
-    likely = texts.select("*", word).join(F.broadcast(bloom), "word").where(f"seen | {bits} = seen")
-    return likely.drop("word", "seen").join(keys, "key", "left_semi")
+    bloom = keys.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bits}) AS seen"))
+    return rows.join(F.broadcast(bloom), F.expr(f"word = {word} AND seen | {bits} = seen"), "semi")
 
 
 def _sorted_leaves(signed: DataFrame) -> DataFrame:
