@@ -20,7 +20,7 @@ from feedloom.llm.queries import (
 )
 from feedloom.llm.sanitisation import sanitise
 from feedloom.llm.tables import read_corpus_table
-from feedloom.llm.tokenization import decode, encode
+from feedloom.llm.tokenization import encode_and_decode
 from feedloom.workspace import Scratch, materialize
 
 
@@ -60,13 +60,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For every row: doc_id, lang, source, token_ids, n_tokens, and whether they decode to its text.
+    """For every row: doc_id, lang, source, token_ids, n_tokens, and if they decode to its text.
 
     Null and empty texts have no tokens.
     """
-    vocabulary, text = standard_vocabulary(), F.coalesce("text", F.lit(""))
+    text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", "lang", "source", "text", F.xxhash64(text).alias("digest"))
-    return decode(encode(rows, vocabulary), vocabulary).select(
+    return encode_and_decode(rows, standard_vocabulary()).select(
         "doc_id",
         "lang",
         "source",
@@ -100,10 +100,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _nested(docs: DataFrame, *used: str) -> DataFrame:
-    """The used columns, and all others in a struct, where an operator's outputs can't replace them."""
+    """The used columns, and all others in a struct, where no operator can replace them."""
     return docs.select(*used, whole_row(docs, without=used).alias("others"))
 
 
 def _unnested(rows: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
     others = F.col("others")
-    return rows.select(*(name if name in used else others[name].alias(name) for name in docs.columns))
+    columns = (name if name in used else others[name].alias(name) for name in docs.columns)
+    return rows.select(*columns)

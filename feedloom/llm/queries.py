@@ -21,7 +21,7 @@ from feedloom.llm.sanitisation import TERM, sanitise
 from feedloom.llm.semantic_duplicates import semantic_duplicate_groups
 from feedloom.llm.sharding import assign_shards, shard_of
 from feedloom.llm.tables import read_corpus_table
-from feedloom.llm.tokenization import ID_BYTES, decode, encode
+from feedloom.llm.tokenization import ID_BYTES, encode_and_decode
 
 # Documents from this score on count as good.
 QUALITY_THRESHOLD = 0.3
@@ -46,7 +46,7 @@ def standard_mix(docs: DataFrame) -> Mix:
 
 
 def standard_vocabulary(folder: str | None = None) -> Vocabulary:
-    """The byte-level vocabulary of 50,257 tokens, by default from the folder in ``TOKENIZER_DIR``."""
+    """The byte-level vocabulary of 50,257 tokens, by default from ``TOKENIZER_DIR``."""
     return Vocabulary.from_file(str(Path(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)))
 
 
@@ -76,9 +76,8 @@ def source_mix_account(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its number of tokens, and digests of their ids and of the text they decode to."""
-    vocabulary = standard_vocabulary()
-    return decode(encode(_texts(spark, data_dir), vocabulary, packed=True), vocabulary).select(
+    """Per document: its number of tokens, and digests of their ids and of their decoding."""
+    return encode_and_decode(_texts(spark, data_dir), standard_vocabulary(), packed=True).select(
         "doc_id",
         F.expr(f"length(token_ids) div {ID_BYTES}").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -1,13 +1,13 @@
-"""Encoding texts to byte-level BPE ids and back, as the tokenizers library does, with no shuffle."""
+"""Encoding texts to byte-level BPE ids and back, as the tokenizers library does."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.arrays import offsets_of
@@ -30,8 +30,49 @@ def encode(
     encoded whole. Null and empty texts have no ids. Every row is returned, repeated ones too, other
     columns pass through, and an empty table stays empty.
     """
+    encoded = F.arrow_udf(_encoding(docs.sparkSession, vocabulary, packed), _ids_type(packed))
+    return with_evaluated(docs, "token_ids", encoded(whole_text(text_column)))
+
+
+def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids") -> DataFrame:
+    """Add or replace ``decoded``: the text of the ids, given in either form of ``encode``.
+
+    Special tokens are spelled out. Null and unknown ids are skipped, bytes that aren't UTF-8 become
+    U+FFFD, and no ids at all give the empty text.
+    """
+    decoding = _decoding(vocabulary)
+
+    def decode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for sequences in map(_packed_ids, batches):
+            yield from (decoding(sequences[part]) for part in text_slices(sequences, CHUNK_BYTES))
+
+    return with_evaluated(rows, "decoded", F.arrow_udf(decode_all, "string")(named(ids_column)))
+
+
+def encode_and_decode(
+    docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", packed: bool = False
+) -> DataFrame:
+    """The result of ``encode`` and then ``decode``, with one Python worker per task, not two."""
+    encoding, decoding = _encoding(docs.sparkSession, vocabulary, packed), _decoding(vocabulary)
+
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in encoding(batches):
+            yield pa.StructArray.from_arrays([ids, decoding(_packed_ids(ids))], ["ids", "text"])
+
+    coded = F.arrow_udf(both, f"ids {_ids_type(packed)}, text string")(whole_text(text_column))
+    parts = {"token_ids": F.col("token_ids.ids"), "decoded": F.col("token_ids.text")}
+    return with_evaluated(docs, "token_ids", coded).withColumns(parts)
+
+
+def _ids_type(packed: bool) -> str:
+    return "binary" if packed else "array<int>"
+
+
+def _encoding(
+    spark: SparkSession, vocabulary: Vocabulary, packed: bool
+) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
     # The tables are bounded by the vocabulary.
-    tables = docs.sparkSession.sparkContext.broadcast(vars(PieceEncoder.of(vocabulary)))
+    tables = spark.sparkContext.broadcast(vars(PieceEncoder.of(vocabulary)))
     classes, special = character_classes(), vocabulary.special
 
     def encode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -44,29 +85,20 @@ def encode(
                 else:
                     yield lists_of(ids, offsets)
 
-    encoded = F.arrow_udf(encode_all, "binary" if packed else "array<int>")
-    return with_evaluated(docs, "token_ids", encoded(whole_text(text_column)))
-
+    return encode_all
 
-def decode(rows: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids") -> DataFrame:
-    """Add or replace ``decoded``: the text of the ids, given in either form of ``encode``.
 
-    Special tokens are spelled out. Null and unknown ids are skipped, bytes that aren't UTF-8 become
-    U+FFFD, and no ids at all give the empty text.
-    """
+def _decoding(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     spellings = pa.array([*vocabulary.tokens, b""], pa.large_binary())
 
-    def decode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            sequences = _packed_ids(batch)
-            for part in text_slices(sequences, CHUNK_BYTES):
-                data, offsets = bytes_of(sequences[part])
-                known = np.minimum(data.view("<u4"), len(spellings) - 1)
-                spelled, token_offsets = bytes_of(spellings.take(known))
-                texts = binary_of(spelled, token_offsets[offsets // ID_BYTES]).to_pylist()
-                yield pa.array([text.decode(errors="replace") for text in texts], pa.string())
+    def decode_packed(sequences: pa.Array) -> pa.Array:
+        data, offsets = bytes_of(sequences)
+        known = np.minimum(data.view("<u4"), len(spellings) - 1)
+        spelled, token_offsets = bytes_of(spellings.take(known))
+        texts = binary_of(spelled, token_offsets[offsets // ID_BYTES]).to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    return with_evaluated(rows, "decoded", F.arrow_udf(decode_all, "string")(named(ids_column)))
+    return decode_packed
 
 
 def _packed_ids(sequences: pa.Array) -> pa.Array:
@@ -80,7 +112,9 @@ def _packed_ids(sequences: pa.Array) -> pa.Array:
 class _TextEncoder:
     """Splits texts into pieces and encodes those that it doesn't remember."""
 
-    def __init__(self, encoder: PieceEncoder, classes: np.ndarray, special: dict[bytes, int]) -> None:
+    def __init__(
+        self, encoder: PieceEncoder, classes: np.ndarray, special: dict[bytes, int]
+    ) -> None:
         self._encoder, self._classes, self._special = encoder, classes, special
         self._known = _dictionary(list(special), ([number] for number in special.values()))
 

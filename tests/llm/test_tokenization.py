@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from feedloom.llm.bpe import PieceEncoder, Vocabulary
 from feedloom.llm.queries import VOCABULARY_FILE, standard_vocabulary, token_digests
-from feedloom.llm.tokenization import decode, encode
+from feedloom.llm.tokenization import decode, encode, encode_and_decode
 from tests.llm.support import assert_clutter_kept, documents, identified, with_clutter
 from tests.support import assert_rows, frame, rows_of, stored_rows
 
@@ -83,6 +83,7 @@ def test_repeated_rows_other_columns_and_an_empty_table(spark, vocabulary):
     result = decode(encode(docs, vocabulary, packed=True), vocabulary)
     assert_rows(result.select("token_ids", "decoded"), [(struct.pack("<I", 5303), "hi")] * 2)
     assert_clutter_kept(result)
+    assert encode_and_decode(docs, vocabulary, packed=True).collect() == result.collect()
     assert encode(documents(spark, []), vocabulary).collect() == []
 
 
