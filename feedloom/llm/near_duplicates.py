@@ -82,54 +82,61 @@ def drop_near_duplicates(
     Of rows with the same id, the one with the least text stays; of those without, one per text.
     """
     groups = near_duplicate_groups(docs, shingle_words, threshold, None, id_column, text_column)
-    rows = docs.select(
-        named(id_column).cast("long").alias("doc_id"), whole_row(docs).alias("row")
-    ).withColumn("text", F.coalesce(F.col("row")[text_column], F.lit("")))
+    rows = docs.select(named(id_column).cast("long").alias("doc_id"), whole_row(docs).alias("row"))
+    text = F.coalesce(F.col("row")[text_column], F.lit(""))
     identified = (
         rows.dropna(subset="doc_id")
-        .drop("text")
         .join(groups.where(~F.col("kept")), "doc_id", "left_anti")
         .groupBy("doc_id")
-        .agg(F.min_by("row", F.coalesce(F.col("row")[text_column], F.lit(""))).alias("row"))
+        .agg(F.min_by("row", text).alias("row"))
     )
-    anonymous = rows.where(F.isnull("doc_id")).dropDuplicates(["text"])
+    anonymous = rows.where(F.isnull("doc_id")).withColumn("text", text).dropDuplicates(["text"])
     return identified.select("row.*").union(anonymous.select("row.*"))
 
 
 def _groups(texts: DataFrame, signed: DataFrame, search: _Search, scratch: Scratch) -> DataFrame:
-    firsts = signed.groupBy("digest").agg(F.min(F.struct("doc_id", "key")).alias("first"))
-    firsts = scratch.store(firsts, "sets")
-    copies = signed.join(firsts, "digest").selectExpr("doc_id AS a", "first.doc_id AS b")
-    distinct = signed.join(firsts.select("first.*"), ["key", "doc_id"], "left_semi")
-    distinct = scratch.store(distinct.dropDuplicates(["key", "doc_id"]), "signatures")
-
-    partners = (
-        _sorted_leaves(distinct.withColumn("component", F.col("doc_id")))
-        .mapInArrow(search.partners, "a long, distance int, nearest long, least long")
-        .groupBy("a")
-        .agg(F.min(F.struct("distance", "nearest")).alias("best"), F.min("least").alias("least"))
-    )
-    tried = partners.select("a", F.explode(F.array("best.nearest", "least")).alias("b"))
-    tried = scratch.store(_unordered(tried), "pairs")
+    """Each id that isn't the least of its group, as ``node``, with that least id as ``root``."""
+    distinct, copies = _one_of_each_set(signed, scratch)
+    tried = scratch.store(_best_partners(distinct, search), "pairs")
     involved = scratch.store(_ends(tried).distinct(), "keys")
-    texts = scratch.store(_likely_among(texts, involved).join(involved, "key").distinct(), "texts")
-    groups = linked_groups(copies.where("a != b").union(_confirmed(tried, texts, search)))
+    texts = scratch.store(_among(texts, involved).distinct(), "texts")
+    groups = linked_groups(copies.union(_confirmed(tried, texts, search)))
 
-    placed = _with_component(_likely_among(distinct, involved).join(involved, "key"), groups)
-    leaves = _sorted_leaves(scratch.store(placed, "signatures"))
-    open_pairs = _unordered(leaves.mapInArrow(search.open_pairs, "a long, b long"))
+    placed = scratch.store(_with_component(_among(distinct, involved), groups), "signatures")
+    open_pairs = _unordered(_sorted_leaves(placed).mapInArrow(search.open_pairs, "a long, b long"))
     open_pairs = scratch.store(open_pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
     groups = _merged(groups, open_pairs.where("a != b"), texts, search)
 
     crowded = open_pairs.where("a = b").selectExpr("a AS key")
     if crowded.isEmpty():
         return groups
-    crowd = _with_component(_likely_among(texts, crowded).join(crowded, "key"), groups)
+    crowd = _with_component(_among(texts, crowded), groups)
     sets = crowd.mapInArrow(search.hashed_sets, "key long, component long, members array<long>")
     passed_over = pairs_across_groups(scratch.store(sets, "sets"), search.threshold, scratch)
     return _merged(groups, scratch.store(passed_over.distinct(), "pairs"), texts, search)
 
 
+def _one_of_each_set(signed: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The signature of each set's first document, and the links to it from the others."""
+    firsts = signed.groupBy("digest").agg(F.min(F.struct("doc_id", "key")).alias("first"))
+    firsts = scratch.store(firsts, "sets")
+    copies = signed.join(firsts, "digest").selectExpr("doc_id AS a", "first.doc_id AS b")
+    distinct = signed.join(firsts.select("first.*"), ["key", "doc_id"], "left_semi")
+    distinct = scratch.store(distinct.dropDuplicates(["key", "doc_id"]), "signatures")
+    return distinct, copies.where("a != b")
+
+
+def _best_partners(signed: DataFrame, search: _Search) -> DataFrame:
+    """Each key paired with its nearest and its least candidate from all trees."""
+    partners = (
+        _sorted_leaves(signed.withColumn("component", F.col("doc_id")))
+        .mapInArrow(search.partners, "a long, distance int, nearest long, least long")
+        .groupBy("a")
+        .agg(F.min(F.struct("distance", "nearest")).alias("best"), F.min("least").alias("least"))
+    )
+    return _unordered(partners.select("a", F.explode(F.array("best.nearest", "least")).alias("b")))
+
+
 def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
     placed = rows.join(groups, F.col("doc_id") == F.col("node"), "left")
     return placed.select(*rows.columns, F.coalesce("root", "doc_id").alias("component"))
@@ -147,6 +154,11 @@ def _ends(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array("a", "b")).alias("key"))
 
 
+def _among(rows: DataFrame, distinct_keys: DataFrame) -> DataFrame:
+    # The optimizer would move a semi join ahead of the filter.
+    return _likely_among(rows, distinct_keys).join(distinct_keys, "key")
+
+
 def _likely_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows with these keys and few others, by a Bloom filter, to spare a join their shuffle."""
     word = f"pmod(shiftright(key, 18), {FILTER_WORDS})"
