@@ -37,7 +37,7 @@ def sigma_clip(
         while not (active := state.where("NOT done")).isEmpty():
             inside = levels.join(active, "key").where("level BETWEEN low AND high")
             measured = _pass(inside, deviations, slack).union(state.where("done"))
-            state = scratch.store(measured.hint("rebalance"), "bounds")
+            state = scratch.store(measured, "bounds")
             scratch.keep_only(levels, state)
         result = ("key.*", "mean", "deviation", "kept", "total - kept AS discarded", "passes")
         return materialize(state.selectExpr(*result), "baselines")

@@ -20,12 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.operators.components import connected_components
-from feedloom.operators.ordering import number_rows
-from feedloom.workspace import materialize
+from feedloom.workspace import Scratch, materialize
 
 SERIES_PER_BLOCK = 16_384
 
-# A series' shape is summed up as the signs of this many random projections.
+# A shape tells whether a series lies above its mean on so many random halves of the days.
 _SHAPE_BITS = 12
 
 # Series screened at a time, and matrix cells verified at a time; both bound a task's memory.
@@ -90,7 +89,8 @@ def similar_blocks(
 
     Blocks are as large as allowed, which saves copies, but many enough to occupy all cores.
     """
-    signs = (f"getbit(xxhash64(day), {bit})" for bit in range(_SHAPE_BITS))
+    halves = (f"getbit(xxhash64(day), {bit})" for bit in range(_SHAPE_BITS))
+    signs = (f"sum(value * {half}) > avg(value) * sum({half})" for half in halves)
     gathered = (
         points.select(key, day, value)
         .toDF("node", "day", "value")
@@ -98,16 +98,18 @@ def similar_blocks(
         .agg(
             F.expr("collect_list(struct(day, value)) AS points"),
             F.expr(f"(min(day) + max(day)) DIV {2 * rule.min_common} AS era"),
-            F.array(*(F.expr(f"covar_pop(value, {sign}) > 0") for sign in signs)).alias("shape"),
+            F.expr(f"array({', '.join(signs)}) AS shape"),
         )
     )
     can_link = f"size(day) >= {rule.min_common} AND array_min(value) < array_max(value)"
     series = gathered.select("node", "era", "shape", "points.day", "points.value").where(can_link)
-    ranked = number_rows(series, ["era", "shape", "node"], {"rank": []})
-    count, cores = ranked.count(), points.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(count / series_per_block), math.isqrt(2 * cores))
-    block = f"int(rank * {blocks} DIV {max(count, 1)}) AS block"
-    return ranked.selectExpr("node", "day", "value", block)
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    with Scratch() as scratch:
+        series = scratch.store(series, "series")
+        blocks = max(math.ceil(series.count() / series_per_block), math.isqrt(2 * cores))
+        in_order = series.repartitionByRange(blocks, "era", "shape", "node")
+        numbered = in_order.selectExpr("node", "day", "value", "spark_partition_id() AS block")
+        return materialize(numbered, "blocks")
 
 
 def possible_block_pairs(blocks: DataFrame, rule: LinkRule) -> list[tuple[int, int]]:
