@@ -63,13 +63,15 @@ class Mix:
             uses.join(self.documents, "row_no")
             .join(self.sources.select("source_no", "quota"), "source_no")
             .where("2 * words >= size OR words = quota")
-            .select(F.struct("doc_id", "digest").alias("key"), "place.*")
+            .select(F.xxhash64("doc_id").alias("id_hash"), "digest", "place.*")
         )
         rows = docs.select(
-            F.struct(named(id_column).alias("doc_id"), row_digest(docs).alias("digest")).alias("key"),
+            F.xxhash64(named(id_column)).alias("id_hash"),
+            row_digest(docs).alias("digest"),
             whole_row(docs, without=("slot", "position")).alias("row"),
         )
-        return rows.dropDuplicates(["key"]).join(used, "key").select("row.*", "slot", "position")
+        key = ["id_hash", "digest"]
+        return rows.dropDuplicates(key).join(used, key).select("row.*", "slot", "position")
 
 
 def plan_mix(
