@@ -37,13 +37,15 @@ from feedloom.workspace import Scratch, materialize
 # At most this many prefixes of one length are crowded, which bounds what is sent to every task.
 MOST_CROWDED_PREFIXES = 2**20
 
+SETTLED_PER_ROW = 1_024
+
 CLEANED = "text string, n_words long, n_removed long, removed array<struct<start: int, end: int>>"
 
 
 def remove_repeats(
     docs: DataFrame,
     window: int = 50,
-    leaves_per_group: int = 100_000,
+    leaves_per_group: int = 32_768,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -148,7 +150,7 @@ def _deal_suffixes(
         row, leaves = windows_of(words, window)
         settled = later_leaves(symbols_of([words]), leaves, window)
         sent = leaves[~settled]
-        groups = np.cumsum(settled) // 1024 + chunk["variant"].to_numpy()[row] % partitioning.groups
+        groups = np.cumsum(settled) // SETTLED_PER_ROW + chunk["doc_id"].to_numpy().sum()
         groups[~settled] = partitioning.prefixes(words.hashes(), sent)[0]
         start = chunk["start"].to_numpy()[row] + (leaves - words.first[row]).astype(np.int32)
         label = pa.array(np.cumsum(~settled) - 1, mask=settled)
