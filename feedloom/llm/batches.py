@@ -82,3 +82,27 @@ def unpacked(rows: pa.Table | pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(
         {name: lists[name].combine_chunks().flatten() for name in lists.column_names}
     )
+
+
+def with_text_compressed(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Packed rows in which each list of ``text`` is one compressed value, beside its ``sizes``.
+
+    Spark's default shuffle codec has no entropy coder, and so saves little on unrelated phrases.
+    """
+    texts, firsts = rows["text"].flatten(), offsets_of(rows["text"].value_lengths().to_numpy())
+    data, offsets = bytes_of(texts.fill_null(b""))
+    parts = (data[start:stop] for start, stop in pairwise(offsets[firsts].tolist()))
+    blobs = pa.array([pa.compress(part, "zstd", asbytes=True) for part in parts], pa.binary())
+    sizes = lists_of(pc.binary_length(texts), firsts)
+    return rows.drop_columns("text").append_column("sizes", sizes).append_column("text", blobs)
+
+
+def with_text_restored(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows that were given to ``with_text_compressed``."""
+    sizes, firsts = rows["sizes"].flatten(), offsets_of(rows["sizes"].value_lengths().to_numpy())
+    offsets = offsets_of(sizes.fill_null(0).to_numpy())
+    blobs = zip(rows["text"].to_pylist(), np.diff(offsets[firsts]).tolist())
+    data = b"".join(pa.decompress(blob, size, "zstd", asbytes=True) for blob, size in blobs)
+    texts = binary_of(np.frombuffer(data, np.uint8), offsets).cast(pa.binary())
+    lists = lists_of(pc.if_else(sizes.is_valid(), texts, None), firsts)
+    return rows.drop_columns(["sizes", "text"]).append_column("text", lists)

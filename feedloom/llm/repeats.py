@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedloom.llm.arrays import run_heads
-from feedloom.llm.batches import joined, packed, text_chunks, text_slices, unpacked
+from feedloom.llm.batches import (
+    joined,
+    packed,
+    text_chunks,
+    text_slices,
+    unpacked,
+    with_text_compressed,
+    with_text_restored,
+)
 from feedloom.llm.columns import named, whole_row, whole_text, with_evaluated
 from feedloom.llm.shared_passages import (
     PACKED_PLACES,
@@ -114,7 +122,7 @@ def _later_windows(texts: DataFrame, window: int, leaves_per_group: int) -> Data
 
         suffixes = passages.mapInArrow(
             lambda batches: _deal_suffixes(batches, partitioning, window),
-            f"{PACKED_PLACES}, text array<binary>",
+            f"{PACKED_PLACES}, sizes array<int>, text binary",
         )
         later = suffixes.groupBy("bucket").applyInArrow(grow_subtrees, PACKED_PLACES)
         return materialize(runs_by_text(later), "repeats")
@@ -160,7 +168,7 @@ def _deal_suffixes(
             .append_column("start", pa.array(start))
             .append_column("text", words.excerpts(sent, sent + window - 1).take(label))
         )
-        yield packed(suffixes, groups % partitioning.groups)
+        yield with_text_compressed(packed(suffixes, groups % partitioning.groups))
 
 
 def _grow_subtrees(
@@ -172,7 +180,8 @@ def _grow_subtrees(
     def unsettled(suffixes: pa.RecordBatch) -> int:
         return len(suffixes) - suffixes["text"].null_count + len(suffixes) // 16
 
-    for suffixes in joined(map(unpacked, batches), 2 * leaves_per_group, unsettled):
+    arriving = (unpacked(with_text_restored(rows)) for rows in text_chunks(batches))
+    for suffixes in joined(arriving, 2 * leaves_per_group, unsettled):
         yield suffixes.filter(suffixes["text"].is_null())
         leaves = _earliest_first(pa.concat_batches([*held, suffixes.drop_null()]))
         symbols = symbols_of(Words.of(chunk["text"]) for chunk in text_chunks([leaves]))
