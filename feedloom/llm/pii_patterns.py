@@ -88,6 +88,24 @@ def find_spans(text: Column, kinds: Sequence[Kind] = PERSONAL_DATA) -> Column:
     return F.flatten(F.transform(F.array_compact(searches), _valid_spans))
 
 
+def spans_of_runs(text: Column, kind: str, characters: str, chosen: Column) -> Column:
+    """The spans of some of a text's runs of ``characters``, the inside of a character class.
+
+    ``chosen`` lists the ``number``, from 0 and rising, and the ``value`` of those runs. The time is
+    linear in the text, however many they are.
+    """
+
+    def stretches(pieces: Column) -> Column:
+        def up_to(run: Column, i: Column) -> Column:
+            passed = F.coalesce(F.get(chosen, i - 1).number + 1, F.lit(0))
+            return F.array_join(F.slice(pieces, passed + 1, run.number + 1 - passed), "")
+
+        return F.transform(chosen, up_to)
+
+    pieces = F.regexp_extract_all(text, F.lit(rf"\G[^{characters}]*+[{characters}]++"), 0)
+    return _placed(F.lit(kind), chosen.getField("value"), bind(pieces, stretches))
+
+
 def between_spans(text: Column, spans: Column) -> Column:
     """For n spans sorted by start, the n + 1 texts around them, empty where they overlap."""
 
@@ -117,10 +135,19 @@ def replace_spans(text: Column, spans: Column) -> Column:
 
 def _valid_spans(search: Column) -> Column:
     values, gaps = search["values"], search["gaps"]
+    stretches = F.transform(values, lambda value, i: F.concat(gaps[i], value))
+    return F.filter(_placed(search.kind, values, stretches), lambda _, i: search.valid[i])
+
+
+def _placed(kind: Column, values: Column, stretches: Column) -> Column:
+    """The spans of values, each of which ends one of a text's consecutive stretches."""
+
+    def ends(parts: Column) -> Column:
+        def totals(length: Callable[[Column], Column]) -> Column:
+            steps = F.transform(parts, lambda part: length(part))
+            return running(steps, lambda so_far, step: so_far + step)
 
-    def ends(length: Callable[[Column], Column]) -> Column:
-        steps = F.transform(values, lambda value, i: length(gaps[i]) + length(value))
-        return running(steps, lambda so_far, step: so_far + step)
+        return F.struct(totals(F.length).alias("chars"), totals(F.octet_length).alias("bytes"))
 
     def spans(end: Column) -> Column:
         return F.transform(
@@ -128,12 +155,11 @@ def _valid_spans(search: Column) -> Column:
             lambda value, i: F.struct(
                 (end.chars[i + 1] - F.length(value)).alias("start"),
                 end.chars[i + 1].alias("end"),
-                search.kind.alias("kind"),
+                kind.alias("kind"),
                 value.alias("value"),
                 (end.bytes[i + 1] - F.octet_length(value)).alias("start_byte"),
                 end.bytes[i + 1].alias("end_byte"),
             ),
         )
 
-    both = F.struct(ends(F.length).alias("chars"), ends(F.octet_length).alias("bytes"))
-    return F.filter(bind(both, spans), lambda _, i: search.valid[i])
+    return bind(bind(stretches, ends), spans)

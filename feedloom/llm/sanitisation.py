@@ -16,12 +16,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.columns import bind, named, whole_row, whole_text, with_evaluated
-from feedloom.llm.pii_patterns import PERSONAL_DATA, Kind, between_spans, find_spans, replace_spans
+from feedloom.llm.columns import bind, named, running, whole_row, whole_text, with_evaluated
+from feedloom.llm.pii_patterns import (
+    PERSONAL_DATA,
+    Kind,
+    between_spans,
+    find_spans,
+    replace_spans,
+    spans_of_runs,
+)
 from feedloom.workspace import Scratch, materialize
 
 # Terms are runs of letters and digits. Case counts, as it tells a name from a common word.
-TERM = Kind("term", r"[\p{L}\p{M}\p{N}]++")
+TERM_CHARACTERS = r"\p{L}\p{M}\p{N}"
+TERM = Kind("term", f"[{TERM_CHARACTERS}]++")
+NAME, NUMBER = r"^\p{Lu}", r"^\p{N}"
 
 REMOVED = "[REDACTED]"
 
@@ -33,13 +42,18 @@ class Policy:
     A term co-occurs with an entity if it is among the ``context_terms`` before or after it. It must
     do so in ``min_contexts`` different wordings, so that copies of one passage prove nothing. From
     the disclosure ``generalise_from`` on it gives way to its class (name, number or word), and from
-    ``remove_from`` on it is removed. Documents that hold no protected entity are left alone,
-    unless ``everywhere`` is set.
+    ``remove_from`` on it is removed.
+
+    Most personal data is mentioned just once, so a name, that is a capitalised term, needs only
+    ``min_name_contexts`` wordings. On such thin evidence it is generalised, but never removed.
+
+    Documents that hold no protected entity are left alone, unless ``everywhere`` is set.
     """
 
     kinds: Sequence[Kind] = PERSONAL_DATA
     context_terms: int = 16
     min_contexts: int = 2
+    min_name_contexts: int = 1
     generalise_from: float = 0.95
     remove_from: float = 0.99
     everywhere: bool = False
@@ -62,15 +76,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), text_column: str = "tex
     exposed = exposed.withColumn("text", _text_of_row(text_column))
     terms = _revealing_terms(docs, exposed, policy, text_column)
 
-    text_key = F.xxhash64("text").alias("text_key")
-    found = (
-        exposed.select(text_key, "text")
-        .select("text_key", F.explode(_distinct_terms(F.col("text"))).alias("term"))
-        .join(terms, "term")
-        .groupBy("text_key")
-        .agg(F.map_from_entries(F.collect_set(F.struct("term", "replacement"))).alias("risky"))
-    )
-    judged = exposed.select("*", text_key).join(materialize(found, "terms"), "text_key", "left")
+    found = materialize(_occurrences(exposed, terms), "terms")
+    judged = exposed.join(found, "row_no", "left")
     spanned = with_evaluated(judged, "spans", _all_spans())
     new_text = replace_spans(F.col("text"), F.col("spans"))
     masked = F.col("row").withField(f"`{text_column}`", new_text)
@@ -115,9 +122,19 @@ def _distinct_terms(text: Column) -> Column:
     return F.array_distinct(_terms(text))
 
 
+def _occurrences(exposed: DataFrame, terms: DataFrame) -> DataFrame:
+    """Per ``row_no``, its ``risky`` terms in order: number among all terms, value, replacement."""
+    in_texts = exposed.select("row_no", F.posexplode(_terms(F.col("text"))).alias("number", "term"))
+    occurrence = F.struct("number", F.col("term").alias("value"), "replacement")
+    by_row = in_texts.join(terms, "term").groupBy("row_no")
+    return by_row.agg(F.sort_array(F.collect_list(occurrence)).alias("risky"))
+
+
 def _revealing_terms(
     docs: DataFrame, exposed: DataFrame, policy: Policy, text_column: str
 ) -> DataFrame:
+    is_attested = F.col("wordings") >= policy.min_contexts
+    is_suspect_name = F.col("term").rlike(NAME) & (F.col("wordings") >= policy.min_name_contexts)
     with Scratch() as scratch:
         mentions = scratch.store(_mentions(exposed, policy.context_terms), "mentions")
         together = (
@@ -126,7 +143,7 @@ def _revealing_terms(
             .agg(F.min("wording").alias("wording"))
             .groupBy("entity", "term")
             .agg(F.count("*").alias("n_both"), F.count_distinct("wording").alias("wordings"))
-            .where(F.col("wordings") >= policy.min_contexts)
+            .where(is_attested | is_suspect_name)
         )
         entities = mentions.groupBy("entity").agg(F.count_distinct("row_no").alias("n_entity"))
         terms = docs.select(F.explode(_distinct_terms(whole_text(text_column))).alias("term"))
@@ -143,10 +160,12 @@ def _revealing_terms(
             counts.withColumn("disclosure", F.try_divide(mutual_information, information))
             .where(F.col("disclosure") >= min(policy.generalise_from, policy.remove_from))
             .groupBy("term")
-            .agg(F.max(F.struct("disclosure", "entity")).alias("worst"))
-            .select("term", "worst.*")
+            .agg(
+                F.max(F.struct("disclosure", "entity")).alias("worst"),
+                F.bool_or(is_attested & (F.col("disclosure") >= policy.remove_from)).alias("goes"),
+            )
         )
-        return materialize(risks.withColumn("replacement", _replacement(policy)), "risks")
+        return materialize(risks.select("term", "worst.*", _replacement()), "risks")
 
 
 def _mentions(exposed: DataFrame, reach: int) -> DataFrame:
@@ -173,32 +192,42 @@ def _mentions(exposed: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _replacement(policy: Policy) -> Column:
+def _replacement() -> Column:
     return (
-        F.when(F.col("disclosure") >= policy.remove_from, REMOVED)
-        .when(F.col("term").rlike(r"^\p{N}"), "[NUMBER]")
-        .when(F.col("term").rlike(r"^\p{Lu}"), "[NAME]")
+        F.when(F.col("goes"), REMOVED)
+        .when(F.col("term").rlike(NUMBER), "[NUMBER]")
+        .when(F.col("term").rlike(NAME), "[NAME]")
         .otherwise("[WORD]")
+        .alias("replacement")
     )
 
 
 def _all_spans() -> Column:
-    """The spans of personal data, then those of risky terms outside them, with replacements."""
-    personal, risky = F.col("spans"), F.col("risky")
+    """The spans of personal data, then those of risky terms not within them, with replacements."""
+    risky = F.col("risky")
+    masks = F.transform(
+        "spans", lambda span: span.withField("replacement", F.format_string("[%S]", span.kind))
+    )
+    terms = F.zip_with(
+        spans_of_runs(F.col("text"), TERM.name, TERM_CHARACTERS, risky),
+        risky,
+        lambda span, term: span.withField("replacement", term.replacement),
+    )
+    uncovered = bind(F.sort_array(F.concat(masks, terms)), _uncovered_terms)
+    return F.when(risky.isNull(), masks).otherwise(F.concat(masks, uncovered))
+
 
-    def is_outside(term: Column) -> Column:
-        return F.forall(personal, lambda span: (span.end <= term.start) | (term.end <= span.start))
+def _uncovered_terms(ordered: Column) -> Column:
+    """Of spans sorted by start and end, the terms that don't lie within another span."""
 
-    def labelled(span: Column) -> Column:
-        return span.withField("replacement", F.format_string("[%S]", span.kind))
+    def is_uncovered(span: Column, i: Column, reaches: Column) -> Column:
+        begins_longer_span = F.get(ordered, i + 1).start.eqNullSafe(span.start)
+        return (span.kind == TERM.name) & (reaches[i] < span.end) & ~begins_longer_span
 
-    is_risky = Kind(TERM.name, TERM.pattern, is_valid=lambda term: risky[term].isNotNull())
-    terms = F.transform(
-        F.filter(find_spans(F.col("text"), [is_risky]), is_outside),
-        lambda span: span.withField("replacement", risky[span.value]),
+    return bind(
+        running(ordered.getField("end"), lambda reach, end: F.greatest(reach, end)),
+        lambda reaches: F.filter(ordered, lambda span, i: is_uncovered(span, i, reaches)),
     )
-    masks = F.transform(personal, labelled)
-    return F.when(risky.isNull(), masks).otherwise(F.concat(masks, terms))
 
 
 def _without_value(span: Column) -> Column:

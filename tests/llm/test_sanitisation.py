@@ -102,14 +102,19 @@ def test_disclosure_is_mutual_information_over_information_content(spark, clinic
         [
             ("Brixley", partly, "email:q@example.com", "[NAME]"),
             ("Quorvane", 1.0, "email:q@example.com", "[REDACTED]"),
+            ("Zibble", 1.0, "email:z@example.com", "[NAME]"),
         ],
     )
 
 
-@pytest.mark.parametrize("everywhere", [False, True])
-def test_revealing_terms_are_removed_or_generalised(spark, clinic, everywhere):
-    result = sanitise(documents(spark, clinic), Policy(everywhere=everywhere))
-    rows = result.orderBy("doc_id").collect()
+@pytest.mark.parametrize(
+    ("everywhere", "min_name_contexts", "lone_name"), [(False, 1, "[NAME]"), (True, 2, "Zibble")]
+)
+def test_revealing_terms_are_removed_or_generalised(
+    spark, clinic, everywhere, min_name_contexts, lone_name
+):
+    policy = Policy(min_name_contexts=min_name_contexts, everywhere=everywhere)
+    rows = sanitise(documents(spark, clinic), policy).orderBy("doc_id").collect()
     assert rows[3].text == "note 3 for [REDACTED] of [NAME] at [EMAIL] thanks"
     assert [span[:3] for span in rows[3].spans] == [
         ("email", 34, 47),
@@ -117,10 +122,23 @@ def test_revealing_terms_are_removed_or_generalised(spark, clinic, everywhere):
         ("term", 23, 30),
     ]
     assert rows[10].text == ("a day in [NAME]" if everywhere else "a day in Brixley")
-    assert rows[11].text == "the hapax Zibble wrote from [EMAIL]"
+    assert rows[11].text == f"the hapax {lone_name} wrote from [EMAIL]"
     assert [row.text for row in rows[16:]] == clinic[16:]
 
 
+def test_terms_are_placed_by_code_points_and_not_within_personal_data(spark):
+    text = "😀 𝐀𝐛 the Zibble, é Zibble.Zibble@example.com (Zibble) the" + "!" * 300_000
+    row = sanitise(documents(spark, [text, "the é"])).where("doc_id = 0").first()
+    assert row.text.rstrip("!") == "😀 [NAME] the [NAME], é [EMAIL] ([NAME]) the"
+    assert [text[span.start : span.end] for span in row.spans[1:]] == ["𝐀𝐛", "Zibble", "Zibble"]
+
+
+def test_a_directory_of_very_many_names(spark):
+    entries = "".join(f"Zib{number} at u{number}@example.com\n" for number in range(20_000))
+    masked = rows_of(sanitise(documents(spark, [entries, "at home"])).drop("spans"))
+    assert masked == [(0, "[NAME] at [EMAIL]\n" * 20_000), (1, "at home")]
+
+
 def test_the_report_lists_every_documents_spans(spark, corpus_dir):
     found = {row["doc_id"]: row for row in dicts_of(personal_data_spans(spark, corpus_dir))}
     docs = stored_rows(corpus_dir, "documents")
