@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.arrays import in_long_run, run_heads
 from feedloom.llm.batches import joined, lists_of, rows_as_lists, text_chunks
+from feedloom.llm.bloom import likely_among
 from feedloom.llm.columns import named, whole_row, whole_text
 from feedloom.llm.groups import linked_groups
 from feedloom.llm.lsh_forest import Forest, distance_limit, sketch_distance, sketches_of
@@ -29,9 +30,6 @@ from feedloom.workspace import Scratch, materialize
 # A cut between two tasks or batches costs the pairs across it their chance in that one tree.
 LEAVES_AT_ONCE = 250_000
 
-# The size of a Bloom filter in 64-bit words, which bounds its broadcast.
-FILTER_WORDS = 2**20
-
 SIGNED = (
     "doc_id long, key long, n_shingles long, digest binary, "
     "roots array<long>, paths array<long>, sketch_low long, sketch_high long"
@@ -147,7 +145,7 @@ def _merged(groups: DataFrame, pairs: DataFrame, texts: DataFrame, search: _Sear
     if pairs.isEmpty():
         return groups
     known = groups.selectExpr("node AS a", "root AS b")
-    return linked_groups(known.union(_confirmed(pairs, _likely_among(texts, _ends(pairs)), search)))
+    return linked_groups(known.union(_confirmed(pairs, likely_among(texts, _ends(pairs)), search)))
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
@@ -156,15 +154,7 @@ def _ends(pairs: DataFrame) -> DataFrame:
 
 def _among(rows: DataFrame, distinct_keys: DataFrame) -> DataFrame:
     # The optimizer would move a semi join ahead of the filter.
-    return _likely_among(rows, distinct_keys).join(distinct_keys, "key")
-
-
-def _likely_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows with these keys and few others, by a Bloom filter, to spare a join their shuffle."""
-    word = f"pmod(shiftright(key, 18), {FILTER_WORDS})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {skip}) & 63))" for skip in (0, 6, 12))
-    bloom = keys.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bits}) AS seen"))
-    return rows.join(F.broadcast(bloom), F.expr(f"word = {word} AND seen | {bits} = seen"), "semi")
+    return likely_among(rows, distinct_keys).join(distinct_keys, "key")
 
 
 def _sorted_leaves(signed: DataFrame) -> DataFrame:

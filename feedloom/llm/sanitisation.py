@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedloom.llm.bloom import likely_among
 from feedloom.llm.columns import bind, named, running, whole_row, whole_text, with_evaluated
 from feedloom.llm.pii_patterns import (
     PERSONAL_DATA,
@@ -118,15 +119,18 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TERM.pattern), 0)
 
 
-def _distinct_terms(text: Column) -> Column:
-    return F.array_distinct(_terms(text))
+def _document_counts(docs: DataFrame, text_column: str, suspects: DataFrame) -> DataFrame:
+    """In how many of all documents, ``n_term``, each suspect ``term`` and a few others occur."""
+    terms = docs.select(F.explode(F.array_distinct(_terms(whole_text(text_column)))).alias("term"))
+    by_term = likely_among(terms, suspects, "xxhash64(term)").groupBy("term")
+    return by_term.agg(F.count("*").alias("n_term"))
 
 
 def _occurrences(exposed: DataFrame, terms: DataFrame) -> DataFrame:
     """Per ``row_no``, its ``risky`` terms in order: number among all terms, value, replacement."""
     in_texts = exposed.select("row_no", F.posexplode(_terms(F.col("text"))).alias("number", "term"))
     occurrence = F.struct("number", F.col("term").alias("value"), "replacement")
-    by_row = in_texts.join(terms, "term").groupBy("row_no")
+    by_row = likely_among(in_texts, terms, "xxhash64(term)").join(terms, "term").groupBy("row_no")
     return by_row.agg(F.sort_array(F.collect_list(occurrence)).alias("risky"))
 
 
@@ -146,14 +150,10 @@ def _revealing_terms(
             .where(is_attested | is_suspect_name)
         )
         entities = mentions.groupBy("entity").agg(F.count_distinct("row_no").alias("n_entity"))
-        terms = docs.select(F.explode(_distinct_terms(whole_text(text_column))).alias("term"))
-        terms = terms.groupBy("term").agg(F.count("*").alias("n_term"))
+        pairs = scratch.store(together, "pairs")
+        terms = scratch.store(_document_counts(docs, text_column, pairs), "terms")
         # Spark splits a hot entity or term in a join only if both sides are plain tables.
-        counts = (
-            scratch.store(together, "pairs")
-            .join(scratch.store(entities, "entities"), "entity")
-            .join(scratch.store(terms, "terms"), "term")
-        )
+        counts = pairs.join(scratch.store(entities, "entities"), "entity").join(terms, "term")
         information = F.log(F.lit(docs.count()) / F.col("n_entity"))
         mutual_information = information + F.log(F.col("n_both") / F.col("n_term"))
         risks = (
