@@ -1,8 +1,8 @@
 """Near-duplicate embeddings, compared within the cells of a spherical k-means.
 
 The method is that of Abbas et al., "SemDeDup" (2023), with one addition, so that no link across a
-border is lost: a vector also *visits* the cells whose border lies within half the linking distance.
-Of two linked vectors in different cells at least one is that close to the border between them.
+border is lost: a vector also *visits* the later cells whose border lies within the linking distance.
+Two linked vectors from different cells are both that close to it, and so meet exactly once.
 
 Equal vectors count as one weighted point. A cell is cut into blocks, and a task multiplies two of
 them and returns each point's number of links and a spanning forest, never the pairs themselves.
@@ -58,7 +58,7 @@ def semantic_duplicate_groups(
     """
     if not -1 <= threshold <= 1:
         raise ValueError(f"a cosine threshold must lie from -1 to 1, not {threshold}")
-    margin = border_share * math.sqrt(2 - 2 * threshold) / 2
+    margin = border_share * math.sqrt(2 - 2 * threshold)
     entries = _one_per_id(vectors, id_column, vector_column, label_column)
     with Scratch() as scratch:
         rows = scratch.store(entries, "vectors")
@@ -151,8 +151,7 @@ def _tiles(placed: DataFrame, block_rows: int, scratch: Scratch) -> DataFrame:
     )
     blocked = members.join(scratch.store(blocks.where("own > 0"), "blocks"), [*SPACE, "cell"])
     paired = blocked.selectExpr(
-        "* EXCEPT (visits, at_home, own, guests)",
-        "if(at_home, visits, NULL) AS visits",
+        "* EXCEPT (home, visits, at_home, own, guests)",
         "if(at_home, pmod(xxhash64(point), own), own + pmod(xxhash64(point), guests)) AS block",
         "explode(sequence(0, if(at_home, own + guests, own) - 1)) AS other",
     )
@@ -167,31 +166,18 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     units, weights = unit_rows(matrix_of(tile["vector"])), tile["weight"].to_numpy()
     rows = np.flatnonzero(pc.equal(tile["block"], tile["row_block"]))
     columns = np.flatnonzero(pc.equal(tile["block"], tile["column_block"]))
-    homes, across = tile["home"].to_numpy()[columns], units[columns].T
+    across, is_diagonal = units[columns].T, np.array_equal(rows, columns)
     links, roots = np.zeros(len(tile), dtype=np.int64), np.arange(len(tile))
     height = COSINES_AT_ONCE // (len(columns) + 1) + 1
     for start in range(0, len(rows), height):
         strip = rows[start : start + height]
+        skipped = start if is_diagonal else 0
         # The cosine of parallel vectors may be rounded to just under 1.
-        linked = units[strip] @ across >= min(threshold, 1 - 1e-15)
-        if np.array_equal(rows, columns):
-            linked &= strip[:, None] < columns
-        else:
-            linked &= ~_meets_later(tile.take(strip), homes)
-        row, column = np.nonzero(linked)
-        one, other = strip[row], columns[column]
+        linked = units[strip] @ across[:, skipped:] >= min(threshold, 1 - 1e-15)
+        row, column = np.nonzero(np.triu(linked, 1) if is_diagonal else linked)
+        one, other = strip[row], columns[skipped + column]
         np.add.at(links, one, weights[other])
         np.add.at(links, other, weights[one])
         roots = unite(roots, one, other)
     points = tile["point"].to_numpy()
     return pa.table({"point": points, "links": links, "root": points[roots]}).filter(links > 0)
-
-
-def _meets_later(residents: pa.Table, homes: np.ndarray) -> np.ndarray:
-    """Which residents visit these homes in turn. Such pairs count in the later of both cells."""
-    visits = residents["visits"].combine_chunks()
-    visited = visits.flatten().to_numpy()
-    cells = max(homes.max(initial=0), visited.max(initial=0)) + 1
-    goes_to = np.zeros((len(residents), cells), dtype=bool)
-    goes_to[visits.value_parent_indices().to_numpy(), visited] = True
-    return goes_to[:, homes] & (homes > residents["cell"][0].as_py())

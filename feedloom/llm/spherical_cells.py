@@ -26,7 +26,7 @@ def fit_centroids(sample: np.ndarray, count: int, passes: int = 15) -> np.ndarra
 
 
 def place(units: np.ndarray, centroids: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
-    """Each unit vector's home cell, and which other cells' borders with it lie within ``margin``.
+    """Each unit vector's home cell, and which later cells' borders with it lie within ``margin``.
 
     Vectors of another length than the centroids' count by their leading components. That only
     brings them closer to each other, so the margin holds for them as well.
@@ -38,5 +38,4 @@ def place(units: np.ndarray, centroids: np.ndarray, margin: float) -> tuple[np.n
     apart = np.sqrt(np.maximum(2 - 2 * centroids[home] @ centroids.T, 0))
     # The border of two cells lies lead / apart away. The constant covers rounding.
     is_near = lead <= margin * apart + 1e-7
-    is_near[np.arange(len(units)), home] = False
-    return home, is_near
+    return home, is_near & (np.arange(len(centroids)) > home[:, None])

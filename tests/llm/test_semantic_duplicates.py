@@ -28,11 +28,21 @@ def test_separate_clusters_get_separate_cells_and_pay_no_visits():
     rng = np.random.default_rng(1)
     units = unit_rows(np.tile(np.eye(6, 16), (100, 1)) + 0.03 * rng.normal(size=(600, 16)))
     centroids = fit_centroids(units, 6)
-    home, visits = place(units, centroids, margin=0.19)
+    home, visits = place(units, centroids, margin=0.38)
     assert np.allclose(centroids, np.eye(6, 16), atol=0.02)
     assert home.tolist() == list(range(6)) * 100 and not visits.any()
 
 
+def test_close_vectors_from_different_cells_meet_and_no_pair_meets_twice():
+    units = unit_rows(np.random.default_rng(3).normal(size=(800, 5)))
+    home, visits = place(units, fit_centroids(units, 20), margin=0.38)
+    goes_to = visits[:, home]
+    is_close = np.linalg.norm(units[:, None] - units, axis=2) <= 0.38
+    across = is_close & (home[:, None] != home)
+    assert across.any() and (goes_to | goes_to.T)[across].all()
+    assert not (goes_to & goes_to.T).any()
+
+
 @pytest.mark.parametrize(("cells", "block_rows"), [(None, 4_096), (25, 4_096), (4, 60)])
 def test_links_across_cells_and_blocks_are_counted_once(spark, cells, block_rows):
     rng = np.random.default_rng(2)
