@@ -1,8 +1,8 @@
 """Near-duplicate embeddings, compared within the cells of a spherical k-means.
 
 The method is that of Abbas et al., "SemDeDup" (2023), with one addition, so that no link across a
-border is lost: a vector also *visits* the later cells whose border lies within the linking distance.
-Two linked vectors from different cells are both that close to it, and so meet exactly once.
+border is lost: a vector also *visits* the later cells whose border lies within the linking
+distance. Two linked vectors from different cells are both that close to it, and so meet just once.
 
 Equal vectors count as one weighted point. A cell is cut into blocks, and a task multiplies two of
 them and returns each point's number of links and a spanning forest, never the pairs themselves.
