@@ -42,7 +42,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and the terms that reveal it, and bring ``n_chars`` up to date.
 
-    Every row stays; those without personal data, null and empty texts among them, are unchanged.
+    Every row stays; those that hold neither, null and empty texts among them, are unchanged.
     """
     masked = sanitise(_nested(docs, "text", "n_chars"))
     n_chars = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars"))

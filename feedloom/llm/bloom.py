@@ -17,7 +17,18 @@ def likely_among(
     ``key`` is an SQL expression that gives a 64-bit hash in both tables. Up to four wanted keys per
     word, about one in a hundred of the other rows passes. A fuller filter only lets more by.
     """
+    return _filtered(rows, wanted, key, words, "semi")
+
+
+def surely_not_among(
+    rows: DataFrame, wanted: DataFrame, key: str = "key", words: int = FILTER_WORDS
+) -> DataFrame:
+    """Exactly the ``rows`` that ``likely_among`` leaves out."""
+    return _filtered(rows, wanted, key, words, "anti")
+
+
+def _filtered(rows: DataFrame, wanted: DataFrame, key: str, words: int, how: str) -> DataFrame:
     word = f"pmod(shiftright({key}, 18), {words})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({key}, {skip}) & 63))" for skip in (0, 6, 12))
     bloom = wanted.groupBy(F.expr(f"{word} AS word")).agg(F.expr(f"bit_or({bits}) AS seen"))
-    return rows.join(F.broadcast(bloom), F.expr(f"word = {word} AND seen | {bits} = seen"), "semi")
+    return rows.join(F.broadcast(bloom), F.expr(f"word = {word} AND seen | {bits} = seen"), how)

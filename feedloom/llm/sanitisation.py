@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.bloom import likely_among
+from feedloom.llm.bloom import likely_among, surely_not_among
 from feedloom.llm.columns import bind, named, running, whole_row, whole_text, with_evaluated
 from feedloom.llm.pii_patterns import (
     PERSONAL_DATA,
@@ -47,8 +47,6 @@ class Policy:
 
     Most personal data is mentioned just once, so a name, that is a capitalised term, needs only
     ``min_name_contexts`` wordings. On such thin evidence it is generalised, but never removed.
-
-    Documents that hold no protected entity are left alone, unless ``everywhere`` is set.
     """
 
     kinds: Sequence[Kind] = PERSONAL_DATA
@@ -57,7 +55,6 @@ class Policy:
     min_name_contexts: int = 1
     generalise_from: float = 0.95
     remove_from: float = 0.99
-    everywhere: bool = False
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy(), text_column: str = "text") -> DataFrame:
@@ -69,25 +66,28 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), text_column: str = "tex
 
     Every row is returned, repeated ones too, and other columns pass through. Null and empty texts
     stay as they are and have no spans. Texts of any length are searched whole. An empty table stays
-    empty. Only the texts that may change are shuffled.
+    empty. A revealing term is replaced in every document, with or without personal data in it. Only
+    the texts that hold such a term, and the few others that pass a Bloom filter, are shuffled.
     """
-    marked = _marked(docs, policy, text_column)
-    may_change = F.lit(True) if policy.everywhere else F.size("spans") > 0
-    exposed = materialize(_numbered(marked.where(may_change)), "exposed")
-    exposed = exposed.withColumn("text", _text_of_row(text_column))
-    terms = _revealing_terms(docs, exposed, policy, text_column)
-
-    found = materialize(_occurrences(exposed, terms), "terms")
-    judged = exposed.join(found, "row_no", "left")
+    marked = materialize(_numbered(_marked(docs, policy, text_column)), "marked")
+    texts = marked.withColumn("text", _text_of_row(text_column))
+    terms = _revealing_terms(docs, texts.where(F.size("spans") > 0), policy, text_column)
+
+    found = materialize(_occurrences(texts, terms), "terms")
+    key = "xxhash64(row_no)"
+    judged = (
+        likely_among(marked, found, key)
+        .join(found, "row_no", "left")
+        .unionByName(surely_not_among(marked, found, key), allowMissingColumns=True)
+        .withColumn("text", _text_of_row(text_column))
+    )
     spanned = with_evaluated(judged, "spans", _all_spans())
     new_text = replace_spans(F.col("text"), F.col("spans"))
     masked = F.col("row").withField(f"`{text_column}`", new_text)
-    changed = spanned.select(
+    return spanned.select(
         F.when(F.size("spans") > 0, masked).otherwise(F.col("row")).alias("row"),
         F.transform("spans", _without_value).alias("spans"),
-    )
-    untouched = marked.where(~may_change).select("row", F.array().alias("spans"))
-    return changed.unionByName(untouched).select("row.*", "spans")
+    ).select("row.*", "spans")
 
 
 def revealing_terms(

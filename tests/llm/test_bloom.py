@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import pytest
 
-from feedloom.llm.bloom import likely_among
+from feedloom.llm.bloom import likely_among, surely_not_among
 
 
 @pytest.mark.parametrize(("words", "most_others"), [(1, 19_000), (250, 300)])
@@ -16,3 +16,10 @@ def test_every_wanted_row_passes_once_however_full_the_filter_is(spark, words, m
 
 def test_nothing_passes_if_nothing_is_wanted(spark):
     assert likely_among(spark.range(100), spark.range(0), "xxhash64(id)").isEmpty()
+
+
+def test_every_row_is_on_exactly_one_side_of_a_full_filter(spark):
+    arguments = spark.range(500), spark.range(40), "xxhash64(id)", 2
+    passed, others = likely_among(*arguments).collect(), surely_not_among(*arguments).collect()
+    assert len(passed) > 40 and others
+    assert sorted(row.id for row in passed + others) == list(range(500))

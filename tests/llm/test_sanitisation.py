@@ -107,13 +107,9 @@ def test_disclosure_is_mutual_information_over_information_content(spark, clinic
     )
 
 
-@pytest.mark.parametrize(
-    ("everywhere", "min_name_contexts", "lone_name"), [(False, 1, "[NAME]"), (True, 2, "Zibble")]
-)
-def test_revealing_terms_are_removed_or_generalised(
-    spark, clinic, everywhere, min_name_contexts, lone_name
-):
-    policy = Policy(min_name_contexts=min_name_contexts, everywhere=everywhere)
+@pytest.mark.parametrize(("min_name_contexts", "lone_name"), [(1, "[NAME]"), (2, "Zibble")])
+def test_revealing_terms_are_removed_or_generalised(spark, clinic, min_name_contexts, lone_name):
+    policy = Policy(min_name_contexts=min_name_contexts)
     rows = sanitise(documents(spark, clinic), policy).orderBy("doc_id").collect()
     assert rows[3].text == "note 3 for [REDACTED] of [NAME] at [EMAIL] thanks"
     assert [span[:3] for span in rows[3].spans] == [
@@ -121,7 +117,8 @@ def test_revealing_terms_are_removed_or_generalised(
         ("term", 11, 19),
         ("term", 23, 30),
     ]
-    assert rows[10].text == ("a day in [NAME]" if everywhere else "a day in Brixley")
+    assert rows[10].text == "a day in [NAME]"
+    assert rows[10].spans == [("term", 9, 16, "[NAME]")]
     assert rows[11].text == f"the hapax {lone_name} wrote from [EMAIL]"
     assert [row.text for row in rows[16:]] == clinic[16:]
 
