@@ -40,10 +40,11 @@ REMOVED = "[REDACTED]"
 class Policy:
     """What is protected, and how much a term may disclose about it.
 
-    A term co-occurs with an entity if it is among the ``context_terms`` before or after it. It must
-    do so in ``min_contexts`` different wordings, so that copies of one passage prove nothing. From
-    the disclosure ``generalise_from`` on it gives way to its class (name, number or word), and from
-    ``remove_from`` on it is removed.
+    A term is scored against an entity if it is among the ``context_terms`` before or after it,
+    short of the next entity. It must be so in ``min_contexts`` different wordings, so that copies
+    of one passage prove nothing. The score counts every document that holds both, however far
+    apart. From the disclosure ``generalise_from`` on the term gives way to its class (name, number
+    or word), and from ``remove_from`` on it is removed.
 
     Most personal data is mentioned just once, so a name, that is a capitalised term, needs only
     ``min_name_contexts`` wordings. On such thin evidence it is generalised, but never removed.
@@ -126,9 +127,22 @@ def _document_counts(docs: DataFrame, text_column: str, suspects: DataFrame) ->
     return by_term.agg(F.count("*").alias("n_term"))
 
 
-def _occurrences(exposed: DataFrame, terms: DataFrame) -> DataFrame:
+def _joint_counts(exposed: DataFrame, mentions: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` with ``n_both``: how many documents hold their entity and, anywhere, term."""
+    distinct_terms = F.array_distinct(_terms(F.col("text")))
+    terms = exposed.select("row_no", F.explode(distinct_terms).alias("term"))
+    return (
+        likely_among(terms, pairs, "xxhash64(term)")
+        .join(pairs, "term")
+        .join(mentions.select("row_no", "entity").distinct(), ["row_no", "entity"])
+        .groupBy(*pairs.columns)
+        .agg(F.count("*").alias("n_both"))
+    )
+
+
+def _occurrences(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """Per ``row_no``, its ``risky`` terms in order: number among all terms, value, replacement."""
-    in_texts = exposed.select("row_no", F.posexplode(_terms(F.col("text"))).alias("number", "term"))
+    in_texts = texts.select("row_no", F.posexplode(_terms(F.col("text"))).alias("number", "term"))
     occurrence = F.struct("number", F.col("term").alias("value"), "replacement")
     by_row = likely_among(in_texts, terms, "xxhash64(term)").join(terms, "term").groupBy("row_no")
     return by_row.agg(F.sort_array(F.collect_list(occurrence)).alias("risky"))
@@ -139,6 +153,7 @@ def _revealing_terms(
 ) -> DataFrame:
     is_attested = F.col("wordings") >= policy.min_contexts
     is_suspect_name = F.col("term").rlike(NAME) & (F.col("wordings") >= policy.min_name_contexts)
+    threshold = min(policy.generalise_from, policy.remove_from)
     with Scratch() as scratch:
         mentions = scratch.store(_mentions(exposed, policy.context_terms), "mentions")
         together = (
@@ -146,7 +161,7 @@ def _revealing_terms(
             .groupBy("entity", "term", "row_no")
             .agg(F.min("wording").alias("wording"))
             .groupBy("entity", "term")
-            .agg(F.count("*").alias("n_both"), F.count_distinct("wording").alias("wordings"))
+            .agg(F.count_distinct("wording").alias("wordings"))
             .where(is_attested | is_suspect_name)
         )
         entities = mentions.groupBy("entity").agg(F.count_distinct("row_no").alias("n_entity"))
@@ -155,10 +170,16 @@ def _revealing_terms(
         # Spark splits a hot entity or term in a join only if both sides are plain tables.
         counts = pairs.join(scratch.store(entities, "entities"), "entity").join(terms, "term")
         information = F.log(F.lit(docs.count()) / F.col("n_entity"))
-        mutual_information = information + F.log(F.col("n_both") / F.col("n_term"))
+
+        def disclosure(n_both: Column) -> Column:
+            return F.try_divide(information + F.log(n_both / F.col("n_term")), information)
+
+        # No pair shares more documents than its rarer half has, which rules out the common words.
+        hopeful = counts.where(disclosure(F.least("n_entity", "n_term")) >= threshold)
         risks = (
-            counts.withColumn("disclosure", F.try_divide(mutual_information, information))
-            .where(F.col("disclosure") >= min(policy.generalise_from, policy.remove_from))
+            _joint_counts(exposed, mentions, scratch.store(hopeful, "pairs"))
+            .withColumn("disclosure", disclosure(F.col("n_both")))
+            .where(F.col("disclosure") >= threshold)
             .groupBy("term")
             .agg(
                 F.max(F.struct("disclosure", "entity")).alias("worst"),

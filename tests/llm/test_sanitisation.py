@@ -123,6 +123,15 @@ def test_revealing_terms_are_removed_or_generalised(spark, clinic, min_name_cont
     assert [row.text for row in rows[16:]] == clinic[16:]
 
 
+def test_a_name_far_from_the_address_counts_towards_its_disclosure(spark):
+    near = [f"note {n} for Quorvane at q@example.com" for n in range(6)]
+    far = ["Quorvane Quorvane " + "note " * 40 + "q@example.com q@example.com"] * 4
+    common = [f"note {n} for all at home" for n in range(90)]
+    docs = documents(spark, [*near, *far, *common])
+    assert_rows(revealing_terms(docs), [("Quorvane", 1.0, "email:q@example.com", "[REDACTED]")])
+    assert not any("Quorvane" in row.text for row in sanitise(docs).collect())
+
+
 def test_terms_are_placed_by_code_points_and_not_within_personal_data(spark):
     text = "😀 𝐀𝐛 the Zibble, é Zibble.Zibble@example.com (Zibble) the" + "!" * 300_000
     row = sanitise(documents(spark, [text, "the é"])).where("doc_id = 0").first()
