@@ -19,9 +19,10 @@ from feedloom.llm.quality import fit_quality_model, score_quality
 from feedloom.llm.repeats import remove_repeats
 from feedloom.llm.sanitisation import TERM, sanitise
 from feedloom.llm.semantic_duplicates import semantic_duplicate_groups
-from feedloom.llm.sharding import assign_shards, shard_of
+from feedloom.llm.sharding import assign_shards, shard_of, write_shards
 from feedloom.llm.tables import read_corpus_table
 from feedloom.llm.tokenization import ID_BYTES, encode_and_decode
+from feedloom.workspace import work_folder
 
 # Documents from this score on count as good.
 QUALITY_THRESHOLD = 0.3
@@ -115,16 +116,24 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its size, checksum, shard and slot, and its shard once another is added."""
+    """Per document: its size, checksum, shard and slot, and its shard once another is added.
+
+    The documents are written to shards in the shared folder and described as read back from there.
+    """
+    sharded = assign_shards(_texts(spark, data_dir), SHARDS)
+    path = f"{work_folder(spark, 'shards')}/documents"
+    write_shards(sharded, path)
+    stored = spark.read.schema(sharded.schema).parquet(path)
     content = F.coalesce("text", F.lit("")).cast("binary")
-    manifest = _texts(spark, data_dir).select(
+    return stored.select(
         "doc_id",
         (F.length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        shard_of(F.col("doc_id"), SHARDS + 1).alias("grown_shard"),
     )
-    grown = shard_of(F.col("doc_id"), SHARDS + 1)
-    return assign_shards(manifest, SHARDS).withColumn("grown_shard", grown)
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

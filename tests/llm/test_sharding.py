@@ -80,3 +80,16 @@ def test_the_manifest_describes_every_document(spark, corpus_dir):
     assert all(row["grown_shard"] in (row["shard"], 8) for row in found)
     assert {row["shard"] for row in found} == set(range(8))
     assert_gapless(found)
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", "é😀", *"abcdefgh"]])
+def test_the_manifest_is_read_from_shards_that_hold_the_texts(spark, tmp_path, texts):
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    manifest = document_shards(spark, str(tmp_path))
+    shards, stored = dict(rows_of(manifest.select("doc_id", "shard"))), []
+    for path in manifest.inputFiles():
+        assert "/shard=" in path
+        for row in spark.read.parquet(path).collect():
+            assert f"/shard={shards[row.doc_id]}/" in path
+            stored.append((row.doc_id, row.text))
+    assert sorted(stored) == list(enumerate(texts))
