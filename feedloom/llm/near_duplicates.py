@@ -3,7 +3,7 @@
 Documents with equal sets enter the forest as one. The forest is then walked twice. The first walk
 confirms only two partners per document, which connects a group of any size with linear work. The
 second confirms every candidate pair that is still in two different groups. Under crowded roots the
-adaptive depth passes pairs over, so the documents there end with an exact search across groups.
+adaptive depth passes pairs over, so all documents there end with an exact search across groups.
 """
 
 from __future__ import annotations
@@ -96,16 +96,16 @@ def _groups(texts: DataFrame, signed: DataFrame, search: _Search, scratch: Scrat
     """Each id that isn't the least of its group, as ``node``, with that least id as ``root``."""
     distinct, copies = _one_of_each_set(signed, scratch)
     tried = scratch.store(_best_partners(distinct, search), "pairs")
-    involved = scratch.store(_ends(tried).distinct(), "keys")
+    crowded = scratch.store(_under_crowded_roots(distinct, search.forest, scratch), "keys")
+    involved = scratch.store(_ends(tried).union(crowded).distinct(), "keys")
     texts = scratch.store(_among(texts, involved).distinct(), "texts")
     groups = linked_groups(copies.union(_confirmed(tried, texts, search)))
 
     placed = scratch.store(_with_component(_among(distinct, involved), groups), "signatures")
     open_pairs = _unordered(_sorted_leaves(placed).mapInArrow(search.open_pairs, "a long, b long"))
     open_pairs = scratch.store(open_pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-    groups = _merged(groups, open_pairs.where("a != b"), texts, search)
+    groups = _merged(groups, open_pairs, texts, search)
 
-    crowded = open_pairs.where("a = b").selectExpr("a AS key")
     if crowded.isEmpty():
         return groups
     crowd = _with_component(_among(texts, crowded), groups)
@@ -135,6 +135,14 @@ def _best_partners(signed: DataFrame, search: _Search) -> DataFrame:
     return _unordered(partners.select("a", F.explode(F.array("best.nearest", "least")).alias("b")))
 
 
+def _under_crowded_roots(signed: DataFrame, forest: Forest, scratch: Scratch) -> DataFrame:
+    """The keys under any root with more leaves than a region holds, however tasks divide them."""
+    leaves = signed.select("key", F.explode("roots").alias("root"))
+    roots = leaves.groupBy("root").count().where(F.col("count") > forest.region_size)
+    roots = scratch.store(roots.select("root"), "roots")
+    return likely_among(leaves, roots, "root").join(roots, "root").select("key").distinct()
+
+
 def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
     placed = rows.join(groups, F.col("doc_id") == F.col("node"), "left")
     return placed.select(*rows.columns, F.coalesce("root", "doc_id").alias("component"))
@@ -224,11 +232,9 @@ class _Search:
             )
 
     def open_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The candidates from different components, and each crowded leaf paired with itself."""
+        """The candidates from different components."""
         for leaves in self._leaves_with_company(batches):
             keys = leaves["key"].to_numpy()
-            crowd = np.unique(keys[self.forest.is_crowded(leaves["root"].to_numpy())])
-            yield pa.record_batch({"a": crowd, "b": crowd})
             for one, other, _ in self._screened(leaves):
                 yield pa.record_batch({"a": keys[one], "b": keys[other]})
 

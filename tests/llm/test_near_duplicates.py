@@ -95,6 +95,16 @@ def test_a_crowd_without_an_original_loses_none_of_its_rare_links(spark):
     assert_as_brute_force(spark, [edited(rng, original, 4) for _ in range(700)], 2)
 
 
+def test_near_copies_that_a_crowd_of_strangers_parts_are_linked(spark):
+    words = fresh_words(random.Random(6), 20_000)
+    # The word with the least hash puts all texts under the one root of a single tree.
+    shared = words.pop(HashedSets.of(pa.array(words), 1).signatures(1).argmin())
+    starts = [first + shift for first in range(0, 10_000, 100) for shift in (0, 5)]
+    texts = [" ".join([shared, *words[start : start + 50]]) for start in starts]
+    found = near_duplicate_groups(documents(spark, texts), 1, forest=Forest(trees=1, min_depth=1))
+    assert_rows(found, plain_groups(dict(enumerate(texts)), 1))
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_null_blank_short_and_very_long_texts(spark, size):
     rng = random.Random(4)
