@@ -21,7 +21,17 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.batches import text_slices
 from feedloom.llm.columns import whole_text, with_evaluated
-from feedloom.llm.html_tokens import ARTICLE, BLOCKS, MAIN, NAMED_CONTENT, Page, Token, tokenize
+from feedloom.llm.html_tokens import (
+    ARTICLE,
+    BLOCKS,
+    MAIN,
+    NAMED_CONTENT,
+    Claim,
+    Page,
+    Token,
+    tokenize,
+    with_suspects_as_furniture,
+)
 from feedloom.llm.sampling import sample_by_key
 
 # Where a token lies: in furniture, outside the page's landmark, or inside its article. Without an
@@ -29,6 +39,11 @@ from feedloom.llm.sampling import sample_by_key
 FURNITURE, OUTSIDE, INSIDE, CORE, RIM = "furniture", "outside", "inside", "core", "rim"
 WORD, LINK_WORD, TAG = "word", "link word", "tag"
 
+# Where a token lies if a class on or around its landmark suggests furniture: neither, one or both
+# of an article and a word for the main text speak for it. Its words keep this much of the prior.
+SUSPECT_ZONES = ("unlikely", "doubtful", "likely")
+CREDIT = dict(zip(SUSPECT_ZONES, (0.02, 0.15, 0.9)))
+
 # The elements that running text is made of; all inline elements but links count as one.
 PROSE = frozenset("blockquote br h1 h2 h3 h4 h5 h6 inline p pre".split())
 
@@ -104,7 +119,7 @@ def extract_main_text(
 
 def main_text(html: str, weights: TokenWeights) -> str:
     """The main text of one page."""
-    page = tokenize(html)
+    page = _settled(tokenize(html), weights)
     tokens, classes = page.tokens, _classes(page, _landmark(page.tokens))
     score = {token_class: weights.score(token_class) for token_class in set(classes)}
     start, stop = best_region(score[c] * _amount(token) for token, c in zip(tokens, classes))
@@ -124,6 +139,8 @@ def best_region(scores: Iterable[float]) -> tuple[int, int]:
 
 
 def _prior(zone: str, kind: str, element: str) -> float:
+    if zone in CREDIT:
+        return _prior(CORE, kind, element) * (1 if kind == TAG else CREDIT[zone])
     if zone == RIM:
         return {WORD: 0.1, LINK_WORD: 0.01, TAG: 0.3}[kind]
     if zone != CORE:
@@ -178,6 +195,37 @@ def _classes(page: Page, landmark: int) -> list[TokenClass]:
     return classes
 
 
+def _classes_with_suspects(page: Page) -> tuple[list[TokenClass], int]:
+    """The classes of tokens while suspects are undecided, and the landmark outside the suspects."""
+    strict = with_suspects_as_furniture(page)
+    landmark = _landmark(strict.tokens)
+    classes = _classes(strict, landmark)
+    for position, (place, *_) in enumerate(page.tokens):
+        if place.claim.landmark and not place.furniture:
+            signs = (place.claim.landmark == ARTICLE) + page.suspects[place.suspect].is_mixed
+            classes[position] = (SUSPECT_ZONES[signs], *classes[position][1:])
+    return classes, landmark
+
+
+def _settled(page: Page, weights: TokenWeights) -> Page:
+    """Scan each landmark among the suspects, and the rest of the page. The best is no furniture."""
+    if not any(token.place.claim.landmark for token in page.tokens):
+        return with_suspects_as_furniture(page)
+    classes, landmark = _classes_with_suspects(page)
+    scores: dict[tuple[int, Claim], list[float]] = {(0, Claim()): []}
+    for token, token_class in zip(page.tokens, classes):
+        if token_class[0] != FURNITURE:
+            rival = token.place.suspect, token.place.claim
+            scores.setdefault(rival, []).append(weights.score(token_class) * _amount(token))
+
+    def merit(rival: tuple[int, Claim]) -> float:
+        start, stop = best_region(scores[rival])
+        # Against text that has no landmark, a landmark needs only its fair share.
+        return sum(scores[rival][start:stop]) * (1 if rival[0] or landmark else LANDMARK_SHARE)
+
+    return with_suspects_as_furniture(page, spared=max(scores, key=merit)[0])
+
+
 def _blocks(tokens: Sequence[Token]) -> Iterator[tuple[int, int, str]]:
     """The start, stop and text of every block that has words outside furniture."""
     position = 0
@@ -219,7 +267,8 @@ def _count_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     seen: Counter[TokenClass] = Counter()
     for batch in batches:
         for html, known in zip(batch["html"], batch["known"]):
-            page = tokenize(html.as_py())
+            undecided = tokenize(html.as_py())
+            page = _settled(undecided, TokenWeights())
             tokens, landmark = page.tokens, _landmark(page.tokens)
             region = _labelled_region(tokens, landmark, known.as_py())
             # With its landmark hidden, a page also teaches how to read those that have none.
@@ -228,6 +277,12 @@ def _count_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     amount = _amount(tokens[position])
                     seen[token_class] += amount
                     in_content[token_class] += amount * (position in region)
+            doubts = _classes_with_suspects(undecided)[0] if region else ()
+            for position, token_class in enumerate(doubts):
+                if token_class[0] in SUSPECT_ZONES:
+                    amount = _amount(undecided.tokens[position])
+                    seen[token_class] += amount
+                    in_content[token_class] += amount * (position in region)
     if seen:
         columns = zip(*((*key, in_content[key], count) for key, count in seen.items()))
         names = ["zone", "kind", "element", "in_content", "seen"]

@@ -40,7 +40,7 @@ ENDED_BY = {
     "tr": {"tr"},
 }
 
-# Elements, ARIA roles, and words in classes or ids that mark a page's furniture.
+# Elements and ARIA roles that mark a page's furniture, and words in classes or ids that suggest it.
 FURNITURE_ELEMENTS = frozenset(
     "aside audio button canvas dialog footer form header menu nav object select svg template "
     "video".split()
@@ -64,14 +64,34 @@ MODIFIER_WORDS = frozenset("category has is no tag with without".split())
 UNMARKED, NAMED_CONTENT, MAIN, ARTICLE = range(4)
 
 
+class Suspect(NamedTuple):
+    """Elements that the same words in a class or id, and nothing else, suggest to be furniture.
+
+    ``is_mixed`` says that they, and all suspects around them, also have a word for the main text.
+    """
+
+    parent: int = 0
+    words: frozenset[str] = frozenset()
+    is_mixed: bool = True
+
+
+class Claim(NamedTuple):
+    """The surest landmark on or within a suspect, and the box that it begins with."""
+
+    landmark: int = UNMARKED
+    box: int = 0
+
+
 class Place(NamedTuple):
-    """The nearest block around a token, its surest landmark, and the furniture that it lies in."""
+    """The nearest block and suspect around a token, its surest landmark, and its furniture."""
 
     block: str = "body"
     box: int = 0
     landmark: int = UNMARKED
     furniture: str = ""
     in_link: bool = False
+    suspect: int = 0
+    claim: Claim = Claim()
 
 
 class Token(NamedTuple):
@@ -92,10 +112,11 @@ class Box(NamedTuple):
 
 
 class Page(NamedTuple):
-    """A page's tokens, and the boxes that their places number. Parents come before children."""
+    """A page's tokens, and the boxes and suspects that their places number, parents first."""
 
     tokens: list[Token]
     boxes: list[Box]
+    suspects: list[Suspect]
 
 
 def tokenize(html: str) -> Page:
@@ -105,11 +126,24 @@ def tokenize(html: str) -> Page:
     outside furniture, any landmark inside it is therefore believed.
     """
     page = _scan(html, freed_by={MAIN})
-    if any(token.words and not token.place.furniture for token in page.tokens):
+    places = (token.place for token in page.tokens if token.words and not token.place.furniture)
+    if any(not place.suspect or place.claim.landmark for place in places):
         return page
     return _scan(html, freed_by={NAMED_CONTENT, MAIN, ARTICLE})
 
 
+def with_suspects_as_furniture(page: Page, spared: int = 0) -> Page:
+    """The page with all suspects counted as furniture, but for ``spared`` and those around it."""
+    cleared = {0}
+    while spared:
+        cleared.add(spared)
+        spared = page.suspects[spared].parent
+    places = {token.place for token in page.tokens if token.place.suspect not in cleared}
+    marked = {place: place._replace(furniture=place.block) for place in places}
+    tokens = [Token(marked.get(place, place), *rest) for place, *rest in page.tokens]
+    return page._replace(tokens=tokens)
+
+
 def _scan(html: str, freed_by: set[int]) -> Page:
     tokens: list[Token] = []
     elements, position = _OpenElements(freed_by), 0
@@ -134,7 +168,7 @@ def _scan(html: str, freed_by: set[int]) -> Page:
         elif not attributes.endswith("/"):
             end = UNPARSED[name].search(html, position)
             position = end.end() if end else len(html)
-    return Page(tokens, elements.boxes)
+    return Page(tokens, elements.boxes, elements.suspects)
 
 
 class _OpenElements:
@@ -142,7 +176,8 @@ class _OpenElements:
 
     def __init__(self, freed_by: set[int]) -> None:
         self._freed_by = freed_by
-        self.place, self.boxes = Place(), [Box(0, 0)]
+        self.place, self.boxes, self.suspects = Place(), [Box(0, 0)], [Suspect()]
+        self._suspect_numbers: dict[Suspect, int] = {}
         self._paths: dict[tuple[int, str, str], int] = {}
         self._stack: list[tuple[str, Place]] = []
         self._counts: Counter[str] = Counter()
@@ -168,20 +203,37 @@ class _OpenElements:
             self._counts[closed] -= 1
 
     def _place_inside(self, name: str, values: dict[str, str]) -> Place:
-        outside, (marks, landmark) = self.place, _meaning(name, values)
+        outside, (marks, words, landmark) = self.place, _meaning(name, values)
         if outside.landmark == ARTICLE:
             # An article's own header holds its headline.
-            marks -= {"header"}
+            marks, words = marks - {"header"}, words - {"header"}
         is_freed = landmark in self._freed_by or (landmark and outside.furniture == "form")
         inherited = "" if is_freed else outside.furniture
+        box = self._new_box(name, values.get("class", "")) if name in BLOCKS else outside.box
+        suspect, claim = outside.suspect, outside.claim
+        if landmark == MAIN:
+            suspect, claim = 0, Claim()
+        elif words & FURNITURE_WORDS and not marks:
+            suspect, claim = self._suspect(words), Claim()
         return Place(
             name if name in BLOCKS else outside.block,
-            self._new_box(name, values.get("class", "")) if name in BLOCKS else outside.box,
+            box,
             max(outside.landmark, landmark),
             name if marks and landmark != MAIN else inherited,
             outside.in_link or name == "a",
+            suspect,
+            Claim(landmark, box) if suspect and landmark > claim.landmark else claim,
         )
 
+    def _suspect(self, words: set[str]) -> int:
+        parent = self.place.suspect
+        is_mixed = self.suspects[parent].is_mixed and bool(words & CONTENT_WORDS)
+        suspect = Suspect(parent, FURNITURE_WORDS & words, is_mixed)
+        if suspect not in self._suspect_numbers:
+            self._suspect_numbers[suspect] = len(self.suspects)
+            self.suspects.append(suspect)
+        return self._suspect_numbers[suspect]
+
     def _new_box(self, name: str, classes: str) -> int:
         step = self.boxes[self.place.box].path, name, classes
         self.boxes.append(Box(self.place.box, self._paths.setdefault(step, len(self._paths) + 1)))
@@ -192,22 +244,22 @@ def _closes_itself(attributes: str) -> bool:
     return attributes == "/" or attributes.endswith((" /", '"/', "'/"))
 
 
-def _meaning(name: str, values: dict[str, str]) -> tuple[set[str], int]:
-    """What marks an element with these attributes as furniture, and as which landmark it counts."""
+def _meaning(name: str, values: dict[str, str]) -> tuple[set[str], set[str], int]:
+    """What marks an element as furniture, the words in its classes and id, and its landmark."""
     marks = {name} & FURNITURE_ELEMENTS
     landmark = ARTICLE if name == "article" else MAIN if name == "main" else UNMARKED
     if not values or name in ("html", "body"):
-        return marks, landmark
+        return marks, set(), landmark
     role, words = values.get("role", "").lower(), set()
     for label in f"{values.get('class', '')} {values.get('id', '')}".split():
         parts = [part.lower() for part in NAME_PART.findall(label)]
         if parts and parts[0] not in MODIFIER_WORDS:
             words.update(parts)
-    marks |= (words & FURNITURE_WORDS) | ({role} & FURNITURE_ROLES)
+    marks |= {role} & FURNITURE_ROLES
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
     if is_hidden or HIDING_STYLE.search(values.get("style", "")):
         marks.add("hidden")
     if role == "article" or values.get("itemprop") == "articleBody":
-        return marks, ARTICLE
+        return marks, words, ARTICLE
     announced = MAIN if role == "main" else NAMED_CONTENT if words & CONTENT_WORDS else UNMARKED
-    return marks, max(landmark, announced)
+    return marks, words, max(landmark, announced)

@@ -78,6 +78,29 @@ def test_the_story_is_found_in_many_layouts(weights, body):
     assert main_text(page, weights) == f"Flood\n{ONE}\n{TWO}\nEnd."
 
 
+@pytest.mark.parametrize(
+    "body",
+    [
+        f"<article class='post comments-open'>{STORY}</article>",
+        f"<article class='comments-open'>{STORY}<p class='ad'>Buy</p></article><p>All rights</p>",
+        f"<main><article class='post comments-open'>{STORY}</article><p>{CHATTER}</p></main>",
+        f"<div class='content-sidebar-wrap'><article>{STORY}</article>"
+        f"<div class='sidebar'><p>{CHATTER * 9}</p></div></div><div>All rights</div>",
+        f"<div class='content-sidebar-wrap'><div class='entry'>{STORY}</div></div><p>All rights",
+        f"<article class='post comments-open'>{STORY}</article>"
+        f"<div id='comments'>{f'<article><p>{CHATTER * 4}</p></article>' * 9}</div>",
+    ],
+)
+def test_class_words_on_or_around_the_article_do_not_blank_it(weights, body):
+    assert main_text(body, weights) == f"Flood\n{ONE}\n{TWO}\nEnd."
+
+
+def test_the_weights_decide_on_an_article_with_a_furniture_word():
+    page = f"<article class='promo'><p>{CHATTER}</p></article><p>End.</p>"
+    distrustful = TokenWeights({("doubtful", "word", "p"): (0, 1_000)})
+    assert (main_text(page, TokenWeights()), main_text(page, distrustful)) == (CHATTER, "End.")
+
+
 @pytest.mark.parametrize(
     ("inner", "text"),
     [
