sensor_temperature_spikes: send ordinary readings through one shuffle

Symptom: Finding spikes in 39 MB of readings wrote and read 278 MB of shuffle.
Evidence: Summing up each second shuffled 69 MB and only took 2.05M rows to 1.87M; every second was then doubled before the history shuffle (155 MB), and all readings were shuffled again to meet 9,036 suspect seconds (55 MB).
Fix: Readings go straight to a two-hour block of their sensor, with their id, and are doubled and scored there. Only days on which a sensor crowds its seconds, found by a count in a fixed number of buckets, are still summed up first and joined back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 437 -> 434 s, shuffle 2.26 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.52 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 570 -> 336 MB; at 6 GB of input CPU 1845 -> 1196 s, shuffle 17.38 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 3.10 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 570 -> 671 MB; with hot keys, at 1 GB of input CPU 424 -> 411 s, shuffle 1.93 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.51 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -12,6 +12,9 @@ from feedloom.functions.times import DAY
 BLOCK = "_block"
 OWNED = "_owned"
 
+# Longer blocks need less padding, but put more of one series into one task.
+_PERIODS_PER_BLOCK = 2
+
 
 def in_blocks(
     points: DataFrame,
@@ -32,24 +35,41 @@ def in_blocks(
     return padded.selectExpr("*", f"{BLOCK} = floor(`{at}` / {span}) AS {OWNED}"), [*keys, BLOCK]
 
 
+def spread_blocks(padded: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Shuffle blocks that may have about two rows per second, without making tasks any larger.
+
+    They get twice the session's partitions. Spark isn't left to merge those: it goes by compressed
+    bytes, which show neither repeated rows nor the rows that a task goes on to make.
+    """
+    settings = padded.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or settings.get("spark.sql.shuffle.partitions"))
+    return padded.repartition(2 * partitions, *block)
+
+
 def with_trailing_moments(points: DataFrame, keys: Sequence[str], at: str, reach: int) -> DataFrame:
     """Add ``history_count``, ``history_mean`` and ``history_deviation`` of the preceding values.
 
-    A point sums up one second of a series by its ``count``, ``mean`` and ``squares`` (summed
-    squared distances from that mean); its history is the 1 to ``reach`` seconds before it.
+    A point sums up values of one second of a series by their ``count``, ``mean`` and ``squares``
+    (summed squared distances from that mean); its history is the 1 to ``reach`` seconds before it.
+    Several points may share a second.
 
     A sliding frame would be aggregated anew for each point, and differences of running sums would
     let one wild value spoil all later ones. So time is cut into periods of ``reach`` seconds: a
     history is then the end of one period and the start of the next, each a plain running sum.
     """
+    span = reach * _PERIODS_PER_BLOCK
+    padded, block = in_blocks(points, keys, at, before=reach, span=span)
     # Every point appears in its own period, and as a guest at the same offset in the next one.
-    rows = points.selectExpr("*", "explode(array(false, true)) AS _guest").selectExpr(
-        "*",
-        f"floor(`{at}` / {reach}) + int(_guest) AS _period",
-        f"pmod(`{at}`, {reach}) * 2 + int(_guest) AS _place",
+    rows = (
+        spread_blocks(padded, block)
+        .selectExpr("*", "explode(array(false, true)) AS _guest")
+        .withColumn(at, F.expr(f"`{at}` + if(_guest, {reach}, 0)"))
+        .where(f"floor(`{at}` / {span}) = {BLOCK}")
+        .withColumn("_period", F.expr(f"floor(`{at}` / {reach})"))
     )
-    period = Window.partitionBy(*keys, "_period")
-    forwards, backwards = period.orderBy("_place"), period.orderBy(F.desc("_place"))
+    period = Window.partitionBy(*block, "_period")
+    forwards, backwards = period.orderBy(at), period.orderBy(F.desc(at))
     # Each part is summed around a value of its own, which keeps the sums small and precise.
     whole = forwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = rows.withColumns(
@@ -58,8 +78,10 @@ def with_trailing_moments(points: DataFrame, keys: Sequence[str], at: str, reach
             "_older_origin": F.expr("last(if(_guest, mean, null), true)").over(whole),
         }
     )
-    rows = _with_moments_so_far(rows, "_newer", "NOT _guest", forwards)
-    rows = _with_moments_so_far(rows, "_older", "_guest", backwards)
+    before_now = forwards.rangeBetween(Window.unboundedPreceding, -1)
+    from_now_on = backwards.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = _with_moments_so_far(rows, "_newer", "NOT _guest", before_now)
+    rows = _with_moments_so_far(rows, "_older", "_guest", from_now_on)
 
     parts = rows.where("NOT _guest").withColumns(
         {
@@ -79,10 +101,9 @@ def with_trailing_moments(points: DataFrame, keys: Sequence[str], at: str, reach
 
 
 def _with_moments_so_far(
-    points: DataFrame, part: str, belongs: str, in_order: WindowSpec
+    points: DataFrame, part: str, belongs: str, earlier: WindowSpec
 ) -> DataFrame:
     """Add the count, mean and squares, named after ``part``, of earlier points that belong."""
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     offset = f"(mean - {part}_origin)"
     terms = {
         f"{part}_count": "count",

@@ -1,7 +1,7 @@
 """Each sensor's temperature as a time series: weighting, resampling, smoothing and faults.
 
-Only readings with an event time and a finite temperature take part. However many a sensor sends,
-they are reduced to one point per second or period before anything looks at their order.
+Only readings with an event time and a finite temperature take part. Where a sensor sends many at a
+time, they are reduced to one point per second or period before anything looks at their order.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedloom.functions.numbers import is_finite
-from feedloom.functions.times import HOUR, MINUTE, period_start
-from feedloom.operators.joins import ROWS_PER_SALT, salted_left_join
+from feedloom.functions.times import DAY, HOUR, MINUTE, period_start, utc_day
+from feedloom.operators.joins import MAX_HOT_KEYS, ROWS_PER_SALT, salted_left_join
 from feedloom.operators.runs import constant_runs
 from feedloom.operators.series import BLOCK, OWNED, in_blocks, with_trailing_moments
 from feedloom.operators.smoothing import smooth
@@ -35,6 +35,30 @@ def mean_temperatures(readings: DataFrame, period: int = 1) -> DataFrame:
     return temperatures(readings).groupBy("sensor_uuid", at).agg(mean)
 
 
+def _bucket() -> Column:
+    """One of a fixed number of buckets, the same for all readings of a sensor and day."""
+    day = F.xxhash64("sensor_uuid", utc_day(F.col("epoch_seconds")))
+    return F.pmod(day, F.lit(MAX_HOT_KEYS)).alias("_bucket")
+
+
+def _busy_buckets(usable: DataFrame) -> DataFrame:
+    """The buckets whose readings are best reduced to one row per sensor and second at the outset.
+
+    That takes a shuffle of its own, which pays if it halves the rows. The estimate decides only on
+    the cost, not on any result, and making it by bucket keeps it small however large the fleet is.
+    """
+    seconds = F.approx_count_distinct(F.xxhash64(*_SECOND), rsd=0.2).alias("seconds")
+    sizes = usable.groupBy(_bucket()).agg(F.expr("count(*) AS count"), seconds)
+    return sizes.where("count > 2 * seconds").select("_bucket")
+
+
+def _calm_and_busy(usable: DataFrame, busy_buckets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The readings of calm days, and those of the days that fall into a busy bucket."""
+    placed, listed = usable.select("*", _bucket()), F.broadcast(busy_buckets)
+    calm, busy = (placed.join(listed, "_bucket", how).drop("_bucket") for how in ("anti", "semi"))
+    return calm, busy
+
+
 def time_weighted_means(readings: DataFrame, length: int = 15 * MINUTE) -> DataFrame:
     """Window means in which a value weighs as much as it lasted, so that bursts don't bias them.
 
@@ -91,34 +115,48 @@ def temperature_spikes(
 ) -> DataFrame:
     """Readings more than ``min_score`` deviations from their sensor's preceding ``history``.
 
-    Histories are worked out per second. Only the few seconds whose lowest or highest temperature
-    stands out are joined back to the readings, and those so busy that the join must salt them.
+    On a calm day each reading gets its history directly. On a busy day histories are worked out per
+    second. Only the few seconds whose lowest or highest temperature stands out are joined back to
+    that day's readings, and those so busy that the join must salt them.
     """
 
     def score(temperature: str) -> Column:
         return F.expr(f"try_divide({temperature} - history_mean, history_deviation)")
 
     usable = temperatures(readings)
-    seconds = usable.groupBy(*_SECOND).agg(
+    # A reading of no known sensor has no history to stand out from.
+    named = usable.where(F.isnotnull("sensor_uuid"))
+    calm, busy = _calm_and_busy(named, materialize(_busy_buckets(named), "busy-buckets"))
+    singles = calm.selectExpr(
+        *_SECOND, "reading_id", "1L AS count", "ambient_temperature AS mean", "0D AS squares"
+    )
+    seconds = busy.groupBy(*_SECOND).agg(
         F.expr("count(*) AS count"),
         F.expr("avg(ambient_temperature) AS mean"),
         F.expr("var_pop(ambient_temperature) * count(*) AS squares"),
         F.expr("min(ambient_temperature) AS low"),
         F.expr("max(ambient_temperature) AS high"),
     )
+    points = singles.unionByName(seconds, allowMissingColumns=True)
     moments = ["history_count", "history_mean", "history_deviation"]
     has_history = F.expr(
         f"history_count >= {min_history_count} AND history_deviation >= {min_deviation!r}D"
     )
-    stands_out = (score("low") < -min_score) | (score("high") > min_score)
+    stands_out = (score("nvl(low, mean)") < -min_score) | (score("nvl(high, mean)") > min_score)
     suspects = materialize(
-        with_trailing_moments(seconds, ["sensor_uuid"], "epoch_seconds", history)
+        with_trailing_moments(points, ["sensor_uuid"], "epoch_seconds", history)
         .where((has_history & stands_out) | (F.col("count") > ROWS_PER_SALT))
-        .select(*_SECOND, "count", *moments),
-        "suspect-seconds",
+        .selectExpr(*_SECOND, "reading_id", "count", "mean", *moments, "low IS NULL AS is_calm"),
+        "suspects",
     )
+    scored = [*_SECOND, "reading_id", "ambient_temperature", *moments]
+    direct = suspects.where("is_calm").withColumnRenamed("mean", "ambient_temperature")
+    to_join = suspects.where("NOT is_calm").select(*_SECOND, "count", *moments)
+    joined = salted_left_join(busy, to_join, _SECOND, key_counts=to_join, row_id="reading_id")
     return (
-        salted_left_join(usable, suspects, _SECOND, key_counts=suspects, row_id="reading_id")
+        direct.select(*scored)
+        .unionByName(joined.select(*scored))
+        .withColumn("event_time", F.timestamp_seconds("epoch_seconds"))
         .withColumn("score", score("ambient_temperature"))
         .where(has_history & ~F.isnan("score") & (F.abs("score") > min_score))
         .select("reading_id", "sensor_uuid", "event_time", "ambient_temperature", *moments, "score")

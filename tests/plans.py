@@ -7,6 +7,8 @@ from io import StringIO
 
 from pyspark.sql import DataFrame
 
+from tests.support import overridden
+
 # Physical operators, and why a job should do without them.
 HAZARDS = {
     "CartesianProduct": "pairs every row with every other",
@@ -22,6 +24,19 @@ def physical_plan(result: DataFrame) -> str:
     return plan.getvalue()
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Run the plan that yields ``result`` and count the rows that its shuffles write."""
+
+    def written(step) -> int:
+        own, inputs = step.metrics().get("shuffleRecordsWritten"), step.children()
+        below = sum(written(inputs.apply(n)) for n in range(inputs.size()))
+        return below + (own.get().value() if step.nodeName() == "Exchange" else 0)
+
+    with overridden(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result.collect()
+        return written(result._jdf.queryExecution().executedPlan())
+
+
 def hazards(result: DataFrame) -> list[str]:
     """A line for each kind of hazardous operator in the plan that yields ``result``."""
     plan = physical_plan(result)
