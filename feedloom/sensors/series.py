sensor_time_weighted_means: average each second within its block

Symptom: Weighting 39 MB of readings by time wrote and read 68 MB of shuffle.
Evidence: Averaging each second shuffled 37 MB and only took 2.05M rows to 1.87M; the same rows were then shuffled again into blocks of time (31 MB).
Fix: Readings go straight to their block, and the window that finds the next point also averages each second. Days on which a sensor crowds its seconds are still averaged first, so a hot sensor can't flood a task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 220 -> 229 s, shuffle 0.68 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.32 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 252 -> 168 MB; at 6 GB of input CPU 705 -> 498 s, shuffle 4.25 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.91 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 503 -> 302 MB; with hot keys, at 1 GB of input CPU 218 -> 226 s, shuffle 0.58 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.31 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 218 -> 134 MB.

@@ -13,7 +13,7 @@ from feedloom.functions.numbers import is_finite
 from feedloom.functions.times import DAY, HOUR, MINUTE, period_start, utc_day
 from feedloom.operators.joins import MAX_HOT_KEYS, ROWS_PER_SALT, salted_left_join
 from feedloom.operators.runs import constant_runs
-from feedloom.operators.series import BLOCK, OWNED, in_blocks, with_trailing_moments
+from feedloom.operators.series import BLOCK, OWNED, in_blocks, spread_blocks, with_trailing_moments
 from feedloom.operators.smoothing import smooth
 from feedloom.operators.windows import timed
 from feedloom.sources.tables import read_table
@@ -59,6 +59,30 @@ def _calm_and_busy(usable: DataFrame, busy_buckets: DataFrame) -> tuple[DataFram
     return calm, busy
 
 
+def _points_in_blocks(
+    readings: DataFrame, before: int = 0, after: int = 0, span: int = DAY
+) -> tuple[DataFrame, list[str]]:
+    """Each second's mean ``temperature``, cut by ``in_blocks``, with the block's ``next_at``.
+
+    Readings of calm days are averaged where their block is sorted, and so are shuffled only once.
+    """
+    usable = temperatures(readings)
+    calm, busy = _calm_and_busy(usable, _busy_buckets(usable))
+    values = calm.selectExpr(
+        "sensor_uuid", "epoch_seconds AS at", "ambient_temperature AS temperature"
+    ).unionByName(mean_temperatures(busy))
+    padded, block = in_blocks(values, ["sensor_uuid"], "at", before, after, span)
+    in_time = Window.partitionBy(*block).orderBy("at")
+    same_second = in_time.rangeBetween(Window.currentRow, Window.currentRow)
+    averaged = spread_blocks(padded, block).withColumns(
+        {
+            "temperature": F.avg("temperature").over(same_second),
+            "next_at": F.lead("at").over(in_time),
+        }
+    )
+    return averaged.where("next_at IS DISTINCT FROM at"), block
+
+
 def time_weighted_means(readings: DataFrame, length: int = 15 * MINUTE) -> DataFrame:
     """Window means in which a value weighs as much as it lasted, so that bursts don't bias them.
 
@@ -66,10 +90,9 @@ def time_weighted_means(readings: DataFrame, length: int = 15 * MINUTE) -> DataF
     the following window and no further.
     """
     span = length * _WINDOWS_PER_BLOCK
-    points, block = in_blocks(mean_temperatures(readings), ["sensor_uuid"], "at", length, span=span)
-    following = F.lead("at").over(Window.partitionBy(*block).orderBy("at"))
+    points, block = _points_in_blocks(readings, before=length, span=span)
     return (
-        points.withColumn("until", F.least(following, F.col("at") + length))
+        points.withColumn("until", F.least("next_at", F.col("at") + length))
         .withColumn("start", F.expr(f"explode(sequence(at - at % {length}, until - 1, {length}))"))
         .where(f"start DIV {span} = {BLOCK}")
         .withColumn("held", F.expr(f"least(until, start + {length}) - greatest(at, start)"))

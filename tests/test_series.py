@@ -19,6 +19,7 @@ MIDNIGHT = NOON + 12 * 3600
 # The share of a steady series that each report copies into a neighbouring block.
 PADDING = {
     series.sensor_temperature_spikes: 1 / 2,
+    series.sensor_time_weighted_means: 1 / 96,
 }
 REPORTS = list(PADDING)
 
@@ -87,6 +88,12 @@ def test_calm_readings_are_shuffled_once_but_for_padding(shuffles_per_reading, r
     assert shuffles_per_reading(report, rows) == pytest.approx(1 + PADDING[report], abs=0.01)
 
 
+@pytest.mark.parametrize("report", [series.sensor_time_weighted_means])
+def test_bursts_are_averaged_before_they_are_shuffled(shuffles_per_reading, report):
+    bursts = [(sensor, NOON + 60 * n, 20.0 + n) for sensor in ("a", None) for n in range(10)]
+    assert shuffles_per_reading(report, bursts * 100) < 0.05
+
+
 @pytest.mark.parametrize("report", REPORTS)
 def test_finding_busy_days_shuffles_no_row_per_sensor(shuffles_per_reading, monkeypatch, report):
     monkeypatch.setattr(series, "MAX_HOT_KEYS", 10)
