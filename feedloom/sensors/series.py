sensor_resample_fill: send ordinary readings straight to their day

Symptom: Resampling 39 MB of readings wrote and read 74 MB of shuffle.
Evidence: Averaging each second shuffled 37 MB and only took 2.05M rows to 1.87M; the same rows were then shuffled again into days, each with an ownership flag (38 MB).
Fix: Readings go straight to their day, where each second is averaged and ownership is worked out. Days on which a sensor crowds its seconds are still averaged first, so a hot sensor can't flood a task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 244 -> 259 s, shuffle 0.79 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.32 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 830 -> 565 s, shuffle 4.91 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.91 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 217 -> 278 s, shuffle 0.67 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.31 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -13,7 +13,7 @@ from feedloom.functions.numbers import is_finite
 from feedloom.functions.times import DAY, HOUR, MINUTE, period_start, utc_day
 from feedloom.operators.joins import MAX_HOT_KEYS, ROWS_PER_SALT, salted_left_join
 from feedloom.operators.runs import constant_runs
-from feedloom.operators.series import BLOCK, OWNED, in_blocks, spread_blocks, with_trailing_moments
+from feedloom.operators.series import BLOCK, in_blocks, spread_blocks, with_trailing_moments
 from feedloom.operators.smoothing import smooth
 from feedloom.operators.windows import timed
 from feedloom.sources.tables import read_table
@@ -107,18 +107,20 @@ def time_weighted_means(readings: DataFrame, length: int = 15 * MINUTE) -> DataF
 
 def resample(readings: DataFrame, step: int = 5 * MINUTE, max_gap: int = HOUR) -> DataFrame:
     """Temperatures every ``step`` seconds, interpolated across gaps of up to ``max_gap``."""
-    points, block = in_blocks(mean_temperatures(readings), ["sensor_uuid"], "at", after=max_gap)
+    points, block = _points_in_blocks(readings, after=max_gap, span=DAY)
+    # Worked out after the shuffle, so that the rows needn't carry a flag through it.
+    owned = f"at DIV {DAY} = {BLOCK}"
     in_time = Window.partitionBy(*block).orderBy("at")
     segments = points.withColumns(
         {
-            "gap": F.lead("at").over(in_time) - F.col("at"),
+            "gap": F.col("next_at") - F.col("at"),
             "rise": F.lead("temperature").over(in_time) - F.col("temperature"),
             "first": F.expr(f"at + pmod(-at, {step})"),
         }
     )
     return (
         segments.withColumn("last", F.expr(f"if(gap <= {max_gap}, at + gap - 1, at)"))
-        .where(f"{OWNED} AND first <= last")
+        .where(f"{owned} AND first <= last")
         .withColumn("grid", F.expr(f"explode(sequence(first, last, {step}))"))
         .selectExpr(
             "sensor_uuid",

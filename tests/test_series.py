@@ -12,7 +12,7 @@ from feedloom.plans.equivalents import equivalent_sql
 from feedloom.sensors import series
 from feedloom.workspace import materialize
 from tests.plans import shuffled_rows
-from tests.support import NOON, assert_rows, overridden, reading, rows_of, run_sql, write_tables
+from tests.support import NOON, assert_rows, at, overridden, reading, rows_of, run_sql, write_tables
 
 MIDNIGHT = NOON + 12 * 3600
 
@@ -20,6 +20,7 @@ MIDNIGHT = NOON + 12 * 3600
 PADDING = {
     series.sensor_temperature_spikes: 1 / 2,
     series.sensor_time_weighted_means: 1 / 96,
+    series.sensor_resample_fill: 1 / 24,
 }
 REPORTS = list(PADDING)
 
@@ -88,12 +89,22 @@ def test_calm_readings_are_shuffled_once_but_for_padding(shuffles_per_reading, r
     assert shuffles_per_reading(report, rows) == pytest.approx(1 + PADDING[report], abs=0.01)
 
 
-@pytest.mark.parametrize("report", [series.sensor_time_weighted_means])
+@pytest.mark.parametrize("report", [series.sensor_time_weighted_means, series.sensor_resample_fill])
 def test_bursts_are_averaged_before_they_are_shuffled(shuffles_per_reading, report):
     bursts = [(sensor, NOON + 60 * n, 20.0 + n) for sensor in ("a", None) for n in range(10)]
     assert shuffles_per_reading(report, bursts * 100) < 0.05
 
 
+@pytest.mark.parametrize(("earlier", "later"), [(1, 1), (1, 100), (100, 1)])
+def test_a_line_across_midnight_joins_the_means_of_two_seconds(spark, tmp_path, earlier, later):
+    rows = [(None, MIDNIGHT - 300, 5.0), (None, MIDNIGHT - 300, 15.0)] * earlier
+    rows += [(None, MIDNIGHT + 300, 20.0), (None, MIDNIGHT + 300, 40.0)] * later
+    folder = write_tables(tmp_path, sensor_readings=readings(rows))
+    line = [(-300, 10.0, 0), (0, 20.0, 600), (300, 30.0, 0)]
+    expected = [(None, at(MIDNIGHT + offset), *rest) for offset, *rest in line]
+    assert_rows(series.sensor_resample_fill(spark, folder), expected)
+
+
 @pytest.mark.parametrize("report", REPORTS)
 def test_finding_busy_days_shuffles_no_row_per_sensor(shuffles_per_reading, monkeypatch, report):
     monkeypatch.setattr(series, "MAX_HOT_KEYS", 10)
